@@ -2,8 +2,8 @@
 
 Nearby stations share their weather, so the difference between a station and its neighbours is
 flat unless something changed on site. Each pass finds the most significant step in every city's
-difference series, and shifts the months before it to match the present. Passes repeat, because a
-series can have several steps and because corrected neighbours make a better comparison.
+difference series, and shifts all its stretches between steps to the level of the last. Passes
+repeat, because a series can have several steps and corrected neighbours make a better comparison.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def _strongest_steps(differences: DataFrame, search: StepSearch) -> DataFrame:
         .where((F.abs("step") >= search.min_step) & (F.col("strength") >= search.min_strength))
     )
     strongest = top_per_group(splits, ["city"], [F.desc("strength"), "step_period"], 1)
-    return strongest.select("city", "step_period", F.round("step", 2).alias("step"), "strength")
+    return strongest.select("city", "step_period", "strength")
 
 
 def _without_echoes(steps: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -91,16 +91,23 @@ def _without_echoes(steps: DataFrame, pairs: DataFrame) -> DataFrame:
     nearby = pairs.join(steps.select("city", "strength").toDF("neighbour", "rival"), "neighbour")
     rivals = nearby.groupBy("city").agg(F.max("rival").alias("rival"))
     is_strongest = F.col("rival").isNull() | (F.col("strength") >= F.col("rival"))
-    return steps.join(rivals, "city", "left").where(is_strongest).drop("rival", "strength")
+    return steps.join(rivals, "city", "left").where(is_strongest).select("city", "step_period")
 
 
-def _shift(months: DataFrame, steps: DataFrame) -> DataFrame:
-    shift = F.when(F.col("period") < F.col("step_period"), F.col("step")).otherwise(0.0)
-    changes = {
-        "adjustment": F.round(F.col("adjustment") + shift, 2),
-        "is_step": F.col("is_step") | F.col("period").eqNullSafe(F.col("step_period")),
-    }
-    return months.join(steps, "city", "left").withColumns(changes).select(*months.columns)
+def _level_stretches(months: DataFrame, differences: DataFrame, new_steps: DataFrame) -> DataFrame:
+    """Mark the new steps and size all of a city's steps afresh, since each biases the others."""
+    city = Window.partitionBy("city")
+    is_step = F.col("is_step") | F.col("period").eqNullSafe(F.col("step_period"))
+    shift = F.coalesce(F.max_by("level", "period").over(city) - F.col("level"), F.lit(0.0))
+    return (
+        months.join(differences, ["city", "period"], "left")
+        .join(new_steps, "city", "left")
+        .withColumn("is_step", is_step)
+        .withColumn("stretch", F.count_if("is_step").over(city.orderBy("period")))
+        .withColumn("level", F.avg("departure").over(Window.partitionBy("city", "stretch")))
+        .withColumn("adjustment", F.round(F.col("adjustment") + shift, 2))
+        .select(*months.columns)
+    )
 
 
 def homogenize_temp_series(
@@ -126,10 +133,11 @@ def homogenize_temp_series(
     pairs = checkpoint(nearest_stations(network, search.neighbours).select("city", "neighbour"))
 
     for _ in range(search.max_passes):
-        steps = checkpoint(_strongest_steps(_differences(months, pairs, search), search))
+        differences = checkpoint(_differences(months, pairs, search))
+        steps = checkpoint(_strongest_steps(differences, search))
         if steps.isEmpty():
             break
-        months = checkpoint(_shift(months, _without_echoes(steps, pairs)))
+        months = checkpoint(_level_stretches(months, differences, _without_echoes(steps, pairs)))
 
     adjusted = (F.col("avg_temp") + F.col("adjustment")).alias("adjusted_temp")
     return months.select(*MONTH_KEY, "avg_temp", "adjustment", adjusted, "is_step")

@@ -34,8 +34,8 @@ def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's most recent valid weather in the feed."""
     job = LatestConditions(spark, scratch_folder(spark, "stream"))
-    latest = job.catch_up(_replay(spark, data_dir))
-    return latest.select("city", "date", "update_id", "received_at", *MEASURES).drop("pressure")
+    shown = ["city", "date", "update_id", "received_at", *MEASURES, "weather"]
+    return job.catch_up(_replay(spark, data_dir)).select(*shown).drop("pressure")
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,7 @@ CSV = FileFormat(
         "header": "true",
         "encoding": "UTF-8",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "emptyValue": "",
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
