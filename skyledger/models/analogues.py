@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.daily import climate_profiles
 from skyledger.operators.relational import number_rows, top_per_group
-from skyledger.sources.scratch import checkpoint
+from skyledger.sources.scratch import checkpoint, counted
 
 # Curve coordinates have 16 bits of 1/64 degree. They span 1,024 degrees, which holds any rotation
 # of twelve valid temperatures with room for a random shift.
@@ -58,8 +58,7 @@ def nearest_profiles(
 
     More ``curves`` or a larger ``block_size`` find more of the true nearest at a proportional cost.
     """
-    profiles = checkpoint(profiles.select("city", "monthly_temps"))
-    city_count = profiles.count()
+    profiles, city_count = counted(checkpoint, profiles.select("city", "monthly_temps"))
     blocks = max(city_count // max(block_size, count + 1), 1)
     useful_curves = curves if blocks > 1 else 1
 
@@ -78,7 +77,8 @@ def nearest_profiles(
         .drop("position", "rank")
         .groupBy("curve", "block")
         .applyInPandas(
-            lambda block: _search_block(block, count), "city string, analogue string, distance double"
+            lambda block: _search_block(block, count),
+            "city string, analogue string, distance double",
         )
         .repartition("city")
         .groupBy("city", "analogue")

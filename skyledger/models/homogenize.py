@@ -13,12 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import count_days
+from skyledger.functions.dates import MONTHS, YEARS_PER_DECADE, count_days
 from skyledger.functions.decimals import exact_mean
 from skyledger.models.network import with_anomaly
 from skyledger.operators.relational import top_per_group
-from skyledger.operators.rollup import MONTH_KEY
-from skyledger.sources.scratch import checkpoint
+from skyledger.operators.rollup import MONTH_KEY, YEAR_KEY
+from skyledger.sources.scratch import checkpoint, counted, materialize
 from skyledger.spatial.neighbours import nearest_stations
 
 
@@ -118,7 +118,7 @@ def homogenize_temp_series(
     ``is_step`` marks the first month at a new level. The months after a city's last step are not
     adjusted, nor are cities that are unlisted or have too short a series.
     """
-    months = checkpoint(
+    months = materialize(
         observations.groupBy(*MONTH_KEY)
         .agg(
             exact_mean("temp_avg").alias("avg_temp"),
@@ -130,14 +130,36 @@ def homogenize_temp_series(
     lengths = months.where("is_comparable").groupBy("city").count()
     long_enough = lengths.where(F.col("count") >= 4 * search.min_segment_months)
     network = stations.join(long_enough, "city", "left_semi")
-    pairs = checkpoint(nearest_stations(network, search.neighbours).select("city", "neighbour"))
+    pairs = materialize(nearest_stations(network, search.neighbours).select("city", "neighbour"))
 
     for _ in range(search.max_passes):
         differences = checkpoint(_differences(months, pairs, search))
-        steps = checkpoint(_strongest_steps(differences, search))
-        if steps.isEmpty():
+        steps, step_count = counted(checkpoint, _strongest_steps(differences, search))
+        if not step_count:
             break
-        months = checkpoint(_level_stretches(months, differences, _without_echoes(steps, pairs)))
+        months = materialize(_level_stretches(months, differences, _without_echoes(steps, pairs)))
 
     adjusted = (F.col("avg_temp") + F.col("adjustment")).alias("adjusted_temp")
     return months.select(*MONTH_KEY, "avg_temp", "adjustment", adjusted, "is_step")
+
+
+def adjusted_warming_rates(homogenized: DataFrame, min_years: int = 3) -> DataFrame:
+    """Each city's least-squares warming per decade before and after the adjustment.
+
+    Only years with all twelve months count, and each month weighs the same.
+    """
+    slopes = {"raw_slope_per_decade": "avg_temp", "adjusted_slope_per_decade": "adjusted_temp"}
+    return (
+        homogenized.groupBy(*YEAR_KEY)
+        .agg(F.count("*").alias("months"), *[F.avg(temp).alias(temp) for temp in slopes.values()])
+        .where(F.col("months") == len(MONTHS))
+        .groupBy("city")
+        .agg(
+            F.count("*").cast("int").alias("year_count"),
+            *[
+                (F.regr_slope(temp, "year") * YEARS_PER_DECADE).alias(slope)
+                for slope, temp in slopes.items()
+            ],
+        )
+        .where(F.col("year_count") >= min_years)
+    )

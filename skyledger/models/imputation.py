@@ -7,6 +7,7 @@ true value, so every run shows how good its estimates are.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ _RAIN_CLASSES = (0.05, 1, 3, 4, 5, 6, 10, 15, 20, 25, 35, 50)
 _TEMP_CLASSES = (-1, 1.05, 23.05)
 _HUMIDITY_CLASSES = (35, 45, 50, 55, 60, 65, 70, 75, 85)
 _SWING_CLASSES = (6, 8, 9, 10, 11, 12, 14)
+_BITS_PER_CLASS = 4
 
 
 def _is_held_out() -> Column:
@@ -85,27 +87,30 @@ def infer_unknown_weather(observations: DataFrame, min_rows: int = 20) -> DataFr
         _class_of(F.col("humidity"), _HUMIDITY_CLASSES),
         _class_of(_daily_swing(), _SWING_CLASSES),
     ]
-    depths = range(len(classes), -1, -1)
-    rows = observations.withColumn("classes", F.array(*classes))
+    # The classes follow a leading 1 in one number, so shifting it right drops them from the end.
+    code = reduce(lambda head, last: F.shiftleft(head, _BITS_PER_CLASS) + last, classes, F.lit(1))
+    widening = [F.shiftright("code", _BITS_PER_CLASS * n) for n in range(len(classes) + 1)]
+    rows = observations.withColumn("code", code)
     is_wanted = (F.col("weather") == UNKNOWN_WEATHER) | _is_held_out()
 
+    commonest = F.max_by("weather", F.struct("days", "weather"))
     model = checkpoint(
         rows.where(~is_wanted)
-        .groupBy("classes", "weather")
+        .groupBy("code", "weather")
         .count()
-        .withColumn("alike", F.explode(F.array(*[F.slice("classes", 1, n) for n in depths])))
+        .withColumn("alike", F.explode(F.array(*widening)))
         .groupBy("alike", "weather")
         .agg(F.sum("count").alias("days"))
         .groupBy("alike")
-        .agg(F.max_by("weather", F.struct("days", "weather")).alias("label"), F.sum("days").alias("days"))
-        .where((F.col("days") >= min_rows) | (F.size("alike") == 0))
+        .agg(commonest.alias("label"), F.sum("days").alias("days"))
+        .where((F.col("days") >= min_rows) | (F.col("alike") == 1))
         .drop("days")
     )
 
     wanted = rows.where(is_wanted).withColumn("predicted_weather", F.lit(None).cast("string"))
-    for depth in depths:
+    for alike in widening:
         wanted = (
-            wanted.withColumn("alike", F.slice("classes", 1, depth))
+            wanted.withColumn("alike", alike)
             .join(F.broadcast(model), "alike", "left")
             .withColumn("predicted_weather", F.coalesce("predicted_weather", "label"))
             .drop("label")

@@ -1,48 +1,66 @@
-"""Regressions fitted by MLlib and returned as plain column expressions.
+"""Regressions on a handful of features, fitted by aggregation and returned as expressions.
 
-Scoring with an expression needs no feature vectors and stays in generated code. Coefficients are
-rounded so that the order in which tasks finish cannot change a prediction.
+A least-squares fit needs only the sums of products of its columns, so it is one pass in generated
+code, and a logistic fit is a few reweighted ones. MLlib would build a vector per row and take
+several times as many passes. Coefficients are rounded so that the order in which tasks finish
+cannot change a prediction.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Predictor
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Just enough regularisation for constant or collinear features to have one solution.
-_RIDGE = 1e-4
+# Just enough regularisation for constant, collinear or separating features to have one solution.
+_RIDGE = 1e-2
 _DECIMALS = 6
+_MAX_NEWTON_STEPS = 25
+_SETTLED = 1e-2
 
 
-def _fit(estimator: Predictor, training: DataFrame, features: Sequence[str], label: Column) -> Column:
-    if training.isEmpty():
-        return F.lit(0.0)
-    values = F.array(*[F.col(name).cast("double") for name in features])
-    model = estimator.fit(
-        training.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))
-    )
-    terms = (
-        F.col(name) * round(float(weight), _DECIMALS)
-        for name, weight in zip(features, model.coefficients.toArray())
-    )
-    return sum(terms, F.lit(round(model.intercept, _DECIMALS)))
+def _combine(features: Sequence[str], coefficients: np.ndarray) -> Column:
+    intercept, *weights = coefficients.round(_DECIMALS).tolist()
+    return sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(intercept))
+
+
+def _newton_step(rows: DataFrame, features: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
+    """The change of the coefficients that best explains ``_residual``, given each ``_weight``."""
+    terms = [F.lit(1.0), *map(F.col, features)]
+    upper = np.triu_indices(len(terms))
+    gradient = [F.col("_residual") * term for term in terms]
+    curvature = [F.col("_weight") * terms[i] * terms[j] for i, j in zip(*upper)]
+    sums = [total or 0.0 for total in rows.agg(*map(F.sum, gradient + curvature)).collect()[0]]
+    hessian = np.zeros((len(terms), len(terms)))
+    hessian[upper] = hessian.T[upper] = sums[len(terms) :]
+    penalised = hessian + _RIDGE * np.eye(len(terms))
+    return np.linalg.lstsq(penalised, sums[: len(terms)] - _RIDGE * coefficients)[0]
 
 
 def fit_linear(training: DataFrame, features: Sequence[str], label: Column) -> Column:
     """The least-squares estimate of ``label`` from ``features``; zero without training rows."""
-    return _fit(LinearRegression(solver="normal", regParam=_RIDGE), training, features, label)
+    rows = training.withColumns({"_residual": label, "_weight": F.lit(1.0)})
+    return _combine(features, _newton_step(rows, features, np.zeros(len(features) + 1)))
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], label: Column) -> Column:
     """The logistic estimate of the chance that ``label`` holds; a half without training rows."""
-    estimator = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=30, tol=1e-4)
-    return 1 / (1 + F.exp(-_fit(estimator, training, features, label)))
+
+    def chance(coefficients: np.ndarray) -> Column:
+        return 1 / (1 + F.exp(-_combine(features, coefficients)))
+
+    fitted = F.col("_chance")
+    errors = {"_residual": label.cast("double") - fitted, "_weight": fitted * (1 - fitted)}
+    coefficients = np.zeros(len(features) + 1)
+    for _ in range(_MAX_NEWTON_STEPS):
+        rows = training.withColumn("_chance", chance(coefficients)).withColumns(errors)
+        change = _newton_step(rows, features, coefficients)
+        coefficients += change
+        if np.abs(change).max() < _SETTLED:
+            break
+    return chance(coefficients)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from skyledger.models.regression import clamp
 from skyledger.operators.relational import named
-from skyledger.schemas import DOUBLE
 from skyledger.sources.scratch import materialize
 
 # The scatter that a measure is taken to have at least. It keeps a short or constant history from
@@ -28,7 +29,11 @@ NOISE_FLOORS = {
 SUSPECT_SCORE = 5.47
 
 _GROUP = ["city", "month"]
-_SIZE = len(NOISE_FLOORS)
+_INDICES = range(len(NOISE_FLOORS))
+_PAIRS = list(itertools.combinations_with_replacement(_INDICES, 2))
+_MEANS = [f"mean_{i}" for i in _INDICES]
+# One column per entry of a symmetric matrix: first the mean products, then the inverse covariance.
+_ENTRIES = [f"entry_{i}_{j}" for i, j in _PAIRS]
 
 
 def _measures() -> dict[str, Column]:
@@ -44,14 +49,15 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def _invert_covariances(means: pd.Series, products: pd.Series) -> pd.Series:
-    mean = np.stack(means)
-    row, column = np.triu_indices(_SIZE)
-    second = np.empty((len(mean), _SIZE, _SIZE))
-    second[:, row, column] = second[:, column, row] = np.stack(products)
+def _invert_covariances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    row, column = np.transpose(_PAIRS)
     floor = np.diag(np.square(list(NOISE_FLOORS.values())))
-    precision = np.linalg.inv(second - mean[:, :, None] * mean[:, None, :] + floor)
-    return pd.Series(list(precision.reshape(len(mean), -1)))
+    for groups in batches:
+        mean = groups[_MEANS].to_numpy()
+        products = np.empty((len(groups), *floor.shape))
+        products[:, row, column] = products[:, column, row] = groups[_ENTRIES]
+        inverse = np.linalg.inv(products - mean[:, :, None] * mean[:, None, :] + floor)
+        yield groups.assign(**dict(zip(_ENTRIES, inverse[:, row, column].T)))
 
 
 def _climates(observations: DataFrame) -> DataFrame:
@@ -63,15 +69,16 @@ def _climates(observations: DataFrame) -> DataFrame:
     measures = _measures()
     for name, limit in {"temp_max": 15, "temp_min": 15, "wind_speed": 30}.items():
         measures[name] = clamp(measures[name], 0, limit)
-    names = list(measures)
-    products = [F.avg(F.col(a) * F.col(b)) for index, a in enumerate(names) for b in names[index:]]
-    invert = F.pandas_udf(_invert_covariances, ArrayType(DOUBLE))
-    return (
+    values = [F.col(name) for name in measures]
+    moments = (
         observations.select(*_GROUP, *named(measures))
         .groupBy(*_GROUP)
-        .agg(F.array(*map(F.avg, names)).alias("mean"), F.array(*products).alias("products"))
-        .select(*_GROUP, "mean", invert("mean", "products").alias("precision"))
+        .agg(
+            *[F.avg(value).alias(name) for name, value in zip(_MEANS, values)],
+            *[F.avg(values[i] * values[j]).alias(name) for name, (i, j) in zip(_ENTRIES, _PAIRS)],
+        )
     )
+    return moments.mapInPandas(_invert_covariances, moments.schema)
 
 
 def unusual_day_scores(observations: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
@@ -79,17 +86,17 @@ def unusual_day_scores(observations: DataFrame, suspect_score: float = SUSPECT_S
 
     ``main_measure`` is the one that the other six explain worst, and so the first to check.
     """
-    indices = range(_SIZE)
-    precision = F.col("precision")
-    offsets = {
-        f"offset_{i}": measure - F.col("mean")[i] for i, measure in enumerate(_measures().values())
-    }
+
+    def entry(i: int, j: int) -> Column:
+        return F.col(f"entry_{min(i, j)}_{max(i, j)}")
+
+    measures = list(_measures().values())
+    offsets = {f"offset_{i}": measures[i] - F.col(_MEANS[i]) for i in _INDICES}
     pulls = {
-        f"pull_{i}": sum(precision[i * _SIZE + j] * F.col(f"offset_{j}") for j in indices)
-        for i in indices
+        f"pull_{i}": sum(entry(i, j) * F.col(f"offset_{j}") for j in _INDICES) for i in _INDICES
     }
     squared = sum(F.col(offset) * F.col(pull) for offset, pull in zip(offsets, pulls))
-    surprises = F.array(*[F.abs(f"pull_{i}") / F.sqrt(precision[i * _SIZE + i]) for i in indices])
+    surprises = F.array(*[F.abs(f"pull_{i}") / F.sqrt(entry(i, i)) for i in _INDICES])
     worst = F.array_position("surprises", F.array_max("surprises")).cast("int")
     return (
         observations.join(materialize(_climates(observations)), _GROUP)

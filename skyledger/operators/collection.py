@@ -34,7 +34,7 @@ def first_payloads(usable: DataFrame) -> DataFrame:
 
 
 def missing_days(candidates: DataFrame, existing: DataFrame) -> DataFrame:
-    """One normalised row for each city and date that ``existing`` lacks, from the newest payload."""
+    """The newest payload's row for each city and date that ``existing`` lacks."""
     day = ["city", "date"]
     newest = last_per_key(candidates, day, ["payload_id", "seq"])
     return newest.join(existing.select(*day).distinct(), day, "left_anti")

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import YEARS_PER_DECADE
 from skyledger.operators.daily import complete_years
 from skyledger.operators.relational import evaluate_once, top_per_group
 from skyledger.operators.summaries import mean_of
 from skyledger.rules import COMPLETE_YEAR_DAYS
 
-YEARS_PER_DECADE = 10
-
 
 def yearly_city_rankings(
     observations: DataFrame, places: int = 10, min_days: int = COMPLETE_YEAR_DAYS
@@ -50,7 +49,7 @@ def _sorted_slopes(points: Column) -> Column:
     return F.sort_array(F.flatten(slopes))
 
 
-def sorted_median(values: Column) -> Column:
+def _sorted_median(values: Column) -> Column:
     """The median of a sorted array: the mean of the middle two for an even length."""
     size = F.size(values)
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
@@ -71,7 +70,7 @@ def decade_slopes(yearly: DataFrame, min_years: int = 3) -> DataFrame:
         "city",
         "year_count",
         (F.col("slope") * YEARS_PER_DECADE).alias("slope_per_decade"),
-        (sorted_median(F.col("slopes")) * YEARS_PER_DECADE + 0.0).alias("median_slope_per_decade"),
+        (_sorted_median(F.col("slopes")) * YEARS_PER_DECADE + 0.0).alias("median_slope_per_decade"),
     )
 
 

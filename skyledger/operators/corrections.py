@@ -55,7 +55,8 @@ def observation_history(feed: DataFrame) -> DataFrame:
 
 def annual_results(raw: DataFrame, ranges: Ranges = VALID_RANGES) -> DataFrame:
     """Mean temperature and total precipitation of the clean rows per city and year."""
-    return totals(clean_observations(raw, ranges), YEAR_KEY).select(
+    yearly = totals(clean_observations(raw, ranges), YEAR_KEY, "temp_sum", "precipitation_sum")
+    return yearly.select(
         *YEAR_KEY,
         mean_of("temp_sum").alias("avg_temp"),
         total_of("precipitation_sum").alias("precipitation"),

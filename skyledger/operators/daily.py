@@ -38,9 +38,10 @@ def city_months(observations: DataFrame) -> DataFrame:
 
 def complete_years(observations: DataFrame, min_days: int = COMPLETE_YEAR_DAYS) -> DataFrame:
     """Totals of the city-years that have rows on at least ``min_days`` dates."""
+    sums = daily_totals("temp_sum", "precipitation_sum")
     return (
         observations.groupBy(*YEAR_KEY)
-        .agg(*daily_totals(), count_days(F.col("date")).alias("day_count"))
+        .agg(*sums, count_days(F.col("date")).alias("day_count"))
         .where(F.col("day_count") >= min_days)
     )
 
@@ -52,12 +53,10 @@ def climate_profiles(observations: DataFrame) -> DataFrame:
     """
     month_temp = F.col("temp_sum") / F.col("row_count")
     by_month = [F.max(F.when(F.col("month") == month, month_temp)) for month in MONTHS]
-    overall = [
-        (exact_sum(f"{measure}_sum") / F.sum("row_count")).alias(f"avg_{measure}")
-        for measure in ("temp", "precipitation", "humidity")
-    ]
+    sums = {f"avg_{name}": f"{name}_sum" for name in ("temp", "precipitation", "humidity")}
+    overall = [(exact_sum(total) / F.sum("row_count")).alias(mean) for mean, total in sums.items()]
     return (
-        totals(observations, ["city", "month"])
+        totals(observations, ["city", "month"], *sums.values())
         .groupBy("city")
         .agg(F.array(*by_month).alias("monthly_temps"), *overall, F.count("*").alias("months"))
         .where(F.col("months") == len(MONTHS))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.relational import named, with_totals
+from skyledger.operators.relational import with_totals
+from skyledger.sources.scratch import checkpoint, counted
 
 # The year that the overview shows while there are no results.
 DEFAULT_LATEST_YEAR = 2024
@@ -58,6 +59,33 @@ def answer_requests(requests: DataFrame, route: str, result: DataFrame) -> DataF
     return asked.join(result, keys).select("request_id", *result.columns)
 
 
+def unanswered_requests(requests: DataFrame, city_avg_temp: DataFrame) -> DataFrame:
+    """The questions that get an empty answer: how often each was asked, and why it fails.
+
+    An unknown name gets a ``suggestion`` if a known one differs only in case or padding.
+    """
+    by_year = [route for route, keys in LOOKUP_ROUTES.items() if "year" in keys]
+    wants_year = F.col("route").isin(by_year)
+    loose_name = F.lower(F.trim("city")).alias("loose_name")
+    known = checkpoint(city_avg_temp.groupBy("city").agg(F.collect_set("year").alias("years")))
+    suggestions = known.groupBy(loose_name).agg(F.min("city").alias("suggestion"))
+    reason = (
+        F.when(~F.col("route").isin(*LOOKUP_ROUTES), "unknown_route")
+        .when(F.col("years").isNull(), "unknown_city")
+        .when(wants_year & ~F.array_contains("years", F.col("year")).eqNullSafe(True), "no_year")
+    )
+    return (
+        requests.groupBy("route", "city", F.when(wants_year, F.col("year")).alias("year"))
+        .agg(F.count("*").alias("request_count"))
+        .join(known, "city", "left")
+        .select("*", reason.alias("reason"), loose_name)
+        .where(F.col("reason").isNotNull())
+        .join(suggestions, "loose_name", "left")
+        .withColumn("suggestion", F.when(F.col("years").isNull(), F.col("suggestion")))
+        .select("route", "city", "year", "request_count", "reason", "suggestion")
+    )
+
+
 def latest_year_temps(city_avg_temp: DataFrame) -> DataFrame:
     """The means of the latest year across all cities. A city without that year is left out."""
     return city_avg_temp.where(F.col("year") == city_avg_temp.agg(F.max("year")).scalar())
@@ -74,22 +102,23 @@ def overview(
     last_years = city_avg_temp.groupBy("city").agg(
         F.max("year").alias("last_year"), F.max_by("avg_temp", "year").alias("last_temp")
     )
-    cities = last_years.join(city_temp_extremes, "city", "full").join(
-        extreme_weather, "city", "full"
+    cities, row_count = counted(
+        checkpoint,
+        last_years.join(city_temp_extremes, "city", "full").join(extreme_weather, "city", "full"),
     )
+    if not row_count:
+        cities = cities.agg(*[F.first(name).alias(name) for name in cities.columns])
     headline = {
         "latest_year": F.coalesce(F.max("last_year"), F.lit(DEFAULT_LATEST_YEAR)),
         "city_count": F.count("last_year"),
     }
     is_current = F.col("last_year") == F.col("latest_year")
-    per_city = with_totals(cities, **headline).select(
+    return with_totals(cities, **headline).select(
         "city",
         *headline,
         F.when(is_current, F.col("last_temp")).alias("latest_avg_temp"),
         *cities.drop(*last_years.columns).columns,
     )
-    if_empty = cities.agg(*named(headline), F.count("*").alias("rows")).where(F.col("rows") == 0)
-    return per_city.unionByName(if_empty.drop("rows"), allowMissingColumns=True)
 
 
 def preview(observations: DataFrame, count: int = 4) -> DataFrame:

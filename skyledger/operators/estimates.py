@@ -39,6 +39,7 @@ def approx_affected_cities(
     Years and the whole are merged from the monthly theta sketches. With the default size they are
     exact up to 16,384 cities and have a standard error of 0.8% beyond, in any row order.
     """
+    merged = F.theta_union_agg("cities", sketch_bits)
     periods = F.array(
         month_label(F.col("year"), F.col("month")), F.col("year").cast("string"), F.lit("all")
     )
@@ -53,7 +54,7 @@ def approx_affected_cities(
         .groupBy("kind", "period")
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.theta_sketch_estimate(F.theta_union_agg("cities", sketch_bits)).alias("city_estimate"),
+            F.theta_sketch_estimate(merged).alias("city_estimate"),
         )
     )
 

@@ -48,7 +48,7 @@ def monthly_temp_anomalies(observations: DataFrame) -> DataFrame:
     all_years = Window.partitionBy("city", "month")
     pooled_sum = from_tenths(F.sum(tenths(F.col("temp_sum"))).over(all_years))
     return (
-        totals(observations, MONTH_KEY)
+        totals(observations, MONTH_KEY, "temp_sum")
         .withColumns({"pooled_sum": pooled_sum, "pooled_rows": F.sum("row_count").over(all_years)})
         .select(
             *MONTH_KEY,

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
-from skyledger.operators.payloads import daily_verdict
+from skyledger.operators.payloads import USABLE, daily_verdict
 from skyledger.operators.relational import evaluate_once
 from skyledger.schemas import DAILY_ARRAYS, TEXT, schema_of
 
-HTTP_OK = 200
-
 # Spark stops reading at the end of the first JSON value, so it would accept a body with anything
 # after it. Parsed as the first of two list items, the body has to end where the second begins.
 _ENVELOPE = '{"items":[%s,{"end_of_body":true}]}'
@@ -32,16 +32,38 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     The last covers web pages, cut-off text and array elements of the wrong type.
     """
     status, body = F.col("http_status"), F.col("body")
-    wrapped = F.when(status == HTTP_OK, F.format_string(_ENVELOPE, body))
+    wrapped = F.when(status == HTTPStatus.OK.value, F.format_string(_ENVELOPE, body))
     parsed = evaluate_once(responses, _json=F.from_json(wrapped, _ENVELOPE_SCHEMA, _STANDARD_JSON))
     items = F.col("_json.items")
     is_whole = F.col("_json.unreadable").isNull() & F.get(items, 1)["end_of_body"].isNotNull()
     daily = F.when(is_whole, F.get(items, 0)["daily"])
     verdict = (
         F.when(status.isNull(), "timeout")
-        .when(status != HTTP_OK, "http_error")
+        .when(status != HTTPStatus.OK.value, "http_error")
         .when(body.isNull() | (body == ""), "empty_body")
         .when(~is_whole, "bad_json")
         .otherwise(daily_verdict(F.col("daily")))
     )
     return parsed.withColumn("daily", daily).withColumn("verdict", verdict).drop("_json")
+
+
+def fetch_outcomes(responses: DataFrame) -> DataFrame:
+    """Per city, how its fetches ended and when one last gave usable days."""
+    verdict = F.col("verdict")
+    outcome = (
+        F.when(verdict == USABLE, "usable")
+        .when(verdict == "timeout", "timed_out")
+        .when(F.col("http_status") == HTTPStatus.TOO_MANY_REQUESTS.value, "rate_limited")
+        .when(verdict == "http_error", "failed")
+        .otherwise("unusable")
+    )
+    counts = [
+        F.count_if(F.col("outcome") == name).alias(name)
+        for name in ("usable", "unusable", "rate_limited", "failed", "timed_out")
+    ]
+    usable_at = F.when(F.col("outcome") == "usable", F.col("fetched_at"))
+    return (
+        evaluate_once(parse_responses(responses), outcome=outcome)
+        .groupBy("city")
+        .agg(F.count("*").alias("attempts"), *counts, F.max(usable_at).alias("last_usable_at"))
+    )

@@ -26,37 +26,32 @@ _SUMS = {
     "wind_sum": "wind_speed",
 }
 _DAY_COUNTS = {"heat_days": "heat", "cold_days": "cold", "rain_days": "heavy_rain"}
+_WIND_EXTREMES = {"wind_min": F.min, "wind_max": F.max}
+_TOTALS = (*_SUMS, *_WIND_EXTREMES, *_DAY_COUNTS)
 RECORD_COLUMNS = ("max_temp", "max_temp_date", "min_temp", "min_temp_date")
-ROLLUP_COLUMNS = ("row_count", *_SUMS, "wind_min", "wind_max", *RECORD_COLUMNS, *_DAY_COUNTS)
+ROLLUP_COLUMNS = ("row_count", *_SUMS, *_WIND_EXTREMES, *RECORD_COLUMNS, *_DAY_COUNTS)
 
 
 def _is_rollup(source: DataFrame) -> bool:
     return set(ROLLUP_COLUMNS) <= set(source.columns)
 
 
-def daily_totals(extremes: Extremes = EXTREMES) -> list[Column]:
-    """Aggregates from daily rows to counts, sums and wind extremes."""
-    flags = extremes.flags()
-    return named(
-        {
-            "row_count": F.count("*"),
-            **{total: exact_sum(measure) for total, measure in _SUMS.items()},
-            "wind_min": F.min("wind_speed"),
-            "wind_max": F.max("wind_speed"),
-            **{count: F.count_if(flags[kind]) for count, kind in _DAY_COUNTS.items()},
-        }
-    )
+def daily_totals(*names: str, extremes: Extremes = EXTREMES) -> list[Column]:
+    """Aggregates from daily rows to ``row_count`` and the named totals of a rollup."""
 
+    def aggregate(name: str) -> Column:
+        if name in _DAY_COUNTS:
+            return F.count_if(extremes.flags()[_DAY_COUNTS[name]])
+        if name in _WIND_EXTREMES:
+            return _WIND_EXTREMES[name]("wind_speed")
+        return exact_sum(_SUMS[name])
 
-def _merged_totals() -> list[Column]:
-    return named(
-        {
-            **{count: F.sum(count) for count in ("row_count", *_DAY_COUNTS)},
-            **{total: exact_sum(total) for total in _SUMS},
-            "wind_min": F.min("wind_min"),
-            "wind_max": F.max("wind_max"),
-        }
-    )
+    return [F.count("*").alias("row_count"), *[aggregate(name).alias(name) for name in names]]
+
+
+def _merged_totals(*names: str) -> list[Column]:
+    merges = {**dict.fromkeys(_SUMS, exact_sum), **_WIND_EXTREMES}
+    return [merges.get(name, F.sum)(name).alias(name) for name in ("row_count", *names)]
 
 
 def dated_records(high: str, high_date: str, low: str, low_date: str) -> list[Column]:
@@ -97,13 +92,16 @@ def _condense(observations: DataFrame, keys: Sequence[str], *others: Column) ->
     )
 
 
-def totals(source: DataFrame, keys: Sequence[str], extremes: Extremes = EXTREMES) -> DataFrame:
-    """Counts, exact sums and wind extremes per key. Spark drops those that are not selected.
+def totals(
+    source: DataFrame, keys: Sequence[str], *names: str, extremes: Extremes = EXTREMES
+) -> DataFrame:
+    """``row_count`` and the named sums, wind extremes or day counts of a rollup, per key.
 
     ``extremes`` applies to daily rows; a rollup keeps the limits that it was built with.
     """
-    aggregates = _merged_totals() if _is_rollup(source) else daily_totals(extremes)
-    return source.groupBy(*keys).agg(*aggregates)
+    if _is_rollup(source):
+        return source.groupBy(*keys).agg(*_merged_totals(*names))
+    return source.groupBy(*keys).agg(*daily_totals(*names, extremes=extremes))
 
 
 def records(source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -115,8 +113,8 @@ def records(source: DataFrame, keys: Sequence[str]) -> DataFrame:
 def monthly_rollup(observations: DataFrame, extremes: Extremes = EXTREMES) -> DataFrame:
     """One row per city and month, from which every result follows without the daily rows."""
     return (
-        _condense(observations, MONTH_KEY, *daily_totals(extremes))
+        _condense(observations, MONTH_KEY, *daily_totals(*_TOTALS, extremes=extremes))
         .groupBy(*MONTH_KEY)
-        .agg(*_merged_totals(), *dated_records(*RECORD_COLUMNS))
+        .agg(*_merged_totals(*_TOTALS), *dated_records(*RECORD_COLUMNS))
         .select(*MONTH_KEY, *ROLLUP_COLUMNS)
     )

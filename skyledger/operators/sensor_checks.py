@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import run_id
@@ -39,9 +39,15 @@ def implausible_rows(
 def stuck_sensor_runs(observations: DataFrame, min_days: int = 5) -> DataFrame:
     """Runs of consecutive dates on which a site reports the same mean temperature."""
     site = ["city", "lat", "lon"]
+    in_order = Window.partitionBy(*site).orderBy("date")
+    repeats = F.col("temp_avg").isin(
+        F.lag("temp_avg").over(in_order), F.lead("temp_avg").over(in_order)
+    )
     return (
         observations.groupBy(*READING_KEY)
         .agg(F.max("temp_avg").alias("temp_avg"))
+        .withColumn("repeats", repeats | F.lit(min_days < 2))
+        .where("repeats")
         .withColumn("run", run_id([*site, "temp_avg"]))
         .groupBy(*site, "temp_avg", "run")
         .agg(*run_extent())

@@ -6,6 +6,8 @@ and rounded once, to one decimal with ties to even.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +34,20 @@ def total_of(total: str) -> Column:
     return rounded_ratio(F.col(total), F.lit(1))
 
 
+def keyed_mean(source: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """The mean 'temp', 'humidity', 'precipitation' or 'wind' per key, as ``avg_<measure>``."""
+    total = f"{measure}_sum"
+    return totals(source, keys, total).select(*keys, mean_of(total).alias(f"avg_{measure}"))
+
+
 def city_avg_temp(source: DataFrame) -> DataFrame:
     """Mean temperature per city and year."""
-    return totals(source, YEAR_KEY).select(*YEAR_KEY, mean_of("temp_sum").alias("avg_temp"))
+    return keyed_mean(source, YEAR_KEY, "temp")
 
 
 def city_humidity(source: DataFrame) -> DataFrame:
     """Mean relative humidity per city and year."""
-    return totals(source, YEAR_KEY).select(*YEAR_KEY, mean_of("humidity_sum").alias("avg_humidity"))
+    return keyed_mean(source, YEAR_KEY, "humidity")
 
 
 def city_temp_extremes(source: DataFrame) -> DataFrame:
@@ -50,19 +58,24 @@ def city_temp_extremes(source: DataFrame) -> DataFrame:
 def monthly_precipitation(source: DataFrame) -> DataFrame:
     """Total precipitation per city and month. A month without rows gives no row."""
     total = total_of("precipitation_sum").alias("precipitation")
-    return totals(source, MONTH_KEY).select(*MONTH_KEY, total)
+    return totals(source, MONTH_KEY, "precipitation_sum").select(*MONTH_KEY, total)
 
 
 def annual_precipitation(source: DataFrame) -> DataFrame:
     """Total precipitation per city and year."""
     total = total_of("precipitation_sum").alias("total_precipitation")
-    return totals(source, YEAR_KEY).select(*YEAR_KEY, total)
+    return totals(source, YEAR_KEY, "precipitation_sum").select(*YEAR_KEY, total)
+
+
+def label_season(source: DataFrame) -> DataFrame:
+    """Add the ``season`` of each row's month."""
+    return source.withColumn("season", season(F.col("month")))
 
 
 def seasonal_comparison(source: DataFrame) -> DataFrame:
     """Mean temperature and total precipitation per city, calendar year and season."""
     keys = [*YEAR_KEY, "season"]
-    return totals(source.withColumn("season", season(F.col("month"))), keys).select(
+    return totals(label_season(source), keys, "temp_sum", "precipitation_sum").select(
         *keys,
         mean_of("temp_sum").alias("avg_temp"),
         total_of("precipitation_sum").alias("total_precipitation"),
@@ -71,8 +84,8 @@ def seasonal_comparison(source: DataFrame) -> DataFrame:
 
 def yearly_extreme_days(source: DataFrame, extremes: Extremes = EXTREMES) -> DataFrame:
     """Heat, cold and heavy-rain days per city and year, zeros included."""
-    counts = totals(source, YEAR_KEY, extremes).select(*YEAR_KEY, *EXTREME_DAY_COLUMNS)
-    return counts.withColumnsRenamed(EXTREME_DAY_COLUMNS)
+    counts = totals(source, YEAR_KEY, *EXTREME_DAY_COLUMNS, extremes=extremes)
+    return counts.drop("row_count").withColumnsRenamed(EXTREME_DAY_COLUMNS)
 
 
 def extreme_weather(source: DataFrame, extremes: Extremes = EXTREMES) -> DataFrame:
@@ -89,7 +102,7 @@ def wind_stats(source: DataFrame) -> DataFrame:
 
     Ingest stores a missing wind reading as 0.0, and those zeros count here.
     """
-    return totals(source, ["city"]).select(
+    return totals(source, ["city"], "wind_sum", "wind_max", "wind_min").select(
         "city",
         mean_of("wind_sum").alias("avg_wind_speed"),
         rounded(F.col("wind_max")).alias("max_wind_speed"),

@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from skyledger.operators.cleaning import clean_observations
 from skyledger.plans.collect import CollectReport, collect_observations
 from skyledger.plans.layout import Layout
 from skyledger.rules import VALID_RANGES, Ranges
 from skyledger.sources.csv_files import read_csv_fields, write_observations_csv
+from skyledger.sources.scratch import counted
 
 logger = logging.getLogger(__name__)
 
@@ -39,10 +39,9 @@ def write_clean_csv(raw: DataFrame, location: str, ranges: Ranges = VALID_RANGES
 
     Rows that come as text are written exactly as they came.
     """
-    scanned = Observation()
-    counted = raw.observe(scanned, F.count("*").alias("rows"))
-    kept = write_observations_csv(clean_observations(counted, ranges), location)
-    total = scanned.get["rows"]
+    kept, total = counted(
+        lambda rows: write_observations_csv(clean_observations(rows, ranges), location), raw
+    )
     report = CleanReport(total, total - kept, kept)
     logger.info("cleaned into %s: %s", location, report)
     return report

@@ -55,7 +55,7 @@ def upsert_observations(
     if initial is not None and not table.exists():
         current = current.unionByName(initial, allowMissingColumns=True)
 
-    replaced = current.join(updates, keys, "left_semi").select(*keys).distinct().count()
+    replaced = current.select(*keys).join(updates, keys).select("update_id").distinct().count()
     total_rows = table.replace(upsert_by_key(current, updates, keys))
     report = UpsertReport(updates.count() - replaced, replaced, total_rows)
     logger.info("merged the feed into %s: %s", location, report)

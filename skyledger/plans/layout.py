@@ -23,4 +23,5 @@ class Layout:
     @classmethod
     def under(cls, root: str, **elsewhere: str) -> Layout:
         """Every output in a folder of its own name below ``root``, but for those ``elsewhere``."""
-        return cls(**{**{field.name: child(root, field.name) for field in fields(cls)}, **elsewhere})
+        below_root = {field.name: child(root, field.name) for field in fields(cls)}
+        return cls(**(below_root | elsewhere))

@@ -14,7 +14,7 @@ from skyledger.session import run_concurrently
 from skyledger.sources.filesystem import child
 from skyledger.sources.json_results import find_result_json
 from skyledger.sources.keyed_tables import KeyedTable
-from skyledger.sources.scratch import checkpoint
+from skyledger.sources.scratch import checkpoint, counted
 
 logger = logging.getLogger(__name__)
 
@@ -58,9 +58,9 @@ def store_result_tables(spark: SparkSession, results_location: str, location: st
             logger.warning("no saved result %s in %s", name, results_location)
             table.create()
             return None
-        updates = checkpoint(_last_in_files(saved, table.keys))
+        updates, count = counted(checkpoint, _last_in_files(saved, table.keys))
         table.merge(updates)
-        return updates.count()
+        return count
 
     counts = run_concurrently(spark, store, STORED_RESULTS)
     report = StoreReport(
@@ -69,3 +69,17 @@ def store_result_tables(spark: SparkSession, results_location: str, location: st
     )
     logger.info("stored results in %s: %s", location, report)
     return report
+
+
+def expose_result_tables(spark: SparkSession, location: str, database: str) -> None:
+    """Point one catalog view per stored table at its current rows, for SQL and BI clients."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    for name in STORED_RESULTS:
+        table = result_table(spark, location, name)
+        table.create()
+        (version,) = table.files.versions()
+        columns, folder = ", ".join(table.schema.names), version.folder.replace("`", "``")
+        spark.sql(
+            f"CREATE OR REPLACE VIEW IDENTIFIER(?) AS SELECT {columns} FROM parquet.`{folder}`",
+            [f"{database}.{name}"],
+        )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,9 @@ from skyledger.sources.json_results import read_results_json
 from skyledger.sources.scratch import scratch_folder
 
 
-def _saved_results(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+def _saved_results(
+    spark: SparkSession, data_dir: str, names: Collection[str]
+) -> dict[str, DataFrame]:
     location = scratch_folder(spark, "results")
     analyse(read_clean(spark, data_dir), location, names)
     return read_results_json(spark, location, names)
@@ -66,6 +68,12 @@ def lookup_city_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lookup(spark, data_dir, "seasonal_comparison")
 
 
+def unanswered_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The questions that users ask in vain, with the reason and a likely intended city."""
+    yearly = summaries.city_avg_temp(read_clean(spark, data_dir))
+    return dashboard.unanswered_requests(read_input(spark, data_dir, "lookup_requests"), yearly)
+
+
 def preview_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first four clean rows, to look at after publishing."""
     return dashboard.preview(read_clean(spark, data_dir))

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import collection, normalize, payloads
+from skyledger.operators import collection, normalize, payloads, responses
 from skyledger.plans import load
-from skyledger.sources.csv_files import write_csv_lines
+from skyledger.queries.common import unpack_csv_archive
 from skyledger.sources.inputs import read_input
 from skyledger.sources.scratch import scratch_folder
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per day of every good response. The others are set aside with a reason."""
-    responses = read_input(spark, data_dir, "responses")
-    return load.load_responses(responses, scratch_folder(spark, "rejected")).rows
+    landed = read_input(spark, data_dir, "responses")
+    return load.load_responses(landed, scratch_folder(spark, "rejected")).rows
+
+
+def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each city's fetches fail: rate limits, errors, timeouts or unusable answers."""
+    return responses.fetch_outcomes(read_input(spark, data_dir, "responses"))
 
 
 def flatten_daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +51,6 @@ def pending_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.pending_stations(stations, read_input(spark, data_dir, "observations"))
 
 
-def unpack_csv_archive(spark: SparkSession, data_dir: str) -> str:
-    """Write the archived CSV lines out as files and return their folder."""
-    folder = scratch_folder(spark, "csv")
-    write_csv_lines(read_input(spark, data_dir, "csv_lines"), folder)
-    return folder
-
-
 def load_published_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the published CSV files. Damaged lines are set aside and counted."""
     files = unpack_csv_archive(spark, data_dir)

@@ -8,8 +8,7 @@ from skyledger.operators.corrections import annual_results
 from skyledger.operators.exports import result_numbers
 from skyledger.plans import analyse, clean, collect, corrections, run
 from skyledger.plans.layout import Layout
-from skyledger.queries.common import read_clean
-from skyledger.queries.ingest import unpack_csv_archive
+from skyledger.queries.common import read_clean, unpack_csv_archive
 from skyledger.schemas import MEASURES, OBSERVATION_COLUMNS, OBSERVATIONS
 from skyledger.sources.csv_files import csv_table
 from skyledger.sources.inputs import read_input, read_inputs

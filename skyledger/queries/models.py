@@ -39,6 +39,11 @@ def homogenize_temp_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return homogenize.homogenize_temp_series(read_clean(spark, data_dir), stations)
 
 
+def adjusted_warming_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each city's apparent warming remains once its steps are removed."""
+    return homogenize.adjusted_warming_rates(homogenize_temp_series(spark, data_dir))
+
+
 def climate_analogues(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each city, three others with a similar yearly temperature curve."""
     return analogues.climate_analogues(read_clean(spark, data_dir))

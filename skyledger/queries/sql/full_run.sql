@@ -9,11 +9,14 @@ amounts(stages, dataset, city, amount) AS (
 outputs(stages, datasets) AS (VALUES
     (['raw', 'clean', 'published'], ['observations']),
     (['saved', 'stored'], ['city_avg_temp', 'city_temp_extremes', 'monthly_precipitation',
-                           'seasonal_comparison', 'extreme_weather', 'city_humidity', 'wind_stats']),
+                           'seasonal_comparison', 'extreme_weather', 'city_humidity',
+                           'wind_stats']),
     (['saved'], ['temp_trend', 'precipitation_trend', 'annual_extreme_trend'])
 )
 SELECT stage, dataset, count(city) AS row_count, count(DISTINCT city) AS city_count,
        coalesce({{total(amount)}}, 0) AS check_sum
-FROM (SELECT stage, unnest(datasets) AS dataset FROM (SELECT unnest(stages) AS stage, * FROM outputs))
-LEFT JOIN (SELECT unnest(stages) AS stage, dataset, city, amount FROM amounts) USING (stage, dataset)
+FROM (
+    SELECT stage, unnest(datasets) AS dataset FROM (SELECT unnest(stages) AS stage, * FROM outputs)
+)
+LEFT JOIN (SELECT unnest(stages) AS stage, * FROM amounts) USING (stage, dataset)
 GROUP BY stage, dataset

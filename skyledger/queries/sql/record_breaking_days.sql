@@ -2,7 +2,8 @@ WITH standing AS (
     SELECT *, max(high) OVER earlier AS best_high, min(low) OVER earlier AS best_low
     FROM {{daily_rows}}
     WINDOW earlier AS (
-        PARTITION BY city, month(date) ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        PARTITION BY city, month(date) ORDER BY date
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )
     QUALIFY year(date) > min(year(date)) OVER (PARTITION BY city, month(date))
 )

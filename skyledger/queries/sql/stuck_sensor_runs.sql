@@ -1,7 +1,8 @@
 WITH site_days AS (
     SELECT city, lat, lon, date, max(temp_avg) AS temp FROM {{clean_rows}} GROUP BY ALL
 ), starts AS (
-    SELECT *, (lag(date) OVER site = date - 1 AND lag(temp) OVER site = temp) IS NOT TRUE AS is_start
+    SELECT *,
+           (lag(date) OVER site = date - 1 AND lag(temp) OVER site = temp) IS NOT TRUE AS is_start
     FROM site_days
     WINDOW site AS (PARTITION BY city, lat, lon ORDER BY date)
 ), runs AS (

@@ -21,7 +21,8 @@ def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of clean days after all payloads have landed."""
     stations = read_input(spark, data_dir, "stations")
     job = PayloadIngest(spark, scratch_folder(spark, "stream"), stations)
-    return job.catch_up(_replay(spark, data_dir, "payloads")).drop("year", "month", "wind_direction")
+    days = job.catch_up(_replay(spark, data_dir, "payloads"))
+    return days.drop("year", "month", "wind_direction")
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from skyledger.schemas import OBSERVATION_TEXT, OBSERVATIONS
 from skyledger.sources.formats import CSV
 from skyledger.sources.tables import Table, required_paths
 
-_SPLITTABLE_CSV = replace(CSV, options={**CSV.options, "multiLine": "false"})
-
 
 def csv_table(spark: SparkSession, location: str, as_text: bool = False) -> Table:
     """The observation table in CSV at ``location``, typed or with every field left as text."""
@@ -26,13 +22,8 @@ def write_observations_csv(observations: DataFrame, location: str) -> int:
 
 
 def read_csv_fields(spark: SparkSession, location: str) -> DataFrame:
-    """The 15 fields of a CSV table or of plain CSV files, as text.
-
-    A plain file can be of any size, so it is split at line ends and needs one record per line.
-    """
-    paths = required_paths(spark, location, "observation CSV")
-    file_format = _SPLITTABLE_CSV if paths == [location] else CSV
-    return file_format.read(spark, OBSERVATION_TEXT, paths)
+    """The 15 fields, as text, of a CSV table or of plain files with one record per line."""
+    return CSV.read(spark, OBSERVATION_TEXT, required_paths(spark, location, "observation CSV"))
 
 
 def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,3 +33,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. It is an error if the file exists."""
     filesystem, path = _resolve(spark, location)
     filesystem.create(path, False).close()
+
+
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in ``parent``. Hadoop removes that folder when the application ends."""
+    location = child(parent, f"skyledger-{uuid.uuid4().hex}")
+    filesystem, path = _resolve(spark, location)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return location

@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.sources.filesystem import child, create_marker, exists
+
+_LINE_BREAKS = "_LINE_BREAKS"
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows that the optimizer knows to be empty."""
@@ -37,11 +41,32 @@ class FileFormat:
         writer.partitionBy(*self.partition_by).save(folder)
 
 
+class CsvFormat(FileFormat):
+    """CSV that many tasks read at once, unless its text holds line breaks.
+
+    Spark splits a file at line ends, which would tear such a record. So the writer watches for
+    line breaks and marks the folder, and only marked folders are read one whole file per task.
+    """
+
+    def read(self, spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        has_breaks = any(exists(spark, child(path, _LINE_BREAKS)) for path in paths)
+        options = {**self.options, "multiLine": str(has_breaks)}
+        return FileFormat(self.name, options).read(spark, schema, paths)
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        text = F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"])
+        breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks")
+        seen = Observation()
+        super().write(rows.observe(seen, breaks), folder)
+        if seen.get["breaks"]:
+            create_marker(rows.sparkSession, child(folder, _LINE_BREAKS))
+
+
 PARQUET = FileFormat("parquet")
 PARQUET_BY_YEAR = FileFormat("parquet", partition_by=("year",))
 
 # RFC 4180 quoting. Text keeps its spaces and line breaks; null and empty text are an empty field.
-CSV = FileFormat(
+CSV = CsvFormat(
     "csv",
     {
         "header": "true",
@@ -49,7 +74,6 @@ CSV = FileFormat(
         "escape": '"',
         "charToEscapeQuoteEscaping": '"',
         "emptyValue": "",
-        "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.sources.filesystem import child
+from skyledger.sources.filesystem import child, create_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Outcome = TypeVar("Outcome")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -29,12 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A location in the shared folder that nothing has used before."""
-    return child(shared_folder(spark), f"skyledger-{purpose}-{uuid.uuid4().hex}")
+    """An unused location in the shared folder, which lasts as long as the application."""
+    return child(create_temporary_folder(spark, shared_folder(spark)), purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, for reuse and for loops."""
+    """Compute ``rows`` once and cut their lineage, so that several steps can use them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -42,12 +46,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet and read them back: compact, prunable and of a known size.
 
-    Prefer it to ``checkpoint`` for large intermediates, and for group statistics that are joined
-    back to their rows. Spark broadcasts the table only if its files are under the broadcast
-    threshold. Otherwise both sides shuffle and adaptive execution splits a hot group, which it
-    cannot do while one side is still an aggregate over the join key.
+    It costs more than ``checkpoint`` and is worth that in three cases:
+
+    * Large intermediates.
+    * Group statistics that are joined back to their rows. Spark broadcasts them only if the files
+      are under the broadcast threshold. Otherwise adaptive execution splits a hot group, which it
+      cannot do while one side is still an aggregate over the join key.
+    * What a loop carries from pass to pass. A checkpoint inherits the planner's size estimate and
+      joins multiply those, so after a dozen passes planning would stall on enormous numbers.
     """
     spark = rows.sparkSession
     location = scratch_folder(spark, "table")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def counted(action: Callable[[DataFrame], Outcome], rows: DataFrame) -> tuple[Outcome, int]:
+    """Run an action that consumes all ``rows``, and count them in the same pass."""
+    seen = Observation()
+    outcome = action(rows.observe(seen, F.count("*").alias("rows")))
+    return outcome, seen.get["rows"]

@@ -16,14 +16,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.sources import filesystem
 from skyledger.sources.filesystem import child
 from skyledger.sources.formats import PARQUET, FileFormat
+from skyledger.sources.scratch import counted
 
 _MARKER = "_COMMITTED"
 _FULL, _MORE = "full", "more"
@@ -122,10 +123,8 @@ class Table:
             return 0
         number = history[-1].number + 1 if history else 1
         folder = child(self.location, f"{number:08d}.{kind}.{label}.{uuid.uuid4().hex[:8]}")
-        sent = Observation()
-        counted = rows.select(*self.schema.names).observe(sent, F.count("*").alias("rows"))
-        self.file_format.write(counted, folder)
-        row_count = sent.get["rows"]
+        write = partial(self.file_format.write, folder=folder)
+        _, row_count = counted(write, rows.select(*self.schema.names))
         if check:
             check(self.file_format.read(self.spark, self.schema, [folder]), row_count)
         filesystem.create_marker(self.spark, child(folder, _MARKER))

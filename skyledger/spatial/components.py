@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import checkpoint
+from skyledger.sources.scratch import checkpoint, counted, materialize
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
+def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ends.where(F.col("a") != F.col("b")).distinct())
+    return counted(materialize, ends.where(F.col("a") != F.col("b")).distinct())
 
 
 def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
@@ -45,10 +45,10 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b``. Nodes may be of any type that can be ordered.
     """
     passes: list[DataFrame] = []
-    edges = _simplify(edges)
-    while not edges.isEmpty():
+    edges, edge_count = _simplify(edges)
+    while edge_count:
         groups = checkpoint(_choose_groups(edges, seed=len(passes)))
-        edges = _simplify(_relabel(_relabel(edges, "a", groups), "b", groups))
+        edges, edge_count = _simplify(_relabel(_relabel(edges, "a", groups), "b", groups))
         passes.append(groups)
 
     labelled = rows.withColumn("component", F.col(node))

@@ -21,12 +21,13 @@ NEAREST_WEIGHTED_KM = 1.0
 
 
 def grid_climate_rollup(observations: DataFrame, stations: DataFrame) -> DataFrame:
-    """Yearly means per one-degree cell, five-degree block and overall. Each city weighs the same."""
+    """Yearly means per one-degree cell, five-degree block and overall, weighing cities alike."""
     whole_globe = [F.lit(-90).cast("long").alias("south"), F.lit(-180).cast("long").alias("west")]
     corners = {"cell": degree_cell(), "block": degree_cell(BLOCK_DEGREES), "all": whole_globe}
     areas = [F.struct(F.lit(grain).alias("grain"), *corner) for grain, corner in corners.items()]
+    yearly = totals(observations, YEAR_KEY, "temp_sum", "precipitation_sum")
     return (
-        attach_coordinates(totals(observations, YEAR_KEY), stations)
+        attach_coordinates(yearly, stations)
         .select("*", F.inline(F.array(*areas)))
         .groupBy("year", "grain", *[F.col(edge).cast("int").alias(edge) for edge in DEGREE_CELL])
         .agg(
@@ -49,7 +50,8 @@ def _with_grid_points(places: DataFrame, step: float, radius_km: float) -> DataF
     reach = math.degrees(radius_km / EARTH_RADIUS_KM) + 1e-9
     half_width = F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(lat))))
     half_turn = round(180 / step)
-    rows = _multiples(F.greatest(lat - reach, F.lit(-90.0)), F.least(lat + reach, F.lit(90.0)), step)
+    south, north = F.greatest(lat - reach, F.lit(-90.0)), F.least(lat + reach, F.lit(90.0))
+    rows = _multiples(south, north, step)
     columns = F.when(
         F.abs(lat) + reach < 90 - 1e-6, _multiples(lon - half_width, lon + half_width, step)
     ).otherwise(F.sequence(F.lit(-half_turn), F.lit(half_turn - 1)))

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, EARTH_RADIUS_KM, cartesian_km, great_circle_km
-from skyledger.sources.scratch import checkpoint
+from skyledger.operators.relational import named
+from skyledger.sources.scratch import checkpoint, materialize
 from skyledger.spatial.components import with_component
 
 # Two cubes are compared spot by spot once that takes no more than this many distances.
@@ -86,7 +87,7 @@ def _cube_links(spots: DataFrame, side_km: float, link_km: float, direct_limit:
     links = []
     pairs = _nearby_pairs(_boxes(spots, side_km))
     while True:
-        pairs = checkpoint(
+        pairs = materialize(
             pairs.where(_box_gap_km() <= _chord_km(link_km) * (1 + _SAFETY)).select(
                 F.col("box_a.node").alias("a"),
                 F.col("box_b.node").alias("b"),
@@ -136,7 +137,7 @@ def station_regions(
             F.count("*").alias("station_count"),
         )
     )
-    summary = [F.min("region_name").alias("region_name"), F.sum("station_count").alias("station_count")]
+    summary = named({"region_name": F.min("region_name"), "station_count": F.sum("station_count")})
     links = _cube_links(spots, side_km, link_km, direct_limit)
     cubes = checkpoint(with_component(spots.groupBy("node").agg(*summary), "node", links))
     regions = checkpoint(cubes.groupBy("component").agg(*summary))

@@ -10,7 +10,7 @@ from skyledger.operators.normalize import normalize_observations
 from skyledger.operators.payloads import judge_payloads, malformed_payloads
 from skyledger.plans.load import REJECTED_PAYLOADS
 from skyledger.rules import VALID_RANGES, Ranges
-from skyledger.schemas import FEED, INT, LONG, OBSERVATIONS, TEXT, schema_of
+from skyledger.schemas import FEED, INT, LONG, OBSERVATIONS, PAYLOADS, TEXT, schema_of
 from skyledger.session import run_concurrently
 from skyledger.sources.scratch import checkpoint
 from skyledger.sources.tables import Table
@@ -30,6 +30,8 @@ def _append_all(spark: SparkSession, batch_id: int, *outputs: tuple[Table, DataF
 class PayloadIngest(StreamJob):
     """Flattens, normalises and validates payloads as they land. It keeps no state."""
 
+    input_schema = PAYLOADS
+
     def __init__(
         self, spark: SparkSession, location: str, stations: DataFrame, ranges: Ranges = VALID_RANGES
     ) -> None:

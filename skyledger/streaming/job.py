@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from skyledger.rules import VALID_RANGES, Ranges
+from skyledger.schemas import FEED
 from skyledger.session import session_settings
 from skyledger.sources.filesystem import child
 from skyledger.sources.keyed_tables import KeyedTable
@@ -43,6 +44,7 @@ class StreamJob(ABC):
     is started again on the same location goes on where it stopped and repeats no write.
     """
 
+    input_schema = FEED
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, location: str, ranges: Ranges = VALID_RANGES) -> None:
@@ -63,7 +65,7 @@ class StreamJob(ABC):
         """The job's output as it stands now."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop or, with an ``interval`` like '1 minute', keep going."""
+        """Process what has arrived and stop, or keep going at an ``interval`` like '1 minute'."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with session_settings(stream.sparkSession, STATE_SETTINGS):
             return (

@@ -117,8 +117,10 @@ class SilentStations(StreamJob):
 
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, location: str, max_hours: int = 48) -> None:
-        super().__init__(spark, location)
+    def __init__(
+        self, spark: SparkSession, location: str, ranges: Ranges = VALID_RANGES, max_hours: int = 48
+    ) -> None:
+        super().__init__(spark, location, ranges)
         self.max_hours = max_hours
         self.table = self._table("silences", SILENCES)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import namedtuple
 from collections.abc import Iterator
+from operator import attrgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,17 @@ from skyledger.operators.relational import last_per_key, named
 from skyledger.operators.rollup import MONTH_KEY, YEAR_KEY, daily_totals, dated_records
 from skyledger.operators.summaries import EXTREME_DAY_COLUMNS, mean_of, total_of
 from skyledger.rules import EXTREMES, VALID_RANGES, Extremes, Ranges
-from skyledger.schemas import DATE, DOUBLE, FEED, INT, LONG, READING_KEY, TEXT, schema_of
+from skyledger.schemas import (
+    DATE,
+    DOUBLE,
+    FEED,
+    INT,
+    LONG,
+    OBSERVATIONS,
+    READING_KEY,
+    TEXT,
+    schema_of,
+)
 from skyledger.streaming.job import StreamJob, thin_out
 
 ANNUAL_FIGURES = schema_of(
@@ -40,6 +52,9 @@ _MONTH_SUMS = schema_of(schema_of(city=TEXT, year=INT, month=INT), _SUMS)
 _VERSION = schema_of(schema_of(day=INT, received=LONG, update_id=LONG), _SUMS)
 MONTHLY_FIGURES = schema_of(_MONTH_SUMS, avg_temp=DOUBLE, precipitation=DOUBLE)
 
+# What a reading adds to its month. Versions of one day compare in the order in which they stand.
+_Version = namedtuple("_Version", _VERSION.names)
+
 
 class LatestConditions(StreamJob):
     """Each city's clean update with the latest date. Late rows and bad corrections leave it."""
@@ -64,6 +79,7 @@ class LatestConditions(StreamJob):
 class AnnualResults(StreamJob):
     """Yearly means, totals, records and extreme days, from running totals per city and year."""
 
+    input_schema = OBSERVATIONS
     output_mode = "update"
 
     def __init__(
@@ -78,6 +94,7 @@ class AnnualResults(StreamJob):
         self.table = self._keyed_table("annual_results", ANNUAL_FIGURES, YEAR_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        sums = ("temp_sum", "humidity_sum", "precipitation_sum")
         figures = {
             "avg_temp": mean_of("temp_sum"),
             "avg_humidity": mean_of("humidity_sum"),
@@ -86,7 +103,10 @@ class AnnualResults(StreamJob):
         return (
             clean_observations(stream, self.ranges)
             .groupBy(*YEAR_KEY)
-            .agg(*daily_totals(self.extremes), *dated_records("temp_max", "date", "temp_min", "date"))
+            .agg(
+                *daily_totals(*sums, *EXTREME_DAY_COLUMNS, extremes=self.extremes),
+                *dated_records("temp_max", "date", "temp_min", "date"),
+            )
             .withColumns(figures)
             .withColumnsRenamed(EXTREME_DAY_COLUMNS)
         )
@@ -102,18 +122,19 @@ def _revise_site_month(
     key: tuple, updates: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Keep the standing version of each day, and emit by how much the month's sums have moved."""
-    standing = {version[0]: tuple(version) for version in state.get[0]} if state.exists else {}
-    moved = [0, 0.0, 0.0]
+    before = [_Version(*stored) for stored in state.get[0]] if state.exists else []
+    standing = {version.day: version for version in before}
     for chunk in updates:
-        for version in zip(*(chunk[name].tolist() for name in _VERSION.names)):
-            earlier = standing.get(version[0])
-            if earlier is None or version[:3] > earlier[:3]:
-                standing[version[0]] = version
-                withdrawn = earlier[3:] if earlier else (0, 0.0, 0.0)
-                moved = [total + new - old for total, new, old in zip(moved, version[3:], withdrawn)]
-    state.update((list(standing.values()),))
-    if any(moved):
-        yield pd.DataFrame([(*key[: len(MONTH_KEY)], *moved)], columns=_MONTH_SUMS.names)
+        for version in map(_Version, *(chunk[name].tolist() for name in _Version._fields)):
+            standing[version.day] = max(version, standing.get(version.day, version))
+    after = list(standing.values())
+    state.update(([tuple(version) for version in after],))
+
+    def moved(name: str) -> float:
+        return sum(map(attrgetter(name), after)) - sum(map(attrgetter(name), before))
+
+    if any(changes := [moved(name) for name in _SUMS.names]):
+        yield pd.DataFrame([(*key[: len(MONTH_KEY)], *changes)], columns=_MONTH_SUMS.names)
 
 
 class MonthlySummary(StreamJob):

@@ -1,4 +1,4 @@
-"""A small set of input tables full of edge cases. All names and damage are made up for the tests."""
+"""Small input tables full of edge cases. All names and damage are made up for the tests."""
 
 from __future__ import annotations
 
@@ -42,7 +42,10 @@ FAULTS = [
     {"wind_speed": 4000000000.5},
     {"weather": "未知"},
 ]
-NUMBER_TEXTS = [None, "", " ", "+.5", "7.", "1e1", " 3\t", "NaN", "inf", "1e999", "2,5", "2.5F", "５"]
+NUMBER_TEXTS = [
+    *("+.5", "7.", "1e1", " 3\t"),
+    *(None, "", " ", "NaN", "inf", "1e999", "2,5", "2.5F", "５"),
+]
 
 
 def _weather(rng: random.Random, date) -> dict:
@@ -84,7 +87,8 @@ def _feed(rng: random.Random) -> list[dict]:
         city, (lat, lon) = rng.choice(list({**PLACES, **UNLISTED}.items()))
         date = day(rng.choice(["2020-02-25", "2025-12-27"]), rng.randrange(10))
         values = {"lat": lat, "lon": lon, **_weather(rng, date)}
-        rows += [update(update_id, 24 * rng.randrange(50), city, date, **values)] * rng.randint(1, 2)
+        row = update(update_id, 24 * rng.randrange(50), city, date, **values)
+        rows += [row] * rng.randint(1, 2)
     rng.shuffle(rows)
     return rows
 

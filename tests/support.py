@@ -56,7 +56,8 @@ def observation(city="A", date="2024-01-01", **values) -> dict:
 
 
 def update(update_id: int, at_hour: float, city="A", date="2026-01-01", **values) -> dict:
-    return {"update_id": update_id, "received_at": hour(at_hour), **observation(city, date, **values)}
+    reading = observation(city, date, **values)
+    return {"update_id": update_id, "received_at": hour(at_hour), **reading}
 
 
 def station(city: str, lat: float = 30.0, lon: float = 110.0) -> dict:
@@ -83,7 +84,7 @@ def payload(payload_id: int, city: str, arrays: dict | None) -> dict:
     return {"payload_id": payload_id, "city": city, "fetched_at": START, "daily": arrays}
 
 
-def response(response_id: int, city: str, body: dict | str | None, status: int | None = 200) -> dict:
+def response(response_id: int, city: str, body: dict | str | None, status=200) -> dict:
     return {
         "response_id": response_id,
         "city": city,
@@ -133,7 +134,7 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 7) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 7) if isinstance(cell, float) else cell) for cell in row]
 
 
 def assert_rows(actual, expected, tolerance: float = 0.0) -> None:

@@ -53,7 +53,8 @@ def test_clipping_keeps_a_value_on_the_limit_and_repeats_until_stable(spark):
 
 def test_percentiles_are_observed_values_close_to_their_rank(spark, sample_dir):
     cities = dict(list(clean_rows(sample_dir).groupby("city")))
-    found = tuples(estimates.approx_measure_percentiles(read_clean(spark, sample_dir).repartition(7)))
+    scattered = read_clean(spark, sample_dir).repartition(7)
+    found = tuples(estimates.approx_measure_percentiles(scattered))
     assert len(found) == 3 * len(cities)
     for city, measure, row_count, *percentiles in found:
         values = cities[city][measure].to_numpy()
@@ -100,7 +101,8 @@ def test_sample_draws_real_rows_whatever_the_layout(spark, sample_dir):
     error = np.sqrt((n**2 * (1 - k / n) * groups["temp_avg"].var() / k).sum()) / len(rows)
     estimate = np.average(sample["temp_avg"], weights=sample["weight"])
     assert abs(estimate - rows["temp_avg"].mean()) < 4 * error
-    assert_rows(estimates.stratified_day_sample(read_clean(spark, sample_dir).repartition(5)), drawn)
+    scattered = read_clean(spark, sample_dir).repartition(5)
+    assert_rows(estimates.stratified_day_sample(scattered), drawn)
 
 
 def test_each_copy_of_a_row_has_its_own_chance_of_being_drawn(spark):

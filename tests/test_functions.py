@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 from decimal import ROUND_HALF_EVEN, Decimal
+from functools import partial
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,12 +60,13 @@ def test_sums_and_means_are_exact(spark, seed, places):
             decimals.rounded_ratio(decimals.exact_sum("value"), F.lit(1)),
         )
     )
-    assert_rows(found, [(k, to_tenth(sum(v) / len(v)), to_tenth(sum(v))) for k, v in groups.items()])
+    expected = [(key, to_tenth(sum(v) / len(v)), to_tenth(sum(v))) for key, v in groups.items()]
+    assert_rows(found, expected)
 
 
 def test_only_plain_decimals_are_numbers(spark):
     accepted = {"+.5": 0.5, "7.": 7.0, "1e1": 10.0, " -2.5\t": -2.5, "1E-1\n": 0.1}
-    refused = [None, "", " ", ".", "e1", "1e", "+-5", "1 2", "NaN", "inf", "2,5", "2.5F", "0x1p3", "５"]
+    refused = [None, "", " ", "1 2", *". e1 1e +-5 NaN inf 2,5 2.5F 0x1p3 ５".split()]
     found = apply(spark, parsing.parse_decimal, [*accepted, *refused], TEXT)
     assert found == [*accepted.values(), *[None] * len(refused)]
 
@@ -96,7 +98,7 @@ def test_unlisted_and_missing_codes_are_unknown(spark):
 
 def test_placeholder_wind_directions_are_evenly_spread(spark):
     values = [day("2020-01-01", offset) for offset in range(4000)]
-    found = apply(spark, lambda date: weather.synthetic_wind_direction(F.lit("A"), date), values, DATE)
+    found = apply(spark, partial(weather.synthetic_wind_direction, F.lit("A")), values, DATE)
     counts = Counter(found)
     assert set(counts) == set(weather.COMPASS_POINTS)
     assert all(400 < count < 600 for count in counts.values())

@@ -31,7 +31,7 @@ LINE = "A,2024-01-01,2024,1,10.0,15.0,5.0,50.0,0.0,3.0,北,1000.0,晴,30.0,110.0
 
 def response_verdicts(spark, bodies, status=200):
     rows = [response(number, "A", body, status) for number, body in enumerate(bodies)]
-    return [row[0] for row in tuples(parse_responses(frame(spark, rows, RESPONSES)).select("verdict"))]
+    return [row.verdict for row in parse_responses(frame(spark, rows, RESPONSES)).collect()]
 
 
 def parse_lines(spark, lines):
@@ -85,7 +85,8 @@ def test_normalising_fills_defaults_and_drops_days_without_a_temperature(spark):
 
 
 def test_a_body_cut_off_at_any_point_is_refused(spark):
-    assert set(response_verdicts(spark, [BODY[:end] for end in range(1, len(BODY))])) == {"bad_json"}
+    beginnings = [BODY[:end] for end in range(1, len(BODY))]
+    assert set(response_verdicts(spark, beginnings)) == {"bad_json"}
 
 
 def test_only_one_standard_json_object_with_numeric_arrays_is_accepted(spark):

@@ -61,7 +61,7 @@ def raw_cities(spark, layout) -> str:
     return "".join(sorted(row.city for row in csv_table(spark, layout.raw).read().collect()))
 
 
-def test_collecting_twice_leaves_the_raw_table_untouched(spark, layout, stations, payloads, initial):
+def test_a_second_collection_leaves_the_raw_table_alone(spark, layout, stations, payloads, initial):
     first = collect.collect_observations(stations, payloads, layout, initial)
     versions = csv_table(spark, layout.raw).versions()
     second = collect.collect_observations(stations, payloads, layout, initial)
@@ -75,7 +75,8 @@ def test_a_stopped_collection_is_repeated_without_loss_or_copies(spark, layout,
     with stop_before_commit(layout.raw), pytest.raises(Stopped):
         collect.collect_observations(stations, payloads, layout)
     assert raw_cities(spark, layout) == ""
-    assert {row.outcome for row in collect.collection_status(stations, layout).collect()} == {"pending"}
+    status = collect.collection_status(stations, layout)
+    assert {row.outcome for row in status.collect()} == {"pending"}
     collect.collect_observations(stations, payloads, layout)
     assert raw_cities(spark, layout) == "AABB"
 
@@ -92,7 +93,10 @@ def test_a_later_run_retries_only_the_stations_without_rows(spark, layout, stati
         response(5, "A", daily("2024-01-01")),
         response(6, "B", None, status=None),
     ]
-    late = [response(2, "A", daily("2024-01-02")), response(7, "B", daily("2024-01-01", "2024-01-01"))]
+    late = [
+        response(2, "A", daily("2024-01-02")),
+        response(7, "B", daily("2024-01-01", "2024-01-01")),
+    ]
     collect.collect_responses(stations, frame(spark, early, RESPONSES), layout, run="first")
     for name in ("second", "third"):
         collect.collect_responses(stations, frame(spark, early + late, RESPONSES), layout, run=name)
@@ -166,6 +170,9 @@ def test_storing_upserts_the_last_row_of_a_key_and_skips_missing_results(spark,
         store.read_result_tables(spark, str(tmp_path / "tables"))["city_avg_temp"],
         [("A", 2024, 2.0), ("B", 2024, 1.0), ("C", 2024, 3.0)],
     )
+    store.expose_result_tables(spark, str(tmp_path / "tables"), "stored")
+    assert tuples(spark.table("stored.city_humidity")) == [("A", 2024, 50.0)]
+    assert spark.table("stored.wind_stats").schema == RESULTS["wind_stats"].schema
 
 
 def test_a_run_only_warns_when_publishing_and_storing_fail(spark, layout, stations, payloads):
@@ -191,12 +198,14 @@ def test_feed_parts_can_be_applied_in_any_order_and_survive_a_stop(spark, tmp_pa
     initial = frame(spark, [observation("A", "2026-01-01")] * 2 + [observation("B")] * 2)
     newer = frame(spark, [update(2, 5, humidity=None), update(3, 5, "C")], FEED)
     older = frame(spark, [update(9, 1, humidity=1.0)], FEED)
-    assert corrections.upsert_observations(newer, location, initial) == corrections.UpsertReport(1, 1, 4)
+    report = corrections.upsert_observations(newer, location, initial)
+    assert report == corrections.UpsertReport(inserted_keys=1, replaced_keys=1, total_rows=4)
     with stop_before_commit(location), pytest.raises(Stopped):
         corrections.upsert_observations(frame(spark, [update(10, 9, "D")], FEED), location)
     corrections.upsert_observations(older, location, initial)
+    merged = corrections.corrected_observations(spark, location).read()
     assert_rows(
-        corrections.corrected_observations(spark, location).read().select("city", "humidity", "update_id"),
+        merged.select("city", "humidity", "update_id"),
         [("A", None, 2), ("B", 50.0, None), ("B", 50.0, None), ("C", 50.0, 3)],
     )
 

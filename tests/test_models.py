@@ -60,7 +60,8 @@ def test_network_index_matches_alternating_over_all_cities(spark, data_dir):
     for _ in range(10):
         baseline = (values - index).groupby(["city", "month"]).transform("mean")
         index = (values - baseline).groupby(["year", "month"]).transform("mean")
-    expected = [(*key, len(group), group.iloc[0]) for key, group in index.groupby(["year", "month"])]
+    months = index.groupby(["year", "month"])
+    expected = [(*month, len(cities), cities.iloc[0]) for month, cities in months]
     assert_rows(models.network_temp_index(spark, data_dir), expected, tolerance=1e-9)
 
 
@@ -111,12 +112,14 @@ def test_analogues_are_mostly_found_across_many_blocks(spark):
 def zone_cost(features: pd.DataFrame, labels) -> float:
     scaled = ((features - features.mean()) / features.std(ddof=0)).fillna(0.0).to_numpy()
     labels = np.asarray(labels)
-    return sum(scaled[labels == zone].var(axis=0).sum() * (labels == zone).sum() for zone in set(labels))
+    members = [scaled[labels == zone] for zone in set(labels)]
+    return sum(len(cities) * cities.var(axis=0).sum() for cities in members)
 
 
 def assign_zones(spark, points, **options) -> pd.DataFrame:
     rows = [dict(zip(ZONE_PROFILES.names, (f"C{n:04}", *point))) for n, point in enumerate(points)]
-    return to_pandas(zones.assign_zones(frame(spark, rows, ZONE_PROFILES), **options).orderBy("city"))
+    assigned = zones.assign_zones(frame(spark, rows, ZONE_PROFILES), **options)
+    return to_pandas(assigned.orderBy("city"))
 
 
 def test_zone_features_are_right_and_zones_do_not_depend_on_layout(spark, sample_dir):
@@ -146,7 +149,8 @@ def test_few_distinct_profiles_get_a_zone_each(spark):
 
 def test_a_small_remote_zone_is_found_from_a_sample(spark):
     truth = np.repeat(range(5), [1000, 600, 300, 95, 5])
-    points = np.array([0, 10, 20, 30, 90])[truth, None] + np.random.default_rng(3).normal(size=(2000, 4))
+    centres = np.array([0, 10, 20, 30, 90])[truth, None]
+    points = centres + np.random.default_rng(3).normal(size=(2000, 4))
     assert assign_zones(spark, points.tolist(), sample_size=100)["zone_id"].tolist() == list(truth)
 
 
@@ -168,7 +172,8 @@ def test_rain_forecast_beats_the_overall_wet_share(spark, realistic_dir):
     wet = clean_rows(realistic_dir).groupby(["city", "date"])["precipitation"].max() >= 1
     cases = wet[wet.index.isin([(city, date + pd.Timedelta(days=1)) for city, date in wet.index])]
     is_test = cases.index.get_level_values("date").year >= 2025
-    found = to_pandas(models.next_day_rain_forecast(spark, realistic_dir)).set_index(["city", "date"])
+    forecast = models.next_day_rain_forecast(spark, realistic_dir)
+    found = to_pandas(forecast).set_index(["city", "date"])
     assert found["is_wet"].to_dict() == cases[is_test].to_dict()
     assert found["rain_probability"].between(0, 1).all()
     baseline = rmse(cases[~is_test].mean() - found["is_wet"]) ** 2
@@ -225,7 +230,10 @@ def test_inferred_labels_beat_the_commonest_label(spark, realistic_dir):
 
 @pytest.mark.parametrize(
     "estimate, column, decoy",
-    [(imputation.impute_humidity, "humidity", 1.0), (imputation.infer_unknown_weather, "weather", "雾")],
+    [
+        (imputation.impute_humidity, "humidity", 1.0),
+        (imputation.infer_unknown_weather, "weather", "雾"),
+    ],
 )
 def test_held_out_values_do_not_reach_the_estimates(spark, small_dir, estimate, column, decoy):
     rows = read_clean(spark, small_dir)
@@ -266,7 +274,8 @@ def test_planted_steps_are_removed_and_a_shared_one_is_left(spark):
             for date, temp in zip(dates, temps.tolist())
         ]
     stations = frame(spark, [station(f"S{n}", 30 + n / 10) for n in range(7)], STATIONS)
-    found = to_pandas(homogenize.homogenize_temp_series(frame(spark, rows), stations))
+    series = homogenize.homogenize_temp_series(frame(spark, rows), stations)
+    found = to_pandas(series)
 
     starts = pd.to_datetime(found[["year", "month"]].assign(day=1)).dt.strftime("%Y-%m-%d")
     planted = {(city, start) for city, steps in moves.items() for start in steps}
@@ -277,3 +286,10 @@ def test_planted_steps_are_removed_and_a_shared_one_is_left(spark):
     ]
     assert len(found) == 8 * 60
     assert np.allclose(found["adjusted_temp"] - found["avg_temp"], wanted, atol=0.2)
+
+    rates = to_pandas(homogenize.adjusted_warming_rates(series)).set_index("city")
+    yearly = found[found["city"] == "S2"].groupby("year")["avg_temp"].mean()
+    true_rate = 10 * np.polyfit(yearly.index, yearly, 1)[0]
+    assert rates.loc["S2"].tolist() == pytest.approx([5, true_rate, true_rate])
+    assert rates.at["S0", "raw_slope_per_decade"] > true_rate + 5
+    assert np.allclose(rates["adjusted_slope_per_decade"], true_rate, atol=0.6)

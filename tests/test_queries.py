@@ -2,26 +2,15 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from skyledger import queries
+from skyledger.queries.catalogue import find_queries
 from skyledger.queries.sql import SQL_FOLDER, sql_text
 from tests.support import assert_rows, run_sql
 
-QUERIES = {
-    name: function
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    for name, function in vars(importlib.import_module(module.name)).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.name
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    and function.__annotations__["return"] == "DataFrame"
-}
+QUERIES = find_queries()
 WITH_SQL = sorted(name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists())
 
 # These return unrounded doubles, whose last digits depend on the order of additions.
@@ -61,7 +50,8 @@ def outputs(spark, request):
 def test_query_matches_its_sql(outputs, request, name, tables):
     found = outputs[name, tables].result()
     expected = run_sql(request.getfixturevalue(tables), sql_text(name))
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert found.num_rows or tables == "empty_dir"
     assert_rows(found, expected, tolerance=1e-9 if name in UNROUNDED else 0.0)
 

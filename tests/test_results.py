@@ -103,14 +103,16 @@ def test_single_lookups(observations):
     assert tuples(dashboard.avg_temp_for_city(yearly, "A")) == EXPECTED["city_avg_temp"][:2]
     assert tuples(dashboard.avg_temp_for_city(yearly, "a")) == []
     monthly = summaries.monthly_precipitation(observations)
-    assert tuples(dashboard.precipitation_for_city_year(monthly, "A", 2022)) == [("A", 2022, 7, 50.1)]
+    one_year = dashboard.precipitation_for_city_year(monthly, "A", 2022)
+    assert tuples(one_year) == [("A", 2022, 7, 50.1)]
     seasonal = summaries.seasonal_comparison(observations)
     assert tuples(dashboard.seasons_for_city(seasonal, "A")) == EXPECTED["seasonal_comparison"][:3]
 
 
 def test_overview_uses_the_latest_year_of_all_cities(observations):
     inputs = {name: RESULTS[name].compute(observations) for name in dashboard.OVERVIEW_RESULTS}
-    shown = dashboard.overview(**inputs).select("city", "latest_year", "city_count", "latest_avg_temp")
+    overview = dashboard.overview(**inputs)
+    shown = overview.select("city", "latest_year", "city_count", "latest_avg_temp")
     assert_rows(shown, [("A", 2022, 2, 30.0), ("B", 2022, 2, None)])
 
 
@@ -125,7 +127,7 @@ def test_overview_keeps_the_other_results_when_one_is_missing(spark, observation
 
 def test_bundle_holds_every_record_in_key_order(spark, awkward_dir):
     clean = read_clean(spark, awkward_dir)
-    datasets = {name: result.compute(clean).toArrow().to_pylist() for name, result in RESULTS.items()}
+    datasets = {name: RESULTS[name].compute(clean).toArrow().to_pylist() for name in RESULTS}
     for name, key in {"cities": "city", "years": "year"}.items():
         datasets[name] = [{key: value} for value in {row[key] for row in datasets["city_avg_temp"]}]
 

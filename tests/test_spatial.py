@@ -10,7 +10,7 @@ import pytest
 
 from skyledger.queries import spatial
 from skyledger.queries.sql import sql_text
-from skyledger.schemas import INT, STATIONS, schema_of
+from skyledger.schemas import LONG, STATIONS, schema_of
 from skyledger.session import session_settings
 from skyledger.sources.inputs import read_input
 from skyledger.spatial.components import with_component
@@ -66,13 +66,12 @@ def test_regions_are_exact_whether_cubes_are_split_or_compared(spark, scattered_
     assert_rows(found, run_sql(scattered_dir, sql_text("station_regions")))
 
 
-def test_components_of_a_long_chain_a_star_and_lone_nodes(spark):
-    chain = [(node, node + 1) for node in range(499)]
-    star = [(500, node) for node in range(500, 700)]
-    edges = frame(spark, [{"a": a, "b": b} for a, b in chain + star], schema_of(a=INT, b=INT))
-    nodes = frame(spark, [{"id": node} for node in range(702)], schema_of(id=INT))
-    groups = to_pandas(with_component(nodes, "id", edges)).groupby("component")["id"]
-    expected = [list(range(500)), list(range(500, 700)), [700], [701]]
+def test_components_of_a_star_lone_nodes_and_a_chain_that_takes_many_passes(spark):
+    star = [(2, node) for node in range(2, 200)]
+    chain = list(itertools.pairwise(range(200, 20_000)))
+    edges = frame(spark, [{"a": a, "b": b} for a, b in star + chain], schema_of(a=LONG, b=LONG))
+    groups = to_pandas(with_component(spark.range(20_000), "id", edges)).groupby("component")["id"]
+    expected = [[0], [1], list(range(2, 200)), list(range(200, 20_000))]
     assert sorted(sorted(members) for _, members in groups) == expected
 
 

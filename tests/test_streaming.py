@@ -101,7 +101,9 @@ def test_latest_conditions_ignore_late_rows_and_unclean_corrections(spark, tmp_p
     landing = Landing(spark, tmp_path, LatestConditions)
     landing.deliver(update(1, 0, "A", "2026-01-05"), update(2, 0, "B"))
     latest = landing.deliver_with_a_stop(
-        update(3, 1, "A", "2026-01-04"), update(4, 1, "A", "2026-01-05", pressure=0.0), update(5, 0, "B")
+        update(3, 1, "A", "2026-01-04"),
+        update(4, 1, "A", "2026-01-05", pressure=0.0),
+        update(5, 0, "B"),
     )
     assert_rows(latest.select("city", "update_id"), [("A", 1), ("B", 5)])
 
@@ -119,8 +121,13 @@ def test_annual_results_write_only_the_years_that_change(spark, tmp_path):
 
 def test_monthly_summary_replaces_and_withdraws_readings(spark, tmp_path):
     landing = Landing(spark, tmp_path, MonthlySummary)
-    first = [update(1, 5, precipitation=1.1), update(2, 5, lat=31.0), update(3, 5, date="2026-02-01")]
-    assert_rows(landing.deliver(*first), [("A", 2026, 1, 2, 10.0, 1.1), ("A", 2026, 2, 1, 10.0, 0.0)])
+    first = [
+        update(1, 5, precipitation=1.1),
+        update(2, 5, lat=31.0),
+        update(3, 5, date="2026-02-01"),
+    ]
+    months = landing.deliver(*first)
+    assert_rows(months, [("A", 2026, 1, 2, 10.0, 1.1), ("A", 2026, 2, 1, 10.0, 0.0)])
     months = landing.deliver_with_a_stop(
         *first,
         update(4, 5, temp_avg=12.1, precipitation=0.3),
@@ -131,8 +138,10 @@ def test_monthly_summary_replaces_and_withdraws_readings(spark, tmp_path):
 
 
 def test_an_alert_is_raised_at_once_and_never_again(spark, tmp_path):
-    landing = Landing(spark, tmp_path, ExtremeAlerts, stations=frame(spark, [station("A")], STATIONS))
-    assert landing.deliver(update(1, 0, temp_max=35.1), update(2, 0, "B", temp_max=35.0)).count() == 1
+    stations = frame(spark, [station("A")], STATIONS)
+    landing = Landing(spark, tmp_path, ExtremeAlerts, stations=stations)
+    alerts = landing.deliver(update(1, 0, temp_max=35.1), update(2, 0, "B", temp_max=35.0))
+    assert alerts.count() == 1
     alerts = landing.deliver_with_a_stop(
         update(3, 1, temp_max=40.0, precipitation=51.0), update(4, 1, "B", temp_min=-11.0)
     )
@@ -147,7 +156,8 @@ def test_a_late_wet_day_joins_two_episodes(spark, tmp_path):
         return update(offset, 0, date=day("2025-12-30", offset), precipitation=amount)
 
     landing = Landing(spark, tmp_path, RainEpisodes)
-    assert landing.deliver(rain(0, 1.0), rain(1, 2.2), rain(2, 0.9), rain(3, 4.0), rain(9, 1.0)).count() == 3
+    episodes = landing.deliver(rain(0, 1.0), rain(1, 2.2), rain(2, 0.9), rain(3, 4.0), rain(9, 1.0))
+    assert episodes.count() == 3
     assert_rows(
         landing.deliver_with_a_stop(rain(2, 1.1), rain(1, 1.5), rain(3, 5.0)),
         [
