@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_label
-from skyledger.operators.dashboard import list_cities, list_years
 from skyledger.operators.relational import number_rows
 from skyledger.results import KEY_COLUMNS
 from skyledger.schemas import DATE, DOUBLE, LONG
@@ -31,7 +30,7 @@ def result_bundle(results: Mapping[str, DataFrame]) -> DataFrame:
     are null where a dataset does not use them.
     """
     yearly = results["city_avg_temp"]
-    datasets = {"cities": list_cities(yearly), "years": list_years(yearly), **results}
+    lists = {"cities": yearly.select("city").distinct(), "years": yearly.select("year").distinct()}
     records = _union(
         rows.select(
             F.lit(name).alias("dataset"),
@@ -43,7 +42,7 @@ def result_bundle(results: Mapping[str, DataFrame]) -> DataFrame:
             ],
             F.to_json(F.struct("*")).alias("doc"),
         )
-        for name, rows in datasets.items()
+        for name, rows in {**lists, **results}.items()
     )
     numbered = number_rows(records, ["dataset"], KEY_COLUMNS.names, "seq")
     return numbered.select("dataset", "seq", *KEY_COLUMNS.names, "doc")

@@ -36,8 +36,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def upsert_by_key(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``current`` without the keys that ``updates`` has, together with ``updates``."""
-    untouched = current.join(updates.select(*keys), list(keys), "left_anti")
-    return untouched.select(*current.columns).unionByName(updates)
+    updated = updates.select(*[F.col(key).alias(f"_updated_{key}") for key in keys])
+    same_key = [F.col(key).eqNullSafe(F.col(f"_updated_{key}")) for key in keys]
+    return current.join(updated, same_key, "left_anti").unionByName(updates)
 
 
 def top_per_group(

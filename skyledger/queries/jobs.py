@@ -11,7 +11,7 @@ from skyledger.plans.layout import Layout
 from skyledger.queries.common import read_clean, unpack_csv_archive
 from skyledger.schemas import MEASURES, OBSERVATION_COLUMNS, OBSERVATIONS
 from skyledger.sources.csv_files import csv_table
-from skyledger.sources.inputs import read_input, read_inputs
+from skyledger.sources.inputs import find_input, read_input, read_inputs
 from skyledger.sources.json_results import read_results_json
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.tables import Table
@@ -19,7 +19,8 @@ from skyledger.sources.tables import Table
 
 def collect_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV table after the pending stations have been added to the observations."""
-    stations, payloads, raw = read_inputs(spark, data_dir, "stations", "payloads", "observations")
+    stations, payloads = read_inputs(spark, data_dir, "stations", "payloads")
+    raw = find_input(spark, data_dir, "observations")
     layout = Layout.under(scratch_folder(spark, "collect"))
     collect.collect_observations(stations, payloads, layout, initial=raw)
     return csv_table(spark, layout.raw).read()
@@ -34,7 +35,8 @@ def clean_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean CSV after collecting the pending stations and validating old and new rows."""
-    stations, payloads, raw = read_inputs(spark, data_dir, "stations", "payloads", "observations")
+    stations, payloads = read_inputs(spark, data_dir, "stations", "payloads")
+    raw = find_input(spark, data_dir, "observations")
     layout = Layout.under(scratch_folder(spark, "ingest"))
     clean.collect_and_clean(stations, payloads, layout, initial=raw)
     return csv_table(spark, layout.clean).read()
@@ -55,7 +57,8 @@ def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of every output after collecting, cleaning, publishing, analysing and storing."""
-    stations, payloads, raw = read_inputs(spark, data_dir, "stations", "payloads", "observations")
+    stations, payloads = read_inputs(spark, data_dir, "stations", "payloads")
+    raw = find_input(spark, data_dir, "observations")
     layout = Layout.under(scratch_folder(spark, "run"))
     run.full_run(stations, payloads, layout, initial=raw)
     return run.audit_outputs(spark, layout)

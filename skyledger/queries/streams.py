@@ -5,30 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import MEASURES
-from skyledger.sources.inputs import INPUT_SCHEMAS, input_location, read_input
+from skyledger.sources.inputs import input_location, read_input
 from skyledger.sources.scratch import scratch_folder
 from skyledger.streaming.ingest import CleanFeed, PayloadIngest
 from skyledger.streaming.monitoring import ExtremeAlerts, RainEpisodes, SilentStations
-from skyledger.streaming.replay import replay_table
+from skyledger.streaming.replay import replay_into
 from skyledger.streaming.results import AnnualResults, LatestConditions, MonthlySummary
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str = "observation_feed") -> DataFrame:
-    return replay_table(spark, input_location(data_dir, table), INPUT_SCHEMAS[table])
-
-
 def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of clean days after all payloads have landed."""
     stations = read_input(spark, data_dir, "stations")
     job = PayloadIngest(spark, scratch_folder(spark, "stream"), stations)
-    days = job.catch_up(_replay(spark, data_dir, "payloads"))
+    days = replay_into(job, input_location(data_dir, "payloads"))
     return days.drop("year", "month", "wind_direction")
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each update of the feed was routed, and the field that it failed on."""
     job = CleanFeed(spark, scratch_folder(spark, "stream"))
-    routed = job.catch_up(_replay(spark, data_dir))
+    routed = replay_into(job, input_location(data_dir, "observation_feed"))
     return routed.select("update_id", "city", "date", "destination", "failed_field")
 
 
@@ -36,35 +32,36 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's most recent valid weather in the feed."""
     job = LatestConditions(spark, scratch_folder(spark, "stream"))
     shown = ["city", "date", "update_id", "received_at", *MEASURES, "weather"]
-    return job.catch_up(_replay(spark, data_dir)).select(*shown).drop("pressure")
+    latest = replay_into(job, input_location(data_dir, "observation_feed"))
+    return latest.select(*shown).drop("pressure")
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly temperature and precipitation of the feed's standing readings."""
     job = MonthlySummary(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(_replay(spark, data_dir))
+    return replay_into(job, input_location(data_dir, "observation_feed"))
 
 
 def stream_annual_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly figures per city, built up as the observation files arrive."""
     job = AnnualResults(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(_replay(spark, data_dir, "observations"))
+    return replay_into(job, input_location(data_dir, "observations"))
 
 
 def stream_extreme_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of heat, cold and heavy-rain alerts that the feed raised."""
     stations = read_input(spark, data_dir, "stations")
     job = ExtremeAlerts(spark, scratch_folder(spark, "stream"), stations)
-    return job.catch_up(_replay(spark, data_dir))
+    return replay_into(job, input_location(data_dir, "observation_feed"))
 
 
 def stream_rain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's runs of consecutive wet days in the feed."""
     job = RainEpisodes(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(_replay(spark, data_dir))
+    return replay_into(job, input_location(data_dir, "observation_feed"))
 
 
 def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of more than two days in which a city sent nothing."""
     job = SilentStations(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(_replay(spark, data_dir))
+    return replay_into(job, input_location(data_dir, "observation_feed"))

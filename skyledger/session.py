@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader for all sessions, generated code is compiled faster and only once.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

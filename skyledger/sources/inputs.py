@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.sources.filesystem import child
+from skyledger.sources.filesystem import child, exists
 
 INPUT_SCHEMAS = {
     "stations": schemas.STATIONS,
@@ -29,6 +29,12 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_location(data_dir, table))
 
 
+def find_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    """An input table, or None if the folder lacks it."""
+    is_there = exists(spark, input_location(data_dir, table))
+    return read_input(spark, data_dir, table) if is_there else None
+
+
 def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_input(spark, data_dir, table) for table in tables]

@@ -64,10 +64,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it stands now."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep going at an ``interval`` like '1 minute'."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or keep going at an ``interval`` like '1 minute'.
+
+        The first start fixes the number of state ``partitions``, by default the session's.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with session_settings(stream.sparkSession, STATE_SETTINGS):
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with session_settings(stream.sparkSession, STATE_SETTINGS | sizing):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -77,9 +83,9 @@ class StreamJob(ABC):
                 .start()
             )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived and return the result."""
-        query = self.start(stream)
+        query = self.start(stream, partitions=partitions)
         try:
             query.awaitTermination()
         finally:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.sources.scratch import scratch_folder
+from skyledger.streaming.job import StreamJob
 
 
 def watch_folder(
@@ -32,3 +33,14 @@ def replay_table(
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
         table = spark.read.schema(schema).parquet(location)
     return watch_folder(spark, location, schema, math.ceil(len(table.inputFiles()) / batches))
+
+
+def replay_into(job: StreamJob, location: str, batches: int = 3) -> DataFrame:
+    """Feed a stored table to a new job and return the job's result.
+
+    Spark cannot resize streaming state, so it gets as many partitions as a scan of the table has.
+    """
+    spark, schema = job.spark, job.input_schema
+    splits = spark.read.schema(schema).parquet(location).rdd.getNumPartitions()
+    partitions = max(splits, spark.sparkContext.defaultParallelism)
+    return job.catch_up(replay_table(spark, location, schema, batches), partitions)
