@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +29,9 @@ SUSPECT_SCORE = 5.47
 
 _GROUP = ["city", "month"]
 _INDICES = range(len(NOISE_FLOORS))
-_PAIRS = list(itertools.combinations_with_replacement(_INDICES, 2))
+_PAIRS = [(i, j) for i in _INDICES for j in range(i + 1)]
 _MEANS = [f"mean_{i}" for i in _INDICES]
-# One column per entry of a symmetric matrix: first the mean products, then the inverse covariance.
+# One column per entry of a matrix's lower triangle.
 _ENTRIES = [f"entry_{i}_{j}" for i, j in _PAIRS]
 
 
@@ -49,19 +48,21 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def _invert_covariances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _whiten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace each group's mean products by the inverse Cholesky factor of its covariance."""
     row, column = np.transpose(_PAIRS)
     floor = np.diag(np.square(list(NOISE_FLOORS.values())))
     for groups in batches:
         mean = groups[_MEANS].to_numpy()
         products = np.empty((len(groups), *floor.shape))
         products[:, row, column] = products[:, column, row] = groups[_ENTRIES]
-        inverse = np.linalg.inv(products - mean[:, :, None] * mean[:, None, :] + floor)
-        yield groups.assign(**dict(zip(_ENTRIES, inverse[:, row, column].T)))
+        covariance = products - mean[:, :, None] * mean[:, None, :] + floor
+        factor = np.linalg.inv(np.linalg.cholesky(covariance))
+        yield groups.assign(**dict(zip(_ENTRIES, factor[:, row, column].T)))
 
 
 def _climates(observations: DataFrame) -> DataFrame:
-    """The mean and inverse covariance of the measures per city and calendar month.
+    """Per city and calendar month, the mean measures and the matrix that decorrelates them.
 
     Cleaning does not check highs, lows and wind, so they are clamped here. Otherwise one sentinel
     would widen the spread enough to hide the month's other faults.
@@ -78,38 +79,34 @@ def _climates(observations: DataFrame) -> DataFrame:
             *[F.avg(values[i] * values[j]).alias(name) for name, (i, j) in zip(_ENTRIES, _PAIRS)],
         )
     )
-    return moments.mapInPandas(_invert_covariances, moments.schema)
+    return moments.mapInPandas(_whiten, moments.schema)
 
 
 def unusual_day_scores(observations: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Score every clean row by its Mahalanobis distance from its city's calendar month.
 
-    ``main_measure`` is the one that the other six explain worst, and so the first to check.
+    The distance adds up how surprising each measure is given those listed before it.
+    ``main_measure`` is the most surprising one, and so the first to check.
     """
-
-    def entry(i: int, j: int) -> Column:
-        return F.col(f"entry_{min(i, j)}_{max(i, j)}")
-
     measures = list(_measures().values())
     offsets = {f"offset_{i}": measures[i] - F.col(_MEANS[i]) for i in _INDICES}
-    pulls = {
-        f"pull_{i}": sum(entry(i, j) * F.col(f"offset_{j}") for j in _INDICES) for i in _INDICES
+    surprises = {
+        f"surprise_{i}": sum(F.col(f"entry_{i}_{j}") * F.col(f"offset_{j}") for j in range(i + 1))
+        for i in _INDICES
     }
-    squared = sum(F.col(offset) * F.col(pull) for offset, pull in zip(offsets, pulls))
-    surprises = F.array(*[F.abs(f"pull_{i}") / F.sqrt(entry(i, i)) for i in _INDICES])
-    worst = F.array_position("surprises", F.array_max("surprises")).cast("int")
+    squares = [F.col(name) * F.col(name) for name in surprises]
+    worst = F.array_position(F.array(*squares), F.greatest(*squares)).cast("int")
     return (
         observations.join(materialize(_climates(observations)), _GROUP)
         .withColumns(offsets)
-        .withColumns(pulls)
-        .withColumns({"score": F.rint(F.sqrt(F.abs(squared)) * 1e4) / 1e4, "surprises": surprises})
+        .withColumns(surprises)
         .select(
             "city",
             "date",
             "lat",
             "lon",
-            "score",
+            (F.rint(F.sqrt(sum(squares)) * 1e4) / 1e4).alias("score"),
             F.element_at(F.lit(list(NOISE_FLOORS)), worst).alias("main_measure"),
-            (F.col("score") > suspect_score).alias("is_suspect"),
         )
+        .withColumn("is_suspect", F.col("score") > suspect_score)
     )

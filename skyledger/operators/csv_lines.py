@@ -15,6 +15,7 @@ HEADER = ",".join(OBSERVATION_COLUMNS)
 _PARSERS = {DATE: parse_date, INT: parse_integer, DOUBLE: parse_decimal}
 _OPTIONAL_FIELDS = ("wind_direction", "weather")
 _TEXT_FIELDS = ", ".join(f"`{name}` STRING" for name in OBSERVATION_COLUMNS)
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "maxColumns": "1000000"}
 
 # Spark closes an open quote silently at the end of the line, so this pattern looks for one: any
 # number of whole fields, then a quoted field that runs to the end.
@@ -46,7 +47,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     Only the form of the values is checked, not their ranges.
     """
     records = lines.where(~F.col("line").isin("", HEADER))
-    split = evaluate_once(records, _fields=F.from_csv("line", _TEXT_FIELDS, {"escape": '"'}))
+    split = evaluate_once(records, _fields=F.from_csv("line", _TEXT_FIELDS, _CSV_OPTIONS))
     typed = evaluate_once(split, **{name: _typed(name) for name in OBSERVATION_COLUMNS})
     return typed.drop("_fields").withColumn("problem", _problem())
 

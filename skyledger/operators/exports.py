@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import month_label
 from skyledger.operators.relational import number_rows
 from skyledger.results import KEY_COLUMNS
-from skyledger.schemas import DATE, DOUBLE, LONG
+from skyledger.schemas import DOUBLE, LONG
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda head, rows: head.unionByName(rows, allowMissingColumns=True), frames)
+
+
+def _keys_of(result: DataFrame) -> list[str]:
+    return [key for key in KEY_COLUMNS.names if key in result.columns]
 
 
 def order_result(result: DataFrame) -> DataFrame:
     """A result in key order. Text sorts by code point, so seasons run 冬, 夏, 春, 秋."""
-    return result.orderBy(*[key for key in KEY_COLUMNS.names if key in result.columns])
+    return result.orderBy(*_keys_of(result))
 
 
 def result_bundle(results: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,12 +38,7 @@ def result_bundle(results: Mapping[str, DataFrame]) -> DataFrame:
     records = _union(
         rows.select(
             F.lit(name).alias("dataset"),
-            *[
-                (F.col(key.name) if key.name in rows.columns else F.lit(None))
-                .cast(key.dataType)
-                .alias(key.name)
-                for key in KEY_COLUMNS
-            ],
+            *_keys_of(rows),
             F.to_json(F.struct("*")).alias("doc"),
         )
         for name, rows in {**lists, **results}.items()
@@ -56,17 +55,15 @@ def _period(rows: DataFrame) -> Column:
 
 
 def _numbers(dataset: str, rows: DataFrame) -> Iterable[DataFrame]:
-    numbers = [
-        F.struct(
-            F.lit(field.name).alias("measure"),
-            F.col(field.name).cast(DOUBLE).alias("amount"),
-            (F.col(dated) if (dated := f"{field.name}_date") in rows.columns else F.lit(None))
-            .cast(DATE)
-            .alias("on_date"),
+    def number(measure: str) -> Column:
+        date = F.col(f"{measure}_date") if f"{measure}_date" in rows.columns else F.lit(None)
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.col(measure).cast("double").alias("amount"),
+            date.cast("date").alias("on_date"),
         )
-        for field in rows.schema
-        if field.dataType in (DOUBLE, LONG)
-    ]
+
+    numbers = [number(field.name) for field in rows.schema if field.dataType in (DOUBLE, LONG)]
     if numbers:
         label = [F.lit(dataset).alias("dataset"), "city", _period(rows).alias("period")]
         yield rows.select(*label, F.inline(F.array(*numbers)))

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.decimals import (
@@ -12,9 +17,13 @@ from skyledger.functions.decimals import (
     rounded_ratio,
     tenths,
 )
-from skyledger.operators.relational import evaluate_once
 from skyledger.operators.rollup import MONTH_KEY, totals
 from skyledger.operators.summaries import mean_of
+from skyledger.schemas import DOUBLE, INT, LONG, TEXT, schema_of
+
+CLIPPED_NORMALS = schema_of(
+    city=TEXT, month=INT, kept_rows=LONG, dropped_rows=LONG, normal_temp=DOUBLE, temp_stddev=DOUBLE
+)
 
 _NORMALS = {
     "normal_temp": "temp_avg",
@@ -59,76 +68,45 @@ def monthly_temp_anomalies(observations: DataFrame) -> DataFrame:
     )
 
 
-def _moments(histogram: Column) -> Column:
-    """A histogram's row count ``n``, its ``total`` and its ``spread``, n² times the variance.
+def _clip_histograms(batch: pa.RecordBatch, sigmas: float) -> pa.RecordBatch:
+    """Clip all histograms of a batch together, until a pass drops nothing from any of them.
 
-    The spread is worked out in whole numbers, so equal values give exactly zero and a value that
-    lies exactly on a clipping limit is seen to.
+    With ``spread`` as n² times the variance, the test is in whole numbers. So equal values have
+    exactly no spread, and a value that lies exactly on the limit stays.
     """
-
-    def add(sums: Column, entry: Column) -> Column:
-        weighted = entry["rows"] * entry["value"]
-        return F.array(
-            sums[0] + entry["rows"], sums[1] + weighted, sums[2] + weighted * entry["value"]
-        )
-
-    def finish(sums: Column) -> Column:
-        n, total, squares = (sums[index].cast("decimal(19, 0)") for index in range(3))
-        spread = (n * squares - total * total).cast("double")
-        return F.struct(sums[0].alias("n"), sums[1].alias("total"), spread.alias("spread"))
-
-    return F.aggregate(histogram, F.array_repeat(F.lit(0).cast("long"), 3), add, finish)
-
-
-def _clip(histogram: Column, sigmas: float) -> Column:
-    """Drop entries beyond ``sigmas`` standard deviations until a pass drops none."""
-
-    def one_pass(kept: Column) -> Column:
-        def within(moments: Column) -> Column:
-            def is_near(entry: Column) -> Column:
-                offset = (moments["n"] * entry["value"] - moments["total"]).cast("double")
-                return offset * offset <= moments["spread"] * sigmas**2
-
-            return F.filter(kept, is_near)
-
-        return F.transform(F.array(_moments(kept)), within)[0]
-
-    def state(kept: Column, size_before: Column) -> Column:
-        return F.struct(kept.alias("kept"), size_before.alias("size_before"))
-
-    def step(last: Column, _: Column) -> Column:
-        size = F.size(last["kept"])
-        return F.when(size == last["size_before"], last).otherwise(
-            state(one_pass(last["kept"]), size)
-        )
-
-    # Every pass but the last drops an entry, so one step per entry always reaches the end.
-    return F.aggregate(histogram, state(histogram, F.lit(-1)), step)["kept"]
+    histograms = batch.column("histogram")
+    values, rows = (field.to_numpy() for field in histograms.flatten().flatten())
+    owner = histograms.value_parent_indices().to_numpy()
+    starts = np.searchsorted(owner, np.arange(len(batch)))
+    numerator, denominator = (Fraction(str(sigmas)) ** 2).as_integer_ratio()
+    kept = rows.copy()
+    while True:
+        n, total, squares = (np.add.reduceat(kept * values**power, starts) for power in range(3))
+        spread = n.astype(object) * squares.astype(object) - total.astype(object) ** 2
+        reach = np.array([math.isqrt(limit) for limit in spread * numerator // denominator])
+        outlying = np.abs(n[owner] * values - total[owner]) > reach[owner]
+        if not kept[outlying].any():
+            break
+        kept[outlying] = 0
+    dropped = np.add.reduceat(rows, starts) - n
+    figures = [n, dropped, total / n / 10, np.sqrt(spread.astype(float)) / n / 10]
+    return pa.record_batch([batch["city"], batch["month"], *figures], CLIPPED_NORMALS.names)
 
 
 def clipped_normals(observations: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Monthly temperature normals after repeated removal of outliers.
 
-    The passes run on each month's histogram, which has at most 1,051 entries for clean
-    temperatures, so the observations are read and shuffled once however many passes it takes.
+    The passes run on each month's histogram of tenths, which has at most 1,051 entries for clean
+    temperatures, so the observations are read once however many passes it takes.
     """
     if sigmas < 1:
         raise ValueError("clipping inside one standard deviation could remove every value")
-    histograms = (
+    return (
         observations.groupBy("city", "month", tenths(F.col("temp_avg")).cast("long").alias("value"))
-        .agg(F.count("*").alias("rows"))
+        .count()
         .groupBy("city", "month")
-        .agg(
-            F.collect_list(F.struct("value", "rows")).alias("histogram"),
-            F.sum("rows").alias("row_count"),
+        .agg(F.collect_list(F.struct("value", "count")).alias("histogram"))
+        .mapInArrow(
+            lambda batches: (_clip_histograms(batch, sigmas) for batch in batches), CLIPPED_NORMALS
         )
     )
-    kept = F.col("kept")
-    return evaluate_once(histograms, kept=_moments(_clip(F.col("histogram"), sigmas))).select(
-        "city",
-        "month",
-        kept["n"].alias("kept_rows"),
-        (F.col("row_count") - kept["n"]).alias("dropped_rows"),
-        from_tenths(kept["total"] / kept["n"]).alias("normal_temp"),
-        from_tenths(F.sqrt(kept["spread"]) / kept["n"]).alias("temp_stddev"),
-    )

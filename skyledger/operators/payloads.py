@@ -44,7 +44,7 @@ def complete_days(daily: Column) -> Column:
     return F.size(present)
 
 
-def judge_payloads(payloads: DataFrame) -> DataFrame:
+def with_verdict(payloads: DataFrame) -> DataFrame:
     """Add ``verdict``, unless an earlier step such as response parsing has given one."""
     if "verdict" in payloads.columns:
         return payloads
@@ -53,7 +53,7 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
 
 def malformed_payloads(payloads: DataFrame) -> DataFrame:
     """The payloads to set aside, with the reason in ``verdict``."""
-    return judge_payloads(payloads).where(~F.col("verdict").isin(USABLE, *WITHOUT_DAYS))
+    return with_verdict(payloads).where(~F.col("verdict").isin(USABLE, *WITHOUT_DAYS))
 
 
 def usable_payloads(payloads: DataFrame, strict: bool = False) -> DataFrame:
@@ -63,7 +63,7 @@ def usable_payloads(payloads: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         failure = F.format_string("malformed payload for %s: %s", "city", verdict)
         keep = F.when(verdict.isin(USABLE, *WITHOUT_DAYS), keep).otherwise(F.raise_error(failure))
-    return judge_payloads(payloads).where(keep).drop("verdict")
+    return with_verdict(payloads).where(keep).drop("verdict")
 
 
 def explode_days(usable: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def flatten_daily_payloads(
 
 def payload_audit(payloads: DataFrame) -> DataFrame:
     """Every payload's verdict and number of dates and, if it is usable, its loadable days."""
-    return judge_payloads(payloads).select(
+    return with_verdict(payloads).select(
         "payload_id",
         "city",
         "verdict",

@@ -78,7 +78,7 @@ def _condense(observations: DataFrame, keys: Sequence[str], *others: Column) ->
         return (tenths(value) / 10 == value) & (F.abs(value) < 1e8)
 
     def record_date(value: Column) -> Column:
-        rank = F.when(fits(value), tenths(value)).otherwise(0).cast("long")
+        rank = F.when(fits(value), tenths(value)).when(~fits(value), 0).cast("long")
         return F.max_by("date", F.shiftleft(rank, 32) + F.unix_date("date"))
 
     high, low = F.col("temp_max"), F.col("temp_min")

@@ -64,7 +64,7 @@ def record_breaking_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relative_extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warm days and cold nights per year, judged by each city's own climate."""
+    """Warm days and cold nights per year, measured against each city's own climate."""
     return spells.relative_extreme_days(read_clean(spark, data_dir))
 
 

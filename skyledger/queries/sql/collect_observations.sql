@@ -4,7 +4,7 @@ SELECT * EXCLUDE (payload_id, seq)
 FROM {{normalized_days}}
 WHERE payload_id IN (
     SELECT min(payload_id)
-    FROM {{judged_payloads}}
+    FROM {{checked_payloads}}
     JOIN {{pending_stations}} USING (city)
     WHERE verdict = 'usable'
     GROUP BY city

@@ -9,6 +9,6 @@ SELECT payload_id, seq::INT AS seq, city, daily.time[seq]::DATE AS date,
        daily.weathercode[seq] AS weathercode
 FROM (
     SELECT *, generate_subscripts(daily.time, 1) AS seq
-    FROM {{judged_payloads}}
+    FROM {{checked_payloads}}
     WHERE verdict = 'usable'
 )

@@ -35,7 +35,7 @@ Check = Callable[[DataFrame, int], None]
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write."""
+    """The folder of one write."""
 
     folder: str
     number: int
@@ -43,15 +43,15 @@ class Version:
     label: str
 
     @classmethod
-    def of_marker(cls, marker: str) -> Version:
-        folder = marker.removesuffix(f"/{_MARKER}")
+    def at(cls, folder: str) -> Version:
+        """Read a version's details from its folder name."""
         number, kind, label, _ = folder.rsplit("/", 1)[1].split(".")
         return cls(folder, int(number), kind == _FULL, label)
 
 
 def _history(spark: SparkSession, location: str) -> list[Version]:
     markers = filesystem.glob(spark, child(location, _FOLDER_PATTERN, _MARKER))
-    return [Version.of_marker(marker) for marker in markers]
+    return [Version.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
 
 
 def _current(history: list[Version]) -> list[Version]:
@@ -92,9 +92,12 @@ class Table:
         return bool(self.versions())
 
     def superseded(self) -> list[str]:
-        """Folders of finished writes that a later ``replace`` has made obsolete."""
-        history = _history(self.spark, self.location)
-        return [version.folder for version in history[: len(history) - len(_current(history))]]
+        """Folders that are no longer read: replaced versions, and failed writes since redone."""
+        current = self.versions()
+        newest = current[-1].number if current else 0
+        folders = filesystem.glob(self.spark, child(self.location, _FOLDER_PATTERN))
+        unread = set(map(Version.at, folders)).difference(current)
+        return sorted(version.folder for version in unread if version.number <= newest)
 
     def read(self, versions: list[Version] | None = None) -> DataFrame:
         """The current rows, or those of some ``versions``. Later writes do not change them."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import first_failed_field
 from skyledger.operators.normalize import normalize_observations
-from skyledger.operators.payloads import judge_payloads, malformed_payloads
+from skyledger.operators.payloads import malformed_payloads, with_verdict
 from skyledger.plans.load import REJECTED_PAYLOADS
 from skyledger.rules import VALID_RANGES, Ranges
 from skyledger.schemas import FEED, INT, LONG, OBSERVATIONS, PAYLOADS, TEXT, schema_of
@@ -44,17 +44,17 @@ class PayloadIngest(StreamJob):
         self.malformed = self._table("malformed_payloads", REJECTED_PAYLOADS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return judge_payloads(stream)
+        return with_verdict(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         days = normalize_observations(batch, self.stations)
-        judged = checkpoint(days.withColumn("failed_field", first_failed_field(days, self.ranges)))
+        checked = checkpoint(days.withColumn("failed_field", first_failed_field(days, self.ranges)))
         is_clean = F.col("failed_field").isNull()
         _append_all(
             self.spark,
             batch_id,
-            (self.clean_days, judged.where(is_clean)),
-            (self.rejected_days, judged.where(~is_clean)),
+            (self.clean_days, checked.where(is_clean)),
+            (self.rejected_days, checked.where(~is_clean)),
             (self.malformed, malformed_payloads(batch)),
         )
 

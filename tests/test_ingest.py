@@ -116,6 +116,10 @@ def test_a_good_body_does_not_save_a_failed_request(spark):
 def test_each_damaged_line_gets_its_reason(spark):
     problems = {
         LINE + ',surplus,"a,b"': None,
+        LINE + "," * 50_000: None,
+        "#" + LINE: None,
+        "\x00" + LINE: None,
+        " ": "bad_date",
         LINE.replace("50.0", " 5e1 "): None,
         LINE.replace("晴", ""): None,
         LINE.replace("110.0", '"110.0'): "unclosed_quote",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 import pytest
 
@@ -18,6 +19,7 @@ from tests.support import (
     Stopped,
     assert_rows,
     daily,
+    day,
     frame,
     observation,
     payload,
@@ -81,6 +83,21 @@ def test_a_stopped_collection_is_repeated_without_loss_or_copies(spark, layout,
     assert raw_cities(spark, layout) == "AABB"
 
 
+def test_extreme_dates_and_numbers_pass_through_a_whole_run(spark, layout):
+    arrays = daily(
+        "0001-01-01",
+        "1582-10-10",
+        "9999-12-31",
+        precipitation_sum=[1e300, 0.0, 0.0],
+        windspeed_10m_max=[0.0, math.inf, -1e30],
+    )
+    stations = frame(spark, [station("A")], STATIONS)
+    report = run.full_run(stations, frame(spark, [payload(1, "A", arrays)], PAYLOADS), layout)
+    assert report.warnings == [] and report.stored.written["city_avg_temp"] == 3
+    dates = publish.published_dataset(spark, layout.published).read().select("date")
+    assert_rows(dates, [(day(text),) for text in arrays["time"]])
+
+
 def test_strict_collection_stops_at_a_malformed_payload(spark, layout, stations, payloads):
     with pytest.raises(load.MalformedInputError):
         collect.collect_observations(stations, payloads, layout, strict=True)

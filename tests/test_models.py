@@ -256,7 +256,7 @@ def test_measures_that_do_not_fit_together_score_highest(spark):
     suspects = scores[scores["is_suspect"]].sort_values("date")
     assert len(scores) == len(rows) and scores.query("city == 'lone'")["score"].item() == 0
     assert suspects["date"].dt.day.tolist() == [2, 3]
-    assert suspects["main_measure"].tolist() in (["humidity", "temp_max"], ["temp_avg", "temp_max"])
+    assert suspects["main_measure"].tolist() == ["humidity", "temp_max"]
 
 
 def test_planted_steps_are_removed_and_a_shared_one_is_left(spark):
