@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import dashboard, normalize, relational, sensor_checks, summaries
 from skyledger.plans.publish import publish_dataset, published_dataset
-from skyledger.queries import climate, results
+from skyledger.queries import climate, results, spatial
 from skyledger.queries.common import read_clean
 from skyledger.results import RESULTS
 from skyledger.schemas import FEED, STATIONS
@@ -115,3 +115,14 @@ def test_a_flood_of_versions_is_thinned_in_the_task_that_reads_it(spark):
     rows = [update(number % 50, number % 50 // 2) for number in range(500)] + [update(99, 0, "B")]
     thinned = thin_out(frame(spark, rows, FEED).coalesce(1), ["city"], ["received_at", "update_id"])
     assert_rows(thinned.select("city", "update_id"), [("A", 49), ("B", 99)])
+
+
+@pytest.mark.parametrize("query", [spatial.nearest_stations, spatial.regional_heat_events])
+def test_a_result_survives_the_loss_of_all_that_executors_held(spark, small_dir, query):
+    result = query(spark, small_dir)
+    before = result.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_rows(result.toArrow(), before)
