@@ -6,17 +6,18 @@ from http import HTTPStatus
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType
 
 from skyledger.operators.payloads import USABLE, daily_verdict
 from skyledger.operators.relational import evaluate_once
 from skyledger.schemas import DAILY_ARRAYS, TEXT, schema_of
 
 # Spark stops reading at the end of the first JSON value, so it would accept a body with anything
-# after it. Parsed as the first of two list items, the body has to end where the second begins.
-_ENVELOPE = '{"items":[%s,{"end_of_body":true}]}'
+# after it. Parsed as the first of two list items, the body has to end where the second begins. That
+# one holds the body's own hash, which the body cannot forge.
+_ENVELOPE = '{"items":[%s,{"end_of_body":"%s"}]}'
 _ENVELOPE_SCHEMA = schema_of(
-    items=ArrayType(schema_of(daily=DAILY_ARRAYS, end_of_body=BooleanType())), unreadable=TEXT
+    items=ArrayType(schema_of(daily=DAILY_ARRAYS, end_of_body=TEXT)), unreadable=TEXT
 )
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -32,10 +33,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     The last covers web pages, cut-off text and array elements of the wrong type.
     """
     status, body = F.col("http_status"), F.col("body")
-    wrapped = F.when(status == HTTPStatus.OK.value, F.format_string(_ENVELOPE, body))
+    seal = F.sha2(body, 256)
+    wrapped = F.when(status == HTTPStatus.OK.value, F.format_string(_ENVELOPE, body, seal))
     parsed = evaluate_once(responses, _json=F.from_json(wrapped, _ENVELOPE_SCHEMA, _STANDARD_JSON))
     items = F.col("_json.items")
-    is_whole = F.col("_json.unreadable").isNull() & F.get(items, 1)["end_of_body"].isNotNull()
+    is_sealed = F.get(items, 1)["end_of_body"].eqNullSafe(seal)
+    parsed = evaluate_once(parsed, _is_whole=F.col("_json.unreadable").isNull() & is_sealed)
+    is_whole = F.col("_is_whole")
     daily = F.when(is_whole, F.get(items, 0)["daily"])
     verdict = (
         F.when(status.isNull(), "timeout")
@@ -44,7 +48,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(~is_whole, "bad_json")
         .otherwise(daily_verdict(F.col("daily")))
     )
-    return parsed.withColumn("daily", daily).withColumn("verdict", verdict).drop("_json")
+    judged = parsed.withColumn("daily", daily).withColumn("verdict", verdict)
+    return judged.drop("_json", "_is_whole")
 
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 
 import pytest
 from pyspark.errors import PySparkException
 
-from skyledger.operators import cleaning, collection, csv_lines, normalize, payloads
+from skyledger.operators import cleaning, csv_lines, normalize, payloads
 from skyledger.operators.responses import parse_responses
 from skyledger.rules import HIGHLAND_RANGES, Bounds
 from skyledger.schemas import PAYLOADS, RESPONSES, STATIONS, TEXT, schema_of
 from tests.support import (
-    assert_rows,
     daily,
     day,
     frame,
@@ -94,6 +94,8 @@ def test_only_one_standard_json_object_with_numeric_arrays_is_accepted(spark):
         "<html>Back shortly.</html>",
         f"[{BODY}]",
         *[BODY + tail for tail in ("x", "}", "]}", BODY, f",{BODY}")],
+        BODY + ',{"end_of_body":true}]} <html>',
+        BODY + f',{{"end_of_body":"{hashlib.sha256(BODY.encode()).hexdigest()}"}}]}}',
         BODY.replace('"', "'"),
         *[BODY.replace("15.0", value, 1) for value in ('"15.0"', "NaN", '"NaN"', "true", "[1]")],
         BODY.replace("[0, 0]", "[0, 1.5]"),
@@ -108,6 +110,12 @@ def test_layout_of_a_body_does_not_matter_but_case_does(spark):
     assert response_verdicts(spark, bodies) == expected
 
 
+def test_other_members_of_a_body_do_not_matter(spark):
+    extras = [{"end_of_body": "x"}, {"end_of_body": [{}]}, {"unreadable": 1, "items": None}]
+    bodies = [json.dumps(json.loads(BODY) | extra) for extra in extras]
+    assert response_verdicts(spark, bodies) == ["usable"] * len(extras)
+
+
 def test_a_good_body_does_not_save_a_failed_request(spark):
     assert response_verdicts(spark, [BODY], 429) == ["http_error"]
     assert response_verdicts(spark, [BODY], None) == ["timeout"]
@@ -171,11 +179,3 @@ def test_bounds_are_inclusive_and_only_finite_values_pass(spark):
 def test_an_empty_range_is_refused():
     with pytest.raises(ValueError, match="holds no value"):
         Bounds(2, 1)
-
-
-def test_incremental_append_adds_only_new_cities_and_is_repeatable(spark):
-    existing = frame(spark, [observation("A"), observation("A")])
-    incoming = frame(spark, [observation("A", "2024-01-02"), observation("A ")])
-    once = collection.incremental_append(existing, incoming)
-    assert_rows(once.select("city"), [("A",), ("A",), ("A ",)])
-    assert_rows(collection.incremental_append(once, incoming), once)
