@@ -52,7 +52,7 @@ def _search_block(block: pd.DataFrame, count: int) -> pd.DataFrame:
 
 
 def nearest_profiles(
-    profiles: DataFrame, count: int = 3, curves: int = 16, block_size: int = 1024
+    profiles: DataFrame, count: int = 3, curves: int = 32, block_size: int = 96
 ) -> DataFrame:
     """For each city, ``count`` others with close ``monthly_temps``, and their true distance.
 
@@ -60,12 +60,11 @@ def nearest_profiles(
     """
     profiles, city_count = counted(checkpoint, profiles.select("city", "monthly_temps"))
     blocks = max(city_count // max(block_size, count + 1), 1)
-    useful_curves = curves if blocks > 1 else 1
 
     def place_on_curves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             temps = np.stack(batch["monthly_temps"])
-            for curve in range(useful_curves):
+            for curve in range(curves):
                 yield batch.assign(curve=curve, position=_curve_positions(temps, curve))
 
     placed = profiles.mapInPandas(

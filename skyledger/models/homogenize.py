@@ -4,6 +4,7 @@ Nearby stations share their weather, so the difference between a station and its
 flat unless something changed on site. Each pass finds the most significant step in every city's
 difference series, and shifts all its stretches between steps to the level of the last. Passes
 repeat, because a series can have several steps and corrected neighbours make a better comparison.
+Each pass marks at least one new month as a step, and the search ends when there is none.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import MONTHS, YEARS_PER_DECADE, count_days
 from skyledger.functions.decimals import exact_mean
 from skyledger.models.network import with_anomaly
+from skyledger.models.settling import passes
 from skyledger.operators.relational import top_per_group
 from skyledger.operators.rollup import MONTH_KEY, YEAR_KEY
 from skyledger.sources.scratch import checkpoint, counted, materialize
@@ -34,7 +36,6 @@ class StepSearch:
     min_segment_months: int = 6
     min_step: float = 0.4
     min_strength: float = 6.0
-    max_passes: int = 8
 
 
 DEFAULT_SEARCH = StepSearch()
@@ -43,9 +44,9 @@ DEFAULT_SEARCH = StepSearch()
 def _differences(months: DataFrame, pairs: DataFrame, search: StepSearch) -> DataFrame:
     """Each city's median departure from its neighbours per month, without the seasonal cycle."""
     series = months.where("is_comparable").select(
-        "city", "period", "month", (F.col("avg_temp") + F.col("adjustment")).alias("temp")
+        "city", "period", "month", "is_step", (F.col("avg_temp") + F.col("adjustment")).alias("temp")
     )
-    others = series.drop("month").toDF("neighbour", "period", "other_temp")
+    others = series.drop("month", "is_step").toDF("neighbour", "period", "other_temp")
     gaps = (
         pairs.join(others, "neighbour")
         .join(series, ["city", "period"])
@@ -54,14 +55,14 @@ def _differences(months: DataFrame, pairs: DataFrame, search: StepSearch) -> Dat
     )
     return (
         with_anomaly(gaps, ["city", "neighbour"], "gap")
-        .groupBy("city", "period")
+        .groupBy("city", "period", "is_step")
         .agg(F.median("anomaly").alias("departure"), F.count("*").alias("neighbours"))
         .where(F.col("neighbours") >= search.min_neighbours)
     )
 
 
 def _strongest_steps(differences: DataFrame, search: StepSearch) -> DataFrame:
-    """Per city, the split into two levels with the highest t statistic, if it counts as a step."""
+    """Per city, the new split into two levels with the highest t statistic, if it is a step."""
     whole = Window.partitionBy("city")
     before = whole.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     departure, n, k = F.col("departure"), F.col("n"), F.col("k")
@@ -71,6 +72,7 @@ def _strongest_steps(differences: DataFrame, search: StepSearch) -> DataFrame:
     splits = (
         differences.select(
             "city",
+            "is_step",
             F.col("period").alias("step_period"),
             F.count("*").over(whole).alias("n"),
             F.sum(departure).over(whole).alias("total"),
@@ -78,6 +80,7 @@ def _strongest_steps(differences: DataFrame, search: StepSearch) -> DataFrame:
             F.count("*").over(before).alias("k"),
             F.sum(departure).over(before).alias("head"),
         )
+        .where(~F.col("is_step"))
         .withColumn("step", F.when(F.least(k, n - k) >= max(search.min_segment_months, 2), step))
         .withColumn("strength", F.when(F.col("step").isNotNull(), F.sqrt(explained / noise)))
         .where((F.abs("step") >= search.min_step) & (F.col("strength") >= search.min_strength))
@@ -100,7 +103,7 @@ def _level_stretches(months: DataFrame, differences: DataFrame, new_steps: DataF
     is_step = F.col("is_step") | F.col("period").eqNullSafe(F.col("step_period"))
     shift = F.coalesce(F.max_by("level", "period").over(city) - F.col("level"), F.lit(0.0))
     return (
-        months.join(differences, ["city", "period"], "left")
+        months.join(differences.drop("is_step"), ["city", "period"], "left")
         .join(new_steps, "city", "left")
         .withColumn("is_step", is_step)
         .withColumn("stretch", F.count_if("is_step").over(city.orderBy("period")))
@@ -132,7 +135,7 @@ def homogenize_temp_series(
     network = stations.join(long_enough, "city", "left_semi")
     pairs = materialize(nearest_stations(network, search.neighbours).select("city", "neighbour"))
 
-    for _ in range(search.max_passes):
+    for _ in passes("the search for steps"):
         differences = checkpoint(_differences(months, pairs, search))
         steps, step_count = counted(checkpoint, _strongest_steps(differences, search))
         if not step_count:

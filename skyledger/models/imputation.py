@@ -9,10 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.decimals import exact_mean
+from skyledger.functions.decimals import exact_mean, tenths
 from skyledger.functions.weather import UNKNOWN_WEATHER
 from skyledger.models.regression import clamp, fit_linear
 from skyledger.operators.cleaning import clean_observations, is_clean
@@ -24,11 +26,9 @@ HELD_OUT_DAY = 15
 # A city's month needs this many rows for half of its mean residual to be trusted.
 _HALF_TRUST_ROWS = 5
 
-# Where the classes of each measure begin, in millimetres, degrees Celsius and percent.
-_RAIN_CLASSES = (0.05, 1, 3, 4, 5, 6, 10, 15, 20, 25, 35, 50)
-_TEMP_CLASSES = (-1, 1.05, 23.05)
-_HUMIDITY_CLASSES = (35, 45, 50, 55, 60, 65, 70, 75, 85)
-_SWING_CLASSES = (6, 8, 9, 10, 11, 12, 14)
+# Edges are learnt from a histogram of whole tenths up to this size, with labels hashed to groups.
+_HISTOGRAM_TENTHS = 2000
+_LABEL_GROUPS = 256
 _BITS_PER_CLASS = 4
 
 
@@ -70,28 +70,54 @@ def impute_humidity(raw: DataFrame, ranges: Ranges = VALID_RANGES) -> DataFrame:
     )
 
 
-def _class_of(value: Column, starts: Sequence[float]) -> Column:
-    return sum((value >= start).cast("int") for start in starts)
+def _best_edges(counts: pd.DataFrame, classes: int) -> list[float]:
+    """Cut a histogram of values by labels, each time where that tells most about the label."""
+    totals = np.vstack([np.zeros(counts.shape[1]), counts.cumsum()])
+
+    def disorder(labels: np.ndarray) -> np.ndarray:
+        shares = labels.clip(min=1) / labels.sum(axis=1, keepdims=True).clip(min=1)
+        return -(labels * np.log(shares)).sum(axis=1)
+
+    cuts, places = np.array([0, len(counts)]), np.arange(len(counts))
+    for _ in range(min(classes, len(counts)) - 1):
+        after = np.searchsorted(cuts, places, "right")
+        low, middle, high = totals[cuts[after - 1]], totals[places], totals[cuts[after]]
+        gain = disorder(high - low) - disorder(middle - low) - disorder(high - middle)
+        cuts = np.union1d(cuts, gain.argmax())
+    return counts.index[cuts[1:-1]].tolist()
+
+
+def _learn_classes(training: DataFrame, measures: Sequence[tuple[Column, int]]) -> list[Column]:
+    """For each measure and number of classes, the class that a row's value falls in."""
+    values = [clamp(tenths(value), -_HISTOGRAM_TENTHS, _HISTOGRAM_TENTHS) for value, _ in measures]
+    label = F.pmod(F.xxhash64("weather"), F.lit(_LABEL_GROUPS)).alias("label")
+    cells = training.select(label, F.posexplode(F.array(*values)).alias("measure", "value"))
+    histogram = cells.groupBy(*cells.columns).count().toArrow().to_pandas()
+    classes = []
+    for number, (value, (_, count)) in enumerate(zip(values, measures)):
+        own = histogram[histogram["measure"] == number]
+        edges = _best_edges(own.pivot(index="value", columns="label", values="count").fillna(0), count)
+        classes.append(sum(((value >= edge).cast("int") for edge in edges), F.lit(0)))
+    return classes
 
 
 def infer_unknown_weather(observations: DataFrame, min_rows: int = 20) -> DataFrame:
     """Give unknown and held-out clean rows the commonest label among days with like measures.
 
-    Days are alike if they share their classes of rain, temperature, humidity and swing. Where
-    fewer than ``min_rows`` training days do, the last class is dropped in turn. The model has one
-    row per combination of classes, under 5,000 for any amount of data, and is broadcast.
+    Days are alike if they share their classes of rain, temperature, humidity and swing, whose edges
+    are learnt from the training rows. Where fewer than ``min_rows`` training days are alike, the last
+    class is dropped in turn. The model has one row per combination of classes, under 5,000 for any
+    amount of data, and is broadcast.
     """
-    classes = [
-        _class_of(F.col("precipitation"), _RAIN_CLASSES),
-        _class_of(F.col("temp_avg"), _TEMP_CLASSES),
-        _class_of(F.col("humidity"), _HUMIDITY_CLASSES),
-        _class_of(_daily_swing(), _SWING_CLASSES),
-    ]
+    is_wanted = (F.col("weather") == UNKNOWN_WEATHER) | _is_held_out()
+    rain, temp, humidity = map(F.col, ("precipitation", "temp_avg", "humidity"))
+    classes = _learn_classes(
+        observations.where(~is_wanted), [(rain, 12), (temp, 6), (humidity, 8), (_daily_swing(), 6)]
+    )
     # The classes follow a leading 1 in one number, so shifting it right drops them from the end.
     code = reduce(lambda head, last: F.shiftleft(head, _BITS_PER_CLASS) + last, classes, F.lit(1))
     widening = [F.shiftright("code", _BITS_PER_CLASS * n) for n in range(len(classes) + 1)]
     rows = observations.withColumn("code", code)
-    is_wanted = (F.col("weather") == UNKNOWN_WEATHER) | _is_held_out()
 
     commonest = F.max_by("weather", F.struct("days", "weather"))
     model = checkpoint(

@@ -14,10 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.models.settling import passes
+
 # Just enough regularisation for constant, collinear or separating features to have one solution.
 _RIDGE = 1e-2
 _DECIMALS = 6
-_MAX_NEWTON_STEPS = 25
 _SETTLED = 1e-2
 
 
@@ -54,7 +55,7 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: Column)
     fitted = F.col("_chance")
     errors = {"_residual": label.cast("double") - fitted, "_weight": fitted * (1 - fitted)}
     coefficients = np.zeros(len(features) + 1)
-    for _ in range(_MAX_NEWTON_STEPS):
+    for _ in passes("the logistic fit"):
         rows = training.withColumn("_chance", chance(coefficients)).withColumns(errors)
         change = _newton_step(rows, features, coefficients)
         coefficients += change

@@ -6,16 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.decimals import exact_mean
 from skyledger.models.regression import clamp
 from skyledger.operators.relational import named
+from skyledger.schemas import MEASURES, READING_KEY
 from skyledger.sources.scratch import materialize
 
 # The scatter that a measure is taken to have at least. It keeps a short or constant history from
 # making every small change look alarming. Precipitation is on a logarithmic scale.
 NOISE_FLOORS = {
+    "temp_jump": 0.7,
     "temp_avg": 1.0,
     "temp_max": 0.5,
     "temp_min": 0.5,
@@ -24,8 +27,14 @@ NOISE_FLOORS = {
     "wind_speed": 1.0,
     "pressure": 1.0,
 }
-# One normally distributed reading in 10,000 scores above this, with seven measures.
-SUSPECT_SCORE = 5.47
+# One normally distributed reading in 10,000 scores above this, with eight measures.
+SUSPECT_SCORE = 5.64
+# A fault in one measure is diluted in the score, so this many standard deviations in one suffice.
+SUSPECT_SURPRISE = 4.5
+# A jump is measured against the site's readings up to this many days before and after.
+_NEARBY_DAYS = 3
+# Not zero, so that a month with nothing but suspects still has a climate.
+_SUSPECT_WEIGHT = 1e-6
 
 _GROUP = ["city", "month"]
 _INDICES = range(len(NOISE_FLOORS))
@@ -35,9 +44,31 @@ _MEANS = [f"mean_{i}" for i in _INDICES]
 _ENTRIES = [f"entry_{i}_{j}" for i, j in _PAIRS]
 
 
+def _with_jump(observations: DataFrame) -> DataFrame:
+    """Add ``temp_jump``: how far the temperature sticks out from the site's days on either side.
+
+    It is the distance from their mean, but at most twice that from the nearer of the two, so that
+    the days beside a spike do not look like spikes themselves.
+    """
+    in_order = Window.partitionBy("city", "lat", "lon").orderBy("date")
+    gaps = [F.abs(F.datediff("date", step("date").over(in_order))) for step in (F.lag, F.lead)]
+    around = F.array(F.lag("temp").over(in_order), F.lead("temp").over(in_order))
+    is_near = (gaps[0] <= _NEARBY_DAYS) & (gaps[1] <= _NEARBY_DAYS)
+    days = observations.groupBy(*READING_KEY).agg(exact_mean("temp_avg").alias("temp"))
+    days = days.select(*READING_KEY, F.when(is_near, around).alias("around"))
+
+    temp, low, high = F.col("temp_avg"), F.array_min("around"), F.array_max("around")
+    reach = 2 * F.greatest(temp - high, low - temp, F.lit(0.0))
+    jump = F.least(F.greatest(temp - (low + high) / 2, -reach), reach)
+    return observations.join(materialize(days), list(READING_KEY)).select(
+        *READING_KEY, "month", *MEASURES, jump.alias("temp_jump")
+    )
+
+
 def _measures() -> dict[str, Column]:
     """The high and low are taken from the mean, and pressure from 1,000 hPa to keep sums small."""
     return {
+        "temp_jump": F.col("temp_jump"),
         "temp_avg": F.col("temp_avg"),
         "temp_max": F.col("temp_max") - F.col("temp_avg"),
         "temp_min": F.col("temp_avg") - F.col("temp_min"),
@@ -67,27 +98,27 @@ def _climates(observations: DataFrame) -> DataFrame:
     Cleaning does not check highs, lows and wind, so they are clamped here. Otherwise one sentinel
     would widen the spread enough to hide the month's other faults.
     """
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("weight") * value) / F.sum("weight")
+
     measures = _measures()
     for name, limit in {"temp_max": 15, "temp_min": 15, "wind_speed": 30}.items():
         measures[name] = clamp(measures[name], 0, limit)
     values = [F.col(name) for name in measures]
     moments = (
-        observations.select(*_GROUP, *named(measures))
+        observations.select(*_GROUP, "weight", *named(measures))
         .groupBy(*_GROUP)
         .agg(
-            *[F.avg(value).alias(name) for name, value in zip(_MEANS, values)],
-            *[F.avg(values[i] * values[j]).alias(name) for name, (i, j) in zip(_ENTRIES, _PAIRS)],
+            *[mean(value).alias(name) for name, value in zip(_MEANS, values)],
+            *[mean(values[i] * values[j]).alias(name) for name, (i, j) in zip(_ENTRIES, _PAIRS)],
         )
     )
     return moments.mapInPandas(_whiten, moments.schema)
 
 
-def unusual_day_scores(observations: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
-    """Score every clean row by its Mahalanobis distance from its city's calendar month.
-
-    The distance adds up how surprising each measure is given those listed before it.
-    ``main_measure`` is the most surprising one, and so the first to check.
-    """
+def _scored(rows: DataFrame, weighted: DataFrame, suspect_score: float) -> DataFrame:
+    """``rows`` with their scores against the climates of the ``weighted`` rows."""
     measures = list(_measures().values())
     offsets = {f"offset_{i}": measures[i] - F.col(_MEANS[i]) for i in _INDICES}
     surprises = {
@@ -96,17 +127,30 @@ def unusual_day_scores(observations: DataFrame, suspect_score: float = SUSPECT_S
     }
     squares = [F.col(name) * F.col(name) for name in surprises]
     worst = F.array_position(F.array(*squares), F.greatest(*squares)).cast("int")
+    score = F.rint(F.sqrt(sum(squares)) * 1e4) / 1e4
+    is_suspect = (score > suspect_score) | (F.greatest(*squares) > SUSPECT_SURPRISE**2)
     return (
-        observations.join(materialize(_climates(observations)), _GROUP)
+        rows.join(materialize(_climates(weighted)), _GROUP)
         .withColumns(offsets)
         .withColumns(surprises)
         .select(
-            "city",
-            "date",
-            "lat",
-            "lon",
-            (F.rint(F.sqrt(sum(squares)) * 1e4) / 1e4).alias("score"),
+            *rows.columns,
+            score.alias("score"),
             F.element_at(F.lit(list(NOISE_FLOORS)), worst).alias("main_measure"),
+            is_suspect.alias("is_suspect"),
         )
-        .withColumn("is_suspect", F.col("score") > suspect_score)
     )
+
+
+def unusual_day_scores(observations: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
+    """Score every clean row by its Mahalanobis distance from its city's calendar month.
+
+    The distance adds up how surprising each measure is given those listed before it.
+    ``main_measure`` is the most surprising one, and so the first to check. The climates are fitted
+    twice, the second time without the suspects of the first, so that faults cannot hide each other.
+    """
+    rows = materialize(_with_jump(observations))
+    first = _scored(rows, rows.withColumn("weight", F.lit(1.0)), suspect_score)
+    weight = F.when(F.col("is_suspect"), _SUSPECT_WEIGHT).otherwise(1.0)
+    second = _scored(rows, first.withColumn("weight", weight), suspect_score)
+    return second.select("city", "date", "lat", "lon", "score", "main_measure", "is_suspect")

@@ -1,35 +1,39 @@
 """Climate zones by k-means over standardised city profiles.
 
 MLlib's k-means starts once, from seeds that depend on the partitioning, and can stop far from the
-best solution. Here the seeds are the best of many starts on a fixed-size importance sample (Bachem,
-Lucic and Krause, KDD 2018), and Lloyd's iterations then run over all cities in Spark.
+best solution. Here many k-means++ starts share each pass over all cities. Their seeds are drawn by
+hashes of the profiles, and only centres ever leave the executors.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import json
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.hashing import exponential_draw
+from skyledger.models.settling import passes
 from skyledger.operators.daily import climate_profiles
 from skyledger.sources.scratch import checkpoint
 
 FEATURES = ("avg_temp", "temp_range", "avg_precipitation", "avg_humidity")
-_SCALED = tuple(f"scaled_{name}" for name in FEATURES)
 
-_STARTS = 32
-_MAX_ITERATIONS = 50
+# A start has settled once a pass lowers its cost by less than this share.
 _SETTLED = 1e-3
 # Aggregated doubles are cut to this many digits, so that task order cannot change the zones.
 _DIGITS = 10
 
+Starts = list[list[list[float]]]
+
 
 def _steady(value: float) -> float:
     return float(f"{value:.{_DIGITS}g}")
 
 
-def _standardise(profiles: DataFrame) -> DataFrame:
+def _with_point(profiles: DataFrame) -> DataFrame:
+    """Add ``point``, the features scaled to mean 0 and variance 1."""
     statistics = profiles.agg(
         *[F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES]
     ).first()
@@ -37,74 +41,62 @@ def _standardise(profiles: DataFrame) -> DataFrame:
         (F.col(name) - _steady(mean)) / _steady(deviation) if varies else F.lit(0.0)
         for name, (mean, deviation, varies) in zip(FEATURES, statistics)
     ]
-    return profiles.withColumns(dict(zip(_SCALED, scaled)))
-
-
-def _weighted_sample(cities: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct profiles, favouring remote ones, and the cities each stands for."""
-    remoteness = sum(F.col(name) ** 2 for name in _SCALED) / len(_SCALED)
-    drawn = (
-        cities.groupBy(*FEATURES, *_SCALED)
-        .count()
-        .withColumn("importance", F.col("count") * (1 + remoteness))
-        .withColumn("ticket", exponential_draw(*FEATURES) / F.col("importance"))
-        .orderBy("ticket", *FEATURES)
-        .limit(size + 1)
-        .toArrow()
-        .to_pandas()
-    )
-    cut = drawn["ticket"].iloc[size] if len(drawn) > size else np.inf
-    drawn = drawn.head(size)
-    chance = -np.expm1(-drawn["importance"] * cut)
-    return drawn[list(_SCALED)].to_numpy(), (drawn["count"] / chance).to_numpy()
-
-
-def _one_start(points: np.ndarray, weights: np.ndarray, zones: int, seed: int) -> tuple:
-    """The cost and centres that weighted k-means++ reaches from one seed."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    random = np.random.default_rng(seed)
-    centres, pull = points[:0], weights
-    while len(centres) < zones and pull.any():
-        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        pull = weights * squared_distances(centres).min(axis=1)
-    for _ in range(_MAX_ITERATIONS):
-        members = np.eye(len(centres))[squared_distances(centres).argmin(axis=1)].T * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        moved = np.divide(members @ points, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return weights @ squared_distances(centres).min(axis=1), sorted(centres.tolist())
+    return profiles.withColumn("point", F.array(*scaled))
+
+
+def _with_nearest(cities: DataFrame, starts: Starts) -> DataFrame:
+    """Each city once per ``start``, with its nearest ``zone_id`` and its squared distance ``cost``."""
 
+    def squared_distance(centre: Column) -> Column:
+        gaps = [F.col("point")[axis] - centre[axis] for axis in range(len(FEATURES))]
+        return sum(gap * gap for gap in gaps)
 
-def _nearest_centre(centres: list[list[float]]) -> Column:
-    distances = F.array(
-        *[sum((F.col(name) - at) ** 2 for name, at in zip(_SCALED, centre)) for centre in centres]
+    centres = F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
+    cost = F.array_min("costs")
+    return (
+        cities.select("*", F.posexplode(centres).alias("start", "centres"))
+        .withColumn("costs", F.transform("centres", squared_distance))
+        .withColumns({"cost": cost, "zone_id": (F.array_position("costs", cost) - 1).cast("int")})
     )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int").alias("zone_id")
 
 
-def _refine(cities: DataFrame, centres: list[list[float]]) -> list[list[float]]:
-    for _ in range(_MAX_ITERATIONS):
-        means = cities.groupBy(_nearest_centre(centres)).avg(*_SCALED).collect()
-        found = {zone: [_steady(value) for value in centre] for zone, *centre in means}
-        previous, centres = centres, [found.get(zone, old) for zone, old in enumerate(centres)]
-        if np.allclose(centres, previous, rtol=0, atol=_SETTLED):
+def _seed(cities: DataFrame, zones: int, start_count: int) -> Starts:
+    """Draw each next centre with a chance in proportion to its squared distance from the others."""
+    starts: Starts = [[] for _ in range(start_count)]
+    for zone in range(zones):
+        pull = F.coalesce("cost", F.lit(1.0))
+        ticket = F.try_divide(exponential_draw("start", F.lit(zone), *FEATURES), pull)
+        winner = F.min_by("point", ticket).alias("point")
+        drawn = _with_nearest(cities, starts).groupBy("start").agg(winner)
+        for start, point in drawn.dropna().collect():
+            starts[start].append(point)
+    return starts
+
+
+def _best_centres(cities: DataFrame, starts: Starts) -> list[list[float]]:
+    """Run Lloyd's iterations on all starts until each has settled, and keep the cheapest."""
+    settled, earlier_costs = [], [math.inf] * len(starts)
+    means = [F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))]
+    for _ in passes("k-means"):
+        zones = _with_nearest(cities, starts).groupBy("start", "zone_id").agg(F.sum("cost"), *means)
+        costs = [0.0] * len(starts)
+        for start, zone, cost, *centre in sorted(zones.collect()):
+            costs[start] += _steady(cost)
+            starts[start][zone] = list(map(_steady, centre))
+        moving = []
+        for cost, earlier, centres in zip(costs, earlier_costs, starts):
+            (moving if cost < earlier * (1 - _SETTLED) else settled).append((cost, centres))
+        if not moving:
             break
-    return sorted(centres)
+        earlier_costs, starts = zip(*moving)
+    return sorted(min(settled)[1])
 
 
-def assign_zones(profiles: DataFrame, zones: int = 5, sample_size: int = 1000) -> DataFrame:
+def assign_zones(profiles: DataFrame, zones: int = 5, starts: int = 32) -> DataFrame:
     """Add ``zone_id`` to a table with the four features. Zones are numbered from cold to warm."""
-    cities = _standardise(checkpoint(profiles))
-    points, weights = _weighted_sample(cities, max(sample_size, zones))
-    if not len(points):
-        return profiles.withColumn("zone_id", F.lit(0))
-    _, seeds = min(_one_start(points, weights, zones, seed) for seed in range(_STARTS))
-    return cities.select(*profiles.columns, _nearest_centre(_refine(cities, seeds)))
+    cities = _with_point(checkpoint(profiles))
+    centres = _best_centres(cities, _seed(cities, zones, starts))
+    return _with_nearest(cities, [centres]).select(*profiles.columns, "zone_id")
 
 
 def climate_zones(observations: DataFrame, zones: int = 5) -> DataFrame:
