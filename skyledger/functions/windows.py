@@ -21,13 +21,18 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("city").orderBy("day")
 
 
+def _total_until(value: Column, offset: int) -> Column:
+    return F.sum(value).over(by_day().rangeBetween(Window.unboundedPreceding, offset))
+
+
 def trailing_sum(value: Column, days: int) -> Column:
     """The total of ``value`` over the ``days`` calendar days that end on the row's date."""
+    return _total_until(value, 0) - F.coalesce(_total_until(value, -days), F.lit(0))
 
-    def total_until(offset: int) -> Column:
-        return F.sum(value).over(by_day().rangeBetween(Window.unboundedPreceding, offset))
 
-    return total_until(0) - F.coalesce(total_until(-days), F.lit(0))
+def centred_sum(value: Column, days: int) -> Column:
+    """The total of ``value`` over the row's date and the ``days`` on either side."""
+    return _total_until(value, days) - F.coalesce(_total_until(value, -days - 1), F.lit(0))
 
 
 def trailing_mean(value: Column, days: int) -> Column:

@@ -10,6 +10,8 @@ from skyledger.models import (
     homogenize,
     imputation,
     network,
+    reconstruction,
+    return_levels,
     seasonal_curve,
     unusual_days,
     zones,
@@ -77,3 +79,14 @@ def infer_unknown_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How odd each reading is for its city and time of year, and which measure to check."""
     return unusual_days.unusual_day_scores(read_clean(spark, data_dir))
+
+
+def reconstruct_daily_temps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures through each station's outages, and through a month withheld to test them."""
+    stations = read_input(spark, data_dir, "stations")
+    return reconstruction.reconstruct_daily_temps(read_clean(spark, data_dir), stations)
+
+
+def rain_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rainfall that each city should expect once in 2, 10 and 20 years."""
+    return return_levels.rain_return_levels(read_clean(spark, data_dir))

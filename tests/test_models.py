@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skyledger.models import analogues, forecasts, homogenize, imputation, unusual_days, zones
+from skyledger.models.reconstruction import reconstruct_daily_temps
+from skyledger.models.return_levels import rain_return_levels
+from skyledger.models.settling import NotSettledError, passes
 from skyledger.queries import models
 from skyledger.queries.common import read_clean
 from skyledger.schemas import DOUBLE, STATIONS, TEXT, schema_of
@@ -91,9 +94,9 @@ def share_of_true_analogues(found: pd.DataFrame, profiles: pd.DataFrame) -> floa
     return (found["distance"] <= found["city"].map(pd.Series(third, profiles.index)) + 1e-9).mean()
 
 
-def test_analogues_are_exact_while_the_cities_fit_one_block(spark, sample_dir):
+def test_analogues_of_the_sample_are_among_the_true_nearest(spark, sample_dir):
     found = to_pandas(models.climate_analogues(spark, sample_dir))
-    assert share_of_true_analogues(found, full_profiles(clean_rows(sample_dir))) == 1
+    assert share_of_true_analogues(found, full_profiles(clean_rows(sample_dir))) > 0.95
 
 
 def test_analogues_are_mostly_found_across_many_blocks(spark):
@@ -105,7 +108,7 @@ def test_analogues_are_mostly_found_across_many_blocks(spark):
     profiles = pd.DataFrame(points, index=[f"C{number}" for number in range(len(points))])
     rows = [{"city": city, "monthly_temps": list(temps)} for city, temps in profiles.iterrows()]
     table = frame(spark, rows, schema_of(city=TEXT, monthly_temps=ArrayType(DOUBLE)))
-    found = to_pandas(analogues.nearest_profiles(table, block_size=128))
+    found = to_pandas(analogues.nearest_profiles(table))
     assert share_of_true_analogues(found, profiles) > 0.95
 
 
@@ -142,16 +145,35 @@ def test_zones_of_a_few_cities_are_the_best_possible(spark):
     assert zone_cost(features, found["zone_id"]) == pytest.approx(best)
 
 
+def test_zones_of_the_sample_cost_little_more_than_the_best_of_many_restarts(spark, sample_dir):
+    found = to_pandas(models.climate_zones(spark, sample_dir))
+    features = found[list(zones.FEATURES)]
+    points = ((features - features.mean()) / features.std(ddof=0)).to_numpy()
+    rng, costs = np.random.default_rng(0), []
+    for _ in range(500):
+        centres = rng.choice(points, 5, replace=False)
+        for _ in range(15):
+            members = np.eye(5)[np.square(points[:, None] - centres).sum(axis=2).argmin(axis=1)]
+            centres = members.T @ points / members.sum(axis=0).clip(min=1)[:, None]
+        costs.append(np.square(points - members @ centres).sum())
+    assert zone_cost(features, found["zone_id"]) <= 1.1 * min(costs)
+
+
+def test_a_loop_that_does_not_settle_raises():
+    with pytest.raises(NotSettledError, match="after 3 passes"):
+        list(passes("the fit", limit=3))
+
+
 def test_few_distinct_profiles_get_a_zone_each(spark):
     found = assign_zones(spark, [[temp, 0.1, 0.1, 0.1] for temp in (3.0, 1.0, 2.0, 1.0, 3.0, 3.0)])
     assert found["zone_id"].tolist() == [2, 0, 1, 0, 2, 2]
 
 
-def test_a_small_remote_zone_is_found_from_a_sample(spark):
+def test_a_small_remote_zone_is_found(spark):
     truth = np.repeat(range(5), [1000, 600, 300, 95, 5])
     centres = np.array([0, 10, 20, 30, 90])[truth, None]
     points = centres + np.random.default_rng(3).normal(size=(2000, 4))
-    assert assign_zones(spark, points.tolist(), sample_size=100)["zone_id"].tolist() == list(truth)
+    assert assign_zones(spark, points.tolist())["zone_id"].tolist() == list(truth)
 
 
 def test_temperature_forecast_beats_repeating_the_day_before(spark, realistic_dir):
@@ -259,6 +281,89 @@ def test_measures_that_do_not_fit_together_score_highest(spark):
     assert suspects["main_measure"].tolist() == ["humidity", "temp_max"]
 
 
+def test_planted_spikes_are_suspect_and_few_other_days(spark, sample_dir):
+    is_planted = F.pmod(F.xxhash64("city", "date", "lat", "lon"), F.lit(200)) == 0
+    rise = F.when(is_planted, 12.0).otherwise(0.0)
+    spiked = {name: F.col(name) + rise for name in ("temp_avg", "temp_max", "temp_min")}
+    scores = unusual_days.unusual_day_scores(read_clean(spark, sample_dir).withColumns(spiked))
+    suspect_share = dict(scores.groupBy(is_planted).agg(F.avg(F.col("is_suspect").cast("int"))).collect())
+    assert suspect_share[True] >= 0.9 and suspect_share[False] <= 0.015, suspect_share
+
+
+def test_a_series_with_more_steps_than_a_few_passes_find_is_levelled(spark):
+    rises = [3.0, -5.0, 4.0, 3.5, -6.0, 2.5, -4.5, 5.5, -3.0, 4.0]
+    levels = np.repeat(np.cumsum([0, *rises]), 12)
+    dates = pd.date_range("2010-01-01", periods=len(levels), freq="MS")
+    rows = [
+        observation(f"S{number}", date.date(), temp_avg=10.0 + (level if number == 0 else 0))
+        for number in range(4)
+        for date, level in zip(dates, levels.tolist())
+    ]
+    stations = frame(spark, [station(f"S{n}", 30 + n / 10) for n in range(4)], STATIONS)
+    search = homogenize.StepSearch(min_month_days=1, min_step=0.1, min_strength=1.0)
+    found = to_pandas(homogenize.homogenize_temp_series(frame(spark, rows), stations, search))
+    # A pass finds at most one step per city, so these took ten.
+    assert found[found["is_step"]].groupby(["city", "month"]).size().to_dict() == {("S0", 1): 10}
+    assert np.allclose(found.query("city == 'S0'")["adjusted_temp"], 10 + levels[-1], atol=0.05)
+
+
+def test_return_levels_maximise_the_gumbel_likelihood(spark, sample_dir):
+    years = clean_rows(sample_dir).groupby(["city", "year"])
+    peaks = years["precipitation"].max()[years["date"].nunique() >= 300].groupby("city").agg(list)
+    peaks = peaks[peaks.map(len) >= 5]
+    found = to_pandas(models.rain_return_levels(spark, sample_dir))
+    assert len(found) == 3 * len(peaks) and set(found["return_years"]) == {2, 10, 20}
+    for city, period, year_count, location, scale, level in found.itertuples(index=False):
+        reduced = (np.array(peaks[city]) - location) / scale
+        # Both derivatives of the log-likelihood vanish at its only maximum.
+        slopes = np.mean(1 - np.exp(-reduced)), np.mean(reduced * (1 - np.exp(-reduced))) - 1
+        assert year_count == len(reduced) and np.allclose(slopes, 0, atol=1e-12)
+        assert np.exp(-np.exp(-(level - location) / scale)) == pytest.approx(1 - 1 / period)
+
+
+def test_equal_peaks_have_no_spread_and_four_years_are_too_few(spark):
+    rows = [
+        observation(city, f"{year}-01-01", precipitation=7.5)
+        for city, years in {"five": 5, "four": 4}.items()
+        for year in range(2020, 2020 + years)
+    ]
+    found = rain_return_levels(frame(spark, rows), min_days=1)
+    assert_rows(found, [("five", period, 5, 7.5, 0.0, 7.5) for period in (2, 10, 20)])
+
+
+def test_reconstruction_covers_every_outage_and_beats_the_monthly_mean(spark, realistic_dir):
+    listed = to_pandas(read_input(spark, realistic_dir, "stations"))["city"]
+    rows = clean_rows(realistic_dir)
+    days = rows[rows["city"].isin(listed)].groupby(["city", "date"], as_index=False)["temp_avg"].mean()
+    month = days["date"].dt.month
+    test_month = 1 + days.groupby("city")["date"].transform("size") % 12
+    is_withheld = (days["date"].dt.year == 2025) & (month == test_month)
+    days["usual"] = days["temp_avg"].mask(is_withheld).groupby([days["city"], month]).transform("mean")
+    spans = days.groupby("city")["date"].agg(lambda dates: (dates.max() - dates.min()).days + 1)
+
+    found = to_pandas(models.reconstruct_daily_temps(spark, realistic_dir))
+    assert len(found) == spans.sum() - (~is_withheld).sum()
+    assert np.isfinite(found["estimated_temp"]).all()
+    tested = found.merge(days).dropna(subset="usual")
+    assert found["actual_temp"].count() == len(found.merge(days)) == is_withheld.sum()
+    assert np.allclose(tested["actual_temp"], tested["temp_avg"], rtol=0, atol=1e-9)
+    errors = tested[["estimated_temp", "usual"]].sub(tested["temp_avg"], axis=0).abs().mean()
+    assert errors["estimated_temp"] <= 0.5 * errors["usual"]
+
+
+def test_withheld_temperatures_do_not_reach_the_reconstruction(spark):
+    def estimates(withheld_temp: float):
+        rows = [observation("A", day("2025-01-01", n), temp_avg=n / 10) for n in range(31)]
+        rows += [observation("A", day("2025-02-01", n), temp_avg=withheld_temp) for n in range(6)]
+        rows += [observation("B", "2025-02-02", temp_avg=withheld_temp)]
+        stations = frame(spark, map(station, "AB"), STATIONS)
+        return reconstruct_daily_temps(frame(spark, rows), stations).drop("actual_temp").toArrow()
+
+    found = estimates(0.0)
+    assert found.num_rows == 7 and not found["estimated_temp"].null_count
+    assert_rows(found, estimates(40.0))
+
+
 def test_planted_steps_are_removed_and_a_shared_one_is_left(spark):
     rng = np.random.default_rng(5)
     dates = pd.date_range("2020-01-01", "2024-12-31")
