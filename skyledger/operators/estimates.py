@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_label
-from skyledger.functions.hashing import exponential_draw
 from skyledger.operators.relational import top_per_group
 from skyledger.operators.rollup import YEAR_KEY
 from skyledger.operators.spells import rows_by_extreme_kind
@@ -59,25 +58,19 @@ def approx_affected_cities(
     )
 
 
-def stratified_day_sample(observations: DataFrame, size: int = 30, seed: int = 0) -> DataFrame:
+def stratified_day_sample(
+    observations: DataFrame, size: int = 30, seed: int = 0, row_key: Column | None = None
+) -> DataFrame:
     """Draw ``size`` rows from each city and year, with weights that add up to its row count.
 
-    The rows with the lowest random tickets are drawn. Tickets come from a row's values, so the
-    sample does not depend on how the table is laid out. Copies need tickets of their own, and only
-    their lowest ``size`` can matter; those are generated directly, as the order statistics of
-    exponential draws, instead of one per copy.
+    Every row gets a hashed ticket as it is read and the lowest are drawn, so each task passes on at
+    most ``size`` rows per group. ``row_key`` gives copies tickets of their own. By default it is the
+    row's place in its Parquet file, which is the same however the files are split among tasks.
     """
-
-    def add_spacing(ticket: Column, rank: Column) -> Column:
-        draw = exponential_draw(*SAMPLE_COLUMNS, rank, F.lit(seed))
-        return ticket + draw / (F.col("copies") - rank + 1)
-
-    tickets = (
-        observations.groupBy(*SAMPLE_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-        .withColumn("ticket", F.aggregate(F.sequence(F.lit(1), "rank"), F.lit(0.0), add_spacing))
-    )
+    if row_key is None:
+        row_key = F.struct("_metadata.file_name", "_metadata.row_index")
+    ticket = F.xxhash64(F.lit(seed), *SAMPLE_COLUMNS, row_key).alias("ticket")
+    tickets = observations.select(*SAMPLE_COLUMNS, ticket)
     weights = observations.groupBy(*YEAR_KEY).agg(
         (F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight")
     )

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from skyledger.operators import estimates, normals
 from skyledger.queries import climate
 from skyledger.queries.common import read_clean
-from tests.support import assert_rows, clean_rows, day, frame, observation, to_pandas, tuples
+from tests.support import (
+    assert_rows,
+    clean_rows,
+    day,
+    frame,
+    observation,
+    to_pandas,
+    tuples,
+    write_tables,
+)
 
 
 def clip(temps) -> list[int]:
@@ -105,10 +114,10 @@ def test_sample_draws_real_rows_whatever_the_layout(spark, sample_dir):
     assert_rows(estimates.stratified_day_sample(scattered), drawn)
 
 
-def test_each_copy_of_a_row_has_its_own_chance_of_being_drawn(spark):
+def test_each_copy_of_a_row_has_its_own_chance_of_being_drawn(spark, tmp_path):
     dates = [day("2024-01-01")] * 40 + [day("2024-02-01", offset) for offset in range(80)]
-    rows = frame(spark, [observation(f"C{city}", date) for city in range(200) for date in dates])
-    sample = to_pandas(estimates.stratified_day_sample(rows))
+    rows = [observation(f"C{city}", date) for city in range(200) for date in dates]
+    sample = to_pandas(climate.stratified_day_sample(spark, write_tables(tmp_path, observations=rows)))
     copies_drawn = (sample["date"].dt.month == 1).groupby(sample["city"]).sum()
     assert copies_drawn.mean() == pytest.approx(10, abs=0.6)
     assert copies_drawn.std() == pytest.approx(2.25, abs=0.5)
