@@ -12,19 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import dashboard, exports
-from skyledger.plans import analyse, clean, collect, corrections, publish, run, store
+from skyledger.operators.csv_lines import good_lines, type_csv_fields
+from skyledger.plans import analyse, clean, collect, corrections, publish, run, serve, store, vet
 from skyledger.plans.layout import Layout
 from skyledger.plans.load import MalformedInputError
 from skyledger.queries.catalogue import find_queries
 from skyledger.results import RESULTS
 from skyledger.rules import EXTREMES, VALID_RANGES, Bounds, Extremes, Ranges
-from skyledger.schemas import MEASURES, OBSERVATIONS
+from skyledger.schemas import MEASURES, OBSERVATIONS, TEXT
 from skyledger.session import build_session
 from skyledger.sources.csv_files import csv_table, read_csv_fields
-from skyledger.sources.formats import CSV, JSON_LINES, PARQUET
+from skyledger.sources.datasets import ForeignFilesError, required_paths
+from skyledger.sources.formats import CSV, JSON, PARQUET
 from skyledger.sources.inputs import read_input, read_inputs
-from skyledger.sources.json_results import read_results_json
-from skyledger.sources.tables import required_paths
+from skyledger.sources.json_results import export_result_files, read_results_json
 from skyledger.streaming import ingest, monitoring, results
 from skyledger.streaming.replay import watch_folder
 
@@ -32,7 +33,7 @@ logger = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
-FORMATS = {"parquet": PARQUET, "csv": CSV, "json": JSON_LINES}
+FORMATS = {"parquet": PARQUET, "csv": CSV, "json": JSON}
 STREAMS = {
     "ingest-payloads": ingest.PayloadIngest,
     "clean-feed": ingest.CleanFeed,
@@ -49,12 +50,27 @@ VIEWS: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
     "overview": lambda saved: dashboard.overview(*map(saved.get, dashboard.OVERVIEW_RESULTS)),
     "bundle": exports.result_bundle,
 }
+# The questions that a dashboard asks, by result and the keys that select its rows.
+LOOKUPS = {
+    ("city_avg_temp", "city"): dashboard.avg_temp_for_city,
+    ("monthly_precipitation", "city", "year"): dashboard.precipitation_for_city_year,
+    ("seasonal_comparison", "city"): dashboard.seasons_for_city,
+}
 
 
 class UsageError(ValueError):
     """Options that are each valid but do not fit together."""
 
 
+_EXPECTED_ERRORS = (
+    FileNotFoundError,
+    ForeignFilesError,
+    MalformedInputError,
+    publish.PublishError,
+    UsageError,
+)
+
+
 def _layout(options: Options) -> Layout:
     elsewhere = {"published": options.published} if options.published else {}
     return Layout.under(options.root, **elsewhere)
@@ -68,11 +84,15 @@ def _extremes(options: Options) -> Extremes:
     return Extremes(options.heat, options.cold, options.heavy_rain)
 
 
+def _raw_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Parquet rows, or CSV rows with their fields as text, which only cleaning may interpret."""
+    if location.endswith(".csv"):
+        return read_csv_fields(spark, location)
+    return PARQUET.read(spark, OBSERVATIONS, required_paths(spark, location, "raw rows"))
+
+
 def _initial(spark: SparkSession, options: Options) -> DataFrame | None:
-    if options.initial is None:
-        return None
-    file_format = CSV if options.initial.endswith(".csv") else PARQUET
-    return file_format.read(spark, OBSERVATIONS, required_paths(spark, options.initial, "raw rows"))
+    return _raw_rows(spark, options.initial) if options.initial else None
 
 
 def _deliver(rows: DataFrame, options: Options) -> None:
@@ -96,22 +116,32 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 
 
 def _correct(spark: SparkSession, options: Options) -> corrections.UpsertReport:
-    """Merge the feed into a table of corrected observations."""
+    """Store the feed's corrections, which every later clean, run, serve and vet applies."""
     feed = read_input(spark, options.data, "observation_feed")
-    return corrections.upsert_observations(feed, options.table, _initial(spark, options))
+    return corrections.upsert_observations(feed, _layout(options).corrections)
+
+
+def _merge(spark: SparkSession, options: Options) -> corrections.UpsertReport:
+    """Merge the feed into a table of observations of its own."""
+    feed, initial = read_input(spark, options.data, "observation_feed"), _initial(spark, options)
+    if initial is not None and initial.schema["date"].dataType == TEXT:
+        initial = good_lines(type_csv_fields(initial), strict=True)
+    return corrections.upsert_observations(feed, options.table, initial)
 
 
 def _clean(spark: SparkSession, options: Options) -> clean.CleanReport:
     """Rebuild the clean CSV from the raw table or from other CSV files."""
     layout = _layout(options)
     raw = read_csv_fields(spark, options.csv or layout.raw)
-    return clean.write_clean_csv(raw, layout.clean, _ranges(options))
+    corrected = corrections.with_stored_corrections(raw, layout.corrections)
+    return clean.write_clean_csv(corrected, layout.clean, _ranges(options))
 
 
 def _publish(spark: SparkSession, options: Options) -> publish.PublishReport:
     """Replace the published Parquet dataset by the clean CSV."""
     layout = _layout(options)
-    return publish.publish_clean_csv(spark, options.csv or layout.clean, layout.published)
+    source = options.csv or layout.clean
+    return publish.publish_clean_csv(spark, dataclasses.replace(layout, clean=source))
 
 
 def _analyse(spark: SparkSession, options: Options) -> analyse.AnalysisReport:
@@ -129,7 +159,7 @@ def _analyse(spark: SparkSession, options: Options) -> analyse.AnalysisReport:
 def _store(spark: SparkSession, options: Options) -> store.StoreReport:
     """Upsert the saved results into the seven keyed tables."""
     layout = _layout(options)
-    report = store.store_result_tables(spark, layout.results, layout.tables)
+    report = store.store_result_tables(spark, layout.results, layout.tables, options.drop_stale)
     if options.database:
         store.expose_result_tables(spark, layout.tables, options.database)
     return report
@@ -139,20 +169,46 @@ def _run(spark: SparkSession, options: Options) -> run.RunReport:
     """Collect, clean, publish, analyse and store."""
     stations, payloads = read_inputs(spark, options.data, "stations", "payloads")
     layout, initial = _layout(options), _initial(spark, options)
-    return run.full_run(stations, payloads, layout, initial, _ranges(options), _extremes(options))
+    rules = _ranges(options), _extremes(options)
+    report = run.full_run(stations, payloads, layout, initial, *rules, options.drop_stale)
+    if options.database and report.stored:
+        store.expose_result_tables(spark, layout.tables, options.database)
+    return report
+
+
+def _serve(spark: SparkSession, options: Options) -> serve.ServeReport:
+    """Recompute the results and tables from the observations and the stored corrections."""
+    raw, rules = read_input(spark, options.data, "observations"), (_ranges(options), _extremes(options))
+    return serve.serve_results(raw, _layout(options), options.database, *rules)
+
+
+def _vet(spark: SparkSession, options: Options) -> vet.VetReport:
+    """Split the observations into one trusted reading per site and day, and a quarantine."""
+    layout, raw = _layout(options), read_input(spark, options.data, "observations")
+    corrected = corrections.with_stored_corrections(raw, layout.corrections)
+    return vet.build_vetted_dataset(corrected, layout, _ranges(options))
+
+
+def _export(spark: SparkSession, options: Options) -> dict[str, int]:
+    """Write each saved result as one JSON array file, replacing the previous export."""
+    location = _layout(options).results
+    required_paths(spark, location, "saved results")
+    return export_result_files(read_results_json(spark, location), options.to)
 
 
 def _show(spark: SparkSession, options: Options) -> None:
     """Print or export a saved result or a view of them, optionally for one city or year."""
     saved = read_results_json(spark, _layout(options).results)
+    wanted = {key: value for key in ("city", "year") if (value := getattr(options, key)) is not None}
+    if lookup := LOOKUPS.get((options.name, *wanted)):
+        return _deliver(lookup(saved[options.name], **wanted), options)
     view = VIEWS.get(options.name)
     rows = view(saved) if view else exports.order_result(saved[options.name])
-    for key in ("city", "year"):
-        if (wanted := getattr(options, key)) is not None:
-            if key not in rows.columns:
-                raise UsageError(f"{options.name} has no {key}")
-            rows = rows.where(F.col(key) == wanted)
-    _deliver(rows, options)
+    for key, value in wanted.items():
+        if key not in rows.columns:
+            raise UsageError(f"{options.name} has no {key}")
+        rows = rows.where(F.col(key) == value)
+    return _deliver(rows, options)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -190,6 +246,8 @@ _OPTIONS = {
     "--csv": {"help": "read these CSV files instead of the previous job's output"},
     "--strict": {"action": "store_true", "help": "fail on a damaged CSV line"},
     "--database": {"help": "also expose the tables as views in this catalog database"},
+    "--drop-stale": {"action": "store_true", "help": "remove stored keys that have no result now"},
+    "--to": {"required": True, "help": "folder for the exported files"},
     "--range": {
         "type": _field_range,
         "action": "append",
@@ -223,15 +281,20 @@ def _parser() -> argparse.ArgumentParser:
 
     layout = ("--root", "--published")
     limits = ("--heat", "--cold", "--heavy-rain")
+    storing = ("--database", "--drop-stale")
     delivery = ("--output", "--format", "--rows")
-    command("run", _run, "--data", *layout, "--initial", "--range", *limits)
+    command("run", _run, "--data", *layout, "--initial", "--range", *limits, *storing)
     command("collect", _collect, "--data", *layout, "--initial", "--source")
     command("backfill", _backfill, "--data", *layout)
     command("clean", _clean, *layout, "--csv", "--range")
     command("publish", _publish, *layout, "--csv")
     command("analyse", _analyse, *layout, "--csv", "--strict", *limits)
-    command("store", _store, *layout, "--database")
-    command("correct", _correct, "--data", "--table", "--initial")
+    command("store", _store, *layout, *storing)
+    command("export", _export, *layout, "--to")
+    command("correct", _correct, "--data", *layout)
+    command("merge", _merge, "--data", "--table", "--initial")
+    command("serve", _serve, "--data", *layout, "--database", "--range", *limits)
+    command("vet", _vet, "--data", *layout, "--range")
     show = command("show", _show, *layout, "--city", "--year", *delivery)
     show.add_argument("name", choices=[*RESULTS, *VIEWS], metavar="NAME", help="%(choices)s")
     query = command("query", _query, "--data", *delivery)
@@ -249,9 +312,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
         report = options.action(build_session(), options)
-    except (FileNotFoundError, MalformedInputError, publish.PublishError, UsageError) as error:
+    except _EXPECTED_ERRORS as error:
         logger.error("%s", error)
         return 1
     if report is not None:
-        print(json.dumps(dataclasses.asdict(report), ensure_ascii=False))
+        print(json.dumps(report, default=dataclasses.asdict, ensure_ascii=False))
     return 0

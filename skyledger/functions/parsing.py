@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 _DECIMAL_CHARACTERS = r"\A\s*+[0-9+\-.eE]++\s*+\z"
 _INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Any number of whole CSV fields, then a quoted field that runs to the end.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_UNCLOSED_QUOTE = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
 def parse_decimal(text: Column) -> Column:
@@ -26,3 +29,8 @@ def parse_integer(text: Column) -> Column:
 def parse_date(text: Column) -> Column:
     """A day of the calendar written exactly as yyyy-MM-dd."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a CSV line leaves a quote open, which Spark would close silently."""
+    return line.contains('"') & line.rlike(_UNCLOSED_QUOTE)

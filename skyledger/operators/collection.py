@@ -5,36 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.normalize import attach_coordinates
+from skyledger.operators.pruning import in_months_of
 from skyledger.operators.relational import last_per_key
-
-
-def _not_loaded(rows: DataFrame, existing: DataFrame) -> DataFrame:
-    loaded = existing.select("city").distinct()
-    return rows.join(loaded, "city", "left_anti").select(*rows.columns)
+from skyledger.sources.scratch import materialize
 
 
 def pending_stations(stations: DataFrame, existing: DataFrame) -> DataFrame:
     """The stations without a row in ``existing``. Any one row, clean or not, marks it loaded."""
-    return _not_loaded(stations, existing)
+    loaded = existing.select("city").distinct()
+    return stations.join(loaded, "city", "left_anti").select(*stations.columns)
 
 
-def incremental_append(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """All ``existing`` rows and the ``incoming`` rows of cities that are not among them.
+def first_payloads(usable: DataFrame, stations: DataFrame) -> DataFrame:
+    """The payload that landed first for each of ``stations``, with its coordinates.
 
-    A loaded city gains nothing, not even new dates; ``missing_days`` finds those.
+    The choice is made on ids alone, so no arrays are sorted, and only the chosen ones are kept.
     """
-    return existing.unionByName(_not_loaded(incoming, existing).select(*existing.columns))
-
-
-def first_payloads(usable: DataFrame) -> DataFrame:
-    """The ``payload_id`` and ``daily`` of the payload that landed first for each city."""
-    return usable.groupBy("city").agg(
-        F.min("payload_id").alias("payload_id"), F.min_by("daily", "payload_id").alias("daily")
-    )
+    first_ids = usable.groupBy("city").agg(F.min("payload_id").alias("payload_id"))
+    chosen = materialize(attach_coordinates(first_ids, stations))
+    return usable.select("city", "payload_id", "daily").join(chosen, ["city", "payload_id"])
 
 
 def missing_days(candidates: DataFrame, existing: DataFrame) -> DataFrame:
-    """The newest payload's row for each city and date that ``existing`` lacks."""
+    """The newest payload's row for each city and date that ``existing`` lacks.
+
+    Only the candidates' months and cities of ``existing`` are looked at.
+    """
     day = ["city", "date"]
-    newest = last_per_key(candidates, day, ["payload_id", "seq"])
-    return newest.join(existing.select(*day).distinct(), day, "left_anti")
+    newest = materialize(last_per_key(candidates, day, ["payload_id", "seq"]))
+    cities = materialize(newest.select("city").distinct())
+    known = existing.where(in_months_of(newest)).join(cities, "city", "left_semi")
+    return newest.join(known.select(*day).distinct(), day, "left_anti")

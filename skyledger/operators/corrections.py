@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.decimals import difference
+from skyledger.functions.parsing import parse_date, parse_decimal
 from skyledger.operators.cleaning import clean_observations
-from skyledger.operators.relational import last_per_key, number_rows, upsert_by_key
+from skyledger.operators.relational import cast_like, last_per_key, number_rows, upsert_by_key
 from skyledger.operators.rollup import YEAR_KEY, totals
 from skyledger.operators.summaries import mean_of, total_of
 from skyledger.rules import VALID_RANGES, Ranges
-from skyledger.schemas import READING_KEY
+from skyledger.schemas import READING_KEY, TEXT
 from skyledger.sources.scratch import checkpoint
 
 # Of several updates to one reading, the one that sorts last by these columns stands.
@@ -23,6 +24,22 @@ def standing_updates(feed: DataFrame) -> DataFrame:
     return last_per_key(feed, READING_KEY, UPDATE_ORDER)
 
 
+def apply_corrections(raw: DataFrame, standing: DataFrame) -> DataFrame:
+    """``raw``, typed or text, with all rows of a corrected reading replaced by its correction.
+
+    Text keys are compared by value, so '30' is the latitude 30.0. Other rows keep their text.
+    """
+    parsers = {"lat": parse_decimal, "lon": parse_decimal, "date": parse_date}
+
+    def is_same(key: str) -> Column:
+        is_text = key in parsers and raw.schema[key].dataType == TEXT
+        return (parsers[key](F.col(key)) if is_text else F.col(key)) == F.col(f"_corrected_{key}")
+
+    corrected = standing.select(*[F.col(key).alias(f"_corrected_{key}") for key in READING_KEY])
+    untouched = raw.join(corrected, list(map(is_same, READING_KEY)), "left_anti")
+    return untouched.union(cast_like(standing, raw))
+
+
 def observation_history(feed: DataFrame) -> DataFrame:
     """Every version of each reading, with the span of time in which it was the current one.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import count_days
@@ -12,7 +12,7 @@ from skyledger.operators.relational import with_totals
 from skyledger.operators.rollup import YEAR_KEY
 from skyledger.rules import VALID_RANGES, Ranges
 from skyledger.schemas import OBSERVATION_COLUMNS, READING_KEY
-from skyledger.sources.scratch import checkpoint
+from skyledger.sources.scratch import checkpoint, materialize
 
 # The first and last year that collection asks the weather service for.
 COLLECTED_YEARS = (2020, 2025)
@@ -89,16 +89,20 @@ def coverage_gaps(raw: DataFrame, ranges: Ranges = VALID_RANGES) -> DataFrame:
     )
 
 
+def repeated_readings(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """``row_count``, ``version_count`` and ``aggregates`` of each reading with several rows.
+
+    Rows are counted by key first, so whole rows are compared only for the keys that repeat.
+    """
+    keys = list(READING_KEY)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *aggregates)
+    repeated = materialize(counts.where(F.col("row_count") > 1))
+    versions = rows.join(repeated, keys, "left_semi").select(*OBSERVATION_COLUMNS).distinct()
+    return repeated.join(versions.groupBy(*keys).agg(F.count("*").alias("version_count")), keys)
+
+
 def duplicate_days(raw: DataFrame) -> DataFrame:
     """The readings that occur more than once. A ``version_count`` of 1 means pure copies."""
-    return (
-        raw.groupBy(*OBSERVATION_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*READING_KEY)
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("version_count"),
-            difference(F.max("temp_avg"), F.min("temp_avg")).alias("temp_spread"),
-        )
-        .where(F.col("row_count") > 1)
-    )
+    spread = difference(F.max("temp_avg"), F.min("temp_avg")).alias("temp_spread")
+    repeated = repeated_readings(raw, spread)
+    return repeated.select(*READING_KEY, "row_count", "version_count", "temp_spread")

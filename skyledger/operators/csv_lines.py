@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.parsing import parse_date, parse_decimal, parse_integer
+from skyledger.functions.parsing import ends_inside_quotes, parse_date, parse_decimal, parse_integer
 from skyledger.operators.relational import evaluate_once
 from skyledger.rules import Bounds
 from skyledger.schemas import DATE, DOUBLE, INT, OBSERVATION_COLUMNS, OBSERVATIONS
@@ -16,11 +16,9 @@ _PARSERS = {DATE: parse_date, INT: parse_integer, DOUBLE: parse_decimal}
 _OPTIONAL_FIELDS = ("wind_direction", "weather")
 _TEXT_FIELDS = ", ".join(f"`{name}` STRING" for name in OBSERVATION_COLUMNS)
 _CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "maxColumns": "1000000"}
-
-# Spark closes an open quote silently at the end of the line, so this pattern looks for one: any
-# number of whole fields, then a quoted field that runs to the end.
-_QUOTED = r'"(?:[^"]++|"")*+'
-_UNCLOSED_QUOTE = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+_PLACING_FIELDS = ("date", "year", "month")
+# How Spark writes the doubles that are not finite.
+_NOT_FINITE = ("Infinity", "-Infinity", "NaN")
 
 
 def _typed(name: str) -> Column:
@@ -30,8 +28,7 @@ def _typed(name: str) -> Column:
 
 
 def _problem() -> Column:
-    line = F.col("line")
-    problem = F.when(line.contains('"') & line.rlike(_UNCLOSED_QUOTE), "unclosed_quote")
+    problem = F.when(ends_inside_quotes(F.col("line")), "unclosed_quote")
     for field in OBSERVATIONS:
         if field.name not in _OPTIONAL_FIELDS:
             value = F.col(field.name)
@@ -52,6 +49,32 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     return typed.drop("_fields").withColumn("problem", _problem())
 
 
+def type_csv_fields(fields: DataFrame) -> DataFrame:
+    """Type the 15 text fields of a CSV table, and add ``problem`` and a damaged row's ``line``.
+
+    Unlike a published line, a row of a table may lack a measure. It has a problem if it lacks its
+    date, year or month, or if a field holds text that is not of its type.
+    """
+
+    def typed(name: str) -> Column:
+        text = F.col(f"_fields.{name}")
+        if OBSERVATIONS[name].dataType != DOUBLE:
+            return _typed(name)
+        return F.coalesce(_typed(name), F.when(text.isin(*_NOT_FINITE), text.cast("double")))
+
+    def problem(name: str) -> Column:
+        is_expected = F.lit(name in _PLACING_FIELDS) | F.col(f"_fields.{name}").isNotNull()
+        return F.when(is_expected & F.col(name).isNull(), f"bad_{name}")
+
+    records = fields.select(F.struct(*OBSERVATION_COLUMNS).alias("_fields"))
+    return (
+        evaluate_once(records, **{name: typed(name) for name in OBSERVATION_COLUMNS})
+        .withColumn("problem", F.coalesce(*map(problem, OBSERVATION_COLUMNS)))
+        .withColumn("line", F.when(F.col("problem").isNotNull(), F.to_csv("_fields", _CSV_OPTIONS)))
+        .drop("_fields")
+    )
+
+
 def good_lines(parsed: DataFrame, strict: bool = False) -> DataFrame:
     """The observations in parsed lines. With ``strict``, a damaged line fails the job."""
     is_good = F.col("problem").isNull()

@@ -78,3 +78,11 @@ def result_numbers(results: Mapping[str, DataFrame]) -> DataFrame:
     ``on_date`` is set for temperature records.
     """
     return _union(part for name, rows in results.items() for part in _numbers(name, rows))
+
+
+def checked_amount(rows: DataFrame) -> Column:
+    """What a dataset's check sum adds up: its first measure, or else all its heat days."""
+    for field in rows.schema:
+        if field.dataType == DOUBLE:
+            return F.col(field.name)
+    return F.aggregate("trend.extreme_heat_days", F.lit(0.0), lambda total, days: total + days)

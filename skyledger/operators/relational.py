@@ -15,6 +15,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def cast_like(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """The columns of ``model`` from ``rows``, in its order and with its types."""
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in model.schema])
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of computing them again.
 

@@ -54,8 +54,9 @@ def _merged_totals(*names: str) -> list[Column]:
     return [merges.get(name, F.sum)(name).alias(name) for name in ("row_count", *names)]
 
 
-def dated_records(high: str, high_date: str, low: str, low_date: str) -> list[Column]:
+def _dated_records() -> list[Column]:
     """Aggregates to the highest and lowest temperature, each with the latest date it occurred."""
+    high, high_date, low, low_date = RECORD_COLUMNS
     return named(
         {
             "max_temp": F.max(high),
@@ -107,14 +108,17 @@ def totals(
 def records(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The highest and lowest temperature per key. The latest date wins a tie."""
     partial = source if _is_rollup(source) else _condense(source, keys)
-    return partial.groupBy(*keys).agg(*dated_records(*RECORD_COLUMNS))
+    return partial.groupBy(*keys).agg(*_dated_records())
+
+
+def rollup(source: DataFrame, keys: Sequence[str], extremes: Extremes = EXTREMES) -> DataFrame:
+    """All totals and records per key, from daily rows or from finer or partial rollups."""
+    if not _is_rollup(source):
+        source = _condense(source, keys, *daily_totals(*_TOTALS, extremes=extremes))
+    merged = source.groupBy(*keys).agg(*_merged_totals(*_TOTALS), *_dated_records())
+    return merged.select(*keys, *ROLLUP_COLUMNS)
 
 
 def monthly_rollup(observations: DataFrame, extremes: Extremes = EXTREMES) -> DataFrame:
     """One row per city and month, from which every result follows without the daily rows."""
-    return (
-        _condense(observations, MONTH_KEY, *daily_totals(*_TOTALS, extremes=extremes))
-        .groupBy(*MONTH_KEY)
-        .agg(*_merged_totals(*_TOTALS), *dated_records(*RECORD_COLUMNS))
-        .select(*MONTH_KEY, *ROLLUP_COLUMNS)
-    )
+    return rollup(observations, MONTH_KEY, extremes)

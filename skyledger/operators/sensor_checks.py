@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import run_id
@@ -18,19 +18,26 @@ PLAUSIBLE_TEMPERATURE = VALID_RANGES["temp_avg"]
 PLAUSIBLE_WIND = Bounds(0, 75)
 
 
-def implausible_rows(
-    observations: DataFrame,
-    temperature: Bounds = PLAUSIBLE_TEMPERATURE,
-    wind: Bounds = PLAUSIBLE_WIND,
-) -> DataFrame:
-    """Rows whose unchecked fields would corrupt temperature records or wind statistics."""
+def implausibility_flags(
+    temperature: Bounds = PLAUSIBLE_TEMPERATURE, wind: Bounds = PLAUSIBLE_WIND
+) -> dict[str, Column]:
+    """The ways in which the fields that cleaning leaves unchecked can be wrong. None is null."""
     high, low = F.col("temp_max"), F.col("temp_min")
     tests = {
         "bad_order": F.col("temp_avg").between(low, high),
         "bad_extreme": temperature.contains(high) & temperature.contains(low),
         "bad_wind": wind.contains(F.col("wind_speed")),
     }
-    flags = {name: ~passes.eqNullSafe(True) for name, passes in tests.items()}
+    return {name: ~passes.eqNullSafe(True) for name, passes in tests.items()}
+
+
+def implausible_rows(
+    observations: DataFrame,
+    temperature: Bounds = PLAUSIBLE_TEMPERATURE,
+    wind: Bounds = PLAUSIBLE_WIND,
+) -> DataFrame:
+    """Rows whose unchecked fields would corrupt temperature records or wind statistics."""
+    flags = implausibility_flags(temperature, wind)
     return observations.select(
         "city", "date", "temp_avg", "temp_max", "temp_min", "wind_speed", *named(flags)
     ).where(F.col("bad_order") | F.col("bad_extreme") | F.col("bad_wind"))

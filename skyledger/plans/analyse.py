@@ -6,17 +6,20 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.rollup import monthly_rollup
-from skyledger.plans.load import load_published_csv
+from skyledger.operators.csv_lines import parse_csv_lines
+from skyledger.operators.rollup import MONTH_KEY, monthly_rollup, rollup
+from skyledger.plans.load import REJECTED_LINES, set_aside
 from skyledger.results import RESULTS
 from skyledger.rules import EXTREMES, Extremes
+from skyledger.schemas import LONG, schema_of
+from skyledger.sources.csv_files import read_csv_lines
+from skyledger.sources.datasets import Dataset
 from skyledger.sources.filesystem import child
-from skyledger.sources.json_results import write_results_json
-from skyledger.sources.scratch import checkpoint
-from skyledger.sources.tables import Table
+from skyledger.sources.json_results import export_result_files, write_results_json
+from skyledger.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -31,20 +34,23 @@ class AnalysisReport:
 
 def write_monthly_rollup(
     observations: DataFrame, location: str, extremes: Extremes = EXTREMES
-) -> Table:
-    """Replace the table of monthly totals, from which ``save_results`` can start."""
-    rollup = monthly_rollup(observations, extremes)
-    table = Table(observations.sparkSession, location, rollup.schema)
-    table.replace(rollup)
+) -> Dataset:
+    """Replace the table of monthly totals, from which ``analyse`` can start as well."""
+    months = monthly_rollup(observations, extremes)
+    table = Dataset(observations.sparkSession, location, months.schema)
+    table.replace(months)
     return table
 
 
-def save_results(
-    rollup: DataFrame, location: str, names: Iterable[str] = tuple(RESULTS)
-) -> AnalysisReport:
-    """Derive results from a stored monthly rollup and replace their JSON datasets."""
-    records = write_results_json({name: RESULTS[name].compute(rollup) for name in names}, location)
-    (input_rows,) = rollup.agg(F.zeroifnull(F.sum("row_count"))).first()
+def _store_totals(totals: DataFrame, is_counted: Column) -> tuple[DataFrame, int]:
+    """Compute a rollup once, and the number of rows behind it in the same pass."""
+    seen = Observation()
+    row_count = F.zeroifnull(F.sum(F.when(is_counted, F.col("row_count"))))
+    return materialize(totals.observe(seen, row_count.alias("rows"))), seen.get["rows"]
+
+
+def _save(months: DataFrame, input_rows: int, location: str, names: Iterable[str]) -> AnalysisReport:
+    records = write_results_json({name: RESULTS[name].compute(months) for name in names}, location)
     report = AnalysisReport(input_rows, records)
     logger.info("saved results to %s: %s", location, report)
     return report
@@ -57,7 +63,19 @@ def analyse(
     extremes: Extremes = EXTREMES,
 ) -> AnalysisReport:
     """Save the named results, by default all ten. The observations are taken as clean."""
-    return save_results(checkpoint(monthly_rollup(observations, extremes)), location, names)
+    months, input_rows = _store_totals(monthly_rollup(observations, extremes), F.lit(True))
+    return _save(months, input_rows, location, names)
+
+
+def export_results(
+    observations: DataFrame, folder: str, extremes: Extremes = EXTREMES
+) -> AnalysisReport:
+    """Like ``analyse``, but each result becomes one JSON array file, ``<name>.json``."""
+    months, input_rows = _store_totals(monthly_rollup(observations, extremes), F.lit(True))
+    results = {name: result.compute(months) for name, result in RESULTS.items()}
+    report = AnalysisReport(input_rows, export_result_files(results, folder))
+    logger.info("exported results to %s: %s", folder, report)
+    return report
 
 
 def run_all_analyses(
@@ -67,6 +85,16 @@ def run_all_analyses(
     strict: bool = False,
     extremes: Extremes = EXTREMES,
 ) -> AnalysisReport:
-    """Analyse published CSV files. Damaged lines go to ``rejected_lines`` beside the results."""
-    loaded = load_published_csv(spark, csv_location, child(location, "rejected_lines"), strict)
-    return analyse(loaded.rows, location, extremes=extremes)
+    """Analyse published CSV files in one pass over their lines.
+
+    Each distinct damaged line passes through the rollup as a group of its own. It goes to
+    ``rejected_lines`` beside the results, with the number of its copies as ``row_count``.
+    """
+    is_good = F.col("problem").isNull()
+    if_damaged = {name: F.when(~is_good, F.col(name)) for name in REJECTED_LINES.names}
+    lines = parse_csv_lines(read_csv_lines(spark, csv_location)).withColumns(if_damaged)
+    groups, input_rows = _store_totals(rollup(lines, [*MONTH_KEY, *if_damaged], extremes), is_good)
+    schema = schema_of(REJECTED_LINES, row_count=LONG)
+    rejected = Dataset(spark, child(location, "rejected_lines"), schema)
+    set_aside(groups.where(~is_good), rejected, strict)
+    return _save(groups.where(is_good), input_rows, location, RESULTS)

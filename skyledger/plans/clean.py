@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.operators.cleaning import clean_observations
 from skyledger.plans.collect import CollectReport, collect_observations
+from skyledger.plans.corrections import with_stored_corrections
 from skyledger.plans.layout import Layout
 from skyledger.rules import VALID_RANGES, Ranges
 from skyledger.sources.csv_files import read_csv_fields, write_observations_csv
@@ -54,11 +55,12 @@ def collect_and_clean(
     initial: DataFrame | None = None,
     ranges: Ranges = VALID_RANGES,
 ) -> IngestReport:
-    """Collect pending stations, then rebuild the clean CSV from the whole raw table.
+    """Collect pending stations, then rebuild the clean CSV from the whole, corrected raw table.
 
     The clean copy is rebuilt even if nothing was collected, which repairs a run that stopped
     between the two writes.
     """
     collected = collect_observations(stations, payloads, layout, initial)
     raw = read_csv_fields(stations.sparkSession, layout.raw)
-    return IngestReport(collected, write_clean_csv(raw, layout.clean, ranges))
+    corrected = with_stored_corrections(raw, layout.corrections)
+    return IngestReport(collected, write_clean_csv(corrected, layout.clean, ranges))

@@ -2,6 +2,7 @@
 
 The raw table is the only record of what is done, and a run adds its rows in one all-or-nothing
 append. So a station is loaded wholly or not at all, and a rerun loses and doubles nothing.
+CSV that another tool left at the raw location is taken over as it is, and is never rewritten.
 """
 
 from __future__ import annotations
@@ -13,19 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.collection import first_payloads, missing_days, pending_stations
-from skyledger.operators.normalize import (
-    attach_coordinates,
-    normalize_observations,
-    observation_rows,
-)
+from skyledger.operators.normalize import normalize_observations, observation_rows
 from skyledger.operators.payloads import complete_days, malformed_payloads, usable_payloads
+from skyledger.operators.relational import cast_like
 from skyledger.plans.layout import Layout
 from skyledger.plans.load import REJECTED_PAYLOADS, Loaded, load_response_payloads, set_aside
 from skyledger.schemas import LONG, OBSERVATION_COLUMNS, TEXT, schema_of
 from skyledger.sources.csv_files import csv_table
+from skyledger.sources.datasets import Dataset
 from skyledger.sources.keyed_tables import KeyedTable
 from skyledger.sources.scratch import checkpoint
-from skyledger.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -34,12 +32,13 @@ LOADS = schema_of(city=TEXT, run=TEXT, source_id=LONG)
 
 @dataclass(frozen=True)
 class CollectReport:
-    """What a run added, how large the raw table is now, and how many answers were set aside."""
+    """What a run added, the raw table's size after and before, and the answers set aside."""
 
     collected_stations: int
     collected_rows: int
     total_rows: int
     rejected_answers: int
+    existing_rows: int
 
 
 def load_log(spark: SparkSession, layout: Layout) -> KeyedTable:
@@ -57,10 +56,11 @@ def _collect(
 ) -> CollectReport:
     spark = stations.sparkSession
     raw = csv_table(spark, layout.raw)
+    raw.finish_move()
     is_first_write = initial is not None and not raw.exists()
     loaded = checkpoint(_rows_per_city(initial if is_first_write else raw.read()))
     chosen = checkpoint(
-        attach_coordinates(first_payloads(answers.rows), pending_stations(stations, loaded))
+        first_payloads(answers.rows, pending_stations(stations, loaded))
         .withColumn("day_count", complete_days(F.col("daily")))
         .where(F.col("day_count") > 0)
     )
@@ -73,11 +73,13 @@ def _collect(
         load_log(spark, layout).merge(chosen.select("city", *origin))
     added = observation_rows(chosen).select(*OBSERVATION_COLUMNS)
     if is_first_write:
-        raw.append(initial.select(*OBSERVATION_COLUMNS).unionByName(added))
+        old = initial.select(*OBSERVATION_COLUMNS)
+        raw.append(old.union(cast_like(added, old)))
     elif station_count or not raw.exists():
         raw.append(added)
 
-    report = CollectReport(station_count, new_rows, old_rows + new_rows, answers.rejected_count)
+    total_rows = old_rows + new_rows
+    report = CollectReport(station_count, new_rows, total_rows, answers.rejected_count, old_rows)
     logger.info("collected into %s: %s", layout.raw, report)
     return report
 
@@ -95,7 +97,7 @@ def collect_observations(
     ``initial`` gives the rows that the raw table starts from if it does not exist yet.
     ``run`` names this run in the load log.
     """
-    rejected = Table(payloads.sparkSession, layout.rejected_payloads, REJECTED_PAYLOADS)
+    rejected = Dataset(payloads.sparkSession, layout.rejected_payloads, REJECTED_PAYLOADS)
     rejected_count = set_aside(malformed_payloads(payloads), rejected, strict)
     answers = Loaded(usable_payloads(payloads), rejected_count)
     return _collect(stations, answers, layout, initial, run)
@@ -136,8 +138,9 @@ def collection_status(stations: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def backfill_missing_days(stations: DataFrame, payloads: DataFrame, raw: Table) -> DataFrame:
+def backfill_missing_days(stations: DataFrame, payloads: DataFrame, raw: Dataset) -> DataFrame:
     """Append the days that ``raw`` lacks, also for loaded cities, and return them."""
+    raw.finish_move()
     added = checkpoint(missing_days(normalize_observations(payloads, stations), raw.read()))
     if not added.isEmpty():
         logger.info("backfilled %d days into %s", raw.append(added), raw.location)

@@ -8,14 +8,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.corrections import changed_results, observation_history, standing_updates
+from skyledger.operators.corrections import (
+    apply_corrections,
+    changed_results,
+    observation_history,
+    standing_updates,
+)
+from skyledger.operators.pruning import in_months_of
 from skyledger.operators.relational import upsert_by_key
 from skyledger.operators.rollup import YEAR_KEY
 from skyledger.rules import VALID_RANGES, Ranges
 from skyledger.schemas import DOUBLE, FEED, INT, READING_KEY, TEXT, schema_of
+from skyledger.sources.datasets import Dataset
 from skyledger.sources.keyed_tables import KeyedTable
-from skyledger.sources.scratch import checkpoint, materialize
-from skyledger.sources.tables import Table
+from skyledger.sources.scratch import checkpoint, counted, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -24,48 +30,55 @@ ANNUAL_RESULTS = schema_of(city=TEXT, year=INT, avg_temp=DOUBLE, precipitation=D
 
 @dataclass(frozen=True)
 class UpsertReport:
-    """How many of the feed's readings were new and known, and the size of the merged table."""
+    """How many of the feed's readings were new, and how many were known."""
 
     inserted_keys: int
     replaced_keys: int
-    total_rows: int
 
 
-def corrected_observations(spark: SparkSession, location: str) -> Table:
+def corrected_observations(spark: SparkSession, location: str) -> KeyedTable:
     """Observations with the ``update_id`` and ``received_at`` of their last correction, if any."""
-    return Table(spark, location, FEED)
+    return KeyedTable(spark, location, FEED, READING_KEY, pending_limit=16, sort_by=["date"])
 
 
 def upsert_observations(
     feed: DataFrame, location: str, initial: DataFrame | None = None
 ) -> UpsertReport:
-    """Write the next version of the table, with each reading in ``feed`` as its last update.
+    """Merge the last update of each reading in ``feed`` into the table, all at once.
 
     An update that is older than the one stored does not displace it, so parts of the feed may be
-    applied in any order and more than once. ``initial`` gives the rows that the table starts from
-    if it does not exist yet.
+    applied in any order and more than once. A new table is written whole, starting from ``initial``.
+    After that, a merge reads only the feed's months and writes only the feed's readings.
     """
     keys = list(READING_KEY)
     table = corrected_observations(feed.sparkSession, location)
-    current = table.read()
-    applied = current.where(F.col("update_id").isNotNull()).join(
+    current, is_new = table.read(), not table.exists()
+    if is_new and initial is not None:
+        current = current.unionByName(initial, allowMissingColumns=True)
+    concerned = current.where(in_months_of(feed))
+    applied = concerned.where(F.col("update_id").isNotNull()).join(
         feed.select(*keys).distinct(), keys, "left_semi"
     )
-    updates = materialize(standing_updates(feed.select(*FEED.names).unionByName(applied)))
-    if initial is not None and not table.exists():
-        current = current.unionByName(initial, allowMissingColumns=True)
-
-    replaced = current.select(*keys).join(updates, keys).select("update_id").distinct().count()
-    total_rows = table.replace(upsert_by_key(current, updates, keys))
-    report = UpsertReport(updates.count() - replaced, replaced, total_rows)
+    updates, key_count = counted(
+        materialize, standing_updates(feed.select(*FEED.names).unionByName(applied))
+    )
+    replaced = concerned.select(*keys).join(updates, keys, "left_semi").distinct().count()
+    table.merge(upsert_by_key(current, updates, keys) if is_new else updates)
+    report = UpsertReport(key_count - replaced, replaced)
     logger.info("merged the feed into %s: %s", location, report)
     return report
 
 
-def write_observation_history(feed: DataFrame, location: str) -> Table:
+def with_stored_corrections(raw: DataFrame, location: str) -> DataFrame:
+    """``raw`` with the readings that ``upsert_observations`` has stored at ``location``, if any."""
+    stored = corrected_observations(raw.sparkSession, location)
+    return apply_corrections(raw, stored.read()) if stored.exists() else raw
+
+
+def write_observation_history(feed: DataFrame, location: str) -> Dataset:
     """Replace the table of all versions of the feed's readings."""
     history = observation_history(feed)
-    table = Table(feed.sparkSession, location, history.schema)
+    table = Dataset(feed.sparkSession, location, history.schema)
     table.replace(history)
     return table
 

@@ -15,10 +15,14 @@ class Layout:
     loads: str
     rejected_payloads: str
     rejected_responses: str
+    corrections: str
     clean: str
+    rejected_rows: str
     published: str
     results: str
     tables: str
+    vetted: str
+    quarantine: str
 
     @classmethod
     def under(cls, root: str, **elsewhere: str) -> Layout:

@@ -13,8 +13,8 @@ from skyledger.operators.payloads import USABLE, flatten_daily_payloads, malform
 from skyledger.operators.responses import parse_responses
 from skyledger.schemas import PAYLOADS, RESPONSES, TEXT, schema_of
 from skyledger.sources.csv_files import read_csv_lines
+from skyledger.sources.datasets import Dataset
 from skyledger.sources.scratch import materialize
-from skyledger.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ class Loaded:
     rejected_count: int
 
 
-def set_aside(rejected: DataFrame, table: Table, strict: bool = False) -> int:
+def set_aside(rejected: DataFrame, table: Dataset, strict: bool = False) -> int:
     """Replace ``table`` by the ``rejected`` records and count them. If ``strict``, any is fatal."""
     count = table.replace(rejected)
     if count:
@@ -48,7 +48,7 @@ def set_aside(rejected: DataFrame, table: Table, strict: bool = False) -> int:
 
 def load_payloads(payloads: DataFrame, rejected_location: str, strict: bool = False) -> Loaded:
     """One row per day of every usable payload. Payloads without days are skipped silently."""
-    rejected = Table(payloads.sparkSession, rejected_location, REJECTED_PAYLOADS)
+    rejected = Dataset(payloads.sparkSession, rejected_location, REJECTED_PAYLOADS)
     count = set_aside(malformed_payloads(payloads), rejected, strict)
     return Loaded(flatten_daily_payloads(payloads), count)
 
@@ -61,7 +61,7 @@ def load_response_payloads(
     parsed = materialize(
         parse_responses(responses).withColumn("body", F.when(~is_good, F.col("body")))
     )
-    rejected = Table(responses.sparkSession, rejected_location, REJECTED_RESPONSES)
+    rejected = Dataset(responses.sparkSession, rejected_location, REJECTED_RESPONSES)
     return Loaded(parsed.where(is_good), set_aside(parsed.where(~is_good), rejected, strict))
 
 
@@ -79,5 +79,5 @@ def load_published_csv(
     parsed = materialize(
         parse_csv_lines(read_csv_lines(spark, location)).withColumn("line", text_if_bad)
     )
-    rejected = Table(spark, rejected_location, REJECTED_LINES)
+    rejected = Dataset(spark, rejected_location, REJECTED_LINES)
     return Loaded(good_lines(parsed), set_aside(bad_lines(parsed), rejected, strict))

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.decimals import exact_sum
-from skyledger.schemas import OBSERVATIONS
-from skyledger.sources.csv_files import csv_table, read_observations_csv
+from skyledger.operators.csv_lines import bad_lines, good_lines, type_csv_fields
+from skyledger.plans.layout import Layout
+from skyledger.plans.load import set_aside
+from skyledger.schemas import OBSERVATIONS, TEXT, schema_of
+from skyledger.sources.csv_files import read_csv_fields
+from skyledger.sources.datasets import Dataset
 from skyledger.sources.formats import PARQUET_BY_YEAR
-from skyledger.sources.tables import Table
+from skyledger.sources.scratch import counted
 
 logger = logging.getLogger(__name__)
 
+REJECTED_ROWS = schema_of(line=TEXT, problem=TEXT)
+
 
 class PublishError(RuntimeError):
     """The written files do not hold the rows that were sent to them."""
@@ -23,15 +29,16 @@ class PublishError(RuntimeError):
 
 @dataclass(frozen=True)
 class PublishReport:
-    """The verified size of the dataset, and the folders of the copies that it replaced."""
+    """The verified size of the dataset, where the replaced copies lie, and the rows set aside."""
 
     row_count: int
-    superseded: list[str]
+    retired: list[str]
+    rejected_rows: int = 0
 
 
-def published_dataset(spark: SparkSession, location: str) -> Table:
+def published_dataset(spark: SparkSession, location: str) -> Dataset:
     """The published observations at ``location``."""
-    return Table(spark, location, OBSERVATIONS, PARQUET_BY_YEAR)
+    return Dataset(spark, location, OBSERVATIONS, PARQUET_BY_YEAR)
 
 
 def _verify(read_back: DataFrame, sent_rows: int) -> None:
@@ -46,23 +53,24 @@ def publish_dataset(clean: DataFrame, location: str) -> PublishReport:
     Readers see the older copy until the new one has been read back and counted.
     """
     dataset = published_dataset(clean.sparkSession, location)
-    report = PublishReport(dataset.replace(clean, check=_verify), dataset.superseded())
+    report = PublishReport(dataset.replace(clean, check=_verify), dataset.retired())
     logger.info("published %d rows to %s", report.row_count, location)
     return report
 
 
-def read_clean_csv(spark: SparkSession, location: str) -> DataFrame:
-    """The clean job's table, or plain CSV files that must be free of damaged lines."""
-    table = csv_table(spark, location)
+def publish_clean_csv(spark: SparkSession, layout: Layout) -> PublishReport:
+    """Publish the clean CSV. If that is absent, the job fails and the older copy stays.
+
+    Cleaning checks only some fields. A row in which another is unreadable is set aside.
+    """
     try:
-        return table.read() if table.exists() else read_observations_csv(spark, location)
+        typed = type_csv_fields(read_csv_fields(spark, layout.clean))
     except FileNotFoundError as error:
         raise FileNotFoundError(f"{error}; run the clean job first") from None
-
-
-def publish_clean_csv(spark: SparkSession, clean_location: str, location: str) -> PublishReport:
-    """Publish the clean CSV. If that is absent, the job fails and the older copy stays."""
-    return publish_dataset(read_clean_csv(spark, clean_location), location)
+    report, total = counted(lambda rows: publish_dataset(good_lines(rows), layout.published), typed)
+    unreadable = bad_lines(typed if total > report.row_count else typed.limit(0))
+    rejected = set_aside(unreadable, Dataset(spark, layout.rejected_rows, REJECTED_ROWS))
+    return replace(report, rejected_rows=rejected)
 
 
 def monthly_manifest(observations: DataFrame) -> DataFrame:

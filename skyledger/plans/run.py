@@ -8,18 +8,19 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.decimals import exact_sum
+from skyledger.operators.csv_lines import good_lines, type_csv_fields
+from skyledger.operators.exports import checked_amount
 from skyledger.plans.analyse import AnalysisReport, analyse
 from skyledger.plans.clean import IngestReport, collect_and_clean
 from skyledger.plans.layout import Layout
-from skyledger.plans.publish import PublishReport, publish_dataset, published_dataset
+from skyledger.plans.publish import PublishReport, publish_clean_csv, published_dataset
 from skyledger.plans.store import StoreReport, read_result_tables, store_result_tables
 from skyledger.rules import EXTREMES, VALID_RANGES, Extremes, Ranges
-from skyledger.schemas import DOUBLE
-from skyledger.sources.csv_files import csv_table
+from skyledger.sources.csv_files import csv_table, read_csv_fields
 from skyledger.sources.json_results import read_results_json
 
 logger = logging.getLogger(__name__)
@@ -45,12 +46,14 @@ def full_run(
     initial: DataFrame | None = None,
     ranges: Ranges = VALID_RANGES,
     extremes: Extremes = EXTREMES,
+    drop_stale: bool = False,
 ) -> RunReport:
     """Run the stages in order. Rerunning, also after a stop at any point, gives the same outputs.
 
     The JSON results are what the run is for, so a failure in collecting, cleaning or analysing
     raises. Publishing and storing only make further copies, so their failures are warnings;
-    without a fresh published copy, the analysis reads the clean CSV.
+    without a fresh published copy, the analysis reads the clean CSV. With ``drop_stale``, keys
+    that no longer have a result leave the stored tables.
     """
     spark = stations.sparkSession
     warnings: list[str] = []
@@ -64,22 +67,18 @@ def full_run(
             return None
 
     ingested = collect_and_clean(stations, payloads, layout, initial, ranges)
-    clean = csv_table(spark, layout.clean).read()
-    published = optional("publish", lambda: publish_dataset(clean, layout.published))
-    source = published_dataset(spark, layout.published).read() if published else clean
+    published = optional("publish", lambda: publish_clean_csv(spark, layout))
+    if published:
+        source = published_dataset(spark, layout.published).read()
+    else:
+        source = good_lines(type_csv_fields(read_csv_fields(spark, layout.clean)))
     analysed = analyse(source, layout.results, extremes=extremes)
-    stored = optional("store", lambda: store_result_tables(spark, layout.results, layout.tables))
+    stored = optional(
+        "store", lambda: store_result_tables(spark, layout.results, layout.tables, drop_stale)
+    )
     return RunReport(ingested, published, analysed, stored, warnings)
 
 
-def _checked_amount(rows: DataFrame) -> Column:
-    """A dataset's first measure. The extreme-day trend has none outside its list."""
-    for field in rows.schema:
-        if field.dataType == DOUBLE:
-            return F.col(field.name)
-    return F.aggregate("trend.extreme_heat_days", F.lit(0.0), lambda total, days: total + days)
-
-
 def audit_outputs(spark: SparkSession, layout: Layout) -> DataFrame:
     """Records, cities and a check sum of every dataset that a run writes, even an empty one."""
     stages = {
@@ -94,7 +93,7 @@ def audit_outputs(spark: SparkSession, layout: Layout) -> DataFrame:
         for name, rows in datasets.items():
             label = [F.lit(stage).alias("stage"), F.lit(name).alias("dataset")]
             labels.append(F.struct(*label))
-            parts.append(rows.select(*label, "city", _checked_amount(rows).alias("amount")))
+            parts.append(rows.select(*label, "city", checked_amount(rows).alias("amount")))
     found = (
         reduce(DataFrame.unionByName, parts)
         .groupBy("stage", "dataset")

@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.relational import last_per_key
+from skyledger.operators.relational import last_per_key, upsert_by_key
 from skyledger.results import RESULTS, STORED_RESULTS
 from skyledger.session import run_concurrently
-from skyledger.sources.filesystem import child
+from skyledger.sources.datasets import Dataset
+from skyledger.sources.filesystem import child, glob
 from skyledger.sources.json_results import find_result_json
-from skyledger.sources.keyed_tables import KeyedTable
 from skyledger.sources.scratch import checkpoint, counted
 
 logger = logging.getLogger(__name__)
@@ -27,9 +27,9 @@ class StoreReport:
     skipped: list[str]
 
 
-def result_table(spark: SparkSession, location: str, name: str) -> KeyedTable:
-    """The keyed table of one result."""
-    return KeyedTable(spark, child(location, name), RESULTS[name].schema, RESULTS[name].keys)
+def result_table(spark: SparkSession, location: str, name: str) -> Dataset:
+    """The table of one result: Parquet files at a fixed path, with one row per key."""
+    return Dataset(spark, child(location, name), RESULTS[name].schema)
 
 
 def read_result_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
@@ -37,29 +37,38 @@ def read_result_tables(spark: SparkSession, location: str) -> dict[str, DataFram
     return {name: result_table(spark, location, name).read() for name in STORED_RESULTS}
 
 
-def _last_in_files(saved: DataFrame, keys: list[str]) -> DataFrame:
+def _last_saved_rows(spark: SparkSession, location: str, name: str) -> DataFrame | None:
     """One row per key: the last, taking files by name and rows as they stand in a file."""
     place = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    return last_per_key(saved.withColumn("_place", place), keys, ["_place"]).drop("_place")
+    saved = find_result_json(spark, location, name, place.alias("_place"))
+    if saved is None:
+        return None
+    return last_per_key(saved, RESULTS[name].keys, ["_place"]).drop("_place")
 
 
-def store_result_tables(spark: SparkSession, results_location: str, location: str) -> StoreReport:
-    """Create absent tables, then insert new keys and replace matching ones. Other rows stay.
+def store_result_tables(
+    spark: SparkSession, results_location: str, location: str, drop_stale: bool = False
+) -> StoreReport:
+    """Create absent tables, then insert new keys and replace matching ones.
 
-    Each table changes all at once or not at all. A missing result leaves its table as it is.
+    Other rows stay, unless ``drop_stale``. Each table changes all at once or not at all. A missing
+    result leaves its table as it is.
     """
 
     def store(name: str) -> int | None:
         table = result_table(spark, location, name)
-        saved = find_result_json(spark, results_location, name)
+        saved = _last_saved_rows(spark, results_location, name)
         if saved is None:
             logger.warning("no saved result %s in %s", name, results_location)
-            table.create()
+            if not table.exists():
+                table.replace(table.read())
             return None
-        updates, count = counted(checkpoint, _last_in_files(saved, table.keys))
-        table.merge(updates)
+        if drop_stale or not table.exists():
+            return table.replace(saved)
+        updates, count = counted(checkpoint, saved)
+        table.replace(upsert_by_key(table.read(), updates, RESULTS[name].keys))
         return count
 
     counts = run_concurrently(spark, store, STORED_RESULTS)
@@ -71,15 +80,17 @@ def store_result_tables(spark: SparkSession, results_location: str, location: st
     return report
 
 
-def expose_result_tables(spark: SparkSession, location: str, database: str) -> None:
-    """Point one catalog view per stored table at its current rows, for SQL and BI clients."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+def expose_result_tables(spark: SparkSession, location: str, database: str | None = None) -> None:
+    """Name the stored tables for SQL: as views in ``database``, or else in this session.
+
+    A view reads its table's fixed path afresh in every query, so it follows all later stores.
+    """
+    if database:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
     for name in STORED_RESULTS:
-        table = result_table(spark, location, name)
-        table.create()
-        (version,) = table.files.versions()
-        columns, folder = ", ".join(table.schema.names), version.folder.replace("`", "``")
+        folder = glob(spark, child(location, name))[0].replace("`", "``")
         spark.sql(
-            f"CREATE OR REPLACE VIEW IDENTIFIER(?) AS SELECT {columns} FROM parquet.`{folder}`",
-            [f"{database}.{name}"],
+            f"CREATE OR REPLACE {kind} IDENTIFIER(?) AS SELECT * FROM parquet.`{folder}`",
+            [prefix + name],
         )

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.corrections import annual_results
 from skyledger.operators.exports import result_numbers
-from skyledger.plans import analyse, clean, collect, corrections, run
+from skyledger.operators.vetting import KEPT
+from skyledger.plans import analyse, clean, collect, corrections, run, serve, vet
 from skyledger.plans.layout import Layout
 from skyledger.queries.common import read_clean, unpack_csv_archive
+from skyledger.results import STORED_RESULTS
 from skyledger.schemas import MEASURES, OBSERVATION_COLUMNS, OBSERVATIONS
 from skyledger.sources.csv_files import csv_table
+from skyledger.sources.datasets import Dataset
 from skyledger.sources.inputs import find_input, read_input, read_inputs
 from skyledger.sources.json_results import read_results_json
-from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.tables import Table
+from skyledger.sources.scratch import materialize, scratch_folder
 
 
 def collect_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +70,7 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that the landed payloads add to the raw table, also for loaded cities."""
     stations, payloads, raw = read_inputs(spark, data_dir, "stations", "payloads", "observations")
-    table = Table(spark, scratch_folder(spark, "raw"), OBSERVATIONS)
+    table = Dataset(spark, scratch_folder(spark, "raw"), OBSERVATIONS)
     table.replace(raw)
     added = collect.backfill_missing_days(stations, payloads, table)
     return added.select("city", "date", "payload_id", *MEASURES)
@@ -94,3 +97,29 @@ def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of every version of each reading and the time it was current."""
     feed = read_input(spark, data_dir, "observation_feed")
     return corrections.write_observation_history(feed, scratch_folder(spark, "history")).read()
+
+
+def serve_corrected_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number that SQL users see in the seven tables, before and after the feed is merged."""
+    feed, raw = read_inputs(spark, data_dir, "observation_feed", "observations")
+    layout = Layout.under(scratch_folder(spark, "serve"))
+
+    def serve_and_query(run_name: str) -> DataFrame:
+        serve.serve_results(raw, layout)
+        numbers = result_numbers({name: spark.table(name) for name in STORED_RESULTS})
+        names = {"amount": f"{run_name}_amount", "on_date": f"{run_name}_date"}
+        return materialize(numbers.withColumnsRenamed(names))
+
+    before = serve_and_query("old")
+    corrections.upsert_observations(feed, layout.corrections)
+    keys = ["dataset", "city", "period", "measure"]
+    compared = before.join(serve_and_query("new"), keys, "full")
+    return compared.select(*keys, "old_amount", "new_amount", "old_date", "new_date")
+
+
+def build_vetted_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row with its quality verdict, read back from the vetted table and the quarantine."""
+    layout = Layout.under(scratch_folder(spark, "vet"))
+    vet.build_vetted_dataset(read_input(spark, data_dir, "observations"), layout)
+    kept = vet.vetted_dataset(spark, layout).read().withColumn("verdict", F.lit(KEPT))
+    return kept.union(vet.quarantine_dataset(spark, layout).read())

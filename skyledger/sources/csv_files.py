@@ -1,4 +1,4 @@
-"""Observation CSV files: the library's own tables, and plain files from elsewhere."""
+"""Observation CSV files, written by the library or by other tools."""
 
 from __future__ import annotations
 
@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.csv_lines import good_lines, parse_csv_lines
 from skyledger.schemas import OBSERVATION_TEXT, OBSERVATIONS
+from skyledger.sources.datasets import Dataset, required_paths
 from skyledger.sources.formats import CSV
-from skyledger.sources.tables import Table, required_paths
 
 
-def csv_table(spark: SparkSession, location: str, as_text: bool = False) -> Table:
+def csv_table(spark: SparkSession, location: str, as_text: bool = False) -> Dataset:
     """The observation table in CSV at ``location``, typed or with every field left as text."""
-    return Table(spark, location, OBSERVATION_TEXT if as_text else OBSERVATIONS, CSV)
+    return Dataset(spark, location, OBSERVATION_TEXT if as_text else OBSERVATIONS, CSV)
 
 
 def write_observations_csv(observations: DataFrame, location: str) -> int:
@@ -22,7 +22,7 @@ def write_observations_csv(observations: DataFrame, location: str) -> int:
 
 
 def read_csv_fields(spark: SparkSession, location: str) -> DataFrame:
-    """The 15 fields, as text, of a CSV table or of plain files with one record per line."""
+    """The 15 fields, as text, of the CSV files at ``location``, which must be there."""
     return CSV.read(spark, OBSERVATION_TEXT, required_paths(spark, location, "observation CSV"))
 
 

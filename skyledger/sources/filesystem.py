@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -17,6 +21,11 @@ def child(location: str, *names: str) -> str:
     return "/".join([str(location).rstrip("/"), *names])
 
 
+def name_of(location: str) -> str:
+    """The last part of a path."""
+    return str(location).rstrip("/").rpartition("/")[2]
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a path or Hadoop glob pattern, sorted."""
     filesystem, path = _resolve(spark, pattern)
@@ -29,6 +38,48 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(path))
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at a path."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.isDirectory(path)
+
+
+def has_content(spark: SparkSession, pattern: str) -> bool:
+    """Like ``exists``, but false for an empty folder."""
+    return exists(spark, child(pattern, "*") if is_folder(spark, pattern) else pattern)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use, creating its parent if need be."""
+    filesystem, path = _resolve(spark, target)
+    if filesystem.exists(path):
+        raise FileExistsError(target)
+    filesystem.mkdirs(path.getParent())
+    if not filesystem.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def concatenate(
+    spark: SparkSession, sources: Sequence[str], target: str, head: bytes, tail: bytes, skip: int
+) -> None:
+    """Stream files into a new one between ``head`` and ``tail``, less their first ``skip`` bytes."""
+    filesystem, path = _resolve(spark, target)
+    if filesystem.getScheme() == "file":
+        # Otherwise a hidden checksum file would accompany the result.
+        filesystem = filesystem.getRawFileSystem()
+    with closing(filesystem.create(path, False)) as output:
+        output.write(head)
+        for source in sources:
+            source_system, source_path = _resolve(spark, source)
+            skipped = min(skip, source_system.getFileStatus(source_path).getLen())
+            skip -= skipped
+            with closing(source_system.open(source_path)) as stream:
+                stream.seek(skipped)
+                copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+                copy(stream, output, _COPY_BUFFER_BYTES)
+        output.write(tail)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. It is an error if the file exists."""
     filesystem, path = _resolve(spark, location)

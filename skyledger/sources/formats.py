@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import re
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.sources.filesystem import child, create_marker, exists
+from skyledger.functions.parsing import ends_inside_quotes
+from skyledger.sources.filesystem import child, create_marker, glob, name_of
 
-_LINE_BREAKS = "_LINE_BREAKS"
+_SPLITTABLE = "_SPLITTABLE-"
+# Spark puts one such id in the names of all the files of a write.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -41,25 +48,82 @@ class FileFormat:
         writer.partitionBy(*self.partition_by).save(folder)
 
 
-class CsvFormat(FileFormat):
-    """CSV that many tasks read at once, unless its text holds line breaks.
+def _write_id(path: str) -> str | None:
+    found = _WRITE_ID.search(name_of(path))
+    return found and found[0]
 
-    Spark splits a file at line ends, which would tear such a record. So the writer watches for
-    line breaks and marks the folder, and only marked folders are read one whole file per task.
+
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path in which nothing acts as a glob pattern."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(uri))
+
+
+class TextFormat(FileFormat, ABC):
+    """Text that many tasks read at once, except for files in which a record spans lines.
+
+    Spark splits a file at line ends, which would tear such a record, so those files are read whole.
+    A write whose records are all single lines leaves a marker that vouches for its files. Any other
+    file is scanned to find out, and is judged by itself.
     """
 
+    @abstractmethod
+    def _must_be_read_whole(self) -> Column:
+        """Aggregate over one file's lines, ``value``, which ``place`` puts in order."""
+
+    def _spans_lines(self, rows: DataFrame) -> Column:
+        return F.lit(False)
+
     def read(self, spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        has_breaks = any(exists(spark, child(path, _LINE_BREAKS)) for path in paths)
-        options = {**self.options, "multiLine": str(has_breaks)}
-        return FileFormat(self.name, options).read(spark, schema, paths)
+        return reduce(DataFrame.union, self.read_parts(spark, schema, paths))
+
+    def read_parts(
+        self, spark: SparkSession, schema: StructType, paths: Sequence[str]
+    ) -> list[DataFrame]:
+        """One scan of the files that can be split and, if there are any, one of the others."""
+        by_line = FileFormat(self.name, self.options)
+        everything = by_line.read(spark, schema, paths)
+        markers = [found for path in paths for found in glob(spark, child(path, f"{_SPLITTABLE}*"))]
+        vouched = set(map(_write_id, markers))
+        splittable, unknown, whole = [], [], []
+        for file in map(_literal_path, everything.inputFiles()):
+            (splittable if _write_id(file) in vouched else unknown).append(file)
+        if unknown:
+            place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+            lines = spark.read.text(unknown).select("*", "_metadata.file_path", place.alias("place"))
+            for file, is_whole in lines.groupBy("file_path").agg(self._must_be_read_whole()).collect():
+                (whole if is_whole else splittable).append(_literal_path(file))
+        if not whole:
+            return [everything]
+        by_file = FileFormat(self.name, {**self.options, "multiLine": "true"})
+        groups = [(by_line, splittable), (by_file, whole)]
+        return [reader.read(spark, schema, files) for reader, files in groups if files]
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        text = F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"])
-        breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks")
         seen = Observation()
-        super().write(rows.observe(seen, breaks), folder)
-        if seen.get["breaks"]:
-            create_marker(rows.sparkSession, child(folder, _LINE_BREAKS))
+        super().write(rows.observe(seen, F.count_if(self._spans_lines(rows)).alias("torn")), folder)
+        if not seen.get["torn"]:
+            for file in glob(rows.sparkSession, child(folder, "part-00000-*"))[:1]:
+                create_marker(rows.sparkSession, child(folder, f"{_SPLITTABLE}{_write_id(file)}"))
+
+
+class CsvFormat(TextFormat):
+    """CSV, in which a quoted field may hold line breaks."""
+
+    def _must_be_read_whole(self) -> Column:
+        return F.bool_or(ends_inside_quotes(F.col("value")))
+
+    def _spans_lines(self, rows: DataFrame) -> Column:
+        text = F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"])
+        return text.contains("\n") | text.contains("\r")
+
+
+class JsonFormat(TextFormat):
+    """JSON, written with one record per line. A file that is one array can be read as well."""
+
+    def _must_be_read_whole(self) -> Column:
+        line = F.col("value")
+        opens_array = line.rlike(r"\A\s*\[") & F.try_parse_json(line).isNull()
+        return F.min_by(opens_array, F.when(line.rlike(r"\S"), F.col("place")))
 
 
 PARQUET = FileFormat("parquet")
@@ -79,5 +143,4 @@ CSV = CsvFormat(
     },
 )
 
-JSON_LINES = FileFormat("json", {"mode": "FAILFAST"})
-JSON_ARRAY = FileFormat("json", {"mode": "FAILFAST", "multiLine": "true"})
+JSON = JsonFormat("json", {"mode": "FAILFAST"})

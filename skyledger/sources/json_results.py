@@ -1,50 +1,77 @@
-"""Results as JSON: one dataset per result name under a common location."""
+"""Results as JSON: one dataset, or one array file, per result name under a common location."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.results import RESULTS
 from skyledger.session import run_concurrently
+from skyledger.sources import filesystem
+from skyledger.sources.datasets import Dataset, data_paths, swap_in, work_path
 from skyledger.sources.filesystem import child
-from skyledger.sources.formats import JSON_ARRAY, JSON_LINES, FileFormat, empty_frame
-from skyledger.sources.tables import Table, data_paths
+from skyledger.sources.formats import JSON, empty_frame
+from skyledger.sources.scratch import counted, scratch_folder
 
 
-def _dataset(spark: SparkSession, location: str, name: str) -> Table:
-    return Table(spark, child(location, name), RESULTS[name].schema, JSON_LINES)
+def _for_each(
+    results: Mapping[str, DataFrame], write: Callable[[str, DataFrame], int]
+) -> dict[str, int]:
+    if not results:
+        return {}
+    spark = next(iter(results.values())).sparkSession
+    return run_concurrently(spark, lambda name: write(name, results[name]), results)
 
 
 def write_results_json(results: Mapping[str, DataFrame], location: str) -> dict[str, int]:
     """Replace each result's dataset, one record per line, and return the record counts."""
-    if not results:
-        return {}
-    spark = next(iter(results.values())).sparkSession
-    return run_concurrently(
-        spark, lambda name: _dataset(spark, location, name).replace(results[name]), results
-    )
 
+    def write(name: str, rows: DataFrame) -> int:
+        dataset = Dataset(rows.sparkSession, child(location, name), RESULTS[name].schema, JSON)
+        return dataset.replace(rows)
+
+    return _for_each(results, write)
+
+
+def export_result_files(results: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
+    """Replace ``<name>.json`` in ``folder`` by one JSON array in key order; return record counts.
+
+    Spark sorts and renders the records in parallel. One file can have only one writer, so their
+    bytes are then streamed into it, and it is swapped in when whole. Other files stay untouched.
+    """
+
+    def write(name: str, rows: DataFrame) -> int:
+        spark = rows.sparkSession
+        parts, staged = scratch_folder(spark, name), work_path(folder, "staged")
+        line = F.concat(F.lit(","), F.to_json(F.struct(*RESULTS[name].schema.names)))
+        lines = rows.orderBy(*RESULTS[name].keys).select(line)
+        _, count = counted(lambda seen: seen.write.text(parts), lines)
+        # The opening bracket takes the place of the first record's comma.
+        files = filesystem.glob(spark, child(parts, "part-*"))
+        filesystem.concatenate(spark, files, staged, head=b"[", tail=b"]\n", skip=1)
+        swap_in(spark, staged, child(folder, f"{name}.json"), work_path(folder, "retired"))
+        return count
 
-def _format_of(spark: SparkSession, paths: list[str]) -> FileFormat:
-    openers = spark.read.text(paths).select(F.regexp_substr("value", F.lit(r"[\[{]")))
-    first = openers.dropna().first()
-    return JSON_ARRAY if first and first[0] == "[" else JSON_LINES
+    return _for_each(results, write)
 
 
-def find_result_json(spark: SparkSession, location: str, name: str) -> DataFrame | None:
+def find_result_json(
+    spark: SparkSession, location: str, name: str, *file_columns: Column
+) -> DataFrame | None:
     """A saved result with its declared schema, or None if it is missing.
 
-    Besides the library's own datasets, this reads a plain folder ``<name>`` or a file
-    ``<name>.json`` that holds either one JSON array or one record per line.
+    This reads the folder ``<name>`` or else the file ``<name>.json``. Each file may hold one JSON
+    array or one record per line. ``file_columns`` are added where ``_metadata`` is still at hand.
     """
-    dataset = _dataset(spark, location, name)
-    if versions := dataset.versions():
-        return dataset.read(versions)
-    paths = data_paths(spark, dataset.location) or data_paths(spark, f"{dataset.location}.json")
-    return _format_of(spark, paths).read(spark, dataset.schema, paths) if paths else None
+    folder = child(location, name)
+    paths = data_paths(spark, folder) or data_paths(spark, f"{folder}.json")
+    if not paths:
+        return None
+    parts = JSON.read_parts(spark, RESULTS[name].schema, paths)
+    return reduce(DataFrame.union, (part.select("*", *file_columns) for part in parts))
 
 
 def read_results_json(

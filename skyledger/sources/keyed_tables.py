@@ -20,7 +20,8 @@ class KeyedTable:
 
     A merge writes only its changes; the one that would pass the limit writes a new full copy
     instead. Streams, whose batches are small next to the table, want a high limit. A batch job
-    that restates most keys wants the default of none.
+    that restates most keys wants the default of none. Files are sorted by ``sort_by``, so that a
+    filter on those columns skips most of them.
     """
 
     def __init__(
@@ -30,17 +31,18 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         pending_limit: int = 0,
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.schema = schema
         self.keys = list(keys)
         self.pending_limit = pending_limit
+        self.sort_by = list(sort_by)
         stored = schema_of(schema, **{_VERSION: INT, _DELETED: BooleanType()})
         self.files = Table(spark, location, stored)
 
-    def create(self) -> None:
-        """Write the table with its columns and no rows, unless it exists."""
-        if not self.files.exists():
-            self.files.replace(self.files.read())
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return self.files.exists()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -60,9 +62,13 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn(_VERSION, F.lit(versions[-1].number + 1 if versions else 1))
         if 0 < len(versions) <= self.pending_limit:
-            self.files.append(changes, batch_id)
+            self.files.append(self._sorted(changes), batch_id)
         else:
-            self.files.replace(self._apply(self._resolve(versions), changes), batch_id)
+            merged = self._apply(self._resolve(versions), changes)
+            self.files.replace(self._sorted(merged), batch_id)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
 
     def _resolve(self, versions: list[Version]) -> DataFrame:
         full_copy = self.files.read(versions[:1])

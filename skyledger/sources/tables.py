@@ -1,20 +1,23 @@
-"""Output tables whose writes are all or nothing on any file system.
+"""Tables that the jobs keep for themselves, whose writes are all or nothing on any file system.
 
-Every write goes to a new numbered folder and counts only once a marker file is in it::
+Every write goes to a new folder under the next number, and counts once a marker file is in it::
 
-    location/00000001.full.run.3f9a1c2e/_COMMITTED
-    location/00000002.more.batch-7.b81d07aa/_COMMITTED
+    location/00000001/full.6.3f9a1c2e/_COMMITTED
+    location/00000002/more.7.b81d07aa/_COMMITTED
 
-A table is its last ``full`` folder and the ``more`` folders after it. A job that stops half way
-leaves a folder without a marker, which readers ignore, and a job can read a table while it writes
-the next version. Nothing is deleted: ``superseded`` lists what housekeeping may remove.
-A table has one writer at a time.
+A table is its last ``full`` folder and the ``more`` folders after it. A name also holds the last
+stream batch applied so far. Numbers have no gaps, so the latest is found by bisection and a write
+never lists the table's history.
+
+A job that stops half way leaves a folder without a marker, which readers ignore, and a job can read
+a table while it writes the next version. Nothing is deleted: ``superseded`` lists what housekeeping
+may remove. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,14 +26,12 @@ from pyspark.sql.types import StructType
 
 from skyledger.sources import filesystem
 from skyledger.sources.filesystem import child
-from skyledger.sources.formats import PARQUET, FileFormat
+from skyledger.sources.formats import PARQUET
 from skyledger.sources.scratch import counted
 
 _MARKER = "_COMMITTED"
 _FULL, _MORE = "full", "more"
-_FOLDER_PATTERN = f"[0-9]*.{{{_FULL},{_MORE}}}.*"
-
-Check = Callable[[DataFrame, int], None]
+_NO_BATCH = -1
 
 
 @dataclass(frozen=True)
@@ -40,95 +41,87 @@ class Version:
     folder: str
     number: int
     is_full: bool
-    label: str
+    last_batch: int
 
     @classmethod
     def at(cls, folder: str) -> Version:
-        """Read a version's details from its folder name."""
-        number, kind, label, _ = folder.rsplit("/", 1)[1].split(".")
-        return cls(folder, int(number), kind == _FULL, label)
-
-
-def _history(spark: SparkSession, location: str) -> list[Version]:
-    markers = filesystem.glob(spark, child(location, _FOLDER_PATTERN, _MARKER))
-    return [Version.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
-
-
-def _current(history: list[Version]) -> list[Version]:
-    start = max((index for index, version in enumerate(history) if version.is_full), default=0)
-    return history[start:]
-
-
-def data_paths(spark: SparkSession, location: str) -> list[str]:
-    """The paths to read at ``location``: a table's current folders, plain files, or none."""
-    if filesystem.exists(spark, child(location, _FOLDER_PATTERN)):
-        return [version.folder for version in _current(_history(spark, location))]
-    return [location] if filesystem.exists(spark, location) else []
-
-
-def required_paths(spark: SparkSession, location: str, content: str) -> list[str]:
-    """Like ``data_paths``, for an input that must be there."""
-    paths = data_paths(spark, location)
-    if not paths:
-        raise FileNotFoundError(f"no {content} at {location}")
-    return paths
+        """Read a version's details from its path."""
+        _, number, name = folder.rsplit("/", 2)
+        kind, last_batch, _ = name.split(".")
+        return cls(folder, int(number), kind == _FULL, int(last_batch))
 
 
 @dataclass(frozen=True)
 class Table:
-    """Rows of one schema at a location. A table that was never written reads as empty."""
+    """Parquet rows of one schema at a location. A table that was never written reads as empty."""
 
     spark: SparkSession
     location: str
     schema: StructType
-    file_format: FileFormat = PARQUET
 
     def versions(self) -> list[Version]:
         """The writes that make up the table now, oldest first."""
-        return _current(_history(self.spark, self.location))
+        found, version = [], self._latest()
+        while version:
+            found.append(version)
+            version = None if version.is_full else self._committed(version.number - 1)
+        return found[::-1]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.versions())
+        return self._latest() is not None
 
     def superseded(self) -> list[str]:
-        """Folders that are no longer read: replaced versions, and failed writes since redone."""
+        """Folders that are no longer read: replaced versions, and failed writes since redone.
+
+        The numbered folders around them have to stay, even if they are left empty.
+        """
         current = self.versions()
         newest = current[-1].number if current else 0
-        folders = filesystem.glob(self.spark, child(self.location, _FOLDER_PATTERN))
+        folders = filesystem.glob(self.spark, child(self.location, "[0-9]*", "*.*.*"))
         unread = set(map(Version.at, folders)).difference(current)
         return sorted(version.folder for version in unread if version.number <= newest)
 
     def read(self, versions: list[Version] | None = None) -> DataFrame:
         """The current rows, or those of some ``versions``. Later writes do not change them."""
         chosen = self.versions() if versions is None else versions
-        folders = [version.folder for version in chosen]
-        return self.file_format.read(self.spark, self.schema, folders)
+        return PARQUET.read(self.spark, self.schema, [version.folder for version in chosen])
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Add ``rows`` and return their number. A ``batch_id`` seen before adds nothing."""
-        return self._write(rows, _MORE, batch_id, None)
-
-    def replace(
-        self, rows: DataFrame, batch_id: int | None = None, check: Check | None = None
-    ) -> int:
-        """Make ``rows`` the whole table and return their number.
-
-        ``check`` gets the files as read back and the number of rows sent to them. If it raises,
-        the table stays as it was.
-        """
-        return self._write(rows, _FULL, batch_id, check)
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None, check: Check | None) -> int:
-        history = _history(self.spark, self.location)
-        label = "run" if batch_id is None else f"batch-{batch_id}"
-        if batch_id is not None and any(version.label == label for version in history):
-            return 0
-        number = history[-1].number + 1 if history else 1
-        folder = child(self.location, f"{number:08d}.{kind}.{label}.{uuid.uuid4().hex[:8]}")
-        write = partial(self.file_format.write, folder=folder)
+        """Add ``rows`` and return their number. A batch that has been applied adds nothing."""
+        return self._write(rows, _MORE, batch_id)
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> int:
+        """Make ``rows`` the whole table and return their number."""
+        return self._write(rows, _FULL, batch_id)
+
+    def _numbered(self, number: int) -> str:
+        return child(self.location, f"{number:08d}")
+
+    def _committed(self, number: int) -> Version | None:
+        markers = filesystem.glob(self.spark, child(self._numbered(number), "*", _MARKER))
+        return Version.at(markers[0].removesuffix(f"/{_MARKER}")) if markers else None
+
+    def _latest(self) -> Version | None:
+        def is_unused(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._numbered(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
+        # Only the last number can belong to a write that did not finish.
+        return self._committed(last) or self._committed(last - 1) if last else None
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> int:
+        latest = self._latest()
+        number, last_batch = (latest.number, latest.last_batch) if latest else (0, _NO_BATCH)
+        if batch_id is not None:
+            if batch_id <= last_batch:
+                return 0
+            last_batch = batch_id
+        folder = child(self._numbered(number + 1), f"{kind}.{last_batch}.{uuid.uuid4().hex[:8]}")
+        write = partial(PARQUET.write, folder=folder)
         _, row_count = counted(write, rows.select(*self.schema.names))
-        if check:
-            check(self.file_format.read(self.spark, self.schema, [folder]), row_count)
         filesystem.create_marker(self.spark, child(folder, _MARKER))
         return row_count

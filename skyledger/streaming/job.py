@@ -46,15 +46,17 @@ class StreamJob(ABC):
 
     input_schema = FEED
     output_mode = "append"
+    # A job without state that reduces each batch in a single pass needs no copy of it.
+    copies_batches = True
 
     def __init__(self, spark: SparkSession, location: str, ranges: Ranges = VALID_RANGES) -> None:
         self.spark = spark
         self.location = location
         self.ranges = ranges
 
-    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state."""
+        return stream
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -95,7 +97,7 @@ class StreamJob(ABC):
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Running the whole batch first also commits the state of a repeated one, whose writes are
         # all skipped.
-        rows = checkpoint(batch)
+        rows = checkpoint(batch) if self.copies_batches else batch
         # Spark turns adaptive execution off for a stateful stream, but the writes are batch work.
         with session_settings(batch.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
             self.write_batch(rows, batch_id)
@@ -103,15 +105,17 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: StructType) -> Table:
         return Table(self.spark, child(self.location, name), schema)
 
-    def _keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+    def _keyed_table(
+        self, name: str, schema: StructType, keys: Sequence[str], sort_by: Sequence[str] = ()
+    ) -> KeyedTable:
         location = child(self.location, name)
-        return KeyedTable(self.spark, location, schema, keys, BATCHES_PER_FULL_COPY - 1)
+        return KeyedTable(self.spark, location, schema, keys, BATCHES_PER_FULL_COPY - 1, sort_by)
 
 
 def thin_out(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Keep each key's last row by ``order`` within every Arrow batch, without a shuffle.
 
-    Streaming deduplication and custom state have no combine step of their own. This gives them
+    Streaming deduplication has no combine step of its own. This gives it
     one, so that a flood of copies does not all travel to one task.
     """
 

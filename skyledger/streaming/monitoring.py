@@ -13,6 +13,7 @@ from skyledger.operators.relational import with_totals
 from skyledger.operators.spells import rows_by_extreme_kind, run_extent
 from skyledger.rules import EXTREMES, VALID_RANGES, WET_DAY_MM, Extremes, Ranges
 from skyledger.schemas import DATE, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
+from skyledger.sources.scratch import checkpoint
 from skyledger.streaming.job import StreamJob, thin_out
 
 ALERTS = schema_of(city=TEXT, date=DATE, kind=TEXT, lat=DOUBLE, lon=DOUBLE)
@@ -24,7 +25,7 @@ EPISODES = schema_of(
     precipitation=DOUBLE,
     days=ArrayType(schema_of(date=DATE, amount=DOUBLE)),
 )
-SILENCES = schema_of(city=TEXT, last_seen=TIMESTAMP, resumed_at=TIMESTAMP, silent_hours=DOUBLE)
+SILENCES = schema_of(city=TEXT, first_seen=TIMESTAMP, last_seen=TIMESTAMP, resumed_at=TIMESTAMP)
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
@@ -110,36 +111,59 @@ class RainEpisodes(StreamJob):
 class SilentStations(StreamJob):
     """Spans of more than ``max_hours`` without any row from a city, clean or not.
 
-    The state is one session per stretch of activity, and silences are the gaps between them.
-    Every open silence grows with each batch, so the table, about one row per silence, is replaced
-    rather than patched.
+    The table has a row for each stretch of activity and the silence after it. A batch patches the
+    rows of its own cities. A city's last silence is open and grows with every row from elsewhere, so
+    lengths are worked out on reading.
     """
 
-    output_mode = "complete"
+    copies_batches = False
 
     def __init__(
         self, spark: SparkSession, location: str, ranges: Ranges = VALID_RANGES, max_hours: int = 48
     ) -> None:
         super().__init__(spark, location, ranges)
-        self.max_hours = max_hours
-        self.table = self._table("silences", SILENCES)
+        self.longest_pause = max_hours * _MICROSECONDS_PER_HOUR
+        self.table = self._keyed_table("silences", SILENCES, ["city", "first_seen"])
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        activity = F.session_window("received_at", f"{self.max_hours} hours")
-        return stream.groupBy("city", activity).agg(
-            F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # No silence fits within one period, so a city's rows reduce to one per period.
+        period = F.floor(F.unix_micros("received_at") / self.longest_pause).alias("period")
+        ends = F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
+        arrived = checkpoint(batch.groupBy("city", period).agg(*ends).drop("period"))
+        stored = self.table.read().join(arrived, "city", "left_semi")
+        known = stored.withColumn("old", F.struct("first_seen", "last_seen", "resumed_at"))
+        stretches = checkpoint(self._join_up(known.unionByName(arrived, allowMissingColumns=True)))
+
+        now = F.struct("first_seen", "last_seen", "resumed_at")
+        absorbed = F.explode(F.array_remove("old.first_seen", F.col("first_seen")))
+        self.table.merge(
+            stretches.where(~F.array_contains("old", now)),
+            stretches.select("city", absorbed.alias("first_seen")),
+            batch_id,
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        resumed_at = F.lead("first_seen").over(Window.partitionBy("city").orderBy("first_seen"))
-        length = F.unix_micros(F.coalesce("resumed_at", "feed_time")) - F.unix_micros("last_seen")
-        silences = (
-            with_totals(batch, feed_time=F.max("last_seen"))
-            .withColumn("resumed_at", resumed_at)
-            .withColumn("silent_hours", length / _MICROSECONDS_PER_HOUR)
-            .where(F.col("silent_hours") > self.max_hours)
+    def _join_up(self, pieces: DataFrame) -> DataFrame:
+        """Whole stretches from pieces of activity, with the ``old`` stored rows that each covers."""
+        in_order = Window.partitionBy("city").orderBy("first_seen")
+        reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        pause = F.unix_micros("first_seen") - F.unix_micros(reached)
+        return (
+            pieces.withColumn("opens", pause > self.longest_pause)
+            .withColumn("stretch", F.count_if("opens").over(in_order))
+            .groupBy("city", "stretch")
+            .agg(
+                F.min("first_seen").alias("first_seen"),
+                F.max("last_seen").alias("last_seen"),
+                F.collect_list("old").alias("old"),
+            )
+            .withColumn("resumed_at", F.lead("first_seen").over(in_order))
         )
-        self.table.replace(silences, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        length = F.unix_micros(F.coalesce("resumed_at", "feed_time")) - F.unix_micros("last_seen")
+        hours = (length / _MICROSECONDS_PER_HOUR).alias("silent_hours")
+        return (
+            with_totals(self.table.read(), feed_time=F.max("last_seen"))
+            .where(length > self.longest_pause)
+            .select("city", "last_seen", "resumed_at", hours)
+        )

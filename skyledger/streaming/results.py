@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from collections import namedtuple
-from collections.abc import Iterator
-from operator import attrgetter
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import BooleanType
 
-from skyledger.functions.decimals import exact_sum
 from skyledger.operators.cleaning import clean_observations, is_clean
-from skyledger.operators.corrections import UPDATE_ORDER
-from skyledger.operators.relational import last_per_key, named
-from skyledger.operators.rollup import MONTH_KEY, YEAR_KEY, daily_totals, dated_records
+from skyledger.operators.corrections import UPDATE_ORDER, standing_updates
+from skyledger.operators.pruning import in_months_of
+from skyledger.operators.relational import last_per_key
+from skyledger.operators.rollup import MONTH_KEY, RECORD_COLUMNS, YEAR_KEY, rollup, totals
 from skyledger.operators.summaries import EXTREME_DAY_COLUMNS, mean_of, total_of
 from skyledger.rules import EXTREMES, VALID_RANGES, Extremes, Ranges
 from skyledger.schemas import (
@@ -30,30 +24,21 @@ from skyledger.schemas import (
     TEXT,
     schema_of,
 )
-from skyledger.streaming.job import StreamJob, thin_out
-
-ANNUAL_FIGURES = schema_of(
-    city=TEXT,
-    year=INT,
-    avg_temp=DOUBLE,
-    avg_humidity=DOUBLE,
-    total_precipitation=DOUBLE,
-    max_temp=DOUBLE,
-    max_temp_date=DATE,
-    min_temp=DOUBLE,
-    min_temp_date=DATE,
-    extreme_heat_days=LONG,
-    extreme_cold_days=LONG,
-    heavy_rain_days=LONG,
+from skyledger.sources.formats import empty_frame
+from skyledger.sources.scratch import checkpoint
+from skyledger.streaming.job import StreamJob
+
+_MONTH = schema_of(city=TEXT, year=INT, month=INT)
+_READINGS = schema_of(
+    _MONTH,
+    lat=DOUBLE,
+    lon=DOUBLE,
+    date=DATE,
+    temp_avg=DOUBLE,
+    precipitation=DOUBLE,
+    is_clean=BooleanType(),
 )
-
-_SUMS = schema_of(row_count=LONG, temp_sum=DOUBLE, precipitation_sum=DOUBLE)
-_MONTH_SUMS = schema_of(schema_of(city=TEXT, year=INT, month=INT), _SUMS)
-_VERSION = schema_of(schema_of(day=INT, received=LONG, update_id=LONG), _SUMS)
-MONTHLY_FIGURES = schema_of(_MONTH_SUMS, avg_temp=DOUBLE, precipitation=DOUBLE)
-
-# What a reading adds to its month. Versions of one day compare in the order in which they stand.
-_Version = namedtuple("_Version", _VERSION.names)
+MONTHLY_FIGURES = schema_of(_MONTH, row_count=LONG, avg_temp=DOUBLE, precipitation=DOUBLE)
 
 
 class LatestConditions(StreamJob):
@@ -77,10 +62,13 @@ class LatestConditions(StreamJob):
 
 
 class AnnualResults(StreamJob):
-    """Yearly means, totals, records and extreme days, from running totals per city and year."""
+    """Yearly means, totals, records and extreme days, from running totals per city and year.
+
+    The table holds the totals beside the figures, and each batch's rollup is merged into them.
+    """
 
     input_schema = OBSERVATIONS
-    output_mode = "update"
+    copies_batches = False
 
     def __init__(
         self,
@@ -91,105 +79,60 @@ class AnnualResults(StreamJob):
     ) -> None:
         super().__init__(spark, location, ranges)
         self.extremes = extremes
-        self.table = self._keyed_table("annual_results", ANNUAL_FIGURES, YEAR_KEY)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        sums = ("temp_sum", "humidity_sum", "precipitation_sum")
-        figures = {
+        self.figures = {
             "avg_temp": mean_of("temp_sum"),
             "avg_humidity": mean_of("humidity_sum"),
             "total_precipitation": total_of("precipitation_sum"),
         }
-        return (
-            clean_observations(stream, self.ranges)
-            .groupBy(*YEAR_KEY)
-            .agg(
-                *daily_totals(*sums, *EXTREME_DAY_COLUMNS, extremes=self.extremes),
-                *dated_records("temp_max", "date", "temp_min", "date"),
-            )
-            .withColumns(figures)
-            .withColumnsRenamed(EXTREME_DAY_COLUMNS)
-        )
+        stored = self.reduce(empty_frame(spark, OBSERVATIONS)).withColumns(self.figures)
+        self.table = self._keyed_table("annual_results", stored.schema, YEAR_KEY, ["year"])
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        """The totals of a batch's clean rows per city and year."""
+        return rollup(clean_observations(batch, self.ranges), YEAR_KEY, self.extremes)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, batch_id=batch_id)
+        added = checkpoint(self.reduce(batch))
+        (years,) = added.agg(F.collect_set("year")).first()
+        stored = self.table.read().where(F.col("year").isin(years)).drop(*self.figures)
+        touched = stored.join(added, list(YEAR_KEY), "left_semi")
+        merged = rollup(touched.unionByName(added), YEAR_KEY)
+        self.table.merge(merged.withColumns(self.figures), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read()
-
-
-def _revise_site_month(
-    key: tuple, updates: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep the standing version of each day, and emit by how much the month's sums have moved."""
-    before = [_Version(*stored) for stored in state.get[0]] if state.exists else []
-    standing = {version.day: version for version in before}
-    for chunk in updates:
-        for version in map(_Version, *(chunk[name].tolist() for name in _Version._fields)):
-            standing[version.day] = max(version, standing.get(version.day, version))
-    after = list(standing.values())
-    state.update(([tuple(version) for version in after],))
-
-    def moved(name: str) -> float:
-        return sum(map(attrgetter(name), after)) - sum(map(attrgetter(name), before))
-
-    if any(changes := [moved(name) for name in _SUMS.names]):
-        yield pd.DataFrame([(*key[: len(MONTH_KEY)], *changes)], columns=_MONTH_SUMS.names)
+        shown = [*YEAR_KEY, *self.figures, *RECORD_COLUMNS, *EXTREME_DAY_COLUMNS]
+        return self.table.read().select(*shown).withColumnsRenamed(EXTREME_DAY_COLUMNS)
 
 
 class MonthlySummary(StreamJob):
     """Monthly temperature and precipitation in which a correction replaces the earlier reading.
 
-    An unclean correction withdraws the reading, and a month without readings is removed. State is
-    kept per site and month, so it holds at most 31 readings however large the city is.
+    An unclean correction withdraws the reading, and a month without readings is removed. The state
+    is the standing version of each reading. A batch stores those that it touches and adds up their
+    cities' months afresh, reading no other months.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, location: str, ranges: Ranges = VALID_RANGES) -> None:
         super().__init__(spark, location, ranges)
+        self.readings = self._keyed_table("standing_readings", _READINGS, READING_KEY, ["date"])
         self.table = self._keyed_table("monthly_summary", MONTHLY_FIGURES, MONTH_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        counts = is_clean(stream, self.ranges)
-        version = {
-            "day": F.dayofmonth("date"),
-            "received": F.unix_micros("received_at"),
-            "update_id": F.col("update_id"),
-            "row_count": counts.cast("long"),
-            "temp_sum": F.when(counts, F.col("temp_avg")).otherwise(0.0),
-            "precipitation_sum": F.when(counts, F.col("precipitation")).otherwise(0.0),
-        }
-        versions = stream.select(*READING_KEY, "year", "month", *named(version))
-        return (
-            thin_out(versions, READING_KEY, ["received", "update_id"])
-            .drop("date")
-            .groupBy(*MONTH_KEY, "lat", "lon")
-            .applyInPandasWithState(
-                _revise_site_month,
-                _MONTH_SUMS,
-                schema_of(standing=ArrayType(_VERSION)),
-                self.output_mode,
-                GroupStateTimeout.NoTimeout,
-            )
-        )
+        checked = stream.withColumn("is_clean", is_clean(stream, self.ranges))
+        return standing_updates(checked.select(*_READINGS.names, *UPDATE_ORDER))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         keys = list(MONTH_KEY)
-        touched = self.table.read().join(batch.select(*keys).distinct(), keys, "left_semi")
-        months = (
-            touched.select(*_MONTH_SUMS.names)
-            .unionByName(batch)
-            .groupBy(*keys)
-            .agg(
-                F.sum("row_count").alias("row_count"),
-                exact_sum("temp_sum").alias("temp_sum"),
-                exact_sum("precipitation_sum").alias("precipitation_sum"),
-            )
-            .withColumns(
-                {"avg_temp": mean_of("temp_sum"), "precipitation": total_of("precipitation_sum")}
-            )
-        )
-        has_readings = F.col("row_count") > 0
+        self.readings.merge(batch, batch_id=batch_id)
+        touched = batch.select(*keys).distinct()
+        standing = self.readings.read().where(in_months_of(batch) & F.col("is_clean"))
+        sums = totals(standing.join(touched, keys, "left_semi"), keys, "temp_sum", "precipitation_sum")
+        figures = {"avg_temp": mean_of("temp_sum"), "precipitation": total_of("precipitation_sum")}
+        months = checkpoint(sums.withColumns(figures).join(touched, keys, "right"))
+        has_readings = F.col("row_count").isNotNull()
         self.table.merge(months.where(has_readings), months.where(~has_readings), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("temp_sum", "precipitation_sum")
+        return self.table.read()

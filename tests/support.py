@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 from unittest import mock
@@ -158,15 +159,31 @@ class Stopped(Exception):
 
 
 def stop_before_commit(*locations: str):
-    """A context in which writes below ``locations`` stop after their files, before their marker."""
-    create_marker = filesystem.create_marker
+    """A context in which writes below ``locations`` stop after their files, before they count."""
 
-    def create_or_stop(spark, marker: str) -> None:
-        if marker.startswith(tuple(f"{location}/" for location in locations)):
-            raise Stopped(marker)
-        create_marker(spark, marker)
+    def guarded(action):
+        def act_or_stop(spark, *paths: str) -> None:
+            target = re.sub(r"/_([^/]+)\.work/", r"/\1/", paths[-1])
+            if target.startswith(tuple(f"{location}/" for location in locations)):
+                raise Stopped(target)
+            action(spark, *paths)
 
-    return mock.patch.object(filesystem, "create_marker", create_or_stop)
+        return act_or_stop
+
+    commits = {name: guarded(getattr(filesystem, name)) for name in ("create_marker", "move")}
+    return mock.patch.multiple(filesystem, **commits)
+
+
+def stop_after_moves(count: int):
+    """A context in which a job stops once it has renamed ``count`` files or folders."""
+    move, allowed = filesystem.move, iter(range(count))
+
+    def move_or_stop(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise Stopped
+        move(*arguments)
+
+    return mock.patch.object(filesystem, "move", move_or_stop)
 
 
 def connected_sets(nodes: Iterable, neighbours) -> list[set]:

@@ -10,7 +10,16 @@ import pytest
 from skyledger.cli import main
 from skyledger.schemas import FEED
 from skyledger.streaming.results import LatestConditions
-from tests.support import arrow_table, daily, observation, payload, station, update, write_tables
+from tests.support import (
+    arrow_table,
+    daily,
+    observation,
+    payload,
+    station,
+    tuples,
+    update,
+    write_tables,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -49,11 +58,27 @@ def test_the_jobs_run_one_by_one(call, data_dir, tmp_path):
     shown = call("show", "city_avg_temp", *root, "--city", "Low")
     assert "21.5" in shown and "High" not in shown
     assert "High" in call("show", "overview", *root)
+    assert json.loads(call("export", *root, "--to", tmp_path / "site"))["wind_stats"] == 2
 
 
-def test_corrections_are_merged(call, data_dir, tmp_path):
-    report = json.loads(call("correct", "--data", data_dir, "--table", tmp_path))
-    assert report == {"inserted_keys": 1, "replaced_keys": 0, "total_rows": 1}
+def test_the_feed_is_merged_into_a_table_of_its_own(call, data_dir, tmp_path):
+    report = json.loads(call("merge", "--data", data_dir, "--table", tmp_path))
+    assert report == {"inserted_keys": 1, "replaced_keys": 0}
+
+
+def test_a_correction_reaches_sql_users_with_the_next_run(spark, call, data_dir, tmp_path):
+    # Made up: a reading with a unit, which is no number, and one whose latitude lacks its ".0".
+    rows = [observation("Low", "2026-01-02", temp_avg="2.5F"), observation("Low", "2026-01-01")]
+    rows[1] |= {"temp_avg": 21.5, "lat": 30}
+    lines = [",".join(map(str, fields)) for fields in (rows[0], *map(dict.values, rows))]
+    (tmp_path / "old.csv").write_text("\n".join(lines), encoding="utf-8")
+    places = ("--data", data_dir, "--root", tmp_path)
+
+    call("run", *places, "--initial", tmp_path / "old.csv", "--database", "served")
+    assert tuples(spark.table("served.city_avg_temp")) == [("Low", 2026, 21.5)]
+    call("correct", *places)
+    call("run", *places)
+    assert tuples(spark.table("served.city_avg_temp")) == [("Low", 2026, 10.0)]
 
 
 def test_a_query_can_be_exported(call, data_dir, tmp_path):

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import math
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from skyledger.operators.corrections import annual_results
-from skyledger.plans import analyse, clean, collect, corrections, load, publish, run, store
+from skyledger.plans import analyse, clean, collect, corrections, load, publish, run, store, vet
 from skyledger.plans.layout import Layout
 from skyledger.results import RESULTS, STORED_RESULTS
 from skyledger.schemas import FEED, PAYLOADS, RESPONSES, STATIONS
 from skyledger.sources.csv_files import csv_table, write_observations_csv
+from skyledger.sources.datasets import Dataset
 from skyledger.sources.inputs import read_inputs
-from skyledger.sources.tables import Table
 from tests.support import (
     Stopped,
     assert_rows,
@@ -25,6 +28,7 @@ from tests.support import (
     payload,
     response,
     station,
+    stop_after_moves,
     stop_before_commit,
     tuples,
     update,
@@ -63,13 +67,43 @@ def raw_cities(spark, layout) -> str:
     return "".join(sorted(row.city for row in csv_table(spark, layout.raw).read().collect()))
 
 
+def write_plain_csv(file: Path, rows: list[dict]) -> None:
+    file.parent.mkdir(exist_ok=True)
+    with file.open("w", encoding="utf-8", newline="") as text:
+        csv.writer(text).writerows([rows[0].keys(), *(row.values() for row in rows)])
+
+
+def read_plain_csv(folder: str) -> list[tuple]:
+    texts = [file.read_text(encoding="utf-8") for file in Path(folder).glob("[!_.]*")]
+    rows = [row for text in texts for row in csv.DictReader(text.splitlines())]
+    return sorted((row["city"], row["temp_avg"]) for row in rows)
+
+
+@pytest.mark.parametrize("name", ["", "older.csv"], ids=["a file", "a folder"])
+def test_plain_csv_at_the_raw_location_is_taken_over(layout, stations, payloads, name):
+    old = [observation("A", temp_avg="2.5F")] * 2 + [observation("Retired", temp_avg=" +7")]
+    write_plain_csv(Path(layout.raw) / name, old)
+    reports = [clean.collect_and_clean(stations, payloads, layout).collected for _ in range(2)]
+    assert [(report.collected_rows, report.total_rows) for report in reports] == [(2, 5), (0, 5)]
+    assert read_plain_csv(layout.raw) == [*[("A", "2.5F")] * 2, *[("B", "10.0")] * 2, ("Retired", " +7")]
+    assert read_plain_csv(layout.clean) == [("B", "10.0"), ("Retired", " +7")]
+
+
+def test_a_rerun_with_nothing_to_collect_finishes_a_stopped_move(spark, layout, stations, payloads):
+    with stop_after_moves(1), pytest.raises(Stopped):
+        csv_table(spark, layout.raw).append(frame(spark, map(observation, "AB")))
+    assert collect.collect_observations(stations, payloads, layout).collected_rows == 0
+    assert read_plain_csv(layout.raw) == [("A", "10.0"), ("B", "10.0")]
+
+
 def test_a_second_collection_leaves_the_raw_table_alone(spark, layout, stations, payloads, initial):
     first = collect.collect_observations(stations, payloads, layout, initial)
-    versions = csv_table(spark, layout.raw).versions()
+    files = sorted(Path(layout.raw).iterdir())
     second = collect.collect_observations(stations, payloads, layout, initial)
-    assert (first, second) == (collect.CollectReport(1, 2, 3, 1), collect.CollectReport(0, 0, 3, 1))
-    assert csv_table(spark, layout.raw).versions() == versions
-    rejected = Table(spark, layout.rejected_payloads, load.REJECTED_PAYLOADS).read()
+    assert first == collect.CollectReport(1, 2, 3, 1, existing_rows=1)
+    assert second == collect.CollectReport(0, 0, 3, 1, existing_rows=3)
+    assert sorted(Path(layout.raw).iterdir()) == files
+    rejected = Dataset(spark, layout.rejected_payloads, load.REJECTED_PAYLOADS).read()
     assert tuples(rejected.select("payload_id", "verdict")) == [(2, "bad_date")]
 
 
@@ -142,14 +176,24 @@ def test_a_rerun_repairs_a_stop_between_raw_and_clean(spark, layout, stations, p
 def test_publishing_replaces_every_year_of_the_older_copy(spark, layout, initial):
     publish.publish_dataset(frame(spark, [observation("old", "2019-05-05")]), layout.published)
     write_observations_csv(initial, layout.clean)
-    report = publish.publish_clean_csv(spark, layout.clean, layout.published)
-    assert (report.row_count, len(report.superseded)) == (1, 1)
-    assert_rows(publish.published_dataset(spark, layout.published).read(), initial)
+    report = publish.publish_clean_csv(spark, layout)
+    assert (report.row_count, len(report.retired)) == (1, 1)
+    assert_rows(spark.read.parquet(layout.published).select(*initial.columns), initial)
+    assert [folder.name for folder in Path(layout.published).glob("year=*")] == ["year=2024"]
+
+
+def test_a_clean_row_with_an_unreadable_field_is_set_aside_not_published(spark, layout):
+    rows = [observation(), observation(temp_max="2.5F"), {**observation(), "date": "2024-02-30"}]
+    write_plain_csv(Path(layout.clean), rows)
+    report = publish.publish_clean_csv(spark, layout)
+    assert (report.row_count, report.rejected_rows) == (1, 2)
+    problems = spark.read.parquet(layout.rejected_rows).select("problem")
+    assert_rows(problems, [("bad_temp_max",), ("bad_date",)])
 
 
 def test_publishing_without_clean_input_fails_clearly(spark, layout):
     with pytest.raises(FileNotFoundError, match="run the clean job first"):
-        publish.publish_clean_csv(spark, layout.clean, layout.published)
+        publish.publish_clean_csv(spark, layout)
 
 
 def test_a_copy_that_reads_back_short_is_not_published(spark, layout, initial, monkeypatch):
@@ -164,7 +208,7 @@ def test_analysis_sets_damaged_lines_aside_or_fails_if_strict(spark, layout):
     write_observations_csv(frame(spark, [observation(), observation(pressure=None)]), layout.clean)
     report = analyse.run_all_analyses(spark, layout.clean, layout.results)
     assert report == analyse.AnalysisReport(1, dict.fromkeys(RESULTS, 1))
-    rejected = Table(spark, f"{layout.results}/rejected_lines", load.REJECTED_LINES).read().first()
+    rejected = Dataset(spark, f"{layout.results}/rejected_lines", load.REJECTED_LINES).read().first()
     assert rejected.problem == "bad_pressure" and rejected.line.startswith("A,2024-01-01")
     with pytest.raises(load.MalformedInputError):
         analyse.run_all_analyses(spark, layout.clean, layout.results, strict=True)
@@ -182,7 +226,7 @@ def test_storing_upserts_the_last_row_of_a_key_and_skips_missing_results(spark,
     report = store_run("city_avg_temp", ("A", 2024, 9.0), ("C", 2024, 3.0), ("A", 2024, 2.0))
     store_run("city_humidity", ("A", 2024, 50.0))
     assert report == store.StoreReport({"city_avg_temp": 2}, list(STORED_RESULTS[1:]))
-    assert {folder.name for folder in (tmp_path / "tables").iterdir()} == set(STORED_RESULTS)
+    assert {folder.name for folder in tmp_path.glob("tables/[!_]*")} == set(STORED_RESULTS)
     assert_rows(
         store.read_result_tables(spark, str(tmp_path / "tables"))["city_avg_temp"],
         [("A", 2024, 2.0), ("B", 2024, 1.0), ("C", 2024, 3.0)],
@@ -190,6 +234,8 @@ def test_storing_upserts_the_last_row_of_a_key_and_skips_missing_results(spark,
     store.expose_result_tables(spark, str(tmp_path / "tables"), "stored")
     assert tuples(spark.table("stored.city_humidity")) == [("A", 2024, 50.0)]
     assert spark.table("stored.wind_stats").schema == RESULTS["wind_stats"].schema
+    store_run("city_humidity", ("A", 2024, 60.0))
+    assert tuples(spark.table("stored.city_humidity")) == [("A", 2024, 60.0)]
 
 
 def test_a_run_only_warns_when_publishing_and_storing_fail(spark, layout, stations, payloads):
@@ -216,7 +262,7 @@ def test_feed_parts_can_be_applied_in_any_order_and_survive_a_stop(spark, tmp_pa
     newer = frame(spark, [update(2, 5, humidity=None), update(3, 5, "C")], FEED)
     older = frame(spark, [update(9, 1, humidity=1.0)], FEED)
     report = corrections.upsert_observations(newer, location, initial)
-    assert report == corrections.UpsertReport(inserted_keys=1, replaced_keys=1, total_rows=4)
+    assert report == corrections.UpsertReport(inserted_keys=1, replaced_keys=1)
     with stop_before_commit(location), pytest.raises(Stopped):
         corrections.upsert_observations(frame(spark, [update(10, 9, "D")], FEED), location)
     corrections.upsert_observations(older, location, initial)
@@ -225,6 +271,8 @@ def test_feed_parts_can_be_applied_in_any_order_and_survive_a_stop(spark, tmp_pa
         merged.select("city", "humidity", "update_id"),
         [("A", None, 2), ("B", 50.0, None), ("B", 50.0, None), ("C", 50.0, 3)],
     )
+    files = corrections.corrected_observations(spark, location).files
+    assert [files.read([version]).count() for version in files.versions()] == [4, 1]
 
 
 def test_refreshed_results_equal_a_full_recomputation(spark, awkward_dir, tmp_path):
@@ -239,3 +287,23 @@ def test_refreshed_results_equal_a_full_recomputation(spark, awkward_dir, tmp_pa
     assert_rows(stored.read(), annual_results(merged))
     written = stored.files.read(stored.files.versions()[1:])
     assert written.count() == report.where("outcome != 'unchanged'").count()
+
+
+def test_vetting_gives_each_row_the_first_verdict_that_applies(spark, layout):
+    stuck = [observation("stuck", day("2024-03-01", n), lat=50.0) for n in range(5)]
+    cases = [
+        (observation("range", humidity=None, temp_max=1.0), "out_of_range"),
+        (observation("twice", temp_max=9.9), "implausible"),
+        (observation("twice"), "kept"),
+        (observation("twice"), "copy"),
+        (observation("warm", temp_avg=16.1, temp_max=20.0), "outlier"),
+        (observation("mild", temp_avg=16.0, temp_max=20.0), "kept"),
+        *[(observation("torn", weather=label), "conflict") for label in ("晴", "晴", "雾")],
+        *zip(stuck, ["kept", "stuck", "stuck", "stuck", "stuck"]),
+    ]
+    report = vet.build_vetted_dataset(frame(spark, [row for row, _ in cases]), layout)
+    assert report.verdicts == Counter(verdict for _, verdict in cases)
+    kept = [tuple(row.values()) for row, verdict in cases if verdict == "kept"]
+    others = [(*row.values(), verdict) for row, verdict in cases if verdict != "kept"]
+    assert_rows(spark.read.parquet(layout.vetted), kept)
+    assert_rows(spark.read.parquet(layout.quarantine), others)

@@ -8,17 +8,29 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from skyledger.operators import dashboard, normalize, relational, sensor_checks, summaries
+from skyledger.models import imputation, unusual_days
+from skyledger.operators import (
+    collection,
+    corrections,
+    dashboard,
+    normalize,
+    relational,
+    sensor_checks,
+    summaries,
+)
+from skyledger.operators.payloads import usable_payloads
 from skyledger.plans.publish import publish_dataset, published_dataset
-from skyledger.queries import climate, results, spatial
+from skyledger.queries import climate, quality, results, spatial
 from skyledger.queries.common import read_clean
 from skyledger.results import RESULTS
 from skyledger.schemas import FEED, STATIONS
 from skyledger.session import session_settings
 from skyledger.sources.inputs import read_inputs
-from skyledger.sources.scratch import checkpoint
+from skyledger.sources.scratch import checkpoint, materialize
+from skyledger.spatial import grids
 from skyledger.streaming.job import thin_out
-from tests.support import assert_rows, frame, observation, station, update
+from skyledger.streaming.results import AnnualResults
+from tests.support import assert_rows, day, frame, observation, station, update
 
 # As on a cluster where nothing is small enough to broadcast and a hot key exceeds the skew limit.
 LARGE_DATA_SETTINGS = {
@@ -26,6 +38,7 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -70,6 +83,38 @@ def test_stations_are_broadcast_only_while_they_are_small(spark, small_dir, plan
         assert "Broadcast" not in plan_of(normalize.normalize_observations(*inputs))
 
 
+def test_the_sample_is_cut_in_every_task_before_any_shuffle(spark, small_dir, plan_of):
+    plan = plan_of(climate.stratified_day_sample(spark, small_dir))
+    down_to_the_scan = re.search(r"WindowGroupLimit .* 30, Partial(?s:.*?)FileScan", plan)[0]
+    assert "Exchange" not in down_to_the_scan
+
+
+def test_whole_rows_are_compared_only_for_repeated_readings(spark, small_dir, plan_of):
+    plan = plan_of(quality.duplicate_days(spark, small_dir))
+    assert re.search(r"Exchange hashpartitioning\(.*weather.*\n.*Aggregate.*\n.*LeftSemi", plan)
+
+
+def test_payload_arrays_are_not_sorted_to_find_the_first(spark, small_dir, plan_of):
+    payloads, stations = read_inputs(spark, small_dir, "payloads", "stations")
+    plan = plan_of(collection.first_payloads(usable_payloads(payloads), stations))
+    assert not re.search("Sort|hashpartitioning", plan)
+
+
+def test_backfill_reads_only_the_months_and_cities_of_its_candidates(spark, small_dir, plan_of):
+    (raw,) = read_inputs(spark, small_dir, "observations")
+    days = frame(spark, [observation("A", date) for date in ("2023-12-31", "2024-01-05", "2024-06-09")])
+    plan = plan_of(collection.missing_days(days.selectExpr("*", "1 payload_id", "1 seq"), raw))
+    assert "GreaterThanOrEqual(date,2023-12-01),LessThanOrEqual(date,2024-01-31)" in plan
+    assert "GreaterThanOrEqual(date,2024-06-01),LessThanOrEqual(date,2024-06-30)" in plan
+    assert "LeftSemi" in plan
+
+
+def test_a_batch_of_observations_is_hash_aggregated(spark, small_dir, tmp_path, plan_of):
+    (raw,) = read_inputs(spark, small_dir, "observations")
+    below_shuffle = plan_of(AnnualResults(spark, str(tmp_path)).reduce(raw)).rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in below_shuffle and "Sort" not in below_shuffle
+
+
 def hot_rows(spark, **values):
     """Many rows of one city on one day."""
     usual = {name: F.lit(value) for name, value in observation().items()}
@@ -101,6 +146,35 @@ def test_a_crowded_cell_is_split_when_it_meets_its_median(spark, plan_of):
         assert "skew=true" in plan_of(outliers)
 
 
+def _changed_results(rows):
+    feed = frame(rows.sparkSession, [update(1, 0, date="2024-01-02")], FEED)
+    return corrections.changed_results(corrections.annual_results(rows), rows, feed)
+
+
+def _neighbour_correlation(rows):
+    cities = rows.withColumn("city", F.col("temp_avg").cast("string"))
+    days = cities.union(cities.withColumn("date", F.date_add("date", 1)))
+    return grids.neighbour_correlation(days, cities.select("city", "lat", "lon"), min_days=1)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        unusual_days.unusual_day_scores,
+        imputation.impute_humidity,
+        _changed_results,
+        _neighbour_correlation,
+    ],
+)
+def test_a_hot_group_is_split_when_it_meets_its_statistics(spark, plan_of, operator):
+    date = F.when(F.col("id") < 100, day("2024-01-01")).otherwise(day("2024-01-15"))
+    rows = materialize(hot_rows(spark, temp_avg=F.col("id") / 1000, date=date).drop("id"))
+    with session_settings(spark, LARGE_DATA_SETTINGS):
+        result = operator(rows)
+        assert result.toArrow().num_rows
+        assert "skew=true" in plan_of(result)
+
+
 def test_a_group_that_spans_many_ranges_is_numbered_without_gaps(spark):
     rows = spark.range(5000).withColumn("key", F.greatest(F.col("id") % 10, F.lit(6)))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

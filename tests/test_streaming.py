@@ -173,3 +173,25 @@ def test_a_late_row_shortens_or_removes_a_silence(spark, tmp_path):
     assert_rows(silences, [("A", hour(0), hour(96.5), 96.5), ("B", hour(1), None, 95.5)])
     silences = landing.deliver_with_a_stop(update(4, 48, humidity=None), update(5, 48.5, "B"))
     assert_rows(silences, [("A", hour(48), hour(96.5), 48.5)])
+
+
+def test_a_late_row_joins_two_stretches_and_an_earlier_one_moves_their_start(spark, tmp_path):
+    landing = Landing(spark, tmp_path, SilentStations)
+    assert landing.deliver(update(1, 100), update(2, 190), update(3, 300)).count() == 2
+    silences = landing.deliver(update(4, 145), update(5, 60), update(6, 11.5))
+    assert_rows(silences, [("A", hour(11.5), hour(60), 48.5), ("A", hour(190), hour(300), 110.0)])
+
+
+@pytest.mark.parametrize(
+    "job_type, tables", [(MonthlySummary, ["readings", "table"]), (SilentStations, ["table"])]
+)
+def test_a_batch_writes_only_its_own_changes_however_long_the_history(
+    spark, tmp_path, job_type, tables
+):
+    landing = Landing(spark, tmp_path, job_type)
+    landing.deliver(*[update(n, 50 * n, "AB"[n % 2], day("2020-01-01", 9 * n)) for n in range(200)])
+    landing.deliver(update(200, 50 * 198 + 1))
+    for name in tables:
+        files = getattr(landing.new_job(), name).files
+        history, latest = (files.read([version]).count() for version in files.versions())
+        assert history > 100 and latest == 1
