@@ -29,12 +29,13 @@ def _text_at(value: Column, path: str) -> Column:
     if not rest:
         return plain
     items = F.try_variant_get(value, f"$.{head}", "array<variant>")
-    return F.coalesce(F.array_join(F.transform(items, lambda item: _text_at(item, rest)), ""), plain)
+    texts = F.transform(items, lambda item: _text_at(item, rest))
+    return F.coalesce(F.array_join(texts, ""), plain)
 
 
 def _turn(role: Column, text: Column) -> Column:
-    nothing = F.lit("")
-    return F.struct(F.coalesce(role, nothing).alias("role"), F.coalesce(text, nothing).alias("text"))
+    role, text = (F.coalesce(part, F.lit("")) for part in (role, text))
+    return F.struct(role.alias("role"), text.alias("text"))
 
 
 def _lookup(table: Mapping[str, str], key: Column) -> Column:
@@ -76,8 +77,8 @@ class Messages:
         """The turns that this takes from a parsed record."""
 
         def turn(message: Column) -> Column:
-            role = _text_at(message, self.role)
-            return _turn(F.coalesce(_lookup(self.role_names, role), role), _text_at(message, self.text))
+            role, text = _text_at(message, self.role), _text_at(message, self.text)
+            return _turn(F.coalesce(_lookup(self.role_names, role), role), text)
 
         if self.items is None:
             return F.array(turn(record))
@@ -108,7 +109,7 @@ def _with_parents(path: str) -> list[str]:
 
 
 _SYSTEM = Fields("system", ("system",), skip_if_empty=True)
-_SPEAKERS = {"human": "user", "gpt": "assistant"}
+_SPEAKERS = Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})
 
 
 def _exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
@@ -120,7 +121,7 @@ LAYOUTS = (
     Layout("turn", (Messages(None, "role", "text"),)),
     Layout("messages", (_SYSTEM, Messages("messages", "role", "content")), ("system",)),
     Layout("message_parts", (_SYSTEM, Messages("messages", "role", "content[].text")), ("system",)),
-    Layout("speakers", (_SYSTEM, Messages("conversations", "from", "value", _SPEAKERS)), ("system",)),
+    Layout("speakers", (_SYSTEM, _SPEAKERS), ("system",)),
     _exchange("completion", ("prompt",), "completion"),
     _exchange("response", ("prompt",), "response"),
     _exchange("question", ("question", "context"), "answer"),
@@ -165,7 +166,8 @@ def classify_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     ``records`` has ``conv_id``, a ``position`` within the conversation and a JSON ``record``; other
     columns are ignored. The fingerprint covers the paths that any layout names, so the order of
     fields and extra ones do not matter. If a record is null, not JSON or of no known layout, its
-    ``layout`` and ``turns`` are null, and ``paths`` shows what a new layout would have to read.
+    ``layout`` and ``turns`` are null, and ``paths`` shows what a new layout would have to read. The
+    same holds for a text of over 20 million characters, which Spark's JSON parser refuses.
     """
     known = sorted({path for layout in layouts for shape in layout.shapes() for path in shape})
     depth = max(path.count(".") for path in known) + 1

@@ -49,8 +49,9 @@ def format_chats(
     ``trained_role``. A conversation is one row unless it runs past ``positions_per_part``: then its
     parts are built by different tasks, and their texts in order of ``part`` are the whole.
 
-    Turns are ordered by position, nulls last, then by place, role and text. Repeated turns all stay,
-    null roles and texts are empty, null ids form one conversation, and other columns are ignored.
+    Turns are ordered by position, nulls last, then by place, role and text. Repeated turns all
+    stay, null roles and texts are empty, null ids form one conversation, and other columns are
+    ignored.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     position = F.coalesce("position", F.lit((1 << 63) - 1))
@@ -58,7 +59,9 @@ def format_chats(
     pieces = turns.select("conv_id", part.alias("part"), position.alias("at"), "place", role, text)
     pieces = pieces.withColumn("body", escape(F.col("text"))).withColumn(
         "piece",
-        F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END), "body", F.lit(TURN_END)),
+        F.concat(
+            F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END), "body", F.lit(TURN_END)
+        ),
     )
 
     in_order = Window.partitionBy("conv_id", "part").orderBy("at", "place", "role", "text")

@@ -88,7 +88,7 @@ class _Partition:
 
 @dataclass(frozen=True)
 class _ItemIndex:
-    """A block of benchmark items: their distinct shingles, and their partitions by shingle width."""
+    """A block of benchmark items: their distinct shingles, and partitions by shingle width."""
 
     item_ids: pa.Array
     shingles: np.ndarray
@@ -143,8 +143,8 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` for each benchmark item that a document holds.
 
-    ``benchmark`` has ``item_id`` and ``text``. It is indexed in blocks of about ``block_chars``, and
-    each block is sent to one scan of all documents, which are never shuffled.
+    ``benchmark`` has ``item_id`` and ``text``. It is indexed in blocks of about ``block_chars``,
+    and each block is sent to one scan of all documents, which are never shuffled.
 
     Null and empty texts match nothing. Repeated items count once, while repeated documents are each
     reported. Null ids are reported as null, and other columns are ignored.
@@ -166,6 +166,9 @@ def find_leaks(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """The rows, with all their columns, whose id has no leak. Rows of one id, or none, go together."""
+    """The rows, with all their columns, whose id has no leak.
+
+    Rows that share an id, or have none, stay or go together.
+    """
     leaked = materialize(find_leaks(documents, benchmark, settings).select("doc_id").distinct())
     return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")

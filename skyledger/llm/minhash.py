@@ -140,14 +140,15 @@ def near_duplicate_classes(
     Documents link if a band of their signatures is equal and the exact Jaccard similarity of their
     shingles is at least ``threshold``. The default bands miss one pair in 14,000 at exactly 0.8.
 
-    Exact copies are searched once. Null and empty texts form one class. Repeated rows all come back,
-    other columns are ignored, and a null id takes part in links but names no class.
+    Exact copies are searched once. Null and empty texts form one class. Repeated rows all come
+    back, other columns are ignored, and a null id takes part in links but names no class.
     """
     sketch = text_function(
         partial(_sketches, width=shingle_words, bands=bands, band_rows=band_rows),
         "struct<node long, size long, keys array<long>>",
     )
-    rows = materialize(documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
+    sketched = documents.select("doc_id", sketch("text").alias("sketch"))
+    rows = materialize(sketched.select("doc_id", "sketch.*"))
     nodes = rows.groupBy("node", "size").agg(
         F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")
     )
@@ -160,8 +161,8 @@ def near_duplicate_classes(
     sets = materialize(
         documents.select("doc_id", "text")
         .join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-        .select(named_set("text").alias("s"))
-        .select("s.*")
+        .select(named_set("text").alias("found"))
+        .select("found.*")
         .dropDuplicates(["node"])
     )
     links = _bucket_links(members, sets, threshold)

@@ -48,7 +48,7 @@ class Vocabulary:
 
     @classmethod
     def from_file(cls, path: str, alpha: float = 1.0) -> Vocabulary:
-        """Load a model with byte fallback. A piece weighs its probability to the power ``alpha``."""
+        """Load a model with byte fallback. A piece weighs its chance to the power ``alpha``."""
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         byte_ids = [model.piece_to_id(f"<0x{value:02X}>") for value in range(_BYTES)]
@@ -121,7 +121,9 @@ class Lattice:
     piece_lengths: np.ndarray
 
     @classmethod
-    def filter_forward(cls, vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray) -> Lattice:
+    def filter_forward(
+        cls, vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray
+    ) -> Lattice:
         """Build the lattice of non-empty stretches. They all advance by one byte per step."""
         _, depth = spread(np.diff(bounds))
         last = np.argsort(depth, kind="stable")
@@ -145,7 +147,9 @@ class Lattice:
         chance[first_edges[1:] - 1] = np.inf
         return cls(state_of[bounds[1:] - 1], first_edges, source, piece, chance, vocabulary.lengths)
 
-    def sample_backward(self, stretch: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    def sample_backward(
+        self, stretch: np.ndarray, ends: np.ndarray, seeds: np.ndarray
+    ) -> np.ndarray:
         """Spell a text in which the stretch ``stretch[i]`` ends before byte ``ends[i]``.
 
         Returns, for each byte, the piece that ends there or -1. The draw for a byte depends only on

@@ -68,9 +68,9 @@ def encode_pieces(
         _SLICE_BYTES,
     )
     row_seed = F.xxhash64(F.lit(seed), "doc_id")
-    return documents.select("doc_id", encode("text", row_seed).alias("found")).select(
-        "doc_id", "found.piece_ids", F.size("found.piece_ids").alias("n_pieces"), "found.is_lossless"
-    )
+    encoded = documents.select("doc_id", encode("text", row_seed).alias("found"))
+    n_pieces = F.size("found.piece_ids").alias("n_pieces")
+    return encoded.select("doc_id", "found.piece_ids", n_pieces, "found.is_lossless")
 
 
 def decode_pieces(piece_ids: Column, model_path: str) -> Column:

@@ -94,9 +94,9 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that hold a benchmark item, with the item and the share of it that they hold."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.find_leaks(documents, benchmark)
+    """The documents that hold a benchmark item, with the item and the share that they hold."""
+    documents = read_table(spark, data_dir, "documents")
+    return decontamination.find_leaks(documents, read_table(spark, data_dir, "benchmark"))
 
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removal of repeated passages, found as equal spans of consecutive sentences (Raffel et al., 2020).
+"""Removal of repeated passages, found as equal spans of sentences (Raffel et al., 2020).
 
 Only span hashes and document ids are shuffled to find the first holder of each span. The texts are
 then read again and cut.
@@ -104,9 +104,9 @@ def remove_repeated_spans(
     """Every row, with repeated passages cut from ``text`` and counted in ``removed_sentences``.
 
     A span starts at each sentence and has ``span_sentences`` sentences, or fewer if they reach
-    ``min_words`` sooner. Spans are equal if their words are. The first occurrence, by ``doc_id`` and
-    then by position, stays. Sentences under any later one go, provided that they make up a passage
-    of ``min_words``: a few short sentences recur by chance. Zero turns both allowances off.
+    ``min_words`` sooner. Spans are equal if their words are. The first occurrence, by ``doc_id``
+    and then by position, stays. Sentences under any later one go, provided that they make up a
+    passage of ``min_words``: a few short sentences recur by chance. Zero turns both allowances off.
 
     Null and empty texts stay as they are, and a text that is all repeats becomes empty. Rows that
     share an id do not cut each other, and null ids come last. Other columns pass through, except

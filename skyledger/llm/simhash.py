@@ -33,8 +33,8 @@ _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
 def _fingerprint(text: bytes, width: int) -> bytes:
     words = text.lower().split()
-    shingles = zip(*(words[start:] for start in range(min(width, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), ">u8")
+    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(width, len(words))))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), ">u8")
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
@@ -47,8 +47,9 @@ def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64 bits, as a long, that are set in over half of the XXH64 hashes of a text's shingles.
 
-    Words lie between ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle
-    has one shingle of them all. A text that is null or has no words has the fingerprint zero.
+    Words lie between ASCII white space, with A-Z lower-cased. A text with fewer words than a
+    shingle has one shingle of them all. A text that is null or has no words has the fingerprint
+    zero.
     """
     return text_function(partial(_fingerprints, width=shingle_words), "long")(text)
 

@@ -107,7 +107,7 @@ class TextEncoder:
         return pa.concat_arrays(found)
 
     def _with_added_tokens(self, texts: pa.Array, ids: pa.ListArray) -> pa.ListArray:
-        """Added tokens match before case is folded, so texts that may hold one are encoded whole."""
+        """Added tokens match before case is folded, so a text with one is encoded whole."""
         added = self.tokenizer.get_added_tokens_decoder().values()
         if not added:
             return ids

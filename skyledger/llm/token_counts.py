@@ -46,7 +46,9 @@ class _Encoder:
         token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         token_bytes[list(ranks.values())] = list(map(len, ranks))
         name = Path(path).name
-        encoding = tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding(
+            name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
         return cls(encoding, token_bytes)
 
     def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,7 +77,8 @@ def _allocate(
     section, token = section[is_contested], token[is_contested]
     begin = np.maximum(starts[section], token_starts[token])
     end = np.minimum(ends[section], token_ends[token])
-    order = np.lexsort((section, {"largest": begin - end, "first": begin, "last": -end}[rule], token))
+    precedence = {"largest": begin - end, "first": begin, "last": -end}[rule]
+    order = np.lexsort((section, precedence, token))
     losers = section[order][np.diff(token[order], prepend=-1) == 0]
     return touched - np.bincount(losers, minlength=len(starts)), claims
 
@@ -120,7 +123,7 @@ def count_tokens(
     rule: str = "largest",
     pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, ``crossing_tokens``, ``outside_tokens`` and ``sections``.
+    """Per row: ``doc_id``, ``n_tokens``, ``crossing_tokens``, ``outside_tokens`` and ``sections``.
 
     ``ranks_path`` is a tiktoken rank file. ``sections`` is an array of (name, start, end) in code
     points from 0, the end excluded; by default they are the text's sentences. Sections may overlap

@@ -66,9 +66,10 @@ def write_token_files(
 ) -> None:
     """Encode every whole text, add ``end_id`` to each, and write them to a new folder.
 
-    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. There are at most as many shards
-    as shuffle partitions. A null or empty text is just ``end_id``. Repeated rows are all written;
-    null ids come first and equal ids are ordered by a hash of the text. Other columns are ignored.
+    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. There are at most as many
+    shards as shuffle partitions. A null or empty text is just ``end_id``. Repeated rows are all
+    written; null ids come first and equal ids are ordered by a hash of the text. Other columns are
+    ignored.
     """
     encoder = TextEncoder.from_file(tokenizer_path)
     order = ["doc_id", F.xxhash64("text")]
@@ -108,8 +109,8 @@ def read_token_files(
 ) -> DataFrame:
     """Each document's ``doc_id``, its ``ids`` and ``start``, the number of ids before it.
 
-    ``ids`` is an array, or little-endian unsigned 32-bit integers if ``as_bytes``. With an inclusive
-    ``id_range``, only the frames and blocks that hold those documents are decoded.
+    ``ids`` is an array, or little-endian unsigned 32-bit integers if ``as_bytes``. With an
+    inclusive ``id_range``, only the frames and blocks that hold those documents are decoded.
     """
     frames = spark.read.schema(FRAMES).parquet(location)
     total = F.sum("n_tokens")

@@ -60,7 +60,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both classes' probabilities. Each table has a row per class and a last column for unknowns."""
+    """Probability tables with a row per class, and a last column for all that is not listed."""
 
     settings: ToxicitySettings
     prior_log_odds: float

@@ -84,7 +84,8 @@ def least_linked_ids(ids: list, features: list, is_near) -> list:
     """For each row, the least id that it reaches, by comparing all pairs."""
     rows = range(len(ids))
     least = {}
-    for group in connected_sets(rows, lambda a: [b for b in rows if is_near(features[a], features[b])]):
+    near = [[b for b in rows if is_near(features[a], features[b])] for a in rows]
+    for group in connected_sets(rows, near.__getitem__):
         first = min((ids[row] for row in group if ids[row] is not None), default=None)
         least |= dict.fromkeys(group, first)
     return [least[row] for row in rows]

@@ -33,7 +33,9 @@ def _pairs(turns):
 
 def test_each_record_is_converted_by_the_layout_of_its_fields(spark):
     messages = [{"role": role, "content": text} for role, text in EXCHANGE]
-    parts = [{"role": "user", "content": [{"type": "text", "text": "Q"}, {"text": "?"}]}, messages[1]]
+    parts = [
+        {"role": "user", "content": [{"type": "text", "text": "Q"}, {"text": "?"}]}, messages[1]
+    ]
     speakers = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]
     cases = [
         ({"role": "tool", "text": None}, "turn", [("tool", "")]),
@@ -70,7 +72,9 @@ def test_a_new_layout_is_declared_without_code(spark):
 
 
 def test_the_template_marks_turns_and_masks_the_assistant(spark):
-    formatted = format_chats(canonical_turns(_records(spark, [{"prompt": "Q", "response": "</s>"}])))
+    formatted = format_chats(
+        canonical_turns(_records(spark, [{"prompt": "Q", "response": "</s>"}]))
+    )
     text = "<|im_start|>user<|im_sep|>Q<|im_end|><|im_start|>assistant<|im_sep|><\\/s><|im_end|>"
     assert tuples(formatted) == [(0, 0, text, [{"start": 68, "length": 5}])]
     assert "Python" not in plan_of(formatted)

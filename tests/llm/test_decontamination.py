@@ -62,7 +62,9 @@ def test_leaks_of_the_sample_match_the_plain_search(spark, small_dir):
 def test_only_contaminated_rows_go(spark):
     rows = documents(spark, ODD_DOCUMENTS)
     end_of_long_text = " ".join(prose(0, 60_000).split()[-10:])
-    kept = drop_contaminated(rows, _benchmark(spark, [(1, end_of_long_text), (2, "same row twice")]))
+    kept = drop_contaminated(
+        rows, _benchmark(spark, [(1, end_of_long_text), (2, "same row twice")])
+    )
     assert_rows(kept, [row for row in tuples(rows) if row[0] not in (7, 8)])
 
 

@@ -33,7 +33,9 @@ def _spellings(model: SentencePieceProcessor, text: str) -> list[tuple[int, ...]
 def test_segmentations_are_drawn_in_proportion_to_their_weight(spark, model_path, alpha):
     draws = 20_000
     rows = spark.range(draws).select(F.col("id").alias("doc_id"), F.lit("rain on").alias("text"))
-    seen = Counter(tuple(row[1]) for row in tuples(encode_pieces(rows.coalesce(1), model_path, alpha)))
+    seen = Counter(
+        tuple(row[1]) for row in tuples(encode_pieces(rows.coalesce(1), model_path, alpha))
+    )
     log_weights = Vocabulary.from_file(model_path, alpha).log_weights
     spellings = _spellings(SentencePieceProcessor(model_file=model_path), "▁rain▁on")
     weights = {ids: math.exp(log_weights[list(ids)].sum()) for ids in spellings}
@@ -44,7 +46,9 @@ def test_segmentations_are_drawn_in_proportion_to_their_weight(spark, model_path
 
 
 def test_every_text_decodes_to_itself_here_and_in_the_library(spark, model_path, small_dir):
-    rows = [*ODD_DOCUMENTS, (9, "  two  spaces "), *read_rows(small_dir, "documents", "doc_id", "text")]
+    rows = [
+        *ODD_DOCUMENTS, (9, "  two  spaces "), *read_rows(small_dir, "documents", "doc_id", "text")
+    ]
     encoded = encode_pieces(documents(spark, rows), model_path)
     assert "Exchange" not in plan_of(encoded) and plan_of(encoded).count("ArrowEvalPython") == 1
     found = tuples(encoded.withColumn("decoded", decode_pieces(F.col("piece_ids"), model_path)))

@@ -27,7 +27,9 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents_alone(spark
     }
     odd = [(doc_id and doc_id + 8000, text) for doc_id, text in ODD_DOCUMENTS]
     rows = [(n, text, None, None, text and len(text) or 0) for n, text in [*planted.items(), *odd]]
-    docs = read_table(spark, sample_dir, "documents").union(table(spark, SCHEMAS["documents"], rows))
+    docs = read_table(spark, sample_dir, "documents").union(
+        table(spark, SCHEMAS["documents"], rows)
+    )
     docs = materialize(with_clashes(docs))
 
     columns, gone = docs.dtypes, []
@@ -38,7 +40,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents_alone(spark
         texts = dict(tuples(docs.select("doc_id", "text")))
         gone.append(sorted(planted.keys() - texts.keys() - set(sum(gone, []))))
     assert gone == [[9001], [9003], [9007], [9006]]
-    assert [texts[n] for n in (9002, 9004, 9005)] == [planted[9002], planted[9004], f"{prose(15, 80)}."]
+    assert (texts[9002], texts[9004]) == (planted[9002], planted[9004])
+    assert texts[9005] == f"{prose(15, 80)}."
     assert docs.where("n_chars != length(text)").isEmpty()
 
     model = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))

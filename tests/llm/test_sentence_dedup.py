@@ -59,7 +59,9 @@ def test_later_occurrences_go_and_the_first_stays(spark):
         ("Too short. No. Yes. So. Stay too.", None, 0),
         (f"{_sentences(6, 7, 8)} Again. {_sentences(6, 7, 8)}", f"{_sentences(6, 7, 8)} Again.", 3),
     ]
-    expected = [(n, text if left is None else left, cut) for n, (text, left, cut) in enumerate(cases)]
+    expected = [
+        (n, text if left is None else left, cut) for n, (text, left, cut) in enumerate(cases)
+    ]
     rows = [(n, case[0]) for n, case in enumerate(cases)]
     assert_rows(_cleaned(spark, rows[::-1]), expected)
 
@@ -68,7 +70,9 @@ def test_later_occurrences_go_and_the_first_stays(spark):
 def test_removal_matches_the_plain_version(spark, min_words):
     dice = random.Random(min_words)
     pool = [_sentences(n, words=dice.choice([1, 2, 3, 5, 8, 13])) for n in range(25)]
-    corpus = [dice.choices(pool, k=dice.randrange(14)) + pool[:4] * (n % 3 == 0) for n in range(300)]
+    corpus = [
+        dice.choices(pool, k=dice.randrange(14)) + pool[:4] * (n % 3 == 0) for n in range(300)
+    ]
     rows = [(n, " ".join(sentences)) for n, sentences in enumerate(corpus)]
     assert_rows(_cleaned(spark, rows, min_words=min_words), _plain_removal(corpus, min_words))
 

@@ -49,7 +49,9 @@ def test_links_are_true_and_connect_what_all_pairs_would(spark, max_distance, cr
             values.add((centre ^ sum(1 << bit for bit in flips)) - 2**63)
     values = sorted(values)
     rows = table(spark, "fingerprint long", [(value,) for value in values * 2])
-    links = {frozenset(pair) for pair in tuples(fingerprint_links(rows, max_distance, crowded_bucket))}
+    links = {
+        frozenset(pair) for pair in tuples(fingerprint_links(rows, max_distance, crowded_bucket))
+    }
     assert all(_distance(*pair) <= max_distance for pair in links)
     expected = least_linked_ids(values, values, lambda a, b: _distance(a, b) <= max_distance)
     assert least_linked_ids(values, values, lambda a, b: {a, b} in links) == expected

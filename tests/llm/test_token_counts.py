@@ -39,7 +39,9 @@ def _plain_counts(offsets, sections, rule: str) -> tuple:
         for number, (_, start, end) in enumerate(sections):
             begin, stop = max(start, token_start), min(end, token_end)
             if begin < stop:
-                claims.append(({"largest": begin - stop, "first": begin, "last": -stop}[rule], number))
+                claims.append(
+                    ({"largest": begin - stop, "first": begin, "last": -stop}[rule], number)
+                )
         crossing += len(claims) > 1
         outside += not claims
         if claims:
@@ -71,7 +73,9 @@ def test_sentences_add_up_to_the_whole_document(spark, ranks_path, tokenizer, sm
 
 
 def test_fields_are_encoded_together(spark, ranks_path):
-    records = table(spark, "doc_id long, head string, tail string", [(1, "we", "ather"), (2, None, "a")])
+    records = table(
+        spark, "doc_id long, head string, tail string", [(1, "we", "ather"), (2, None, "a")]
+    )
     found = count_field_tokens(records, ranks_path, ["head", "tail"], separator="")
     assert _counts(found) == [(1, 1, 0, [0, 1]), (1, 0, 0, [0, 1])]
     found = count_field_tokens(records, ranks_path, ["head", "tail"])

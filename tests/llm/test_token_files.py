@@ -82,7 +82,9 @@ def test_files_hold_every_document_in_order_of_id(spark, encoder, tmp_path):
     rows = ODD_DOCUMENTS + [(1000 - 3 * n, prose(n, 4 * n)) for n in range(100)]
     location = str(tmp_path / "tokens")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(documents(spark, rows), location, tokenizer_file(queries.WORD_TOKENIZER), 2)
+        write_token_files(
+            documents(spark, rows), location, tokenizer_file(queries.WORD_TOKENIZER), 2
+        )
     assert len(list(tmp_path.glob("tokens/*.parquet"))) > 1
 
     rows.sort(key=lambda row: (row[0] is not None, row[0]))

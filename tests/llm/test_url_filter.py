@@ -35,7 +35,7 @@ def test_the_longest_fitting_rule_decides(spark):
         ("https://A.Example.NET/en/1?x=/", "a.example.net", "/en/1", "example.net/en/", ALLOW),
         ("https://example.net/EN/1#top", "example.net", "/EN/1", "net/", BLOCK),
         ("https://badexample.net/en/", "badexample.net", "/en/", "net/", BLOCK),
-        ("http://example.com/de/x://y.org/fr/", "example.com", "/de/x://y.org/fr/", "example.com/de/", BLOCK),
+        ("http://example.com/de/://org/", "example.com", "/de/://org/", "example.com/de/", BLOCK),
         ("http://É.org/fr/", "É.org", "/fr/", "org/fr/", ALLOW),
         ("http://example.net?to=/en/", "example.net", "", None, None),
         ("http://example.net:80/", "example.net:80", "/", None, None),
@@ -50,7 +50,7 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_links_count_pages_between_different_hosts(spark):
-    html = """<A class=x HREF='//B.test/1'><a href="/own"><a href=http://c.test><img src="//d.test">"""
+    html = """<A class=x HREF='//B.test/1'><a href="/own"><a href=http://c.test><img src=//d>"""
     pages = [
         (1, "http://a.test/", html + _linking("b.test", "a.test")),
         (2, "http://a.test/2", _linking("b.test") + "<a " * 50_000),
