@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.csv_lines import parse_csv_lines
-from skyledger.operators.rollup import MONTH_KEY, monthly_rollup, rollup
+from skyledger.operators.rollup import MONTH_KEY, YEAR_KEY, monthly_rollup, rollup
 from skyledger.plans.load import REJECTED_LINES, set_aside
 from skyledger.results import RESULTS
 from skyledger.rules import EXTREMES, Extremes
@@ -49,8 +49,10 @@ def _store_totals(totals: DataFrame, is_counted: Column) -> tuple[DataFrame, int
     return materialize(totals.observe(seen, row_count.alias("rows"))), seen.get["rows"]
 
 
-def _save(months: DataFrame, input_rows: int, location: str, names: Iterable[str]) -> AnalysisReport:
-    records = write_results_json({name: RESULTS[name].compute(months) for name in names}, location)
+def _save(
+    totals: DataFrame, input_rows: int, location: str, names: Collection[str]
+) -> AnalysisReport:
+    records = write_results_json({name: RESULTS[name].compute(totals) for name in names}, location)
     report = AnalysisReport(input_rows, records)
     logger.info("saved results to %s: %s", location, report)
     return report
@@ -59,12 +61,13 @@ def _save(months: DataFrame, input_rows: int, location: str, names: Iterable[str
 def analyse(
     observations: DataFrame,
     location: str,
-    names: Iterable[str] = tuple(RESULTS),
+    names: Collection[str] = tuple(RESULTS),
     extremes: Extremes = EXTREMES,
 ) -> AnalysisReport:
     """Save the named results, by default all ten. The observations are taken as clean."""
-    months, input_rows = _store_totals(monthly_rollup(observations, extremes), F.lit(True))
-    return _save(months, input_rows, location, names)
+    years_suffice = all(set(RESULTS[name].keys) <= set(YEAR_KEY) for name in names)
+    totals = rollup(observations, YEAR_KEY if years_suffice else MONTH_KEY, extremes)
+    return _save(*_store_totals(totals, F.lit(True)), location, names)
 
 
 def export_results(
