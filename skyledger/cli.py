@@ -178,7 +178,8 @@ def _run(spark: SparkSession, options: Options) -> run.RunReport:
 
 def _serve(spark: SparkSession, options: Options) -> serve.ServeReport:
     """Recompute the results and tables from the observations and the stored corrections."""
-    raw, rules = read_input(spark, options.data, "observations"), (_ranges(options), _extremes(options))
+    raw = read_input(spark, options.data, "observations")
+    rules = _ranges(options), _extremes(options)
     return serve.serve_results(raw, _layout(options), options.database, *rules)
 
 
@@ -199,7 +200,8 @@ def _export(spark: SparkSession, options: Options) -> dict[str, int]:
 def _show(spark: SparkSession, options: Options) -> None:
     """Print or export a saved result or a view of them, optionally for one city or year."""
     saved = read_results_json(spark, _layout(options).results)
-    wanted = {key: value for key in ("city", "year") if (value := getattr(options, key)) is not None}
+    asked = {"city": options.city, "year": options.year}
+    wanted = {key: value for key, value in asked.items() if value is not None}
     if lookup := LOOKUPS.get((options.name, *wanted)):
         return _deliver(lookup(saved[options.name], **wanted), options)
     view = VIEWS.get(options.name)

@@ -43,9 +43,8 @@ DEFAULT_SEARCH = StepSearch()
 
 def _differences(months: DataFrame, pairs: DataFrame, search: StepSearch) -> DataFrame:
     """Each city's median departure from its neighbours per month, without the seasonal cycle."""
-    series = months.where("is_comparable").select(
-        "city", "period", "month", "is_step", (F.col("avg_temp") + F.col("adjustment")).alias("temp")
-    )
+    temp = (F.col("avg_temp") + F.col("adjustment")).alias("temp")
+    series = months.where("is_comparable").select("city", "period", "month", "is_step", temp)
     others = series.drop("month", "is_step").toDF("neighbour", "period", "other_temp")
     gaps = (
         pairs.join(others, "neighbour")

@@ -96,7 +96,8 @@ def _learn_classes(training: DataFrame, measures: Sequence[tuple[Column, int]])
     classes = []
     for number, (value, (_, count)) in enumerate(zip(values, measures)):
         own = histogram[histogram["measure"] == number]
-        edges = _best_edges(own.pivot(index="value", columns="label", values="count").fillna(0), count)
+        by_label = own.pivot(index="value", columns="label", values="count").fillna(0)
+        edges = _best_edges(by_label, count)
         classes.append(sum(((value >= edge).cast("int") for edge in edges), F.lit(0)))
     return classes
 
@@ -105,9 +106,9 @@ def infer_unknown_weather(observations: DataFrame, min_rows: int = 20) -> DataFr
     """Give unknown and held-out clean rows the commonest label among days with like measures.
 
     Days are alike if they share their classes of rain, temperature, humidity and swing, whose edges
-    are learnt from the training rows. Where fewer than ``min_rows`` training days are alike, the last
-    class is dropped in turn. The model has one row per combination of classes, under 5,000 for any
-    amount of data, and is broadcast.
+    are learnt from the training rows. Where fewer than ``min_rows`` training days are alike, the
+    last class is dropped in turn. The model has one row per combination of classes, under 5,000 for
+    any amount of data, and is broadcast.
     """
     is_wanted = (F.col("weather") == UNKNOWN_WEATHER) | _is_held_out()
     rain, temp, humidity = map(F.col, ("precipitation", "temp_avg", "humidity"))

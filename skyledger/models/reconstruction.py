@@ -29,7 +29,7 @@ _RIDGE = 0.002
 
 
 def _calendar(observations: DataFrame, stations: DataFrame, test_year: int) -> DataFrame:
-    """Every date in each listed city's span, with its known ``temp`` or withheld ``actual_temp``."""
+    """Every date in each station's span, with its known ``temp`` or withheld ``actual_temp``."""
     in_order = Window.partitionBy("city").orderBy("date")
     test_month = 1 + F.count("*").over(Window.partitionBy("city")) % len(MONTHS)
     is_withheld = (F.year("date") == test_year) & (F.month("date") == test_month)
@@ -88,9 +88,10 @@ def reconstruct_daily_temps(
 ) -> DataFrame:
     """An ``estimated_temp`` for each date without a temperature between a station's first and last.
 
-    One month of ``test_year`` per city, chosen by its number of dates, is withheld from all fitting.
-    Its dates are returned too, with their ``actual_temp``, so every run shows its own accuracy. A city
-    with nothing but withheld dates starts from the mean of all known temperatures, or from zero.
+    One month of ``test_year`` per city, chosen by its number of dates, is withheld from all
+    fitting. Its dates are returned too, with their ``actual_temp``, so every run shows its own
+    accuracy. A city with nothing but withheld dates starts from the mean of all known temperatures,
+    or from zero.
     """
     days = materialize(_with_curve(with_day_number(_calendar(observations, stations, test_year))))
     overall = days.agg(F.zeroifnull(F.avg("temp"))).scalar()

@@ -50,8 +50,9 @@ def rain_return_levels(
 ) -> DataFrame:
     """The maximum-likelihood Gumbel parameters and return levels, in mm, of each city.
 
-    A year's peak is its highest precipitation, and counts if the year has clean rows on ``min_days``
-    dates. A city needs ``min_years`` of those. If all its peaks are equal, the scale is zero.
+    A year's peak is its highest precipitation, and counts if the year has clean rows on
+    ``min_days`` dates. A city needs ``min_years`` of those. If all its peaks are equal, the scale
+    is zero.
     """
     if min(return_years) < 2:
         raise ValueError("a return period is at least two years")

@@ -45,7 +45,7 @@ def _with_point(profiles: DataFrame) -> DataFrame:
 
 
 def _with_nearest(cities: DataFrame, starts: Starts) -> DataFrame:
-    """Each city once per ``start``, with its nearest ``zone_id`` and its squared distance ``cost``."""
+    """Each city once per ``start``, with the nearest ``zone_id`` at squared distance ``cost``."""
 
     def squared_distance(centre: Column) -> Column:
         gaps = [F.col("point")[axis] - centre[axis] for axis in range(len(FEATURES))]

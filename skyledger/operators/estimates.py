@@ -64,8 +64,8 @@ def stratified_day_sample(
     """Draw ``size`` rows from each city and year, with weights that add up to its row count.
 
     Every row gets a hashed ticket as it is read and the lowest are drawn, so each task passes on at
-    most ``size`` rows per group. ``row_key`` gives copies tickets of their own. By default it is the
-    row's place in its Parquet file, which is the same however the files are split among tasks.
+    most ``size`` rows per group. ``row_key`` gives copies tickets of their own. By default it is
+    the row's place in its Parquet file, which is the same however the files are split among tasks.
     """
     if row_key is None:
         row_key = F.struct("_metadata.file_name", "_metadata.row_index")

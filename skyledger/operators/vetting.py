@@ -24,8 +24,9 @@ def _with_fault(raw: DataFrame, ranges: Ranges) -> DataFrame:
     """Add ``fault``, the first check that a row fails. Each check sees all clean rows."""
     clean, keys = clean_observations(raw, ranges), list(READING_KEY)
     repeats = F.explode(F.sequence(F.date_add("start_date", 1), "end_date")).alias("date")
-    stuck = stuck_sensor_runs(clean).select("city", "lat", "lon", repeats, F.lit(True).alias("stuck"))
-    outliers = neighbour_outliers(clean).select(*keys, "temp_avg", F.lit(True).alias("outlier"))
+    found = F.lit(True)
+    stuck = stuck_sensor_runs(clean).select("city", "lat", "lon", repeats, found.alias("stuck"))
+    outliers = neighbour_outliers(clean).select(*keys, "temp_avg", found.alias("outlier"))
     fault = (
         F.when(~is_clean(raw, ranges), "out_of_range")
         .when(F.greatest(*implausibility_flags().values()), "implausible")
@@ -43,8 +44,8 @@ def vet_observations(raw: DataFrame, ranges: Ranges = VALID_RANGES) -> DataFrame
     """Every row, unchanged, with the first ``verdict`` that applies.
 
     A row is 'out_of_range' if cleaning removes it, then 'implausible', 'stuck' from the second day
-    of a stuck sensor's run, or an 'outlier' among its neighbours. If the remaining rows of a site and
-    date differ, all are in 'conflict'. Otherwise one is 'kept' and each other is a 'copy'.
+    of a stuck sensor's run, or an 'outlier' among its neighbours. If the remaining rows of a site
+    and date differ, all are in 'conflict'. Otherwise one is 'kept' and each other is a 'copy'.
     """
     checked = _with_fault(raw.select(*OBSERVATION_COLUMNS), ranges)
     # Written out, so that the numbers which tell copies apart stay the same on a retry.

@@ -47,8 +47,9 @@ def upsert_observations(
     """Merge the last update of each reading in ``feed`` into the table, all at once.
 
     An update that is older than the one stored does not displace it, so parts of the feed may be
-    applied in any order and more than once. A new table is written whole, starting from ``initial``.
-    After that, a merge reads only the feed's months and writes only the feed's readings.
+    applied in any order and more than once. A new table is written whole, starting from
+    ``initial``. After that, a merge reads only the feed's months and writes only the feed's
+    readings.
     """
     keys = list(READING_KEY)
     table = corrected_observations(feed.sparkSession, location)

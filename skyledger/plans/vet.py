@@ -34,7 +34,9 @@ def quarantine_dataset(spark: SparkSession, layout: Layout) -> Dataset:
     return Dataset(spark, layout.quarantine, schema_of(OBSERVATIONS, verdict=TEXT))
 
 
-def build_vetted_dataset(raw: DataFrame, layout: Layout, ranges: Ranges = VALID_RANGES) -> VetReport:
+def build_vetted_dataset(
+    raw: DataFrame, layout: Layout, ranges: Ranges = VALID_RANGES
+) -> VetReport:
     """Replace both datasets, so that between them they hold every row of ``raw``."""
     spark, verdict = raw.sparkSession, F.col("verdict")
     vetted = vet_observations(raw, ranges)

@@ -118,7 +118,7 @@ def serve_corrected_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_vetted_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with its quality verdict, read back from the vetted table and the quarantine."""
+    """Every raw row with its verdict, read back from the vetted table and the quarantine."""
     layout = Layout.under(scratch_folder(spark, "vet"))
     vet.build_vetted_dataset(read_input(spark, data_dir, "observations"), layout)
     kept = vet.vetted_dataset(spark, layout).read().withColumn("verdict", F.lit(KEPT))

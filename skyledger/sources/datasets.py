@@ -1,7 +1,7 @@
 """Datasets: ordinary files at a fixed path, which any tool can read.
 
-A write goes to a hidden work folder beside the dataset and counts from the moment that it is renamed
-to ``ready`` or ``adding`` there. Only then do files move into place::
+A write goes to a hidden work folder beside the dataset and counts from the moment that it is
+renamed to ``ready`` or ``adding`` there. Only then do files move into place::
 
     clean/part-00000-....csv            the dataset
     _clean.work/staged-3f9a1c2e/        a write that is under way, or was stopped

@@ -62,7 +62,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def concatenate(
     spark: SparkSession, sources: Sequence[str], target: str, head: bytes, tail: bytes, skip: int
 ) -> None:
-    """Stream files into a new one between ``head`` and ``tail``, less their first ``skip`` bytes."""
+    """Stream files into a new one between ``head`` and ``tail``, less the first ``skip`` bytes."""
     filesystem, path = _resolve(spark, target)
     if filesystem.getScheme() == "file":
         # Otherwise a hidden checksum file would accompany the result.

@@ -89,8 +89,9 @@ class TextFormat(FileFormat, ABC):
             (splittable if _write_id(file) in vouched else unknown).append(file)
         if unknown:
             place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-            lines = spark.read.text(unknown).select("*", "_metadata.file_path", place.alias("place"))
-            for file, is_whole in lines.groupBy("file_path").agg(self._must_be_read_whole()).collect():
+            lines = spark.read.text(unknown).withColumn("place", place)
+            verdicts = lines.groupBy("_metadata.file_path").agg(self._must_be_read_whole())
+            for file, is_whole in verdicts.collect():
                 (whole if is_whole else splittable).append(_literal_path(file))
         if not whole:
             return [everything]

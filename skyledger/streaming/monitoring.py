@@ -112,8 +112,8 @@ class SilentStations(StreamJob):
     """Spans of more than ``max_hours`` without any row from a city, clean or not.
 
     The table has a row for each stretch of activity and the silence after it. A batch patches the
-    rows of its own cities. A city's last silence is open and grows with every row from elsewhere, so
-    lengths are worked out on reading.
+    rows of its own cities. A city's last silence is open and grows with every row from elsewhere,
+    so lengths are worked out on reading.
     """
 
     copies_batches = False
@@ -143,7 +143,7 @@ class SilentStations(StreamJob):
         )
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
-        """Whole stretches from pieces of activity, with the ``old`` stored rows that each covers."""
+        """Whole stretches from pieces of activity, each with the ``old`` rows that it covers."""
         in_order = Window.partitionBy("city").orderBy("first_seen")
         reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pause = F.unix_micros("first_seen") - F.unix_micros(reached)

@@ -128,7 +128,8 @@ class MonthlySummary(StreamJob):
         self.readings.merge(batch, batch_id=batch_id)
         touched = batch.select(*keys).distinct()
         standing = self.readings.read().where(in_months_of(batch) & F.col("is_clean"))
-        sums = totals(standing.join(touched, keys, "left_semi"), keys, "temp_sum", "precipitation_sum")
+        concerned = standing.join(touched, keys, "left_semi")
+        sums = totals(concerned, keys, "temp_sum", "precipitation_sum")
         figures = {"avg_temp": mean_of("temp_sum"), "precipitation": total_of("precipitation_sum")}
         months = checkpoint(sums.withColumns(figures).join(touched, keys, "right"))
         has_readings = F.col("row_count").isNotNull()

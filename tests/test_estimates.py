@@ -117,7 +117,9 @@ def test_sample_draws_real_rows_whatever_the_layout(spark, sample_dir):
 def test_each_copy_of_a_row_has_its_own_chance_of_being_drawn(spark, tmp_path):
     dates = [day("2024-01-01")] * 40 + [day("2024-02-01", offset) for offset in range(80)]
     rows = [observation(f"C{city}", date) for city in range(200) for date in dates]
-    sample = to_pandas(climate.stratified_day_sample(spark, write_tables(tmp_path, observations=rows)))
+    sample = to_pandas(
+        climate.stratified_day_sample(spark, write_tables(tmp_path, observations=rows))
+    )
     copies_drawn = (sample["date"].dt.month == 1).groupby(sample["city"]).sum()
     assert copies_drawn.mean() == pytest.approx(10, abs=0.6)
     assert copies_drawn.std() == pytest.approx(2.25, abs=0.5)

@@ -85,8 +85,9 @@ def test_plain_csv_at_the_raw_location_is_taken_over(layout, stations, payloads,
     write_plain_csv(Path(layout.raw) / name, old)
     reports = [clean.collect_and_clean(stations, payloads, layout).collected for _ in range(2)]
     assert [(report.collected_rows, report.total_rows) for report in reports] == [(2, 5), (0, 5)]
-    assert read_plain_csv(layout.raw) == [*[("A", "2.5F")] * 2, *[("B", "10.0")] * 2, ("Retired", " +7")]
-    assert read_plain_csv(layout.clean) == [("B", "10.0"), ("Retired", " +7")]
+    kept = [("B", "10.0"), ("Retired", " +7")]
+    assert read_plain_csv(layout.raw) == [("A", "2.5F"), ("A", "2.5F"), ("B", "10.0"), *kept]
+    assert read_plain_csv(layout.clean) == kept
 
 
 def test_a_rerun_with_nothing_to_collect_finishes_a_stopped_move(spark, layout, stations, payloads):
@@ -208,7 +209,7 @@ def test_analysis_sets_damaged_lines_aside_or_fails_if_strict(spark, layout):
     write_observations_csv(frame(spark, [observation(), observation(pressure=None)]), layout.clean)
     report = analyse.run_all_analyses(spark, layout.clean, layout.results)
     assert report == analyse.AnalysisReport(1, dict.fromkeys(RESULTS, 1))
-    rejected = Dataset(spark, f"{layout.results}/rejected_lines", load.REJECTED_LINES).read().first()
+    rejected = spark.read.parquet(f"{layout.results}/rejected_lines").first()
     assert rejected.problem == "bad_pressure" and rejected.line.startswith("A,2024-01-01")
     with pytest.raises(load.MalformedInputError):
         analyse.run_all_analyses(spark, layout.clean, layout.results, strict=True)

@@ -286,7 +286,9 @@ def test_planted_spikes_are_suspect_and_few_other_days(spark, sample_dir):
     rise = F.when(is_planted, 12.0).otherwise(0.0)
     spiked = {name: F.col(name) + rise for name in ("temp_avg", "temp_max", "temp_min")}
     scores = unusual_days.unusual_day_scores(read_clean(spark, sample_dir).withColumns(spiked))
-    suspect_share = dict(scores.groupBy(is_planted).agg(F.avg(F.col("is_suspect").cast("int"))).collect())
+    suspect_share = dict(
+        scores.groupBy(is_planted).agg(F.avg(F.col("is_suspect").cast("int"))).collect()
+    )
     assert suspect_share[True] >= 0.9 and suspect_share[False] <= 0.015, suspect_share
 
 
@@ -333,12 +335,13 @@ def test_equal_peaks_have_no_spread_and_four_years_are_too_few(spark):
 
 def test_reconstruction_covers_every_outage_and_beats_the_monthly_mean(spark, realistic_dir):
     listed = to_pandas(read_input(spark, realistic_dir, "stations"))["city"]
-    rows = clean_rows(realistic_dir)
-    days = rows[rows["city"].isin(listed)].groupby(["city", "date"], as_index=False)["temp_avg"].mean()
+    days = clean_rows(realistic_dir).groupby(["city", "date"], as_index=False)["temp_avg"].mean()
+    days = days[days["city"].isin(listed)].copy()
     month = days["date"].dt.month
     test_month = 1 + days.groupby("city")["date"].transform("size") % 12
     is_withheld = (days["date"].dt.year == 2025) & (month == test_month)
-    days["usual"] = days["temp_avg"].mask(is_withheld).groupby([days["city"], month]).transform("mean")
+    remaining = days["temp_avg"].mask(is_withheld)
+    days["usual"] = remaining.groupby([days["city"], month]).transform("mean")
     spans = days.groupby("city")["date"].agg(lambda dates: (dates.max() - dates.min()).days + 1)
 
     found = to_pandas(models.reconstruct_daily_temps(spark, realistic_dir))

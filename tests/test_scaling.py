@@ -102,7 +102,9 @@ def test_payload_arrays_are_not_sorted_to_find_the_first(spark, small_dir, plan_
 
 def test_backfill_reads_only_the_months_and_cities_of_its_candidates(spark, small_dir, plan_of):
     (raw,) = read_inputs(spark, small_dir, "observations")
-    days = frame(spark, [observation("A", date) for date in ("2023-12-31", "2024-01-05", "2024-06-09")])
+    days = frame(
+        spark, [observation("A", date) for date in ("2023-12-31", "2024-01-05", "2024-06-09")]
+    )
     plan = plan_of(collection.missing_days(days.selectExpr("*", "1 payload_id", "1 seq"), raw))
     assert "GreaterThanOrEqual(date,2023-12-01),LessThanOrEqual(date,2024-01-31)" in plan
     assert "GreaterThanOrEqual(date,2024-06-01),LessThanOrEqual(date,2024-06-30)" in plan
@@ -111,7 +113,8 @@ def test_backfill_reads_only_the_months_and_cities_of_its_candidates(spark, smal
 
 def test_a_batch_of_observations_is_hash_aggregated(spark, small_dir, tmp_path, plan_of):
     (raw,) = read_inputs(spark, small_dir, "observations")
-    below_shuffle = plan_of(AnnualResults(spark, str(tmp_path)).reduce(raw)).rsplit("Exchange", 1)[1]
+    totals = AnnualResults(spark, str(tmp_path)).reduce(raw)
+    below_shuffle = plan_of(totals).rsplit("Exchange", 1)[1]
     assert "HashAggregate" in below_shuffle and "Sort" not in below_shuffle
 
 

@@ -76,7 +76,9 @@ def test_the_preview_orders_by_all_columns_and_keeps_copies(query):
 
 
 def test_the_ingest_summary_counts_unclean_and_repeated_rows(query):
-    rows = [observation(), observation(humidity=None), observation(date="2025-01-01"), observation("a")]
+    rows = [
+        observation(), observation(humidity=None), observation(date="2025-01-01"), observation("a")
+    ]
     first, last = day("2024-01-01"), day("2025-01-01")
     expected = [("A", 3, 2, first, last, 4, 2), ("a", 1, 1, first, first, 4, 2)]
     assert_rows(query("ingest_summary", rows), expected)
@@ -133,7 +135,8 @@ def test_five_wet_days_belong_to_the_year_of_the_last_and_the_latest_wins_a_tie(
 
 
 def test_a_record_must_be_beaten_and_the_first_year_sets_none(query):
-    rows = series("2023-01-01", temp_max=[15.0, 20.0]) + series("2024-01-30", temp_max=[20.0, 20.1, 30.0])
+    rows = series("2023-01-01", temp_max=[15.0, 20.0])
+    rows += series("2024-01-30", temp_max=[20.0, 20.1, 30.0])
     assert_rows(query("record_breaking_days", rows), [("A", day("2024-01-31"), "high", 20.1, 20.0)])
 
 
@@ -191,7 +194,9 @@ def test_recleaning_shows_only_the_years_that_gain_rows(query):
 
 def test_completeness_covers_every_year_of_every_listed_station(query):
     rows = [*series("2024-12-30", pressure=[1000.0, 1.0]) * 2, observation("unlisted")]
-    empty = [("A", year, 365 + (year == 2020), 0, 0, 0.0) for year in (2020, 2021, 2022, 2023, 2025)]
+    empty = [
+        ("A", year, 365 + (year == 2020), 0, 0, 0.0) for year in (2020, 2021, 2022, 2023, 2025)
+    ]
     found = query("station_completeness", rows, stations=[station("A")])
     assert_rows(found, [*empty, ("A", 2024, 366, 2, 1, 1 / 366)])
 
@@ -203,7 +208,8 @@ def test_a_gap_lies_between_clean_dates_and_counts_its_rejected_ones(query):
 
 
 def test_duplicates_tell_copies_from_conflicts_and_other_sites(query):
-    rows = [observation("copy", humidity=None)] * 2 + [observation("site"), observation("site", lat=31.0)]
+    rows = [observation("copy", humidity=None)] * 2
+    rows += [observation("site"), observation("site", lat=31.0)]
     rows += [observation("conflict", temp_avg=temp) for temp in (10.1, 10.1, 10.3)]
     found = query("duplicate_days", rows).drop("lat", "lon", "date")
     assert_rows(found, [("copy", 2, 1, 0.0), ("conflict", 3, 2, 0.2)])
@@ -219,7 +225,11 @@ def test_values_on_a_bound_are_plausible(query):
     ]
     assert_rows(
         query("implausible_rows", rows).select("city", "bad_order", "bad_extreme", "bad_wind"),
-        [("order", True, False, False), ("extreme", False, True, False), ("wind", False, False, True)],
+        [
+            ("order", True, False, False),
+            ("extreme", False, True, False),
+            ("wind", False, False, True),
+        ],
     )
 
 
@@ -230,9 +240,10 @@ def test_a_sensor_is_stuck_from_five_unbroken_days(query):
 
 
 def test_grid_cells_round_down_and_weigh_cities_alike(query):
-    rows = [observation("A")] * 3 + [observation("B", temp_avg=20.0, precipitation=2.0), observation("C")]
+    rows = [*map(observation, "AAAC"), observation("B", temp_avg=20.0, precipitation=2.0)]
+    stations = [station("A", -0.5, 4.9), station("B", -5.0, 0.0)]
     assert_rows(
-        query("grid_climate_rollup", rows, stations=[station("A", -0.5, 4.9), station("B", -5.0, 0.0)]),
+        query("grid_climate_rollup", rows, stations=stations),
         [
             (2024, "cell", -1, 4, 1, 10.0, 0.0),
             (2024, "cell", -5, 0, 1, 20.0, 2.0),
@@ -245,7 +256,9 @@ def test_grid_cells_round_down_and_weigh_cities_alike(query):
 def test_a_grid_point_takes_the_stations_within_100_km(query):
     distances = {"half way": 50.0, "just in": 99.9999, "just out": 100.0001}
     stations = [station(city, km * DEGREES_PER_KM, 0.0) for city, km in distances.items()]
-    rows = [row for n, city in enumerate(distances) for row in year_of(city, 2024, temp_avg=10.0 * n)]
+    rows = [
+        row for n, city in enumerate(distances) for row in year_of(city, 2024, temp_avg=10.0 * n)
+    ]
     found = query("temperature_map", rows, stations=stations).where("grid_lat = 0 AND grid_lon = 0")
     assert_rows(found, [(2024, 0.0, 0.0, 2, 2.0)], tolerance=1e-5)
 
@@ -269,7 +282,9 @@ def test_regions_chain_through_links_of_up_to_25_km(query):
 
 
 def test_versions_follow_receipt_and_then_id(query):
-    feed = [update(9, 1, temp_avg=10.1), *[update(3, 2, temp_avg=10.4)] * 2, update(2, 2, temp_avg=10.3)]
+    feed = [
+        update(9, 1, temp_avg=10.1), *[update(3, 2, temp_avg=10.4)] * 2, update(2, 2, temp_avg=10.3)
+    ]
     found = query("observation_history", observation_feed=feed)
     assert_rows(
         found.select("update_id", "version_no", "valid_to", "temp_change"),
@@ -286,7 +301,9 @@ def test_a_payload_gets_the_first_verdict_that_applies(query):
         (daily("2023-02-29"), "bad_date", 1, None),
         (daily(*["2024-02-29"] * 3, temperature_2m_min=[1.0, None, 1.0, 1.0]), "usable", 3, 2),
     ]
-    found = query("payload_audit", payloads=[payload(n, "A", case[0]) for n, case in enumerate(cases)])
+    found = query(
+        "payload_audit", payloads=[payload(n, "A", case[0]) for n, case in enumerate(cases)]
+    )
     assert_rows(found, [(n, "A", *case[1:]) for n, case in enumerate(cases)])
 
 
