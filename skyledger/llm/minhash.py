@@ -91,39 +91,62 @@ def _named_sets(texts: pa.Array, width: int) -> pa.Array:
     return as_structs(node=digests, shingles=as_lists(bounds, shingles.view(np.int64)))
 
 
+def _reaches(common: Column, size: Column, other_size: Column, threshold: float) -> Column:
+    return common / (size + other_size - common) >= threshold
+
+
+def _shareable(sets: DataFrame) -> DataFrame:
+    """Per node, how many of its shingles any other has too. No overlap can exceed that."""
+    held = sets.select("node", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("count"), F.min("node").alias("node"))
+    unique = holders.where(F.col("count") == 1).select("node", F.lit(-1))
+    amounts = sets.select("node", F.size("shingles").alias("amount")).union(unique)
+    return amounts.groupBy("node").agg(F.sum("amount").alias("shareable"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    both = pairs.join(sets.toDF("node", "left"), "node").join(sets.toDF("pivot", "right"), "pivot")
     common = F.size(F.array_intersect("left", "right"))
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    is_near = common / (F.size("left") + F.size("right") - common) >= threshold
-    return both.where(is_near).select("a", "b")
+    return both.where(_reaches(common, F.size("left"), F.size("right"), threshold))
 
 
 def _bucket_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Verified links that connect the members of each bucket as all its links would.
 
-    In each pass a few pivots per bucket are compared with the members not yet in their class, and
-    then leave. A bucket is done once its members share a class, so a group of near copies takes one
-    comparison per member. Later passes take more pivots, until no bucket is left.
+    Texts with too many shingles of their own, such as short ones around some boilerplate, can have
+    no link and leave at once. Then, in each pass, a few pivots per bucket are compared with the
+    members not yet in their class, and leave too. A bucket is done once its members share a class,
+    so a group of near copies takes one comparison per member. Later passes take more pivots.
     """
-    links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    members = members.select("key", "node", "size", F.col("node").alias("group"))
-    pivot_count, remaining = 1, members.count()
+    size, node = F.col("size"), F.col("node")
+    links = members.select(node.alias("a"), node.alias("b")).limit(0)
+    hopeful = (
+        members.join(materialize(_shareable(sets)), "node")
+        .where(F.col("shareable") / size >= threshold)
+        .select("key", "node", "size", "shareable", node.alias("group"))
+    )
+    most_common = F.least("shareable", "pivot_shareable")
+    is_worth_a_look = (
+        (node > F.col("pivot"))
+        & (F.col("group") != F.col("pivot_group"))
+        & _reaches(most_common, size, F.col("pivot_size"), threshold)
+    )
+    members, remaining = counted(materialize, hopeful)
+    pivot_count = 1
     while remaining:
         pivots = materialize(top_per_group(members, ["key"], ["node"], pivot_count).drop("place"))
-        smaller, larger = F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
-        pairs = (
-            members.join(pivots.toDF("key", "pivot", "pivot_size", "pivot_group"), "key")
-            .where((F.col("group") != F.col("pivot_group")) & (smaller / larger >= threshold))
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-        )
-        found = materialize(_verified(pairs.distinct(), sets, threshold))
+        named = pivots.toDF("key", "pivot", "pivot_size", "pivot_shareable", "pivot_group")
+        pairs = members.join(named, "key").where(is_worth_a_look)
+        pairs = pairs.select("node", "pivot", "group", "pivot_group").distinct()
+        verified = _verified(pairs, sets, threshold)
+        found = materialize(verified.select("group", "pivot_group").toDF("a", "b"))
         links = links.union(found)
 
-        others = members.join(pivots, ["key", "node"], "left_anti").drop("group")
-        others = materialize(with_component(others, "node", links))
-        mixed = others.groupBy("key").agg((F.min("component") < F.max("component")).alias("mixed"))
+        others = with_component(members.join(pivots, ["key", "node"], "left_anti"), "group", found)
+        others = materialize(others.withColumn("group", F.col("component")).drop("component"))
+        mixed = others.groupBy("key").agg((F.min("group") < F.max("group")).alias("mixed"))
         unsettled = others.join(materialize(mixed.where("mixed")), "key", "left_semi")
-        members, remaining = counted(materialize, unsettled.withColumnRenamed("component", "group"))
+        members, remaining = counted(materialize, unsettled)
         pivot_count *= _PIVOT_GROWTH
     return links
 

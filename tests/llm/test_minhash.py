@@ -45,7 +45,8 @@ def test_classes_match_all_pairs(spark, small_dir):
     at_threshold = [(2000, prose(8, 104)), (2001, prose(8, 84)), (2002, prose(8, 67))]
     copies = [(3000 + n, f"{prose(9, 100)} {prose(100 + n % 40, 1)}") for n in range(120)]
     sample = [(n + 100, text) for n, text in read_rows(small_dir, "documents", "doc_id", "text")]
-    rows = ODD_DOCUMENTS + chain + at_threshold + copies + sample
+    boilerplate = [(4000 + n, f"{prose(10, 24)} {prose(200 + n, 1 + n % 8)}") for n in range(80)]
+    rows = ODD_DOCUMENTS + chain + at_threshold + copies + boilerplate + sample
     ids, sets = [row[0] for row in rows], [shingles_of(row[1]) for row in rows]
     expected = list(zip(ids, least_linked_ids(ids, sets, lambda a, b: jaccard(a, b) >= 0.8)))
     assert {(1011, 1000), (2001, 2000), (2002, 2002), (3119, 3000)} <= set(expected)
