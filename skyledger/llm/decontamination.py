@@ -166,9 +166,11 @@ def find_leaks(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """The rows, with all their columns, whose id has no leak.
+    """The rows, with all their columns, in whose text ``find_leaks`` finds nothing.
 
-    Rows that share an id, or have none, stay or go together.
+    Rows are told apart by id and text, so a clean one stays even if its id is null or repeated.
     """
-    leaked = materialize(find_leaks(documents, benchmark, settings).select("doc_id").distinct())
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    row_key = F.xxhash64(documents["doc_id"], documents["text"])
+    leaks = find_leaks(documents.select(row_key.alias("doc_id"), "text"), benchmark, settings)
+    leaked = materialize(leaks.select("doc_id").distinct())
+    return documents.join(leaked, row_key == leaked["doc_id"], "left_anti")

@@ -109,11 +109,12 @@ def remove_repeated_spans(
     passage of ``min_words``: a few short sentences recur by chance. Zero turns both allowances off.
 
     Null and empty texts stay as they are, and a text that is all repeats becomes empty. Rows that
-    share an id do not cut each other, and null ids come last. Other columns pass through, except
-    that an existing ``removed_sentences`` is replaced.
+    share an id do not cut each other, and null ids come last, by a hash of their text. Other
+    columns pass through, except that an existing ``removed_sentences`` is replaced.
     """
     shape = {"span_sentences": span_sentences, "min_words": min_words}
-    rank = F.coalesce("doc_id", F.lit(_LAST_ID)).alias("rank")
+    without_id = _LAST_ID - F.shiftrightunsigned(F.xxhash64("text"), 16)
+    rank = F.coalesce("doc_id", without_id).alias("rank")
     distinct_spans = text_function(partial(_distinct_spans, **shape), "array<long>")
     spans = materialize(documents.select(rank, F.explode(distinct_spans("text")).alias("span")))
     repeated = materialize(

@@ -60,12 +60,12 @@ def test_leaks_of_the_sample_match_the_plain_search(spark, small_dir):
 
 
 def test_only_contaminated_rows_go(spark):
-    rows = documents(spark, ODD_DOCUMENTS)
+    rows = documents(spark, [*ODD_DOCUMENTS, (8, "clean")])
     end_of_long_text = " ".join(prose(0, 60_000).split()[-10:])
     kept = drop_contaminated(
         rows, _benchmark(spark, [(1, end_of_long_text), (2, "same row twice")])
     )
-    assert_rows(kept, [row for row in tuples(rows) if row[0] not in (7, 8)])
+    assert_rows(kept, [row for row in tuples(rows) if row[0] not in (7, 8) or row[1] == "clean"])
 
 
 def test_empty_tables_have_no_leaks(spark):
