@@ -29,6 +29,7 @@ from skyledger.sources.formats import PARQUET, FileFormat
 from skyledger.sources.scratch import counted
 
 _READY, _ADDING = "ready", "adding"
+_VISIBLE = "[^_.]*"
 
 Check = Callable[[DataFrame, int], None]
 
@@ -97,7 +98,9 @@ class Dataset:
         ``check`` gets the files as read back and the number of rows sent to them. If it raises,
         the dataset stays as it was.
         """
-        self._refuse(lambda entry: f".{self.file_format.name}" not in name_of(entry))
+        for name in map(name_of, filesystem.glob(self.spark, child(self.location, _VISIBLE))):
+            if "=" not in name and f".{self.file_format.name}" not in name:
+                raise ForeignFilesError(f"{name} in {self.location} is not part of the dataset")
         return self._write(rows, _READY, check)
 
     def append(self, rows: DataFrame) -> int:
@@ -105,7 +108,8 @@ class Dataset:
 
         A location that is a single file becomes a folder of the same name with that file in it.
         """
-        self._refuse(partial(filesystem.is_folder, self.spark))
+        if filesystem.exists(self.spark, child(self.location, _VISIBLE, "*")):
+            raise ForeignFilesError(f"{self.location} has subfolders, whose rows would go unread")
         return self._write(rows, _ADDING, None)
 
     def finish_move(self) -> None:
@@ -122,11 +126,6 @@ class Dataset:
                     filesystem.move(spark, entry, child(location, name_of(entry)))
             filesystem.move(spark, adding, work_path(location, "retired"))
 
-    def _refuse(self, is_foreign: Callable[[str], bool]) -> None:
-        for entry in filesystem.glob(self.spark, child(self.location, "[^_.]*")):
-            if "=" not in name_of(entry) and is_foreign(entry):
-                raise ForeignFilesError(f"{entry} is not part of a {self.file_format.name} dataset")
-
     def _write(self, rows: DataFrame, commit: str, check: Check | None) -> int:
         staged = work_path(self.location, "staged")
         write = partial(self.file_format.write, folder=staged)
