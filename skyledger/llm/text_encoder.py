@@ -31,28 +31,27 @@ _FOLDING = bytes.maketrans(
     (string.ascii_uppercase + string.whitespace).encode(),
     (string.ascii_lowercase + " " * len(string.whitespace)).encode(),
 )
-_MARKS = b".,;:!?"
-_SEPARATOR = "\x00"
-_WORDS_PER_CALL = 256
+_WORD_END = "</w>"
+_WORDS_PER_CALL = 1024
 
 
 def _works_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer ignores case and spacing and never joins a letter to a mark."""
+    """Whether the tokenizer ignores case and spacing, and marks where each run of letters ends."""
     config = json.loads(tokenizer.to_str())
     return (
         (config["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (config["pre_tokenizer"] or {}).get("pretokenizers", [None])[0] == _WORD_SPLIT
-        and len(tokenizer.encode(_SEPARATOR, add_special_tokens=False)) == 1
+        and config["model"].get("end_of_word_suffix") == _WORD_END
     )
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts, with ASCII folded, cut before spaces and between letters and marks."""
+    """The texts, with ASCII folded, cut before spaces and where letters meet other ASCII."""
     data, bounds = flat_bytes(texts)
     data = np.frombuffer(data.tobytes().translate(_FOLDING) + b" ", np.uint8)
     is_cut = data == ord(" ")
     is_letter = (data >= ord("a")) & (data <= ord("z"))
-    is_cut[1:] |= is_letter[:-1] & np.logical_or.reduce([data[1:] == mark for mark in _MARKS])
+    is_cut[1:] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts).cast(pa.binary()), np.searchsorted(cuts, bounds)
@@ -64,6 +63,7 @@ class TextEncoder:
 
     tokenizer: Tokenizer
     by_word: bool
+    ends_word: np.ndarray
 
     @classmethod
     def from_file(cls, path: str) -> TextEncoder:
@@ -71,7 +71,10 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return cls(tokenizer, _works_by_word(tokenizer))
+        vocabulary = tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[list(vocabulary.values())] = [token.endswith(_WORD_END) for token in vocabulary]
+        return cls(tokenizer, _works_by_word(tokenizer), ends_word)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
         """The ids of texts that are not null, a bounded slice at a time."""
@@ -92,19 +95,25 @@ class TextEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.uint32()))
 
+    def _encode_runs(self, runs: list[str]) -> pa.ListArray:
+        """The ids of runs of letters. Encoding them as one text costs a fraction of a call each."""
+        ids = self._encode_whole([" ".join(runs)]).values
+        ends = np.flatnonzero(self.ends_word[ids.to_numpy()]) + 1
+        # Normalising can break a run in two, which leaves the ends ambiguous.
+        is_clear = len(ends) == len(runs)
+        return as_lists(np.append(0, ends), ids) if is_clear else self._encode_whole(runs)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word. One call on many words, with separators, costs half as much."""
-        separator = self._encode_whole([_SEPARATOR]).values[0].as_py()
-        found = [self._encode_whole([])]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            group = words[start : start + _WORDS_PER_CALL].to_pylist()
-            ids = self._encode_whole([f" {_SEPARATOR} ".join(["", *group, ""])]).values.to_numpy()
-            marks = np.flatnonzero(ids == separator)
-            if len(marks) == len(group) + 1:
-                found.append(as_lists(marks - np.arange(len(marks)), ids[ids != separator]))
-            else:
-                found.append(self._encode_whole(group))
-        return pa.concat_arrays(found)
+        words = pc.ascii_ltrim(words, " ")
+        is_run = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        kinds = [np.flatnonzero(is_run), np.flatnonzero(~is_run)]
+        found = [
+            encode(words.take(chosen[start : start + _WORDS_PER_CALL]).to_pylist())
+            for encode, chosen in zip([self._encode_runs, self._encode_whole], kinds)
+            for start in range(0, len(chosen), _WORDS_PER_CALL)
+        ]
+        by_kind = pa.concat_arrays([self._encode_whole([]), *found])
+        return by_kind.take(np.argsort(np.concatenate(kinds)))
 
     def _with_added_tokens(self, texts: pa.Array, ids: pa.ListArray) -> pa.ListArray:
         """Added tokens match before case is folded, so a text with one is encoded whole."""

@@ -19,7 +19,9 @@ from skyledger.session import session_settings
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, read_rows
 from tests.support import assert_rows, tuples
 
-FRAGMENTS = [*"aBé\u0301 \n\x00\x1c\u00a0.,;!?'9Σ岚<", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [
+    *"aBé\u0301 \n\x00\x1c\u00a0.,;!?'9Σİ岚<", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"
+]
 
 
 @pytest.fixture(scope="module")
