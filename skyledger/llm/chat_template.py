@@ -41,13 +41,16 @@ def unescape(text: Column) -> Column:
 
 
 def format_chats(
-    turns: DataFrame, trained_role: str = "assistant", positions_per_part: int = POSITIONS_PER_PART
+    turns: DataFrame,
+    trained_role: str = "assistant",
+    positions_per_part: int | None = POSITIONS_PER_PART,
 ) -> DataFrame:
     """``conv_id``, ``part``, formatted ``text`` and ``loss_spans`` from ``canonical_turns``.
 
     A span gives the ``start``, from 0, and ``length`` in code points of one escaped text of the
     ``trained_role``. A conversation is one row unless it runs past ``positions_per_part``: then its
-    parts are built by different tasks, and their texts in order of ``part`` are the whole.
+    parts are built by different tasks, and their texts in order of ``part`` are the whole. With
+    None there are no parts, and each conversation has to fit in one row.
 
     Turns are ordered by position, nulls last, then by place, role and text. Repeated turns all
     stay, null roles and texts are empty, null ids form one conversation, and other columns are
@@ -55,16 +58,17 @@ def format_chats(
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     position = F.coalesce("position", F.lit((1 << 63) - 1))
-    part = F.floor(position / positions_per_part)
-    pieces = turns.select("conv_id", part.alias("part"), position.alias("at"), "place", role, text)
-    pieces = pieces.withColumn("body", escape(F.col("text"))).withColumn(
-        "piece",
-        F.concat(
-            F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END), "body", F.lit(TURN_END)
-        ),
+    part = F.floor(position / positions_per_part) if positions_per_part else F.lit(0).cast("long")
+    keys = ["conv_id", "part"] if positions_per_part else ["conv_id"]
+    marked = [F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END), "body", F.lit(TURN_END)]
+    pieces = (
+        turns.select("conv_id", part.alias("part"), position.alias("at"), "place", role, text)
+        .repartition(*keys)
+        .withColumn("body", escape(F.col("text")))
+        .withColumn("piece", F.concat(*marked))
     )
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy("at", "place", "role", "text")
+    in_order = Window.partitionBy(*keys).orderBy("at", "place", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end, length = F.col("end"), F.length("body")
     span = F.struct((end - length - len(TURN_END)).alias("start"), length.alias("length"))

@@ -80,6 +80,12 @@ def test_the_template_marks_turns_and_masks_the_assistant(spark):
     assert "Python" not in plan_of(formatted)
 
 
+@pytest.mark.parametrize("positions_per_part", [8, None])
+def test_texts_are_shuffled_once(spark, positions_per_part):
+    formatted = format_chats(_turns(spark, [(1, 0, "user", "Q")]), "assistant", positions_per_part)
+    assert plan_of(formatted).count("Exchange") == 1
+
+
 def test_hostile_texts_survive_the_round_trip(spark):
     dice = random.Random(0)
     fragments = [*CONTROL_STRINGS, *"\\<|>[\n$🙂a", "<|im_", "end|>", "\\1"]
