@@ -116,7 +116,8 @@ def _bucket_links(members: DataFrame, sets: DataFrame, threshold: float) -> Data
     Texts with too many shingles of their own, such as short ones around some boilerplate, can have
     no link and leave at once. Then, in each pass, a few pivots per bucket are compared with the
     members not yet in their class, and leave too. A bucket is done once its members share a class,
-    so a group of near copies takes one comparison per member. Later passes take more pivots.
+    so a group of near copies takes one comparison per member. Later passes take more pivots. A text
+    that narrowly misses such a group is compared with all its members.
     """
     size, node = F.col("size"), F.col("node")
     links = members.select(node.alias("a"), node.alias("b")).limit(0)
