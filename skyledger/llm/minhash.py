@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import as_lists, as_structs, cut_bytes, text_function
-from skyledger.llm.classes import shared_buckets, with_first_of_class
+from skyledger.llm.classes import with_first_of_class
+from skyledger.llm.jaccard import jaccard_links
 from skyledger.llm.words import Words, distinct_within, mix
-from skyledger.operators.relational import top_per_group
-from skyledger.sources.scratch import counted, materialize
+from skyledger.sources.scratch import materialize
 from skyledger.spatial.components import with_component
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
@@ -22,7 +22,6 @@ BANDS, BAND_ROWS = 24, 5
 PERMUTATIONS = BANDS * BAND_ROWS
 
 _VALUE_BYTES = 4
-_PIVOT_GROWTH = 8
 
 
 def min_hashes(shingles: np.ndarray, starts: np.ndarray, permutations: int) -> np.ndarray:
@@ -83,7 +82,7 @@ def _sketches(texts: pa.Array, width: int, bands: int, band_rows: int) -> pa.Arr
     values = mix(min_hashes(shingles, bounds[:-1], bands * band_rows))
     keys = values.reshape(bands, band_rows, -1).sum(axis=1).T.ravel().view(np.int64)
     keys = as_lists(np.arange(len(bounds)) * bands, keys)
-    return as_structs(node=digests, size=np.diff(bounds), keys=keys)
+    return as_structs(node=digests, keys=keys)
 
 
 def _named_sets(texts: pa.Array, width: int) -> pa.Array:
@@ -91,65 +90,19 @@ def _named_sets(texts: pa.Array, width: int) -> pa.Array:
     return as_structs(node=digests, shingles=as_lists(bounds, shingles.view(np.int64)))
 
 
-def _reaches(common: Column, size: Column, other_size: Column, threshold: float) -> Column:
-    return common / (size + other_size - common) >= threshold
-
-
-def _shareable(sets: DataFrame) -> DataFrame:
-    """Per node, how many of its shingles any other has too. No overlap can exceed that."""
-    held = sets.select("node", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("count"), F.min("node").alias("node"))
-    unique = holders.where(F.col("count") == 1).select("node", F.lit(-1))
-    amounts = sets.select("node", F.size("shingles").alias("amount")).union(unique)
-    return amounts.groupBy("node").agg(F.sum("amount").alias("shareable"))
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    both = pairs.join(sets.toDF("node", "left"), "node").join(sets.toDF("pivot", "right"), "pivot")
-    common = F.size(F.array_intersect("left", "right"))
-    return both.where(_reaches(common, F.size("left"), F.size("right"), threshold))
-
-
-def _bucket_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Verified links that connect the members of each bucket as all its links would.
-
-    Texts with too many shingles of their own, such as short ones around some boilerplate, can have
-    no link and leave at once. Then, in each pass, a few pivots per bucket are compared with the
-    members not yet in their class, and leave too. A bucket is done once its members share a class,
-    so a group of near copies takes one comparison per member. Later passes take more pivots. A text
-    that narrowly misses such a group is compared with all its members.
-    """
-    size, node = F.col("size"), F.col("node")
-    links = members.select(node.alias("a"), node.alias("b")).limit(0)
-    hopeful = (
-        members.join(materialize(_shareable(sets)), "node")
-        .where(F.col("shareable") / size >= threshold)
-        .select("key", "node", "size", "shareable", node.alias("group"))
+def _neighbourhoods(rows: DataFrame) -> DataFrame:
+    """The nodes that share a band with another, labelled alike if chains of bands connect them."""
+    keyed = rows.select("doc_id", "node", F.explode("keys").alias("key"))
+    buckets = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+    shared = materialize(buckets.where(F.col("least") < F.col("most")).drop("most"))
+    met = materialize(
+        keyed.join(shared, "key")
+        .groupBy("node")
+        .agg(F.min("doc_id").alias("first_id"), F.collect_set("least").alias("others"))
     )
-    most_common = F.least("shareable", "pivot_shareable")
-    is_worth_a_look = (
-        (node > F.col("pivot"))
-        & (F.col("group") != F.col("pivot_group"))
-        & _reaches(most_common, size, F.col("pivot_size"), threshold)
-    )
-    members, remaining = counted(materialize, hopeful)
-    pivot_count = 1
-    while remaining:
-        pivots = materialize(top_per_group(members, ["key"], ["node"], pivot_count).drop("place"))
-        named = pivots.toDF("key", "pivot", "pivot_size", "pivot_shareable", "pivot_group")
-        pairs = members.join(named, "key").where(is_worth_a_look)
-        pairs = pairs.select("node", "pivot", "group", "pivot_group").distinct()
-        verified = _verified(pairs, sets, threshold)
-        found = materialize(verified.select("group", "pivot_group").toDF("a", "b"))
-        links = links.union(found)
-
-        others = with_component(members.join(pivots, ["key", "node"], "left_anti"), "group", found)
-        others = materialize(others.withColumn("group", F.col("component")).drop("component"))
-        mixed = others.groupBy("key").agg((F.min("group") < F.max("group")).alias("mixed"))
-        unsettled = others.join(materialize(mixed.where("mixed")), "key", "left_semi")
-        members, remaining = counted(materialize, unsettled)
-        pivot_count *= _PIVOT_GROWTH
-    return links
+    edges = met.select(F.col("node").alias("a"), F.explode("others").alias("b"))
+    labelled = with_component(met.drop("others"), "node", edges)
+    return labelled.withColumnRenamed("component", "neighbourhood")
 
 
 def near_duplicate_classes(
@@ -161,34 +114,32 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``class_id``, the least id that it reaches through links.
 
-    Documents link if a band of their signatures is equal and the exact Jaccard similarity of their
-    shingles is at least ``threshold``. The default bands miss one pair in 14,000 at exactly 0.8.
+    Documents link if equal signature bands connect them, directly or through others, and the exact
+    Jaccard similarity of their shingles is at least ``threshold``. The default bands miss at most
+    one pair in 14,000 at exactly 0.8.
 
-    Exact copies are searched once. Null and empty texts form one class. Repeated rows all come
+    Exact copies are verified once. Null and empty texts form one class. Repeated rows all come
     back, other columns are ignored, and a null id takes part in links but names no class.
     """
     sketch = text_function(
         partial(_sketches, width=shingle_words, bands=bands, band_rows=band_rows),
-        "struct<node long, size long, keys array<long>>",
+        "struct<node long, keys array<long>>",
     )
     sketched = documents.select("doc_id", sketch("text").alias("sketch"))
     rows = materialize(sketched.select("doc_id", "sketch.*"))
-    nodes = rows.groupBy("node", "size").agg(
-        F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")
-    )
-    members = shared_buckets(nodes.withColumn("key", F.explode("keys")).drop("keys"))
+    candidates = materialize(_neighbourhoods(rows))
 
-    wanted = materialize(members.select("first_id").distinct())
     named_set = text_function(
         partial(_named_sets, width=shingle_words), "struct<node long, shingles array<long>>"
     )
     sets = materialize(
         documents.select("doc_id", "text")
-        .join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+        .join(candidates, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
         .select(named_set("text").alias("found"))
         .select("found.*")
         .dropDuplicates(["node"])
+        .join(candidates.drop("first_id"), "node")
     )
-    links = _bucket_links(members, sets, threshold)
+    links = jaccard_links(sets, threshold)
     classes = with_first_of_class(rows.select("doc_id", "node"), "node", links, "class_id")
     return classes.select("doc_id", "class_id")
