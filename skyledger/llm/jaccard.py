@@ -45,10 +45,10 @@ def _cores(sets: DataFrame) -> DataFrame:
 
 
 def _against_core(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set's ``differences``, ``need`` and ``group``: the hub if the core links them."""
+    """Each set's ``differences`` and ``need``, and how many core shingles it holds and lacks."""
     core = F.coalesce("core", F.array())
     size, lacked = F.size("shingles"), F.size("lacked")
-    described = materialize(
+    return (
         sets.join(materialize(_cores(sets)), "neighbourhood", "left")
         .withColumn("lacked", F.array_except(core, "shingles"))
         .select(
@@ -61,28 +61,34 @@ def _against_core(sets: DataFrame, threshold: float) -> DataFrame:
             F.concat("lacked", F.array_except("shingles", core)).alias("differences"),
         )
     )
-    least_needy = F.min(F.struct("need", "node", "size", "lacked")).alias("hub")
-    hubs = materialize(described.groupBy("neighbourhood").agg(least_needy))
+
+
+def _with_group(described: DataFrame, hubs: DataFrame, threshold: float) -> DataFrame:
+    """Add ``group``: the ``hub`` if core shingles alone link a set to it, or else the set."""
     surely_common = F.col("held") - F.col("hub.lacked")
     is_linked = _reaches(surely_common, F.col("size"), F.col("hub.size"), threshold)
     group = F.when(is_linked, F.col("hub.node")).otherwise(F.col("node"))
     return described.join(hubs, "neighbourhood").withColumn("group", group)
 
 
-def _difference_buckets(described: DataFrame, threshold: float) -> DataFrame:
+def _difference_buckets(described: DataFrame, hubs: DataFrame, threshold: float) -> DataFrame:
     """A row for each difference, as ``key``, that can be the rarest a set shares with a partner.
 
     ``spare`` is the greatest need of such a partner that the commoner differences could meet.
     """
     # The hub's group can only gain outsiders, so a neighbourhood without any is settled.
     is_outsider = F.col("group") != F.col("hub.node")
-    outsiders = described.where(is_outsider).groupBy("neighbourhood")
-    unsettled = materialize(outsiders.agg(F.min("need").alias("outsider_need")))
+    unsettled = materialize(
+        _with_group(described, hubs, threshold)
+        .where(is_outsider)
+        .groupBy("neighbourhood", "hub")
+        .agg(F.min("need").alias("outsider_need"))
+    )
     partner_need = F.when(is_outsider, F.col("hub.need")).otherwise(F.col("outsider_need"))
     # Whatever the partner, the overlap is at least the threshold's share of the set itself.
     own_bound = threshold * F.col("size") - F.col("held") - F.col("need")
     keys = F.transform("differences", lambda shingle: F.xxhash64("neighbourhood", shingle))
-    keyed = described.join(unsettled, "neighbourhood").select(
+    keyed = _with_group(described, unsettled, threshold).select(
         "node",
         "group",
         "need",
@@ -152,9 +158,11 @@ def jaccard_links(sets: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
-    described = _against_core(sets, threshold)
-    links = described.select("node", "group").toDF("a", "b")
-    members, remaining = _unsettled(_difference_buckets(described, threshold))
+    described = materialize(_against_core(sets, threshold))
+    least_needy = F.min(F.struct("need", "node", "size", "lacked")).alias("hub")
+    hubs = materialize(described.groupBy("neighbourhood").agg(least_needy))
+    links = _with_group(described, hubs, threshold).select("node", "group").toDF("a", "b")
+    members, remaining = _unsettled(_difference_buckets(described, hubs, threshold))
     pivot_count = _PIVOT_GROWTH
     while remaining:
         most_spare = [F.desc("spare"), F.desc("node")]

@@ -14,6 +14,7 @@ from skyledger.llm.batches import as_lists, as_structs, cut_bytes, text_function
 from skyledger.llm.classes import with_first_of_class
 from skyledger.llm.jaccard import jaccard_links
 from skyledger.llm.words import Words, distinct_within, mix
+from skyledger.operators.relational import evaluate_once
 from skyledger.sources.scratch import materialize
 from skyledger.spatial.components import with_component
 
@@ -132,10 +133,11 @@ def near_duplicate_classes(
     named_set = text_function(
         partial(_named_sets, width=shingle_words), "struct<node long, shingles array<long>>"
     )
+    wanted = materialize(candidates.select("first_id"))
+    is_wanted = F.col("doc_id").eqNullSafe(F.col("first_id"))
+    texts = documents.select("doc_id", "text").join(wanted, is_wanted, "left_semi")
     sets = materialize(
-        documents.select("doc_id", "text")
-        .join(candidates, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-        .select(named_set("text").alias("found"))
+        evaluate_once(texts, found=named_set("text"))
         .select("found.*")
         .dropDuplicates(["node"])
         .join(candidates.drop("first_id"), "node")
