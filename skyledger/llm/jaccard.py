@@ -71,7 +71,7 @@ def _with_group(described: DataFrame, hubs: DataFrame, threshold: float) -> Data
     return described.join(hubs, "neighbourhood").withColumn("group", group)
 
 
-def _difference_buckets(described: DataFrame, hubs: DataFrame, threshold: float) -> DataFrame:
+def _difference_buckets(described: DataFrame, grouped: DataFrame, threshold: float) -> DataFrame:
     """A row for each difference, as ``key``, that can be the rarest a set shares with a partner.
 
     ``spare`` is the greatest need of such a partner that the commoner differences could meet.
@@ -79,8 +79,7 @@ def _difference_buckets(described: DataFrame, hubs: DataFrame, threshold: float)
     # The hub's group can only gain outsiders, so a neighbourhood without any is settled.
     is_outsider = F.col("group") != F.col("hub.node")
     unsettled = materialize(
-        _with_group(described, hubs, threshold)
-        .where(is_outsider)
+        grouped.where(is_outsider)
         .groupBy("neighbourhood", "hub")
         .agg(F.min("need").alias("outsider_need"))
     )
@@ -161,8 +160,10 @@ def jaccard_links(sets: DataFrame, threshold: float) -> DataFrame:
     described = materialize(_against_core(sets, threshold))
     least_needy = F.min(F.struct("need", "node", "size", "lacked")).alias("hub")
     hubs = materialize(described.groupBy("neighbourhood").agg(least_needy))
-    links = _with_group(described, hubs, threshold).select("node", "group").toDF("a", "b")
-    members, remaining = _unsettled(_difference_buckets(described, hubs, threshold))
+    # Stored, because Spark does not split a hot join key if an aggregate by that key follows.
+    grouped = materialize(_with_group(described.drop("differences"), hubs, threshold))
+    links = grouped.select("node", "group").toDF("a", "b")
+    members, remaining = _unsettled(_difference_buckets(described, grouped, threshold))
     pivot_count = _PIVOT_GROWTH
     while remaining:
         most_spare = [F.desc("spare"), F.desc("node")]
