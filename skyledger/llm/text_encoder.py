@@ -33,6 +33,7 @@ _FOLDING = bytes.maketrans(
 )
 _WORD_END = "</w>"
 _WORDS_PER_CALL = 1024
+_SLICE_BYTES = 1 << 19
 
 
 def _works_by_word(tokenizer: Tokenizer) -> bool:
@@ -78,7 +79,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
         """The ids of texts that are not null, a bounded slice at a time."""
-        parts = list(text_slices(texts))
+        parts = list(text_slices(texts, _SLICE_BYTES))
         if not (self.by_word and parts):
             yield from ((part, self._encode_whole(texts[part].to_pylist())) for part in parts)
             return

@@ -1,8 +1,8 @@
 """Token files: the ids of a whole corpus in ``doc_id`` order, as Simple-8b frames.
 
-Each shard is a range of ids and one file. A frame holds the ids of consecutive documents, about a
-megabyte of text. Frames are stored with their index as rows of uncompressed Parquet, so Spark's
-commit protocol makes the output safe against lost executors on any file system.
+Each shard is a range of ids and one file. A frame holds the ids of consecutive documents, about
+half a megabyte of text. Frames are stored with their index as rows of uncompressed Parquet, so
+Spark's commit protocol makes the output safe against lost executors on any file system.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ FRAMES = (
 
 _WRITE_OPTIONS = {
     "compression": "none",
-    "parquet.block.size": str(16 << 20),
+    # A reader holds several copies of a row group at once.
+    "parquet.block.size": str(2 << 20),
     "parquet.enable.dictionary": "false",
     # Rows are large, so their size is checked after each one.
     "parquet.page.size.row.check.min": "1",
@@ -55,6 +56,8 @@ def _pack(
                 }
             )
             written += len(values)
+    # The worker outlives the task, and would keep the encoder's buffers while it idles.
+    pa.default_memory_pool().release_unused()
 
 
 def write_token_files(
