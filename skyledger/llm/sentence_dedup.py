@@ -2,33 +2,72 @@
 
 Only span hashes and document ids are shuffled to find the first holder of each span. The texts are
 then read again and cut.
+
+A passage that starts and ends inside long sentences holds no span of whole ones. In such run-on
+stretches the words themselves mark where spans start, by winnowing (Schleimer et al., SIGMOD 2003).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import as_lists, as_structs, text_function
+from skyledger.llm.batches import as_lists, as_structs, spread, text_function
 from skyledger.llm.words import Sentences, Words, hash_ranges, mix
 from skyledger.operators.relational import evaluate_once
 from skyledger.sources.scratch import materialize
 
-SPAN_SENTENCES, MIN_WORDS = 3, 20
+SPAN_SENTENCES, MIN_WORDS, SURE_WORDS = 3, 20, 50
 
 _LAST_ID = (1 << 63) - 1
 
 
+def _sentence_spans(
+    sentences: Sentences, span_sentences: int, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of the span that starts at each sentence, and the word after its last."""
+    edges = sentences.word_bounds
+    stop = np.arange(len(sentences.text)) + span_sentences
+    if min_words:
+        stop = np.minimum(stop, np.searchsorted(edges, edges[:-1] + min_words))
+    first = np.flatnonzero(stop <= sentences.bounds[1:][sentences.text])
+    return edges[first], edges[stop[first]]
+
+
+def _run_on_stretches(words: Words, sentences: Sentences, min_words: int, size: int) -> np.ndarray:
+    """The first word of each stretch of ``size`` words with under ``min_words`` in whole sentences.
+
+    Only sentence ends inside a stretch count, so it is judged alike wherever it occurs.
+    """
+    text, place = spread(np.maximum(np.diff(words.bounds) - size + 1, 0))
+    first = words.bounds[text] + place
+    edges = sentences.word_bounds
+    sentence, _ = spread(np.diff(edges))
+    return first[edges[sentence[first + size - 1]] - edges[sentence[first] + 1] < min_words]
+
+
+def _winnow(word_hashes: np.ndarray, stretches: np.ndarray, size: int, width: int) -> np.ndarray:
+    """Where the run of ``width`` words with the least hash starts in each stretch, once each."""
+    if not len(stretches):
+        return stretches
+    first = np.arange(len(word_hashes) - width + 1)
+    tickets = hash_ranges(word_hashes, first, first + width).view(np.int64) << 32 | first
+    least = reduce(np.minimum, sliding_window_view(tickets, size - width + 1).T)
+    return pd.unique(least[stretches] & 0xFFFFFFFF)
+
+
 @dataclass(frozen=True)
 class _Spans:
-    """The span that starts at each sentence: the sentences ``first`` up to ``stop`` of ``text``."""
+    """Spans in the order of their starts: the words ``first`` up to ``stop``, within ``text``."""
 
+    words: Words
     sentences: Sentences
     text: np.ndarray
     first: np.ndarray
@@ -36,16 +75,30 @@ class _Spans:
     hashes: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, span_sentences: int, min_words: int) -> _Spans:
+    def of(cls, texts: pa.Array, span_sentences: int, min_words: int, sure_words: int) -> _Spans:
         words = Words.of(texts)
-        sentences = words.sentences()
-        edges = sentences.word_bounds
-        stop = np.arange(len(sentences.text)) + span_sentences
-        if min_words:
-            stop = np.minimum(stop, np.searchsorted(edges, edges[:-1] + min_words))
-        first = np.flatnonzero(stop <= sentences.bounds[1:][sentences.text])
-        hashes = hash_ranges(words.hashes(), edges[first], edges[stop[first]])
-        return cls(sentences, sentences.text[first], first, stop[first], hashes.view(np.int64))
+        sentences, word_hashes = words.sentences(), words.hashes()
+        first, stop = _sentence_spans(sentences, span_sentences, min_words)
+        kinds = [(first, stop, hash_ranges(word_hashes, first, stop))]
+        if min_words and sure_words:
+            width = sure_words - min_words
+            stretches = _run_on_stretches(words, sentences, min_words, sure_words)
+            first = _winnow(word_hashes, stretches, sure_words, width)
+            # Hashed apart, or a span that is of both kinds would pass for a repeat of itself.
+            kinds.append((first, first + width, ~hash_ranges(word_hashes, first, first + width)))
+        first, stop, hashes = map(np.concatenate, zip(*kinds))
+        order = np.argsort(first, kind="stable")
+        text = np.searchsorted(words.bounds, first[order], "right") - 1
+        return cls(words, sentences, text, first[order], stop[order], hashes[order].view(np.int64))
+
+    def passages(self, chosen: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+        """``text``, ``first`` and ``stop`` of the long passages that the chosen spans add up to."""
+        text, first = self.text[chosen], self.first[chosen]
+        stop = np.maximum.accumulate(self.stop[chosen])
+        opens = (np.diff(text, prepend=-1) > 0) | (first > np.roll(stop, 1))
+        text, first, stop = text[opens], first[opens], stop[np.roll(opens, -1)]
+        is_long = stop - first >= min_words
+        return text[is_long], first[is_long], stop[is_long]
 
 
 def _in_text(hashes: np.ndarray, text: np.ndarray) -> pd.Index:
@@ -53,8 +106,8 @@ def _in_text(hashes: np.ndarray, text: np.ndarray) -> pd.Index:
     return pd.Index(hashes.view(np.uint64) ^ mix(text.astype(np.uint64)))
 
 
-def _distinct_spans(texts: pa.Array, span_sentences: int, min_words: int) -> pa.Array:
-    spans = _Spans.of(texts, span_sentences, min_words)
+def _distinct_spans(texts: pa.Array, **shape: int) -> pa.Array:
+    spans = _Spans.of(texts, **shape)
     is_new = ~_in_text(spans.hashes, spans.text).duplicated()
     bounds = np.searchsorted(spans.text[is_new], np.arange(len(texts) + 1))
     return as_lists(bounds, spans.hashes[is_new])
@@ -73,33 +126,36 @@ def _without(text: str, cuts: list[tuple[int, int]]) -> str:
     return "".join([*kept, text[position:]])
 
 
-def _cut(texts: pa.Array, seen_earlier: pa.Array, span_sentences: int, min_words: int) -> pa.Array:
-    spans = _Spans.of(texts, span_sentences, min_words)
-    sentences = spans.sentences
+def _cut(texts: pa.Array, seen_earlier: pa.Array, **shape: int) -> pa.Array:
+    spans = _Spans.of(texts, **shape)
     keys = _in_text(spans.hashes, spans.text)
     holders = seen_earlier.value_parent_indices().to_numpy()
     is_repeat = keys.duplicated() | keys.isin(_in_text(seen_earlier.flatten().to_numpy(), holders))
+    text, first, stop = spans.passages(is_repeat, shape["min_words"])
 
-    # Spans that overlap or touch merge into passages. Their ends rise with their starts.
-    text, first, stop = spans.text[is_repeat], spans.first[is_repeat], spans.stop[is_repeat]
-    opens = (np.diff(text, prepend=-1) > 0) | (first > np.roll(stop, 1))
-    text, first, stop = text[opens], first[opens], stop[np.roll(opens, -1)]
-    is_long = sentences.word_bounds[stop] - sentences.word_bounds[first] >= min_words
-    text, first, stop = text[is_long], first[is_long], stop[is_long]
+    words, sentences, edges = spans.words, spans.sentences, spans.sentences.word_bounds
+    opening, closing = np.searchsorted(edges, [first, stop - 1], "right") - 1
+    starts, ends = words.starts.take([first, stop], mode="clip") - words.point_bounds[text]
+    starts = np.where(edges[opening] == first, sentences.starts[opening], starts)
+    ends = np.where(edges[closing + 1] == stop, sentences.ends[closing], ends)
 
     cuts: dict[int, list[tuple[int, int]]] = {}
-    for number, start, end in zip(text, sentences.starts[first], sentences.ends[stop - 1]):
+    for number, start, end in zip(text, starts, ends):
         cuts.setdefault(number, []).append((start, end))
     shortened = [
         _without(texts[number].as_py(), cuts[number]) if number in cuts else None
         for number in range(len(texts))
     ]
-    removed = np.bincount(text, stop - first, len(texts)).astype(np.int64)
+    newly_touched = np.minimum(closing - opening + 1, np.diff(closing, prepend=-1))
+    removed = np.bincount(text, newly_touched, len(texts)).astype(np.int64)
     return as_structs(text=pa.array(shortened, pa.string()), removed=removed)
 
 
 def remove_repeated_spans(
-    documents: DataFrame, span_sentences: int = SPAN_SENTENCES, min_words: int = MIN_WORDS
+    documents: DataFrame,
+    span_sentences: int = SPAN_SENTENCES,
+    min_words: int = MIN_WORDS,
+    sure_words: int = SURE_WORDS,
 ) -> DataFrame:
     """Every row, with repeated passages cut from ``text`` and counted in ``removed_sentences``.
 
@@ -108,11 +164,18 @@ def remove_repeated_spans(
     and then by position, stays. Sentences under any later one go, provided that they make up a
     passage of ``min_words``: a few short sentences recur by chance. Zero turns both allowances off.
 
+    A stretch of ``sure_words`` words with under ``min_words`` in whole sentences gets a span too,
+    of all but ``min_words`` of its words. So no repeat of that length with the same sentence ends
+    stays whole, wherever it starts. Only repeated words go, and a sentence that loses some counts
+    as removed. If either number is zero, only whole sentences go.
+
     Null and empty texts stay as they are, and a text that is all repeats becomes empty. Rows that
     share an id do not cut each other, and null ids come last, by a hash of their text. Other
     columns pass through, except that an existing ``removed_sentences`` is replaced.
     """
-    shape = {"span_sentences": span_sentences, "min_words": min_words}
+    if sure_words and sure_words < 2 * min_words:
+        raise ValueError("sure_words must be zero or at least twice min_words")
+    shape = {"span_sentences": span_sentences, "min_words": min_words, "sure_words": sure_words}
     without_id = _LAST_ID - F.shiftrightunsigned(F.xxhash64("text"), 16)
     rank = F.coalesce("doc_id", without_id).alias("rank")
     distinct_spans = text_function(partial(_distinct_spans, **shape), "array<long>")

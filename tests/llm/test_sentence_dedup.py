@@ -7,7 +7,7 @@ import random
 import pytest
 
 from skyledger.llm.sentence_dedup import remove_repeated_spans
-from tests.llm.support import ODD_DOCUMENTS, documents, plan_of, prose
+from tests.llm.support import ODD_DOCUMENTS, documents, plan_of, prose, words_of
 from tests.support import assert_rows, tuples
 
 
@@ -77,6 +77,45 @@ def test_removal_matches_the_plain_version(spark, min_words):
     assert_rows(_cleaned(spark, rows, min_words=min_words), _plain_removal(corpus, min_words))
 
 
+@pytest.mark.parametrize("stop_chance", [0, 0.03, 0.1, 0.4])
+def test_no_long_repeat_stays_whole_and_only_repeated_words_go(spark, stop_chance):
+    dice = random.Random(7)
+
+    def punctuated(words: int) -> str:
+        made_up = prose(dice.getrandbits(40), words).split()
+        return " ".join(word + "." * (dice.random() < stop_chance) for word in made_up)
+
+    passages = [punctuated(dice.choice([50, 51, 64, 200])) for _ in range(60)]
+    parts = [
+        (punctuated(dice.randrange(60)), passage, punctuated(dice.randrange(60)))
+        for passage in passages * 3
+    ]
+    rows = [(n, " ".join(part)) for n, part in enumerate(parts)]
+    found = sorted(tuples(_cleaned(spark, rows)))
+    assert found[:60] == [(*row, 0) for row in rows[:60]]
+    for (_, text, removed), part in zip(found[60:], parts[60:], strict=True):
+        before, passage, after = map(words_of, part)
+        left = words_of(text)
+        assert removed and [word for word in left if word not in passage] == before + after
+        is_gone = [word not in left for word in passage]
+        assert all(sum(is_gone[at : at + 50]) >= 20 for at in range(len(passage) - 49))
+
+
+def test_a_run_on_sentence_counts_once_and_can_be_left_whole(spark):
+    first, second = prose(1, 70), prose(2, 70)
+    rows = [(1, f"{first} {second} {prose(3, 40)} {first} {prose(4, 40)} {second}")]
+    ((_, text, removed),) = tuples(_cleaned(spark, rows))
+    assert (text.count(first), text.count(second), removed) == (1, 1, 1)
+    assert_rows(_cleaned(spark, rows, sure_words=0), [(*rows[0], 0)])
+    with pytest.raises(ValueError, match="sure_words"):
+        _cleaned(spark, rows, sure_words=39)
+
+
+def test_a_span_of_both_kinds_does_not_repeat_itself(spark):
+    rows = [(1, _sentences(*range(2000), words=30))]
+    assert_rows(_cleaned(spark, rows), [(*rows[0], 0)])
+
+
 def test_odd_rows_pass_unchanged_and_null_ids_come_last(spark):
     passage = _sentences(1, 2, 3)
     rows = [*ODD_DOCUMENTS, (9, passage), (9, passage)]
