@@ -6,11 +6,15 @@ the documents are tiled with windows as large as its largest item. If a document
 an item's n shingles, then one permutation gives the item and some window of u shingles the same
 minimum with a chance of at least t * n / (n + u - 1), wherever those shingles lie. Each partition
 takes as many permutations as its own bound requires. Candidates are then verified exactly.
+
+A stock phrase makes every item that uses it a candidate of every text that does. So texts with too
+few of a partition's shingles to hold any item are ruled out, and the rest verified a few at a time.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,6 +30,7 @@ from skyledger.llm.words import Words, distinct_within, mix
 from skyledger.sources.scratch import materialize
 
 _MATCHES = "array<struct<item_id long, containment double>>"
+_SHINGLES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -54,13 +59,18 @@ def _gather(values: np.ndarray, bounds: np.ndarray, lists: np.ndarray) -> tuple[
 
 @dataclass(frozen=True)
 class _Partition:
-    """Items of similar size, by the MinHash values of their signatures."""
+    """Items of similar size, by the MinHash values of their signatures.
+
+    A text that holds one of them has at least a threshold's share of ``smallest`` in ``shingles``.
+    """
 
     window: int
     permutations: int
     values: pd.Index
     items: np.ndarray
     item_bounds: np.ndarray
+    shingles: pd.Index
+    smallest: int
 
     @classmethod
     def of(
@@ -73,17 +83,43 @@ class _Partition:
         signatures = min_hashes(own_shingles, bounds_of(sizes)[:-1], permutations).ravel()
         values, counts = np.unique(signatures, return_counts=True)
         by_value = items[np.argsort(signatures) % len(items)].astype(np.int32)
-        return cls(int(sizes.max()), permutations, pd.Index(values), by_value, bounds_of(counts))
-
-    def candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The texts and items whose signatures meet, packed as ``text << 32 | item``."""
+        return cls(
+            window=int(sizes.max()),
+            permutations=permutations,
+            values=pd.Index(values),
+            items=by_value,
+            item_bounds=bounds_of(counts),
+            shingles=pd.Index(pd.unique(own_shingles)),
+            smallest=int(sizes.min()),
+        )
+
+    def _meetings(self, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Texts, in order, and the numbers of the ``values`` that their windows have."""
         text, place = spread(-(-np.diff(bounds) // self.window))
         signatures = min_hashes(shingles, bounds[text] + place * self.window, self.permutations)
         value = self.values.get_indexer(signatures.ravel())
         hits = np.flatnonzero(value >= 0)
-        text, value = np.divmod(np.unique(text[hits % len(text)] << 32 | value[hits]), 1 << 32)
-        item, hit = _gather(self.items, self.item_bounds, value)
-        return np.unique(text[hit] << 32 | item)
+        return np.divmod(np.unique(text[hits % len(text)] << 32 | value[hits]), 1 << 32)
+
+    def candidates(
+        self, shingles: np.ndarray, bounds: np.ndarray, threshold: float
+    ) -> Iterator[np.ndarray]:
+        """The texts and items whose signatures meet, packed as ``text << 32 | item``, in runs.
+
+        Beyond its first text, the items of a run have at most ``_SHINGLES_AT_ONCE`` shingles.
+        """
+        text, value = self._meetings(shingles, bounds)
+        suspects, suspect_of = np.unique(text, return_inverse=True)
+        held, suspect = _gather(shingles, bounds, suspects)
+        known = np.bincount(suspect, self.shingles.get_indexer(held) >= 0)
+        has_enough = known[suspect_of] / self.smallest >= threshold
+        text, value = text[has_enough], value[has_enough]
+
+        costs = np.bincount(text, np.diff(self.item_bounds)[value]) * self.window
+        cuts = np.flatnonzero(np.diff(np.cumsum(costs)[text] // _SHINGLES_AT_ONCE)) + 1
+        for texts, values in zip(np.split(text, cuts), np.split(value, cuts)):
+            item, hit = _gather(self.items, self.item_bounds, values)
+            yield pd.unique(texts[hit] << 32 | item)
 
 
 @dataclass(frozen=True)
@@ -118,11 +154,13 @@ class _ItemIndex:
         pairs, shares = [np.zeros(0, np.int64)], [np.zeros(0)]
         for width, partitions in self.partitions.items():
             shingles, bounds = words.shingles(width)
-            pairs.append(np.concatenate([part.candidates(shingles, bounds) for part in partitions]))
-            shares.append(self._containment(*np.divmod(pairs[-1], 1 << 32), shingles, bounds))
+            for partition in partitions:
+                for run in partition.candidates(shingles, bounds, self.threshold):
+                    share = self._containment(*np.divmod(run, 1 << 32), shingles, bounds)
+                    pairs.append(run[share >= self.threshold])
+                    shares.append(share[share >= self.threshold])
         pairs, shares = np.concatenate(pairs), np.concatenate(shares)
         order = np.argsort(pairs)
-        order = order[shares[order] >= self.threshold]
         text, item = np.divmod(pairs[order], 1 << 32)
         matches = as_structs(item_id=self.item_ids.take(item), containment=shares[order])
         return as_lists(np.searchsorted(text, np.arange(len(texts) + 1)), matches)

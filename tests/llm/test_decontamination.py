@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from skyledger.llm import queries
-from skyledger.llm.decontamination import SearchSettings, drop_contaminated, find_leaks
+from skyledger.llm.decontamination import SearchSettings, _ItemIndex, drop_contaminated, find_leaks
 from tests.llm.support import (
     ODD_DOCUMENTS,
     documents,
@@ -59,6 +61,24 @@ def test_leaks_of_the_sample_match_the_plain_search(spark, small_dir):
     assert_rows(queries.benchmark_leaks(spark, small_dir), expected)
 
 
+def test_a_phrase_in_every_item_and_text_hides_no_leak_and_takes_little_memory():
+    phrase = prose(0, 12)
+    items = [f"{phrase} {prose(n, 22)}" for n in range(1, 1501)]
+    index = _ItemIndex.of(pa.table({"item_id": range(1500), "text": items}), SearchSettings())
+    # The phrase alone, then 23, 24 and all 30 of an item's shingles.
+    lengths = [12, 27, 28, 34] * 100
+    texts = [" ".join(item.split()[:length]) for item, length in zip(items, lengths)]
+    tracemalloc.start()
+    found = index.search(pa.array(texts)).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [
+        [{"item_id": n, "containment": (length - 4) / 30}] * (length >= 28)
+        for n, length in enumerate(lengths)
+    ]
+    assert peak < 64 << 20
+
+
 def test_only_contaminated_rows_go(spark):
     rows = documents(spark, [*ODD_DOCUMENTS, (8, "clean")])
     end_of_long_text = " ".join(prose(0, 60_000).split()[-10:])
