@@ -18,6 +18,8 @@ from sentencepiece import SentencePieceProcessor
 from skyledger.llm.batches import bounds_of, spread
 from skyledger.llm.words import mix
 
+LONGEST_STRETCH = 4096
+
 _BYTES = 256
 # So low that a byte piece is drawn only where no other piece can spell the character.
 _BYTE_LOG_WEIGHT = -1000.0
@@ -80,11 +82,20 @@ class Vocabulary:
         )
 
     def cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The bounds of stretches that no piece can cross, and that can so be sampled apart."""
+        """The bounds of stretches that no piece can cross, and that can so be sampled apart.
+
+        Filtering takes a step per byte of the longest stretch. So a run without such a bound, like
+        a long ruler, is also cut at the character that holds every ``LONGEST_STRETCH``-th byte.
+        """
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.joins.take((data[:-1].astype(np.uint16) << 8) | data[1:])
         is_cut[bounds] = True
-        return np.flatnonzero(is_cut)
+        cuts = np.flatnonzero(is_cut)
+        run, place = spread((np.diff(cuts) - 1) // LONGEST_STRETCH)
+        forced = cuts[run] + (place + 1) * LONGEST_STRETCH
+        while (is_inside_character := (data[forced] & 0xC0) == 0x80).any():
+            forced -= is_inside_character
+        return np.insert(cuts, run + 1, forced)
 
     def matches(self, data: np.ndarray, last: np.ndarray, room: np.ndarray) -> list[np.ndarray]:
         """Each piece that ends at a byte ``last[i]`` and has at most ``room[i]`` bytes before it.

@@ -57,6 +57,7 @@ def encode_pieces(
     A segmentation is drawn in proportion to its probability to the power ``alpha``: 0 makes all
     equally likely, and large values approach the likeliest. The draw depends only on the text,
     ``doc_id`` and ``seed``, so retries and other partitionings agree; use a new seed per epoch.
+    In a run that pieces could cross everywhere for over 4,096 bytes, one ends at each such length.
 
     Texts are not normalised, and characters without a piece, the word marker among them, are spelt
     in bytes. Null and empty texts have no pieces. Repeated rows get equal ids, a null ``doc_id`` is

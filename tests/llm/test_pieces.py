@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from skyledger.llm.batches import flat_bytes
 from skyledger.llm.inputs import tokenizer_file
-from skyledger.llm.piece_lattice import Vocabulary
+from skyledger.llm.piece_lattice import LONGEST_STRETCH, Vocabulary
 from skyledger.llm.pieces import decode_pieces, encode_pieces
 from skyledger.llm.queries import PIECE_MODEL
 from tests.llm.support import ODD_DOCUMENTS, documents, plan_of, read_rows, table
@@ -66,6 +69,21 @@ def test_a_draw_depends_on_the_key_and_seed_but_not_on_the_batch(spark, model_pa
     assert sum(a != b for a, b in zip(first, reseeded)) > 0.9 * len(rows)
 
 
+def test_endless_runs_are_cut_between_characters_and_stay_lossless(spark, model_path):
+    texts = ["x" * 10**6, " " * 10**6, "─" * 10**5, "-" * LONGEST_STRETCH, "-" * 8193]
+    data, bounds = flat_bytes(pa.array(texts))
+    cuts = Vocabulary.from_file(model_path).cuts(data, bounds)
+    assert 0 < np.diff(cuts).min() and np.diff(cuts).max() < LONGEST_STRETCH + 4
+
+    rows = list(enumerate(texts))
+    found = tuples(encode_pieces(documents(spark, rows), model_path))
+    model = SentencePieceProcessor(model_file=model_path)
+    assert [model.decode(row[1]) for row in found] == texts
+    assert not any(model.is_byte(piece) for row in found for piece in set(row[1]))
+    in_one_batch = documents(spark, rows[::-1]).coalesce(1)
+    assert tuples(encode_pieces(in_one_batch, model_path)) == found[::-1]
+
+
 def test_decoding_skips_control_pieces_and_marks_broken_bytes(spark, model_path):
     ids = table(spark, "ids array<int>", [([1, 264, 2],), ([3 + 0xE2],), ([],), (None,)])
     decoded = ids.select(decode_pieces(F.col("ids"), model_path))
