@@ -12,10 +12,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_500_000
 
 
 def bounds_of(lengths) -> np.ndarray:
@@ -59,13 +60,25 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return (slice(start, stop) for start, stop in pairwise([*cuts, len(texts)]))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python at most about ``BATCH_BYTES`` at once, unless a limit is already set.
+
+    Ten thousand whole texts are held several times over outside the heap, where nothing spills. The
+    setting has to stay on the session, because Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_function(
     compute: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A Spark function of a text column and any others, computed on Arrow arrays.
 
-    ``compute`` gets whole texts, a slice at a time, with null as the empty text.
+    ``compute`` gets whole texts, a slice at a time, with null as the empty text. The active session
+    gets ``limit_batches``.
     """
+    limit_batches(SparkSession.active())
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
