@@ -7,6 +7,7 @@ Krishnan and Raj, AIRWeb 2006). Everything here is built from DataFrame function
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -119,29 +120,28 @@ def _flows(links: DataFrame) -> DataFrame:
 
 
 def host_reputation(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
 ) -> DataFrame:
     """``host``, ``seed``, ``trust`` and ``distrust`` of the seeds and the hosts that they reach.
 
     Both are personalised PageRanks in which every seed has a mass of one, so they do not shrink as
-    the graph grows. Passes go on until each changes by at most ``tolerance`` per seed; the change
-    falls by the factor ``damping`` each time. A host that is seeded both ways is blocked.
+    the graph grows. Passes go on until the errors of all hosts add up to at most ``tolerance``,
+    however many seeds there are. A host that is seeded both ways is blocked.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     flows = materialize(_flows(links))
     seeds = materialize(seeds.groupBy("host").agg(F.max("seed").alias("seed")).dropna())
-    allowance = {kind: tolerance * count for kind, count in seeds.groupBy("seed").count().collect()}
 
     rank, nothing = F.col("rank"), F.lit(0.0)
     ranks = seeds.select(F.col("seed").alias("kind"), "host", F.lit(1.0).alias("rank"))
     restarts = ranks.select("kind", "host", F.lit(1 - damping).alias("new"), nothing.alias("old"))
     changes = [
         F.sum(F.when(F.col("kind") == kind, F.abs(rank - F.col("old")))).alias(kind)
-        for kind in allowance
+        for kind in (ALLOW, BLOCK)
     ]
-    is_settled = not allowance
-    while not is_settled:
+    error = 0.0 if seeds.isEmpty() else math.inf
+    while error > tolerance:
         passed_on = ranks.join(flows, ["kind", "host"]).select(
             "kind", "neighbour", damping * rank * F.col("share"), nothing
         )
@@ -153,7 +153,11 @@ def host_reputation(
             .agg(F.sum("new").alias("rank"), F.sum("old").alias("old"))
             .observe(seen, *changes)
         )
-        is_settled = all(seen.get[kind] <= most for kind, most in allowance.items())
+        # The summed change falls by the factor damping in each pass, so it bounds all that is still
+        # to come. The largest change of one host does not: many small ones can meet a link further.
+        change = max(total or 0.0 for total in seen.get.values())
+        # The error falls by that factor too, even where rounding keeps the measured change up.
+        error = min(change * damping / (1 - damping), error * damping)
 
     scores = [
         F.sum(F.when(F.col("kind") == kind, rank).otherwise(0.0)).alias(name)

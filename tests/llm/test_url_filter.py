@@ -105,6 +105,36 @@ def test_distrust_reaches_the_hosts_that_lead_to_blocked_ones(spark):
     assert_rows(found, [(n or None, case[2]) for n, case in enumerate(cases)])
 
 
+def _judged(spark, hosts, links, blocked):
+    found = judge_urls(
+        _pages(spark, [(n, f"http://{host}/", None) for n, host in enumerate(hosts)]),
+        [],
+        links=table(spark, "source string, target string, weight long", links),
+        seeds=table(spark, "host string, seed string", [(host, BLOCK) for host in blocked]),
+    )
+    return zip(*tuples(found.orderBy("page_id").select("verdict", "distrust")))
+
+
+@pytest.mark.parametrize("unlinked_seeds", [0, 5000])
+def test_unlinked_seeds_change_no_verdict(spark, unlinked_seeds):
+    chain, fans = [f"chain{n}" for n in range(12)], [f"fan{n}" for n in range(20)]
+    links = [(source, target, 1) for source, target in zip(chain, ["bad", *chain])]
+    links += [("hub", "worse", 1), *[(fan, "hub", 1) for fan in fans]]
+    blocked = ["bad", "worse", *[f"unlinked{n}" for n in range(unlinked_seeds)]]
+    verdicts, distrust = _judged(spark, chain + fans, links, blocked)
+    assert verdicts == (BLOCK,) * 12 + (ALLOW,) * 20
+    exact = [0.15 * 0.85**steps for steps in range(1, 13)] + [0.15 * 0.85**2 / 20] * 20
+    assert distrust == pytest.approx(exact)
+
+
+def test_distrust_that_is_spread_thinly_adds_up_where_it_meets_again(spark):
+    relays = [f"relay{n}" for n in range(200_000)]
+    links = [link for relay in relays for link in [("farm", relay, 1), (relay, "bad", 1)]]
+    verdicts, distrust = _judged(spark, ["farm", "relay0"], links, ["bad"])
+    assert verdicts == (BLOCK, ALLOW)
+    assert distrust == pytest.approx([0.15 * 0.85**2, 0.15 * 0.85 / len(relays)])
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert not tuples(judge_urls(_pages(spark, []), []))
 
