@@ -1,4 +1,4 @@
-"""Canonical turns from JSON records of many layouts, built from DataFrame functions.
+"""Canonical turns from JSON or typed records of many layouts, built from DataFrame functions.
 
 The nested field paths of each record are hashed to a fingerprint, which selects the layout that
 says how its fields become turns. A new source needs a new ``Layout`` value and no new code.
@@ -16,10 +16,12 @@ from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
 from skyledger.operators.relational import evaluate_once
 
 _TURNS = "array<struct<role string, text string>>"
+_LONGEST_JSON_TEXT = 20_000_000
 
 
 def _text_at(value: Column, path: str) -> Column:
@@ -160,14 +162,27 @@ def _layouts_by_fingerprint(layouts: Sequence[Layout]) -> dict[str, str]:
     return names
 
 
+def _record_value(records: DataFrame, must_parse: Column) -> Column:
+    """``record`` as a variant. Unreadable JSON is null, or an error where ``must_parse`` holds."""
+    kind = records.select("record").schema[0].dataType
+    if isinstance(kind, VariantType):
+        return F.col("record")
+    if isinstance(kind, StructType):
+        return F.to_variant_object("record")
+    problem = "a JSON record of conversation %s is malformed or too long to parse"
+    refusal = F.raise_error(F.format_string(problem, "conv_id"))
+    return F.coalesce(F.try_parse_json("record"), F.when(must_parse, refusal))
+
+
 def classify_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Each row's ``conv_id``, ``position``, ``paths``, ``fingerprint``, ``layout`` and ``turns``.
 
-    ``records`` has ``conv_id``, a ``position`` within the conversation and a JSON ``record``; other
-    columns are ignored. The fingerprint covers the paths that any layout names, so the order of
-    fields and extra ones do not matter. If a record is null, not JSON or of no known layout, its
-    ``layout`` and ``turns`` are null, and ``paths`` shows what a new layout would have to read. The
-    same holds for a text of over 20 million characters, which Spark's JSON parser refuses.
+    ``records`` has ``conv_id``, a ``position`` within the conversation and a ``record``, which is
+    JSON text, a struct or a variant; other columns are ignored. The fingerprint covers the paths
+    that any layout names, so the order of fields and extra ones do not matter. If a record is null,
+    not JSON or of no known layout, its ``layout`` and ``turns`` are null, and ``paths`` shows what
+    a new layout would have to read. The same holds for JSON with a text of over 20 million
+    characters, which Spark's parser refuses. Structs and variants do not go through that parser.
     """
     known = sorted({path for layout in layouts for shape in layout.shapes() for path in shape})
     depth = max(path.count(".") for path in known) + 1
@@ -177,7 +192,8 @@ def classify_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         F.when(name == layout.name, F.concat(*[source.turns(value) for source in layout.sources]))
         for layout in layouts
     ]
-    parsed = records.select("conv_id", "position", F.try_parse_json("record").alias("value"))
+    record = _record_value(records, must_parse=F.lit(False))
+    parsed = records.select("conv_id", "position", record.alias("value"))
     named = (
         evaluate_once(parsed, paths=field_paths(value, depth))
         .withColumn("fingerprint", F.sha2(telling, 256).substr(1, 16))
@@ -190,9 +206,11 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """One row per turn: ``conv_id``, ``position``, ``place`` in its record, ``role`` and ``text``.
 
     A null role or text becomes empty, and repeated records repeat their turns. Records without a
-    layout give none; ``classify_records`` lists them.
+    layout give none; ``classify_records`` lists them. JSON that is too long for the parser is an
+    error, so that no turn is lost for its size; such a record can be given as a struct or variant.
     """
-    turns = classify_records(records, layouts).select(
+    record = _record_value(records, must_parse=F.octet_length("record") > _LONGEST_JSON_TEXT)
+    turns = classify_records(records.withColumn("record", record), layouts).select(
         "conv_id", "position", F.posexplode("turns").alias("place", "turn")
     )
     return turns.select("conv_id", "position", "place", "turn.*")

@@ -71,6 +71,15 @@ def test_a_new_layout_is_declared_without_code(spark):
         classify_records(records, [*LAYOUTS, Layout("twin", LAYOUTS[0].sources)])
 
 
+def test_a_turn_too_long_for_json_is_kept_when_typed_and_never_dropped(spark):
+    text = F.repeat(F.lit("x"), 20_000_001)
+    record = F.struct(F.lit("user").alias("role"), F.concat(text, "id").alias("text"))
+    typed = spark.range(1).select("id", "id", record).toDF("conv_id", "position", "record")
+    assert tuples(canonical_turns(typed).select("role", F.length("text"))) == [("user", 20_000_002)]
+    with pytest.raises(Exception, match="too long"):
+        canonical_turns(typed.withColumn("record", F.to_json("record"))).count()
+
+
 def test_the_template_marks_turns_and_masks_the_assistant(spark):
     formatted = format_chats(
         canonical_turns(_records(spark, [{"prompt": "Q", "response": "</s>"}]))
