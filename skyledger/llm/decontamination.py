@@ -14,6 +14,7 @@ few of a partition's shingles to hold any item are ruled out, and the rest verif
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -148,6 +149,20 @@ class _ItemIndex:
         item_ids = items["item_id"].combine_chunks()
         return cls(item_ids, shingles, bounds, partitions, settings.threshold)
 
+    def to_bytes(self) -> bytes:
+        """The index as plain data, which can be written where this package is not installed."""
+        partitions = {width: list(map(vars, found)) for width, found in self.partitions.items()}
+        return pickle.dumps(vars(self) | {"partitions": partitions})
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> _ItemIndex:
+        fields = pickle.loads(packed)
+        partitions = {
+            width: [_Partition(**partition) for partition in found]
+            for width, found in fields.pop("partitions").items()
+        }
+        return cls(partitions=partitions, **fields)
+
     def search(self, texts: pa.Array) -> pa.Array:
         """The items that each text holds, with their exact containment."""
         words = Words.of(texts)
@@ -176,13 +191,29 @@ class _ItemIndex:
         return np.bincount(pair, is_held, len(item)) / np.diff(self.bounds)[item]
 
 
+def _index_blocks(items: DataFrame, blocks: int, settings: SearchSettings) -> DataFrame:
+    """The packed ``index`` of every ``block``, empty ones too, each built by a task of its own."""
+
+    def build(rows: pa.Table) -> pa.Table:
+        index = _ItemIndex.of(rows, settings)
+        return pa.table({"block": rows["block"][:1], "index": [index.to_bytes()]})
+
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).cast("int")
+    # An empty item matches nothing, and gives a block without items its row.
+    blanks = items.sparkSession.range(blocks, numPartitions=1).select(
+        "id", F.lit(""), F.col("id").cast("int")
+    )
+    dealt = items.withColumn("block", block).union(blanks).repartitionById(blocks, "block")
+    return materialize(dealt.groupBy("block").applyInArrow(build, "block int, index binary"))
+
+
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` for each benchmark item that a document holds.
 
-    ``benchmark`` has ``item_id`` and ``text``. It is indexed in blocks of about ``block_chars``,
-    and each block is sent to one scan of all documents, which are never shuffled.
+    ``benchmark`` has ``item_id`` and ``text``. Tasks index it in blocks of about ``block_chars``,
+    and each finished block is sent to one scan of all documents, which are never shuffled.
 
     Null and empty texts match nothing. Repeated items count once, while repeated documents are each
     reported. Null ids are reported as null, and other columns are ignored.
@@ -192,10 +223,11 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
     items = materialize(items.distinct())
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // settings.block_chars + 1
+    indexes = _index_blocks(items, blocks, settings)
 
     def search_block(block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        search = text_function(_ItemIndex.of(chosen.toArrow(), settings).search, _MATCHES)
+        [(packed,)] = indexes.where(F.col("block") == block).select("index").collect()
+        search = text_function(_ItemIndex.from_bytes(packed).search, _MATCHES)
         return materialize(documents.select("doc_id", F.inline(search("text"))))
 
     return reduce(DataFrame.union, map(search_block, range(blocks)))

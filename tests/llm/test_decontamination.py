@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import tracemalloc
 
@@ -54,6 +55,21 @@ def test_whole_partial_and_scattered_leaks_of_all_sizes_are_found(spark, block_c
     assert_rows(find_leaks(documents(spark, rows), _benchmark(spark, items), settings), expected)
 
 
+def test_items_are_indexed_by_tasks_even_if_some_blocks_are_empty(spark, monkeypatch):
+    build, launcher = _ItemIndex.of.__func__, os.getpid()
+
+    def build_elsewhere(cls, items, settings):
+        if os.getpid() == launcher:
+            raise RuntimeError("items were indexed outside a task")
+        return build(cls, items, settings)
+
+    monkeypatch.setattr(_ItemIndex, "of", classmethod(build_elsewhere))
+    items = [(n, prose(n, 20)) for n in range(2)]
+    settings = SearchSettings(block_chars=100)
+    found = find_leaks(documents(spark, items), _benchmark(spark, items), settings)
+    assert_rows(found, [(0, 0, 1.0), (1, 1, 1.0)])
+
+
 def test_leaks_of_the_sample_match_the_plain_search(spark, small_dir):
     rows = read_rows(small_dir, "documents", "doc_id", "text")
     expected = _plain_leaks(rows, read_rows(small_dir, "benchmark", "item_id", "text"))
