@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -59,25 +55,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def concatenate(
-    spark: SparkSession, sources: Sequence[str], target: str, head: bytes, tail: bytes, skip: int
-) -> None:
-    """Stream files into a new one between ``head`` and ``tail``, less the first ``skip`` bytes."""
-    filesystem, path = _resolve(spark, target)
+def take_only_part(spark: SparkSession, folder: str, target: str) -> None:
+    """Rename the one data file that Spark wrote to ``folder`` to an unused path."""
+    filesystem, path = _resolve(spark, folder)
     if filesystem.getScheme() == "file":
         # Otherwise a hidden checksum file would accompany the result.
         filesystem = filesystem.getRawFileSystem()
-    with closing(filesystem.create(path, False)) as output:
-        output.write(head)
-        for source in sources:
-            source_system, source_path = _resolve(spark, source)
-            skipped = min(skip, source_system.getFileStatus(source_path).getLen())
-            skip -= skipped
-            with closing(source_system.open(source_path)) as stream:
-                stream.seek(skipped)
-                copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
-                copy(stream, output, _COPY_BUFFER_BYTES)
-        output.write(tail)
+    files = [status.getPath() for status in filesystem.listStatus(path)]
+    [part] = [file for file in files if file.getName().startswith("part-")]
+    if not filesystem.rename(part, _resolve(spark, target)[1]):
+        raise OSError(f"cannot move {part.toString()} to {target}")
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

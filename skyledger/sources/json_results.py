@@ -14,7 +14,7 @@ from skyledger.sources import filesystem
 from skyledger.sources.datasets import Dataset, data_paths, swap_in, work_path
 from skyledger.sources.filesystem import child
 from skyledger.sources.formats import JSON, empty_frame
-from skyledger.sources.scratch import counted, scratch_folder
+from skyledger.sources.scratch import counted
 
 
 def _for_each(
@@ -36,24 +36,39 @@ def write_results_json(results: Mapping[str, DataFrame], location: str) -> dict[
     return _for_each(results, write)
 
 
+def _array_lines(name: str, rows: DataFrame) -> DataFrame:
+    """A JSON array in one partition: a line per record in key order, and one that closes it."""
+    record = F.to_json(F.struct(*RESULTS[name].schema.names))
+    place = F.monotonically_increasing_id()
+    records = rows.orderBy(*RESULTS[name].keys).select(place.alias("place"), record.alias("line"))
+    closing = rows.sparkSession.range(1, numPartitions=1).select(F.lit((1 << 63) - 1), F.lit("]"))
+    lines = records.union(closing).repartition(1).sortWithinPartitions("place")
+    is_first = F.monotonically_increasing_id() == 0
+    opener = F.when(is_first, "[").when(F.col("line") == "]", "").otherwise(",")
+    return lines.select(F.concat(opener, "line"))
+
+
+def _write_one_file(lines: DataFrame, folder: str) -> None:
+    lines.write.option("maxRecordsPerFile", 0).text(folder, compression="none")
+
+
 def export_result_files(results: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
     """Replace ``<name>.json`` in ``folder`` by one JSON array in key order; return record counts.
 
-    Spark sorts and renders the records in parallel. One file can have only one writer, so their
-    bytes are then streamed into it, and it is swapped in when whole. Other files stay untouched.
+    Spark sorts and renders the records in parallel. One file can have only one writer, so one task
+    per result then writes the lines, and the file is swapped in when whole. Other files stay
+    untouched.
     """
 
     def write(name: str, rows: DataFrame) -> int:
         spark = rows.sparkSession
-        parts, staged = scratch_folder(spark, name), work_path(folder, "staged")
-        line = F.concat(F.lit(","), F.to_json(F.struct(*RESULTS[name].schema.names)))
-        lines = rows.orderBy(*RESULTS[name].keys).select(line)
-        _, count = counted(lambda seen: seen.write.text(parts), lines)
-        # The opening bracket takes the place of the first record's comma.
-        files = filesystem.glob(spark, child(parts, "part-*"))
-        filesystem.concatenate(spark, files, staged, head=b"[", tail=b"]\n", skip=1)
+        staged = work_path(folder, "staged")
+        beside = filesystem.create_temporary_folder(spark, staged.rpartition("/")[0])
+        written = child(beside, name)
+        _, lines = counted(lambda seen: _write_one_file(seen, written), _array_lines(name, rows))
+        filesystem.take_only_part(spark, written, staged)
         swap_in(spark, staged, child(folder, f"{name}.json"), work_path(folder, "retired"))
-        return count
+        return lines - 1
 
     return _for_each(results, write)
 
