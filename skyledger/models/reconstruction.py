@@ -3,16 +3,24 @@
 An estimate is the city's own seasonal curve, plus the departure of its nearest stations from theirs
 that day, plus the error that this sum makes in the weeks around the date. That last term absorbs
 lasting steps at the city or at its neighbours.
+
+A city's series is bounded by the calendar, so it travels to its neighbours as one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from skyledger.functions.dates import MONTHS, year_angle
-from skyledger.functions.windows import by_day, centred_sum, with_day_number
-from skyledger.operators.daily import city_days
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
+
+from skyledger.functions.dates import DAYS_PER_YEAR, MONTHS
+from skyledger.functions.decimals import exact_sum
+from skyledger.operators.daily import city_series
+from skyledger.schemas import DATE, DOUBLE, INT, TEXT, schema_of
+from skyledger.sizing import task_count
 from skyledger.sources.scratch import materialize
 from skyledger.spatial.neighbours import nearest_stations
 
@@ -27,60 +35,122 @@ _HALF_TRUST_DAYS = 10
 # Keeps the curve of a short series from swinging wildly.
 _RIDGE = 0.002
 
-
-def _calendar(observations: DataFrame, stations: DataFrame, test_year: int) -> DataFrame:
-    """Every date in each station's span, with its known ``temp`` or withheld ``actual_temp``."""
-    in_order = Window.partitionBy("city").orderBy("date")
-    test_month = 1 + F.count("*").over(Window.partitionBy("city")) % len(MONTHS)
-    is_withheld = (F.year("date") == test_year) & (F.month("date") == test_month)
-    until = F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), "date")
-    temp = F.when(F.col("days_since") == 0, F.col("temp"))
+# ``temps`` and ``actual_temps`` have an entry for each date from ``first_day`` on, NaN if there is
+# none. ``curve`` holds a level and the weights of the year's cosine and sine.
+_SERIES = schema_of(
+    city=TEXT,
+    first_day=INT,
+    temps=ArrayType(DOUBLE),
+    actual_temps=ArrayType(DOUBLE),
+    curve=ArrayType(DOUBLE),
+    known_days=INT,
+    temp_sum=DOUBLE,
+)
+_ESTIMATES = schema_of(city=TEXT, date=DATE, actual_temp=DOUBLE, estimated_temp=DOUBLE)
+
+
+def _harmonics(first_day: int, length: int) -> np.ndarray:
+    """The cosine and sine of the day of the year, for consecutive dates."""
+    dates = (first_day + np.arange(length)).astype("datetime64[D]")
+    angle = ((dates - dates.astype("datetime64[Y]")).astype(int) + 1) * 2 * np.pi / DAYS_PER_YEAR
+    return np.array([np.cos(angle), np.sin(angle)])
+
+
+def _fit_curve(harmonics: np.ndarray, temps: np.ndarray) -> list[float]:
+    """The yearly wave that best fits the known temperatures."""
+    centre, level = harmonics.mean(axis=1), temps.mean()
+    centred = harmonics - centre[:, None]
+    moments = centred @ centred.T / len(temps) + _RIDGE * np.eye(2)
+    weights = np.linalg.solve(moments, centred @ (temps - level) / len(temps))
+    return [level - weights @ centre, *weights]
+
+
+def _series(observations: DataFrame, stations: DataFrame, test_year: int) -> DataFrame:
+    """One row per station, with its known and its withheld temperatures and its curve."""
+    schema = to_arrow_schema(_SERIES)
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        test_month = np.datetime64(f"{test_year:04}-01") + rows.num_rows % len(MONTHS)
+        rows = rows.filter(rows["day"].is_valid())
+        if not rows.num_rows:
+            return schema.empty_table()
+        days = rows["day"].to_numpy()
+        first_day, span = int(days.min()), np.arange(days.min(), days.max() + 1)
+        reported = np.full(len(span), np.nan)
+        reported[days - first_day] = rows["temp"].to_numpy()
+        is_withheld = span.astype("datetime64[D]").astype("datetime64[M]") == test_month
+        is_known = ~is_withheld & ~np.isnan(reported)
+        known, harmonics = reported[is_known], _harmonics(first_day, len(span))[:, is_known]
+        series = {
+            "city": key[0].as_py(),
+            "first_day": first_day,
+            "temps": np.where(is_known, reported, np.nan),
+            "actual_temps": np.where(is_withheld, reported, np.nan),
+            "curve": _fit_curve(harmonics, known) if len(known) else None,
+            "known_days": len(known),
+            "temp_sum": known.sum(),
+        }
+        return pa.Table.from_pylist([series], schema)
+
+    reports = observations.withColumn("reports", F.col("temp_avg").isNotNull().cast("long"))
+    temp = F.try_divide("temp_avg", "reports")
     return (
-        city_days(observations)
+        city_series(reports, temp_avg=exact_sum, reports=F.sum)
+        .select("city", F.unix_date("date").alias("day"), temp.alias("temp"))
+        .groupBy("city")
+        .applyInArrow(pack, _SERIES)
         .join(stations, "city", "left_semi")
-        .select("city", "date", "temp", is_withheld.alias("is_withheld"), until.alias("until"))
-        .select("*", F.posexplode(F.sequence("date", "until")).alias("days_since", "on"))
-        .select(
-            "city",
-            F.col("on").alias("date"),
-            F.when(~F.col("is_withheld"), temp).alias("temp"),
-            F.when(F.col("is_withheld"), temp).alias("actual_temp"),
-        )
-    )
-
-
-def _with_curve(days: DataFrame) -> DataFrame:
-    """Add ``curve``, the yearly wave that best fits the city's known temperatures."""
-    whole = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def known_mean(value: Column) -> Column:
-        return F.avg(F.when(F.col("temp").isNotNull(), value)).over(whole)
-
-    angle = year_angle(F.col("date"))
-    terms = {"c": F.cos(angle), "s": F.sin(angle), "t": F.col("temp")}
-    centred = {name: value - known_mean(value) for name, value in terms.items()}
-    pairs = ("cc", "cs", "ss", "ct", "st")
-    moments = {pair: known_mean(F.col(pair[0]) * F.col(pair[1])) for pair in pairs}
-    cc, cs, ss, ct, st = (F.col(pair) + _RIDGE * (pair[0] == pair[1]) for pair in pairs)
-    wave = (ct * ss - st * cs) * F.col("c") + (st * cc - ct * cs) * F.col("s")
-    return (
-        days.withColumns({**centred, "level": known_mean(F.col("temp"))})
-        .withColumns(moments)
-        .select(*days.columns, (F.col("level") + wave / (cc * ss - cs * cs)).alias("curve"))
     )
 
 
-def _neighbours_departure(days: DataFrame, stations: DataFrame, count: int) -> DataFrame:
-    """Per city and date, the weighted ``departure`` of those nearest stations that reported."""
-    known = days.where(F.col("temp").isNotNull())
-    reporting = stations.join(known.select("city").distinct(), "city")
-    pairs = materialize(nearest_stations(reporting, count))
-    others = known.select(
-        F.col("city").alias("neighbour"), "date", (F.col("temp") - F.col("curve")).alias("other")
-    )
-    weight = (F.col("distance_km") + _NEAR_KM) ** -2
-    departure = F.sum(weight * F.col("other")) / (F.sum(weight) + _FAR_KM**-2)
-    return others.join(pairs, "neighbour").groupBy("city", "date").agg(departure.alias("departure"))
+def _array(series: pa.StructScalar, name: str) -> np.ndarray:
+    return series[name].values.to_numpy()
+
+
+def _curve(series: pa.StructScalar, harmonics: np.ndarray) -> np.ndarray:
+    curve = _array(series, "curve")
+    return curve[0] + curve[1:] @ harmonics
+
+
+def _neighbours_departure(
+    others: list[pa.StructScalar], days: np.ndarray, harmonics: np.ndarray
+) -> np.ndarray:
+    """Per date, the weighted departure of those nearest stations that reported."""
+    total, weights = np.zeros(len(days)), np.zeros(len(days))
+    for other in others:
+        temps, places = _array(other, "temps"), days - other["first_day"].as_py()
+        departure = temps.take(places, mode="clip") - _curve(other, harmonics)
+        reported = (places >= 0) & (places < len(temps)) & ~np.isnan(departure)
+        weight = (other["distance_km"].as_py() + _NEAR_KM) ** -2
+        total[reported] += weight * departure[reported]
+        weights[reported] += weight
+    return total / (weights + _FAR_KM**-2)
+
+
+def _sums_around(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The totals of ``values`` at ``places`` and the ``_ERROR_DAYS`` on either side."""
+    running = np.concatenate([[0], np.cumsum(values)])
+    until = running.take(places + _ERROR_DAYS + 1, mode="clip")
+    return until - running.take(places - _ERROR_DAYS, mode="clip")
+
+
+def _estimate(group: pa.Table) -> pa.Table:
+    """Fill the gaps of a city's own series, the one without a ``place``, from the others."""
+    *others, own = group.sort_by("place").to_struct_array()
+    temps, first_day = _array(own, "temps"), own["first_day"].as_py()
+    days, harmonics = first_day + np.arange(len(temps)), _harmonics(first_day, len(temps))
+    usual = _curve(own, harmonics) if own["curve"].is_valid else own["overall"].as_py()
+    guess = usual + _neighbours_departure(others, days, harmonics)
+    gaps = np.flatnonzero(np.isnan(temps))
+    total_error = _sums_around(np.nan_to_num(temps - guess), gaps)
+    known_days = _sums_around(~np.isnan(temps), gaps)
+    columns = [
+        pa.repeat(own["city"], len(gaps)),
+        pa.array(days[gaps].astype("datetime64[D]")),
+        pa.array(_array(own, "actual_temps")[gaps], from_pandas=True),
+        pa.array(guess[gaps] + total_error / (known_days + _HALF_TRUST_DAYS)),
+    ]
+    return pa.table(columns, _ESTIMATES.names)
 
 
 def reconstruct_daily_temps(
@@ -93,16 +163,17 @@ def reconstruct_daily_temps(
     accuracy. A city with nothing but withheld dates starts from the mean of all known temperatures,
     or from zero.
     """
-    days = materialize(_with_curve(with_day_number(_calendar(observations, stations, test_year))))
-    overall = days.agg(F.zeroifnull(F.avg("temp"))).scalar()
-    error = F.col("temp") - F.col("guess")
-    total_error = centred_sum(F.zeroifnull(error), _ERROR_DAYS)
-    known_days = centred_sum(error.isNotNull().cast("int"), _ERROR_DAYS)
-    estimate = F.round(F.col("guess") + total_error / (known_days + _HALF_TRUST_DAYS), 4)
+    tasks = task_count(observations)
+    series = materialize(_series(observations, stations, test_year))
+    overall = series.agg(F.zeroifnull(F.try_divide(F.sum("temp_sum"), F.sum("known_days"))))
+    known = series.where(F.col("known_days") > 0)
+    pairs = materialize(nearest_stations(stations.join(known.select("city"), "city"), neighbours))
+    others = known.select(F.col("city").alias("neighbour"), "first_day", "temps", "curve")
     return (
-        days.join(_neighbours_departure(days, stations, neighbours), ["city", "date"], "left")
-        .withColumn("guess", F.coalesce("curve", overall) + F.zeroifnull("departure"))
-        .withColumn("estimated_temp", estimate)
-        .where(F.col("temp").isNull())
-        .select("city", "date", "actual_temp", "estimated_temp")
+        series.withColumn("overall", overall.scalar())
+        .unionByName(others.join(pairs, "neighbour"), allowMissingColumns=True)
+        .repartition(tasks, "city")
+        .groupBy("city")
+        .applyInArrow(_estimate, _ESTIMATES)
+        .withColumn("estimated_temp", F.round("estimated_temp", 4))
     )

@@ -6,13 +6,16 @@ date or year first, which every task does for its own rows, makes a window over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import MONTHS, count_days
 from skyledger.functions.decimals import exact_mean, exact_sum, rounded_mean
 from skyledger.operators.rollup import MONTH_KEY, YEAR_KEY, daily_totals, totals
 from skyledger.rules import COMPLETE_YEAR_DAYS
+from skyledger.sizing import task_count
 
 
 def city_days(observations: DataFrame) -> DataFrame:
@@ -31,6 +34,27 @@ def city_days(observations: DataFrame) -> DataFrame:
     )
 
 
+def city_series(observations: DataFrame, **merges: Callable[[str], Column]) -> DataFrame:
+    """One row per city and date, partitioned by city into tasks that do not grow with the input.
+
+    Each named column is reduced by its aggregate, which must also merge its own results. Most
+    dates have one report, so reducing them in a scan would hold all its rows in memory. Each scan
+    deals its cities out first instead, which still spreads a metropolis over many tasks.
+    """
+    tasks = task_count(observations)
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
+    piece = [F.spark_partition_id().alias("_scan"), F.year("date").alias("_year")]
+    return (
+        observations.select("city", "date", *merges, *piece)
+        .repartition(tasks, "city", "_scan", "_year")
+        .groupBy("city", "_scan", "_year", "date")
+        .agg(*merged)
+        .repartition(tasks, "city")
+        .groupBy("city", "date")
+        .agg(*merged)
+    )
+
+
 def city_months(observations: DataFrame) -> DataFrame:
     """Each city's unrounded mean ``temp`` per year and month."""
     return observations.groupBy(*MONTH_KEY).agg(exact_mean("temp_avg").alias("temp"))
