@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.sifting import sift
 from skyledger.sources.scratch import checkpoint
 
 
@@ -46,6 +47,12 @@ def upsert_by_key(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     return current.join(updated, same_key, "left_anti").unionByName(updates)
 
 
+def upsert_few(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``upsert_by_key`` for stored rows of which most stay: they are read twice, not shuffled."""
+    candidates, untouched = sift(current, updates.select(*keys))
+    return untouched.unionByName(upsert_by_key(candidates, updates, keys))
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

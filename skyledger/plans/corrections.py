@@ -15,10 +15,12 @@ from skyledger.operators.corrections import (
     standing_updates,
 )
 from skyledger.operators.pruning import in_months_of
-from skyledger.operators.relational import upsert_by_key
+from skyledger.operators.relational import upsert_few
 from skyledger.operators.rollup import YEAR_KEY
+from skyledger.operators.sifting import sift
 from skyledger.rules import VALID_RANGES, Ranges
 from skyledger.schemas import DOUBLE, FEED, INT, READING_KEY, TEXT, schema_of
+from skyledger.sizing import small_tasks
 from skyledger.sources.datasets import Dataset
 from skyledger.sources.keyed_tables import KeyedTable
 from skyledger.sources.scratch import checkpoint, counted, materialize
@@ -38,7 +40,9 @@ class UpsertReport:
 
 def corrected_observations(spark: SparkSession, location: str) -> KeyedTable:
     """Observations with the ``update_id`` and ``received_at`` of their last correction, if any."""
-    return KeyedTable(spark, location, FEED, READING_KEY, pending_limit=16, sort_by=["date"])
+    return KeyedTable(
+        spark, location, FEED, READING_KEY, pending_limit=16, sort_by=["date"], few_changes=True
+    )
 
 
 def upsert_observations(
@@ -63,8 +67,10 @@ def upsert_observations(
     updates, key_count = counted(
         materialize, standing_updates(feed.select(*FEED.names).unionByName(applied))
     )
-    replaced = concerned.select(*keys).join(updates, keys, "left_semi").distinct().count()
-    table.merge(upsert_by_key(current, updates, keys) if is_new else updates)
+    candidates, _ = sift(concerned.select(*keys), updates.select(*keys))
+    replaced = updates.join(candidates, keys, "left_semi").count()
+    with small_tasks(current):
+        table.merge(upsert_few(current, updates, keys) if is_new else updates)
     report = UpsertReport(key_count - replaced, replaced)
     logger.info("merged the feed into %s: %s", location, report)
     return report

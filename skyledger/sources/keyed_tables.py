@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from skyledger.operators.relational import last_per_key, upsert_by_key
+from skyledger.operators.relational import last_per_key, upsert_by_key, upsert_few
 from skyledger.schemas import INT, schema_of
 from skyledger.sources.tables import Table, Version
 
@@ -21,7 +21,8 @@ class KeyedTable:
     A merge writes only its changes; the one that would pass the limit writes a new full copy
     instead. Streams, whose batches are small next to the table, want a high limit. A batch job
     that restates most keys wants the default of none. Files are sorted by ``sort_by``, so that a
-    filter on those columns skips most of them.
+    filter on those columns skips most of them. With ``few_changes``, applying changes shuffles only
+    the rows that they may concern, which pays for a table far larger than they are.
     """
 
     def __init__(
@@ -32,11 +33,13 @@ class KeyedTable:
         keys: Sequence[str],
         pending_limit: int = 0,
         sort_by: Sequence[str] = (),
+        few_changes: bool = False,
     ) -> None:
         self.schema = schema
         self.keys = list(keys)
         self.pending_limit = pending_limit
         self.sort_by = list(sort_by)
+        self._upsert = upsert_few if few_changes else upsert_by_key
         stored = schema_of(schema, **{_VERSION: INT, _DELETED: BooleanType()})
         self.files = Table(spark, location, stored)
 
@@ -80,4 +83,4 @@ class KeyedTable:
         return self._apply(full_copy, changes)
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return upsert_by_key(rows, changes, self.keys).where(~F.col(_DELETED))
+        return self._upsert(rows, changes, self.keys).where(~F.col(_DELETED))
