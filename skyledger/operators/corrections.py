@@ -10,6 +10,7 @@ from skyledger.functions.parsing import parse_date, parse_decimal
 from skyledger.operators.cleaning import clean_observations
 from skyledger.operators.relational import cast_like, last_per_key, number_rows, upsert_by_key
 from skyledger.operators.rollup import YEAR_KEY, totals
+from skyledger.operators.sifting import sift
 from skyledger.operators.summaries import mean_of, total_of
 from skyledger.rules import VALID_RANGES, Ranges
 from skyledger.schemas import READING_KEY, TEXT
@@ -28,15 +29,19 @@ def apply_corrections(raw: DataFrame, standing: DataFrame) -> DataFrame:
     """``raw``, typed or text, with all rows of a corrected reading replaced by its correction.
 
     Text keys are compared by value, so '30' is the latitude 30.0. Other rows keep their text.
+    Only the rows that may have a correction are shuffled.
     """
     parsers = {"lat": parse_decimal, "lon": parse_decimal, "date": parse_date}
 
-    def is_same(key: str) -> Column:
+    def value_of(key: str) -> Column:
         is_text = key in parsers and raw.schema[key].dataType == TEXT
-        return (parsers[key](F.col(key)) if is_text else F.col(key)) == F.col(f"_corrected_{key}")
+        return parsers[key](F.col(key)) if is_text else F.col(key)
 
+    values = list(map(value_of, READING_KEY))
     corrected = standing.select(*[F.col(key).alias(f"_corrected_{key}") for key in READING_KEY])
-    untouched = raw.join(corrected, list(map(is_same, READING_KEY)), "left_anti")
+    candidates, others = sift(raw, corrected, values)
+    is_same = [value == F.col(name) for value, name in zip(values, corrected.columns)]
+    untouched = others.union(candidates.join(corrected, is_same, "left_anti"))
     return untouched.union(cast_like(standing, raw))
 
 
