@@ -1,4 +1,8 @@
-"""Scores for readings whose measures are each valid but do not fit together."""
+"""Scores for readings whose measures are each valid but do not fit together.
+
+A city of ordinary size is shuffled once and scored by one task. The other cities get the same
+scores from aggregates that are joined back to their rows, which spreads them over many tasks.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +10,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from skyledger.functions.decimals import exact_mean
 from skyledger.models.regression import clamp
 from skyledger.operators.relational import named
-from skyledger.schemas import MEASURES, READING_KEY
-from skyledger.sources.scratch import materialize
+from skyledger.schemas import DOUBLE, MEASURES, READING_KEY, TEXT, schema_of
+from skyledger.sizing import small_tasks, task_count
+from skyledger.sources.scratch import counted, materialize
 
 # The scatter that a measure is taken to have at least. It keeps a short or constant history from
 # making every small change look alarming. Precipitation is on a logarithmic scale.
@@ -35,7 +42,13 @@ SUSPECT_SURPRISE = 4.5
 _NEARBY_DAYS = 3
 # Not zero, so that a month with nothing but suspects still has a climate.
 _SUSPECT_WEIGHT = 1e-6
+# The most that the measures which cleaning does not check can count for in a climate.
+_CLAMPS = {"temp_max": 15, "temp_min": 15, "wind_speed": 30}
+# One task scores a city of up to so many rows, about ninety years of one site.
+_CITY_ROWS = 1 << 15
 
+_LABELS = ["city", "date", "lat", "lon"]
+_SCORES = schema_of(score=DOUBLE, main_measure=TEXT, is_suspect=BooleanType())
 _GROUP = ["city", "month"]
 _INDICES = range(len(NOISE_FLOORS))
 _PAIRS = [(i, j) for i in _INDICES for j in range(i + 1)]
@@ -79,16 +92,20 @@ def _measures() -> dict[str, Column]:
     }
 
 
+def _inverse_factors(mean: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """Per group, the matrix that decorrelates measures with these means and mean products."""
+    floor = np.diag(np.square(list(NOISE_FLOORS.values())))
+    covariance = products - mean[:, :, None] * mean[:, None, :] + floor
+    return np.linalg.inv(np.linalg.cholesky(covariance))
+
+
 def _whiten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each group's mean products by the inverse Cholesky factor of its covariance."""
     row, column = np.transpose(_PAIRS)
-    floor = np.diag(np.square(list(NOISE_FLOORS.values())))
     for groups in batches:
-        mean = groups[_MEANS].to_numpy()
-        products = np.empty((len(groups), *floor.shape))
+        products = np.empty((len(groups), len(_INDICES), len(_INDICES)))
         products[:, row, column] = products[:, column, row] = groups[_ENTRIES]
-        covariance = products - mean[:, :, None] * mean[:, None, :] + floor
-        factor = np.linalg.inv(np.linalg.cholesky(covariance))
+        factor = _inverse_factors(groups[_MEANS].to_numpy(), products)
         yield groups.assign(**dict(zip(_ENTRIES, factor[:, row, column].T)))
 
 
@@ -103,7 +120,7 @@ def _climates(observations: DataFrame) -> DataFrame:
         return F.sum(F.col("weight") * value) / F.sum("weight")
 
     measures = _measures()
-    for name, limit in {"temp_max": 15, "temp_min": 15, "wind_speed": 30}.items():
+    for name, limit in _CLAMPS.items():
         measures[name] = clamp(measures[name], 0, limit)
     values = [F.col(name) for name in measures]
     moments = (
@@ -142,6 +159,76 @@ def _scored(rows: DataFrame, weighted: DataFrame, suspect_score: float) -> DataF
     )
 
 
+def _score_by_joins(observations: DataFrame, suspect_score: float) -> DataFrame:
+    """The scores of cities of any size, whose rows may lack keys or measures."""
+    rows = materialize(_with_jump(observations))
+    first = _scored(rows, rows.withColumn("weight", F.lit(1.0)), suspect_score)
+    weight = F.when(F.col("is_suspect"), _SUSPECT_WEIGHT).otherwise(1.0)
+    second = _scored(rows, first.withColumn("weight", weight), suspect_score)
+    return second.select(*_LABELS, *_SCORES.names)
+
+
+def _city_jumps(rows: pa.Table) -> np.ndarray:
+    """What ``_with_jump`` adds, for a city's rows in the order of site and date."""
+    lat, lon, temp = (rows[name].to_numpy() for name in ("lat", "lon", "temp_avg"))
+    day = rows["date"].to_numpy().astype(int)
+    opens_site = np.r_[True, (np.diff(lat) != 0) | (np.diff(lon) != 0)]
+    opens_day = opens_site | np.r_[True, np.diff(day) != 0]
+    reading = np.cumsum(opens_day) - 1
+    means = np.bincount(reading, temp) / np.bincount(reading)
+    follows = ~opens_site[opens_day] & np.r_[False, np.diff(day[opens_day]) <= _NEARBY_DAYS]
+    before, after = np.roll(means, 1)[reading], np.roll(means, -1)[reading]
+    low, high = np.minimum(before, after), np.maximum(before, after)
+    reach = 2 * np.maximum(np.maximum(temp - high, low - temp), 0)
+    is_near = (follows & np.roll(follows, -1))[reading]
+    return np.where(is_near, np.clip(temp - (low + high) / 2, -reach, reach), 0.0)
+
+
+def _score_city(suspect_score: float, rows: pa.Table) -> pa.Table:
+    """Both fits and the scores of one city, from all its rows with their ``_measures``."""
+    names = list(NOISE_FLOORS)
+    rows = rows.sort_by([(name, "ascending") for name in ("lat", "lon", "date", *names[1:])])
+    values = np.column_stack([_city_jumps(rows), *(rows[name].to_numpy() for name in names[1:])])
+    bounds = [(0, _CLAMPS[name]) if name in _CLAMPS else (-np.inf, np.inf) for name in names]
+    clamped = np.clip(values, *np.transpose(bounds))
+    month = rows["month"].to_numpy()
+    groups = [np.flatnonzero(month == number) for number in np.unique(month)]
+    surprises, is_suspect = np.empty_like(values), np.zeros(len(values), bool)
+    for _ in range(2):
+        weight = np.where(is_suspect, _SUSPECT_WEIGHT, 1.0)
+        parts = [(clamped[group], weight[group]) for group in groups]
+        means = np.array([share @ part / share.sum() for part, share in parts])
+        products = np.array([(part.T * share) @ part / share.sum() for part, share in parts])
+        for group, mean, factor in zip(groups, means, np.tril(_inverse_factors(means, products))):
+            surprises[group] = (values[group] - mean) @ factor.T
+        squares = surprises**2
+        score = np.rint(np.sqrt(squares.sum(axis=1)) * 1e4) / 1e4
+        is_suspect = (score > suspect_score) | (squares.max(axis=1) > SUSPECT_SURPRISE**2)
+    scores = [score, pa.array(names).take(squares.argmax(axis=1)), is_suspect]
+    return pa.table([*rows.select(_LABELS).columns, *scores], [*_LABELS, *_SCORES.names])
+
+
+def _score_by_city(observations: DataFrame, suspect_score: float) -> DataFrame:
+    """The scores of cities of ordinary size, whose keys and measures are all there and finite."""
+    measures = {name: value for name, value in _measures().items() if name in MEASURES}
+    schema = schema_of(observations.select(*_LABELS).schema, _SCORES)
+    return (
+        observations.select(*_LABELS, "month", *MEASURES)
+        .repartition(task_count(observations), "city")
+        .withColumns(measures)
+        .groupBy("city")
+        .applyInArrow(lambda rows: _score_city(suspect_score, rows), schema)
+    )
+
+
+def _cities_to_spread(observations: DataFrame) -> DataFrame:
+    """The cities that ``_score_by_city`` cannot take."""
+    numbers = F.abs(F.unix_date("date")) + sum(map(F.abs, ("lat", "lon", "month", *MEASURES)))
+    is_regular = F.coalesce(numbers < 1e100, F.lit(False))
+    fits = (F.count("*") <= _CITY_ROWS) & F.bool_and(is_regular)
+    return observations.groupBy("city").agg(fits.alias("fits")).where("NOT fits").select("city")
+
+
 def unusual_day_scores(observations: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Score every clean row by its Mahalanobis distance from its city's calendar month.
 
@@ -149,8 +236,10 @@ def unusual_day_scores(observations: DataFrame, suspect_score: float = SUSPECT_S
     ``main_measure`` is the most surprising one, and so the first to check. The climates are fitted
     twice, the second time without the suspects of the first, so that faults cannot hide each other.
     """
-    rows = materialize(_with_jump(observations))
-    first = _scored(rows, rows.withColumn("weight", F.lit(1.0)), suspect_score)
-    weight = F.when(F.col("is_suspect"), _SUSPECT_WEIGHT).otherwise(1.0)
-    second = _scored(rows, first.withColumn("weight", weight), suspect_score)
-    return second.select("city", "date", "lat", "lon", "score", "main_measure", "is_suspect")
+    rows = observations.where(F.col("city").isNotNull())
+    spread, spread_count = counted(materialize, _cities_to_spread(rows))
+    scores = _score_by_city(rows.join(spread, "city", "left_anti"), suspect_score)
+    if not spread_count:
+        return scores
+    with small_tasks(rows):
+        return scores.union(_score_by_joins(rows.join(spread, "city", "left_semi"), suspect_score))
