@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.parsing import ends_inside_quotes
+from skyledger.session import session_settings
 from skyledger.sources.filesystem import child, create_marker, glob, name_of
 
 _SPLITTABLE = "_SPLITTABLE-"
 # Spark puts one such id in the names of all the files of a write.
 _WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+# A task keeps a file open per partition value instead of sorting its rows, which would spill them.
+# Only if it meets more values than this does it sort the rest.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -45,7 +49,8 @@ class FileFormat:
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write ``rows`` to a folder that does not exist yet."""
         writer = rows.write.format(self.name).options(**self.options)
-        writer.partitionBy(*self.partition_by).save(folder)
+        with session_settings(rows.sparkSession, _OPEN_FILES if self.partition_by else {}):
+            writer.partitionBy(*self.partition_by).save(folder)
 
 
 def _write_id(path: str) -> str | None:
@@ -128,7 +133,8 @@ class JsonFormat(TextFormat):
 
 
 PARQUET = FileFormat("parquet")
-PARQUET_BY_YEAR = FileFormat("parquet", partition_by=("year",))
+# Every open file buffers a row group, so those are kept small.
+PARQUET_BY_YEAR = FileFormat("parquet", {"parquet.block.size": str(16 << 20)}, ("year",))
 
 # RFC 4180 quoting. Text keeps its spaces and line breaks; null and empty text are an empty field.
 CSV = CsvFormat(
