@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import run_id
 from skyledger.functions.decimals import from_tenths, tenths
-from skyledger.operators.daily import city_days
+from skyledger.operators.daily import city_days, city_series
 from skyledger.operators.relational import named
 from skyledger.rules import EXTREMES, WET_DAY_MM, Extremes
 
@@ -79,10 +79,10 @@ def longest_dry_spells(observations: DataFrame, wet_mm: float = WET_DAY_MM) -> D
 def wettest_days(observations: DataFrame, days: int = 5) -> DataFrame:
     """Each city's largest total over ``days`` consecutive dates, by the year in which they end."""
     in_order = Window.partitionBy("city").orderBy("date")
-    total = F.sum(tenths(F.col("rain"))).over(in_order.rowsBetween(1 - days, 0))
+    total = F.sum(tenths(F.col("precipitation"))).over(in_order.rowsBetween(1 - days, 0))
     span = F.datediff("date", F.lag("date", days - 1).over(in_order)) + 1
     return (
-        city_days(observations)
+        city_series(observations, precipitation=F.max)
         .select("city", "date", from_tenths(total).alias("precipitation"), span.alias("span"))
         .where(F.col("span") == days)
         .groupBy("city", F.year("date").alias("year"))
