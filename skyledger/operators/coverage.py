@@ -10,6 +10,7 @@ from skyledger.functions.decimals import difference
 from skyledger.operators.cleaning import is_clean
 from skyledger.operators.relational import with_totals
 from skyledger.operators.rollup import YEAR_KEY
+from skyledger.operators.sifting import sift
 from skyledger.rules import VALID_RANGES, Ranges
 from skyledger.schemas import OBSERVATION_COLUMNS, READING_KEY
 from skyledger.sources.scratch import checkpoint, materialize
@@ -97,7 +98,8 @@ def repeated_readings(rows: DataFrame, *aggregates: Column) -> DataFrame:
     keys = list(READING_KEY)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *aggregates)
     repeated = materialize(counts.where(F.col("row_count") > 1))
-    versions = rows.join(repeated, keys, "left_semi").select(*OBSERVATION_COLUMNS).distinct()
+    candidates, _ = sift(rows, repeated.select(*keys))
+    versions = candidates.join(repeated, keys, "left_semi").select(*OBSERVATION_COLUMNS).distinct()
     return repeated.join(versions.groupBy(*keys).agg(F.count("*").alias("version_count")), keys)
 
 

@@ -12,6 +12,7 @@ from skyledger.operators.sensor_checks import (
     neighbour_outliers,
     stuck_sensor_runs,
 )
+from skyledger.operators.sifting import sift
 from skyledger.rules import VALID_RANGES, Ranges
 from skyledger.schemas import OBSERVATION_COLUMNS, READING_KEY
 from skyledger.sources.scratch import materialize
@@ -33,9 +34,12 @@ def _with_fault(raw: DataFrame, ranges: Ranges) -> DataFrame:
         .when(F.col("stuck"), "stuck")
         .when(F.col("outlier"), "outlier")
     )
+    stuck, outliers = materialize(stuck), materialize(outliers.distinct())
+    candidates, others = sift(raw, stuck.select(*keys).union(outliers.select(*keys)))
     return (
-        raw.join(materialize(stuck), keys, "left")
-        .join(materialize(outliers.distinct()), [*keys, "temp_avg"], "left")
+        candidates.join(stuck, keys, "left")
+        .join(outliers, [*keys, "temp_avg"], "left")
+        .unionByName(others, allowMissingColumns=True)
         .select(*OBSERVATION_COLUMNS, fault.alias("fault"))
     )
 
@@ -56,6 +60,10 @@ def vet_observations(raw: DataFrame, ranges: Ranges = VALID_RANGES) -> DataFrame
         .when(F.col("row") > F.col("first"), "copy")
         .otherwise(KEPT)
     )
-    return rows.join(materialize(repeated), list(READING_KEY), "left").select(
-        *OBSERVATION_COLUMNS, F.coalesce("fault", among_repeats).alias("verdict")
+    repeated = materialize(repeated)
+    candidates, others = sift(rows, repeated.select(*READING_KEY))
+    return (
+        candidates.join(repeated, list(READING_KEY), "left")
+        .unionByName(others, allowMissingColumns=True)
+        .select(*OBSERVATION_COLUMNS, F.coalesce("fault", among_repeats).alias("verdict"))
     )

@@ -12,6 +12,7 @@ from skyledger.operators.vetting import KEPT, REJECTIONS, vet_observations
 from skyledger.plans.layout import Layout
 from skyledger.rules import VALID_RANGES, Ranges
 from skyledger.schemas import OBSERVATIONS, TEXT, schema_of
+from skyledger.sizing import small_tasks
 from skyledger.sources.datasets import Dataset
 
 logger = logging.getLogger(__name__)
@@ -39,11 +40,13 @@ def build_vetted_dataset(
 ) -> VetReport:
     """Replace both datasets, so that between them they hold every row of ``raw``."""
     spark, verdict = raw.sparkSession, F.col("verdict")
-    vetted = vet_observations(raw, ranges)
     seen = Observation()
     counts = [F.count_if(verdict == name).alias(name) for name in REJECTIONS]
-    quarantine_dataset(spark, layout).replace(vetted.where(verdict != KEPT).observe(seen, *counts))
-    kept = vetted_dataset(spark, layout).replace(vetted.where(verdict == KEPT))
+    with small_tasks(raw):
+        vetted = vet_observations(raw, ranges)
+        rejected = vetted.where(verdict != KEPT).observe(seen, *counts)
+        quarantine_dataset(spark, layout).replace(rejected)
+        kept = vetted_dataset(spark, layout).replace(vetted.where(verdict == KEPT))
     report = VetReport({KEPT: kept, **seen.get})
     logger.info("vetted into %s: %s", layout.vetted, report)
     return report
