@@ -20,6 +20,8 @@ from skyledger.models.network import with_anomaly
 from skyledger.models.settling import passes
 from skyledger.operators.relational import top_per_group
 from skyledger.operators.rollup import MONTH_KEY, YEAR_KEY
+from skyledger.session import session_settings
+from skyledger.sizing import small_tasks
 from skyledger.sources.scratch import checkpoint, counted, materialize
 from skyledger.spatial.neighbours import nearest_stations
 
@@ -40,17 +42,26 @@ class StepSearch:
 
 DEFAULT_SEARCH = StepSearch()
 
+# Lets rows that are partitioned by city be joined on city and period where they are.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def _differences(months: DataFrame, pairs: DataFrame, search: StepSearch) -> DataFrame:
-    """Each city's median departure from its neighbours per month, without the seasonal cycle."""
+    """Each city's median departure from its neighbours per month, without the seasonal cycle.
+
+    A series travels to its neighbours as one row, and is unpacked only where it is compared.
+    """
     temp = (F.col("avg_temp") + F.col("adjustment")).alias("temp")
     series = months.where("is_comparable").select("city", "period", "month", "is_step", temp)
-    others = series.drop("month", "is_step").toDF("neighbour", "period", "other_temp")
+    packed = F.collect_list(F.struct("period", "temp")).alias("packed")
+    others = series.groupBy(F.col("city").alias("neighbour")).agg(packed)
+    others = others.select("neighbour", "packed.period", F.col("packed.temp").alias("other_temp"))
     gaps = (
         pairs.join(others, "neighbour")
-        .join(series, ["city", "period"])
-        .withColumn("gap", F.col("temp") - F.col("other_temp"))
         .repartition("city")
+        .select("city", "neighbour", F.inline(F.arrays_zip("period", "other_temp")))
+        .join(series.repartition("city"), ["city", "period"])
+        .withColumn("gap", F.col("temp") - F.col("other_temp"))
     )
     return (
         with_anomaly(gaps, ["city", "neighbour"], "gap")
@@ -102,7 +113,8 @@ def _level_stretches(months: DataFrame, differences: DataFrame, new_steps: DataF
     is_step = F.col("is_step") | F.col("period").eqNullSafe(F.col("step_period"))
     shift = F.coalesce(F.max_by("level", "period").over(city) - F.col("level"), F.lit(0.0))
     return (
-        months.join(differences.drop("is_step"), ["city", "period"], "left")
+        months.repartition("city")
+        .join(differences.drop("is_step").repartition("city"), ["city", "period"], "left")
         .join(new_steps, "city", "left")
         .withColumn("is_step", is_step)
         .withColumn("stretch", F.count_if("is_step").over(city.orderBy("period")))
@@ -134,12 +146,14 @@ def homogenize_temp_series(
     network = stations.join(long_enough, "city", "left_semi")
     pairs = materialize(nearest_stations(network, search.neighbours).select("city", "neighbour"))
 
-    for _ in passes("the search for steps"):
-        differences = checkpoint(_differences(months, pairs, search))
-        steps, step_count = counted(checkpoint, _strongest_steps(differences, search))
-        if not step_count:
-            break
-        months = materialize(_level_stretches(months, differences, _without_echoes(steps, pairs)))
+    with small_tasks(months), session_settings(months.sparkSession, _JOIN_IN_PLACE):
+        for _ in passes("the search for steps"):
+            differences = materialize(_differences(months, pairs, search))
+            steps, step_count = counted(checkpoint, _strongest_steps(differences, search))
+            if not step_count:
+                break
+            new_steps = _without_echoes(steps, pairs)
+            months = materialize(_level_stretches(months, differences, new_steps))
 
     adjusted = (F.col("avg_temp") + F.col("adjustment")).alias("adjusted_temp")
     return months.select(*MONTH_KEY, "avg_temp", "adjustment", adjusted, "is_step")
