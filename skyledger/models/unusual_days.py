@@ -18,6 +18,7 @@ from pyspark.sql.types import BooleanType
 from skyledger.functions.decimals import exact_mean
 from skyledger.models.regression import clamp
 from skyledger.operators.relational import named
+from skyledger.operators.sifting import sift
 from skyledger.schemas import DOUBLE, MEASURES, READING_KEY, TEXT, schema_of
 from skyledger.sizing import small_tasks, task_count
 from skyledger.sources.scratch import counted, materialize
@@ -208,13 +209,13 @@ def _score_city(suspect_score: float, rows: pa.Table) -> pa.Table:
     return pa.table([*rows.select(_LABELS).columns, *scores], [*_LABELS, *_SCORES.names])
 
 
-def _score_by_city(observations: DataFrame, suspect_score: float) -> DataFrame:
+def _score_by_city(observations: DataFrame, tasks: int, suspect_score: float) -> DataFrame:
     """The scores of cities of ordinary size, whose keys and measures are all there and finite."""
     measures = {name: value for name, value in _measures().items() if name in MEASURES}
     schema = schema_of(observations.select(*_LABELS).schema, _SCORES)
     return (
         observations.select(*_LABELS, "month", *MEASURES)
-        .repartition(task_count(observations), "city")
+        .repartition(tasks, "city")
         .withColumns(measures)
         .groupBy("city")
         .applyInArrow(lambda rows: _score_city(suspect_score, rows), schema)
@@ -236,10 +237,12 @@ def unusual_day_scores(observations: DataFrame, suspect_score: float = SUSPECT_S
     ``main_measure`` is the most surprising one, and so the first to check. The climates are fitted
     twice, the second time without the suspects of the first, so that faults cannot hide each other.
     """
-    rows = observations.where(F.col("city").isNotNull())
+    rows, tasks = observations.where(F.col("city").isNotNull()), task_count(observations)
     spread, spread_count = counted(materialize, _cities_to_spread(rows))
-    scores = _score_by_city(rows.join(spread, "city", "left_anti"), suspect_score)
     if not spread_count:
-        return scores
+        return _score_by_city(rows, tasks, suspect_score)
+    candidates, others = sift(rows, spread)
+    ordinary = others.unionByName(candidates.join(spread, "city", "left_anti"))
     with small_tasks(rows):
-        return scores.union(_score_by_joins(rows.join(spread, "city", "left_semi"), suspect_score))
+        scores = _score_by_joins(candidates.join(spread, "city", "left_semi"), suspect_score)
+    return _score_by_city(ordinary, tasks, suspect_score).union(scores)
