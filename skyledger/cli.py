@@ -21,7 +21,7 @@ from skyledger.results import RESULTS
 from skyledger.rules import EXTREMES, VALID_RANGES, Bounds, Extremes, Ranges
 from skyledger.schemas import MEASURES, OBSERVATIONS, TEXT
 from skyledger.session import build_session
-from skyledger.sources.csv_files import csv_table, read_csv_fields
+from skyledger.sources.csv_files import csv_table, is_compressed, read_csv_fields
 from skyledger.sources.datasets import ForeignFilesError, required_paths
 from skyledger.sources.formats import CSV, JSON, PARQUET
 from skyledger.sources.inputs import read_input, read_inputs
@@ -134,7 +134,8 @@ def _clean(spark: SparkSession, options: Options) -> clean.CleanReport:
     layout = _layout(options)
     raw = read_csv_fields(spark, options.csv or layout.raw)
     corrected = corrections.with_stored_corrections(raw, layout.corrections)
-    return clean.write_clean_csv(corrected, layout.clean, _ranges(options))
+    compress = is_compressed(spark, layout.raw)
+    return clean.write_clean_csv(corrected, layout.clean, _ranges(options), compress)
 
 
 def _publish(spark: SparkSession, options: Options) -> publish.PublishReport:
@@ -170,7 +171,8 @@ def _run(spark: SparkSession, options: Options) -> run.RunReport:
     stations, payloads = read_inputs(spark, options.data, "stations", "payloads")
     layout, initial = _layout(options), _initial(spark, options)
     rules = _ranges(options), _extremes(options)
-    report = run.full_run(stations, payloads, layout, initial, *rules, options.drop_stale)
+    compress = not options.plain_csv
+    report = run.full_run(stations, payloads, layout, initial, *rules, options.drop_stale, compress)
     if options.database and report.stored:
         store.expose_result_tables(spark, layout.tables, options.database)
     return report
@@ -244,6 +246,7 @@ _OPTIONS = {
     "--published": {"help": "location of the published dataset, if not below the root"},
     "--table": {"required": True, "help": "location of the job's output"},
     "--initial": {"help": "Parquet or *.csv rows that a table starts from if it is new"},
+    "--plain-csv": {"action": "store_true", "help": "leave a new raw table uncompressed"},
     "--source": {"choices": ["payloads", "responses"], "default": "payloads"},
     "--csv": {"help": "read these CSV files instead of the previous job's output"},
     "--strict": {"action": "store_true", "help": "fail on a damaged CSV line"},
@@ -285,7 +288,8 @@ def _parser() -> argparse.ArgumentParser:
     limits = ("--heat", "--cold", "--heavy-rain")
     storing = ("--database", "--drop-stale")
     delivery = ("--output", "--format", "--rows")
-    command("run", _run, "--data", *layout, "--initial", "--range", *limits, *storing)
+    new_table = ("--initial", "--plain-csv")
+    command("run", _run, "--data", *layout, *new_table, "--range", *limits, *storing)
     command("collect", _collect, "--data", *layout, "--initial", "--source")
     command("backfill", _backfill, "--data", *layout)
     command("clean", _clean, *layout, "--csv", "--range")

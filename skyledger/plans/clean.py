@@ -12,7 +12,7 @@ from skyledger.plans.collect import CollectReport, collect_observations
 from skyledger.plans.corrections import with_stored_corrections
 from skyledger.plans.layout import Layout
 from skyledger.rules import VALID_RANGES, Ranges
-from skyledger.sources.csv_files import read_csv_fields, write_observations_csv
+from skyledger.sources.csv_files import is_compressed, read_csv_fields, write_observations_csv
 from skyledger.sources.scratch import counted
 
 logger = logging.getLogger(__name__)
@@ -35,13 +35,17 @@ class IngestReport:
     cleaned: CleanReport
 
 
-def write_clean_csv(raw: DataFrame, location: str, ranges: Ranges = VALID_RANGES) -> CleanReport:
+def write_clean_csv(
+    raw: DataFrame, location: str, ranges: Ranges = VALID_RANGES, compress: bool | None = None
+) -> CleanReport:
     """Replace the clean CSV by the valid rows of ``raw``, counting in the same pass.
 
-    Rows that come as text are written exactly as they came.
+    Rows that come as text are written exactly as they came. ``compress`` says whether the files
+    are gzipped; by default they are if those of the replaced copy were.
     """
     kept, total = counted(
-        lambda rows: write_observations_csv(clean_observations(rows, ranges), location), raw
+        lambda rows: write_observations_csv(clean_observations(rows, ranges), location, compress),
+        raw,
     )
     report = CleanReport(total, total - kept, kept)
     logger.info("cleaned into %s: %s", location, report)
@@ -54,13 +58,17 @@ def collect_and_clean(
     layout: Layout,
     initial: DataFrame | None = None,
     ranges: Ranges = VALID_RANGES,
+    compress: bool = False,
 ) -> IngestReport:
     """Collect pending stations, then rebuild the clean CSV from the whole, corrected raw table.
 
     The clean copy is rebuilt even if nothing was collected, which repairs a run that stopped
-    between the two writes.
+    between the two writes. It is gzipped if the raw table is, which ``compress`` decides when
+    that table is new. So plain CSV that another tool left gets a plain clean copy.
     """
-    collected = collect_observations(stations, payloads, layout, initial)
-    raw = read_csv_fields(stations.sparkSession, layout.raw)
+    spark = stations.sparkSession
+    collected = collect_observations(stations, payloads, layout, initial, compress=compress)
+    raw = read_csv_fields(spark, layout.raw)
     corrected = with_stored_corrections(raw, layout.corrections)
-    return IngestReport(collected, write_clean_csv(corrected, layout.clean, ranges))
+    cleaned = write_clean_csv(corrected, layout.clean, ranges, is_compressed(spark, layout.raw))
+    return IngestReport(collected, cleaned)

@@ -52,11 +52,18 @@ def _rows_per_city(raw: DataFrame) -> DataFrame:
 
 
 def _collect(
-    stations: DataFrame, answers: Loaded, layout: Layout, initial: DataFrame | None, run: str
+    stations: DataFrame,
+    answers: Loaded,
+    layout: Layout,
+    initial: DataFrame | None,
+    run: str,
+    compress: bool = False,
 ) -> CollectReport:
     spark = stations.sparkSession
     raw = csv_table(spark, layout.raw)
     raw.finish_move()
+    if not raw.exists():
+        raw = csv_table(spark, layout.raw, compress=compress)
     is_first_write = initial is not None and not raw.exists()
     loaded = checkpoint(_rows_per_city(initial if is_first_write else raw.read()))
     chosen = checkpoint(
@@ -91,16 +98,18 @@ def collect_observations(
     initial: DataFrame | None = None,
     run: str = "collected",
     strict: bool = False,
+    compress: bool = False,
 ) -> CollectReport:
     """Load every station that has no raw row yet from its first usable payload.
 
-    ``initial`` gives the rows that the raw table starts from if it does not exist yet.
+    ``initial`` gives the rows that the raw table starts from if it does not exist yet, and
+    ``compress`` whether it is then gzipped. A table that exists stays plain or gzipped as it is.
     ``run`` names this run in the load log.
     """
     rejected = Dataset(payloads.sparkSession, layout.rejected_payloads, REJECTED_PAYLOADS)
     rejected_count = set_aside(malformed_payloads(payloads), rejected, strict)
     answers = Loaded(usable_payloads(payloads), rejected_count)
-    return _collect(stations, answers, layout, initial, run)
+    return _collect(stations, answers, layout, initial, run, compress)
 
 
 def collect_responses(

@@ -47,13 +47,15 @@ def full_run(
     ranges: Ranges = VALID_RANGES,
     extremes: Extremes = EXTREMES,
     drop_stale: bool = False,
+    compress: bool = True,
 ) -> RunReport:
     """Run the stages in order. Rerunning, also after a stop at any point, gives the same outputs.
 
     The JSON results are what the run is for, so a failure in collecting, cleaning or analysing
     raises. Publishing and storing only make further copies, so their failures are warnings;
     without a fresh published copy, the analysis reads the clean CSV. With ``drop_stale``, keys
-    that no longer have a result leave the stored tables.
+    that no longer have a result leave the stored tables. With ``compress``, a new raw table and
+    its clean copy are gzipped; as plain text they are nearly all that a run writes.
     """
     spark = stations.sparkSession
     warnings: list[str] = []
@@ -66,7 +68,7 @@ def full_run(
             warnings.append(f"{stage} failed: {error}")
             return None
 
-    ingested = collect_and_clean(stations, payloads, layout, initial, ranges)
+    ingested = collect_and_clean(stations, payloads, layout, initial, ranges, compress)
     published = optional("publish", lambda: publish_clean_csv(spark, layout))
     if published:
         source = published_dataset(spark, layout.published).read()

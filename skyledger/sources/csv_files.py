@@ -7,18 +7,35 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.csv_lines import good_lines, parse_csv_lines
 from skyledger.schemas import OBSERVATION_TEXT, OBSERVATIONS
-from skyledger.sources.datasets import Dataset, required_paths
-from skyledger.sources.formats import CSV
+from skyledger.sources.datasets import Dataset, data_paths, required_paths
+from skyledger.sources.filesystem import child, exists
+from skyledger.sources.formats import CSV, GZIP_CSV
 
 
-def csv_table(spark: SparkSession, location: str, as_text: bool = False) -> Dataset:
-    """The observation table in CSV at ``location``, typed or with every field left as text."""
-    return Dataset(spark, location, OBSERVATION_TEXT if as_text else OBSERVATIONS, CSV)
+def is_compressed(spark: SparkSession, location: str) -> bool:
+    """Whether the CSV table at ``location`` is a folder with gzip files in it."""
+    return any(exists(spark, child(path, "[^_.]*.csv.gz")) for path in data_paths(spark, location))
 
 
-def write_observations_csv(observations: DataFrame, location: str) -> int:
+def csv_table(
+    spark: SparkSession, location: str, as_text: bool = False, compress: bool | None = None
+) -> Dataset:
+    """The observation table in CSV at ``location``, typed or with every field left as text.
+
+    ``compress`` says whether new files are gzipped. By default they are only if the table has
+    such files already, so whoever can read it now can still read it afterwards.
+    """
+    if compress is None:
+        compress = is_compressed(spark, location)
+    schema = OBSERVATION_TEXT if as_text else OBSERVATIONS
+    return Dataset(spark, location, schema, GZIP_CSV if compress else CSV)
+
+
+def write_observations_csv(
+    observations: DataFrame, location: str, compress: bool | None = None
+) -> int:
     """Replace the CSV table at ``location`` and return its number of rows."""
-    return csv_table(observations.sparkSession, location).replace(observations)
+    return csv_table(observations.sparkSession, location, compress=compress).replace(observations)
 
 
 def read_csv_fields(spark: SparkSession, location: str) -> DataFrame:

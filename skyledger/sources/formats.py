@@ -150,4 +150,15 @@ CSV = CsvFormat(
     },
 )
 
+# A gzip file cannot be split between tasks, so a long run of rows goes on in a further file.
+GZIP_CSV = CsvFormat(
+    "csv",
+    {
+        **CSV.options,
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+        "maxRecordsPerFile": "500000",
+    },
+)
+
 JSON = JsonFormat("json", {"mode": "FAILFAST"})
