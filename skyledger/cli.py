@@ -106,7 +106,8 @@ def _collect(spark: SparkSession, options: Options) -> collect.CollectReport:
     """Add the stations that have no rows yet to the raw table."""
     jobs = {"payloads": collect.collect_observations, "responses": collect.collect_responses}
     stations, answers = read_inputs(spark, options.data, "stations", options.source)
-    return jobs[options.source](stations, answers, _layout(options), _initial(spark, options))
+    layout, initial = _layout(options), _initial(spark, options)
+    return jobs[options.source](stations, answers, layout, initial, compress=not options.plain_csv)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -290,7 +291,7 @@ def _parser() -> argparse.ArgumentParser:
     delivery = ("--output", "--format", "--rows")
     new_table = ("--initial", "--plain-csv")
     command("run", _run, "--data", *layout, *new_table, "--range", *limits, *storing)
-    command("collect", _collect, "--data", *layout, "--initial", "--source")
+    command("collect", _collect, "--data", *layout, *new_table, "--source")
     command("backfill", _backfill, "--data", *layout)
     command("clean", _clean, *layout, "--csv", "--range")
     command("publish", _publish, *layout, "--csv")

@@ -57,7 +57,7 @@ def _collect(
     layout: Layout,
     initial: DataFrame | None,
     run: str,
-    compress: bool = False,
+    compress: bool,
 ) -> CollectReport:
     spark = stations.sparkSession
     raw = csv_table(spark, layout.raw)
@@ -98,7 +98,7 @@ def collect_observations(
     initial: DataFrame | None = None,
     run: str = "collected",
     strict: bool = False,
-    compress: bool = False,
+    compress: bool = True,
 ) -> CollectReport:
     """Load every station that has no raw row yet from its first usable payload.
 
@@ -118,6 +118,7 @@ def collect_responses(
     layout: Layout,
     initial: DataFrame | None = None,
     run: str = "collected",
+    compress: bool = True,
 ) -> CollectReport:
     """Like ``collect_observations``, from each station's first good response with a loadable day.
 
@@ -126,7 +127,7 @@ def collect_responses(
     good = load_response_payloads(responses, layout.rejected_responses)
     payloads = good.rows.withColumnRenamed("response_id", "payload_id")
     answers = Loaded(payloads.where(complete_days(F.col("daily")) > 0), good.rejected_count)
-    return _collect(stations, answers, layout, initial, run)
+    return _collect(stations, answers, layout, initial, run, compress)
 
 
 def collection_status(stations: DataFrame, layout: Layout) -> DataFrame:

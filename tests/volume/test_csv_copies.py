@@ -4,12 +4,24 @@ import csv
 import gzip
 from pathlib import Path
 
+from skyledger.cli import main
+from skyledger.plans.clean import CleanReport, collect_and_clean
+from skyledger.plans.collect import collect_responses
 from skyledger.plans.layout import Layout
 from skyledger.plans.publish import published_dataset
 from skyledger.plans.run import full_run
-from skyledger.schemas import OBSERVATION_COLUMNS, PAYLOADS
+from skyledger.schemas import OBSERVATION_COLUMNS, PAYLOADS, RESPONSES, STATIONS
 from skyledger.sources.csv_files import csv_table
-from tests.support import assert_rows, frame, observation
+from tests.support import (
+    assert_rows,
+    daily,
+    frame,
+    observation,
+    payload,
+    response,
+    station,
+    write_tables,
+)
 from tests.volume.traffic import network, stations_of
 
 
@@ -53,3 +65,31 @@ def test_what_one_task_compressed_is_read_by_several(spark, tmp_path):
     table.replace(rows)
     assert len(data_files(tmp_path)) == 2
     assert table.read().count() == 500_001
+
+
+def test_ingest_compresses_old_and_collected_rows(spark, tmp_path):
+    rows, layout = network(spark, cities=2, days=1000), Layout.under(str(tmp_path))
+    days = daily("2024-01-01", "2024-01-02", relative_humidity_2m_mean=[50.0, None])
+    payloads = frame(spark, [payload(1, "A", days)], PAYLOADS)
+    report = collect_and_clean(frame(spark, [station("A")], STATIONS), payloads, layout, rows)
+    assert report.cleaned == CleanReport(2002, 1, 2001)
+    assert_compact_csv(layout.raw, 2002)
+    assert_compact_csv(layout.clean, 2001)
+
+
+def test_collecting_from_responses_compresses_as_well(spark, tmp_path):
+    rows, layout = network(spark, cities=2, days=1000), Layout.under(str(tmp_path))
+    responses = frame(spark, [response(1, "A", daily("2024-01-01"))], RESPONSES)
+    collect_responses(frame(spark, [station("A")], STATIONS), responses, layout, rows)
+    assert_compact_csv(layout.raw, 2001)
+
+
+def test_a_table_that_was_started_plain_stays_plain(spark, tmp_path, tmp_path_factory):
+    stations = [station("A"), station("B")]
+    early, late = (payload(1, city, daily("2024-01-01")) for city in "AB")
+    data = write_tables(tmp_path_factory.mktemp("inputs"), stations=stations, payloads=[early])
+    assert main(["collect", "--data", data, "--root", str(tmp_path), "--plain-csv"]) == 0
+    layout = Layout.under(str(tmp_path))
+    collect_and_clean(frame(spark, stations, STATIONS), frame(spark, [late], PAYLOADS), layout)
+    assert suffixes(layout.raw, layout.clean) == {".csv"}
+    assert_rows(csv_table(spark, layout.clean).read().select("city"), [("A",), ("B",)])
