@@ -5,6 +5,9 @@ flat unless something changed on site. Each pass finds the most significant step
 difference series, and shifts all its stretches between steps to the level of the last. Passes
 repeat, because a series can have several steps and corrected neighbours make a better comparison.
 Each pass marks at least one new month as a step, and the search ends when there is none.
+
+A larger network needs more passes, but the later ones concern few cities. So only the first pass
+compares all cities, and each later one those for which it could come out differently.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from skyledger.models.network import with_anomaly
 from skyledger.models.settling import passes
 from skyledger.operators.relational import top_per_group
 from skyledger.operators.rollup import MONTH_KEY, YEAR_KEY
+from skyledger.operators.sifting import sift
 from skyledger.session import session_settings
 from skyledger.sizing import small_tasks
 from skyledger.sources.scratch import checkpoint, counted, materialize
@@ -108,22 +112,40 @@ def _without_echoes(steps: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _level_stretches(months: DataFrame, differences: DataFrame, new_steps: DataFrame) -> DataFrame:
-    """Mark the new steps and size all of a city's steps afresh, since each biases the others."""
+    """Mark the new steps and size all of a city's steps afresh, since each biases the others.
+
+    ``has_changed`` tells the months that this alters.
+    """
     city = Window.partitionBy("city")
     is_step = F.col("is_step") | F.col("period").eqNullSafe(F.col("step_period"))
     shift = F.coalesce(F.max_by("level", "period").over(city) - F.col("level"), F.lit(0.0))
+    state = F.struct("is_step", "adjustment")
     return (
         months.repartition("city")
         .join(differences.drop("is_step").repartition("city"), ["city", "period"], "left")
         .join(new_steps, "city", "left")
+        .withColumn("earlier_state", state)
         .withColumn("is_step", is_step)
         .withColumn("stretch", F.count_if("is_step").over(city.orderBy("period")))
         .withColumn("level", F.avg("departure").over(Window.partitionBy("city", "stretch")))
         .withColumn("adjustment", F.round(F.col("adjustment") + shift, 2))
+        .withColumn("has_changed", state != F.col("earlier_state"))
         .select(*months.columns)
     )
 
 
+def _unsettled_pairs(pairs: DataFrame, months: DataFrame, steps: DataFrame) -> DataFrame:
+    """All pairs of each city that has changed, has a neighbour that has, or has a step waiting.
+
+    Any other city has the same differences as before, which gave it neither a step nor a shift.
+    So it does no harm that sifting lets a few of those through.
+    """
+    changed = months.where("has_changed").select("city")
+    next_door, _ = sift(pairs, changed, [F.col("neighbour")])
+    unsettled, _ = sift(pairs, changed.union(next_door.select("city")).union(steps.select("city")))
+    return unsettled
+
+
 def homogenize_temp_series(
     observations: DataFrame, stations: DataFrame, search: StepSearch = DEFAULT_SEARCH
 ) -> DataFrame:
@@ -140,20 +162,25 @@ def homogenize_temp_series(
         )
         .withColumn("period", F.col("year") * 12 + F.col("month"))
         .withColumns({"adjustment": F.lit(0.0), "is_step": F.lit(False)})
+        .withColumn("has_changed", F.lit(False))
     )
     lengths = months.where("is_comparable").groupBy("city").count()
     long_enough = lengths.where(F.col("count") >= 4 * search.min_segment_months)
     network = stations.join(long_enough, "city", "left_semi")
     pairs = materialize(nearest_stations(network, search.neighbours).select("city", "neighbour"))
 
+    compared, involved, resting = pairs, months, months.limit(0)
     with small_tasks(months), session_settings(months.sparkSession, _JOIN_IN_PLACE):
         for _ in passes("the search for steps"):
-            differences = materialize(_differences(months, pairs, search))
+            differences = materialize(_differences(involved, compared, search))
             steps, step_count = counted(checkpoint, _strongest_steps(differences, search))
             if not step_count:
                 break
-            new_steps = _without_echoes(steps, pairs)
-            months = materialize(_level_stretches(months, differences, new_steps))
+            levelled = _level_stretches(involved, differences, _without_echoes(steps, compared))
+            months = materialize(levelled.union(resting.withColumn("has_changed", F.lit(False))))
+            compared = materialize(_unsettled_pairs(pairs, months, steps))
+            cities = compared.select(F.explode(F.array("city", "neighbour")).alias("city"))
+            involved, resting = sift(months, cities)
 
     adjusted = (F.col("avg_temp") + F.col("adjustment")).alias("adjusted_temp")
     return months.select(*MONTH_KEY, "avg_temp", "adjustment", adjusted, "is_step")

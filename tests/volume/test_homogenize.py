@@ -1,6 +1,9 @@
-"""Monthly series reach their neighbours whole."""
+"""Monthly series reach their neighbours whole, and only while they can still change anything."""
+
+from pyspark.sql import functions as F
 
 from skyledger.models.homogenize import homogenize_temp_series
+from tests.support import assert_rows
 from tests.volume.traffic import network, stations_of, traffic
 
 
@@ -10,3 +13,17 @@ def test_months_are_not_shuffled_once_per_neighbour(spark):
     with traffic(spark) as seen:
         assert homogenize_temp_series(rows, stations).toArrow().num_rows == 1200
     assert seen.shuffled_rows < 6 * 1200
+
+
+def test_later_passes_leave_settled_cities_unshuffled(spark):
+    rows = network(spark, cities=100, days=3653)
+    stations = stations_of(rows)
+    moves = {2025: 3.0, 2028: 5.0, 2031: 4.0}
+    rise = sum(F.when(F.col("year") >= year, step).otherwise(0.0) for year, step in moves.items())
+    moved = F.col("temp_avg") + F.when(F.col("city") == "S0", rise).otherwise(0.0)
+    with traffic(spark) as seen:
+        series = homogenize_temp_series(rows.withColumn("temp_avg", moved), stations)
+    found = series.where("is_step").select("city", "year", "month")
+    assert_rows(found, [("S0", year, 1) for year in moves])
+    assert series.count() == 12_000
+    assert seen.shuffled_rows < 8 * 12_000
