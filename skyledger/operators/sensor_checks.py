build_vetted_dataset: store and judge only the suspect rows

Symptom: Vetting passed over all readings twelve times and wrote a full scratch copy of them, although it rejects few.
Evidence: For 8,680,233 readings it read 104,477,751 rows; six of the passes were over the scratch copy, and two shuffled every reading by the same site and date.
Fix: One grouping by site and date now serves the stuck-sensor and duplicate checks, only the rows that a check may reject are stored and judged, and all others go straight to the vetted table, which is now written before the quarantine.
Effect: at 1 GB of input CPU 2570 -> 1839 s, shuffle 5.08 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 9.55 -> 4.21 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 169 -> 168 MB; at 6 GB of input CPU 11957 -> 8317 s, shuffle 40.72 -> 32.45 GB, spill 0.00 -> 0.00 GB, read 57.17 -> 25.35 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 360 -> 252 MB; with hot keys, at 1 GB of input CPU 2711 -> 1867 s, shuffle 5.31 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 9.81 -> 4.28 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 169 -> 143 MB.

@@ -17,6 +17,9 @@ from skyledger.sources.scratch import materialize
 PLAUSIBLE_TEMPERATURE = VALID_RANGES["temp_avg"]
 PLAUSIBLE_WIND = Bounds(0, 75)
 
+SITE_KEY = ("city", "lat", "lon")
+_SITE_DAY_COLUMNS = {*READING_KEY, "temp_avg", "row_count", "repeats"}
+
 
 def implausibility_flags(
     temperature: Bounds = PLAUSIBLE_TEMPERATURE, wind: Bounds = PLAUSIBLE_WIND
@@ -43,23 +46,36 @@ def implausible_rows(
     ).where(F.col("bad_order") | F.col("bad_extreme") | F.col("bad_wind"))
 
 
-def stuck_sensor_runs(observations: DataFrame, min_days: int = 5) -> DataFrame:
-    """Runs of consecutive dates on which a site reports the same mean temperature."""
-    site = ["city", "lat", "lon"]
-    in_order = Window.partitionBy(*site).orderBy("date")
+def site_days(observations: DataFrame) -> DataFrame:
+    """One row per site and date, with its highest ``temp_avg`` and its ``row_count``.
+
+    ``repeats`` is true if the site's previous or next report has the same temperature.
+    """
+    in_order = Window.partitionBy(*SITE_KEY).orderBy("date")
     repeats = F.col("temp_avg").isin(
         F.lag("temp_avg").over(in_order), F.lead("temp_avg").over(in_order)
     )
     return (
         observations.groupBy(*READING_KEY)
-        .agg(F.max("temp_avg").alias("temp_avg"))
-        .withColumn("repeats", repeats | F.lit(min_days < 2))
-        .where("repeats")
-        .withColumn("run", run_id([*site, "temp_avg"]))
-        .groupBy(*site, "temp_avg", "run")
+        .agg(F.max("temp_avg").alias("temp_avg"), F.count("*").alias("row_count"))
+        .withColumn("repeats", repeats)
+    )
+
+
+def stuck_sensor_runs(observations: DataFrame, min_days: int = 5) -> DataFrame:
+    """Runs of consecutive dates on which a site reports the same mean temperature.
+
+    A caller that already has the ``site_days`` of the observations may pass those instead.
+    """
+    is_grouped = set(observations.columns) == _SITE_DAY_COLUMNS
+    days = observations if is_grouped else site_days(observations)
+    return (
+        days.where(F.col("repeats") | F.lit(min_days < 2))
+        .withColumn("run", run_id([*SITE_KEY, "temp_avg"]))
+        .groupBy(*SITE_KEY, "temp_avg", "run")
         .agg(*run_extent())
         .where(F.col("day_count") >= min_days)
-        .select(*site, "start_date", "end_date", "day_count", "temp_avg")
+        .select(*SITE_KEY, "start_date", "end_date", "day_count", "temp_avg")
     )
 
 

@@ -21,13 +21,17 @@ def _word_and_bits(key: Sequence[Column]) -> tuple[Column, Column]:
 
 
 def sift(
-    rows: DataFrame, keys: DataFrame, key_of_row: Sequence[Column] | None = None
+    rows: DataFrame,
+    keys: DataFrame,
+    key_of_row: Sequence[Column] | None = None,
+    also: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those that may have one of ``keys`` and those that surely have none.
 
     Only the former need an exact join. The test is a Bloom filter of bounded size, so more keys
     make more candidates, but no match is ever lost. Null matches null. ``key_of_row`` defaults to
-    the columns that are named like those of ``keys``. Each part reads ``rows`` anew.
+    the columns that are named like those of ``keys``. Rows for which ``also`` is true go to the
+    former whatever their key. Each part reads ``rows`` anew.
     """
     word, bits = _word_and_bits([F.col(name) for name in keys.columns])
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
@@ -35,5 +39,7 @@ def sift(
     word, bits = _word_and_bits([part.try_cast(field.dataType) for part, field in parts])
     marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     may_match = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    if also is not None:
+        may_match |= also.eqNullSafe(True)
     candidates, others = marked.where(may_match), marked.where(~may_match)
     return candidates.select(*rows.columns), others.select(*rows.columns)

@@ -44,9 +44,10 @@ def build_vetted_dataset(
     counts = [F.count_if(verdict == name).alias(name) for name in REJECTIONS]
     with small_tasks(raw):
         vetted = vet_observations(raw, ranges)
+        # First, since only this write reads ``raw``, which may be the two datasets themselves.
+        kept = vetted_dataset(spark, layout).replace(vetted.where(verdict == KEPT))
         rejected = vetted.where(verdict != KEPT).observe(seen, *counts)
         quarantine_dataset(spark, layout).replace(rejected)
-        kept = vetted_dataset(spark, layout).replace(vetted.where(verdict == KEPT))
     report = VetReport({KEPT: kept, **seen.get})
     logger.info("vetted into %s: %s", layout.vetted, report)
     return report

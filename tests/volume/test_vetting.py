@@ -1,8 +1,12 @@
 """Vetting joins its checks back only to the rows that they may concern."""
 
+from collections import Counter
+
 from skyledger.operators.vetting import vet_observations
+from skyledger.plans.layout import Layout
+from skyledger.plans.vet import build_vetted_dataset, quarantine_dataset, vetted_dataset
 from skyledger.sources.scratch import materialize
-from tests.support import assert_rows, day, frame, observation
+from tests.support import assert_rows, day, frame, observation, tuples
 from tests.volume.traffic import network, traffic
 
 
@@ -14,3 +18,48 @@ def test_rows_without_a_fault_are_not_shuffled_to_get_their_verdict(spark):
         verdicts = vet_observations(rows).groupBy("verdict").count().toArrow()
     assert_rows(verdicts, [("kept", 10_001), ("stuck", 4), ("copy", 1), ("outlier", 1)])
     assert seen.shuffled_rows < 5.5 * 10_000
+
+
+def test_only_suspect_rows_are_read_again_to_get_their_verdict(spark, tmp_path):
+    faulty = frame(spark, [observation(), observation(), observation(humidity=None)])
+    rows = materialize(network(spark, cities=10, days=1000).union(faulty))
+    with traffic(spark) as seen:
+        report = build_vetted_dataset(rows, Layout.under(str(tmp_path)))
+    assert Counter(report.verdicts) == Counter(kept=10_001, copy=1, out_of_range=1)
+    assert seen.scanned_rows < 5.5 * 10_000
+
+
+def test_odd_keys_and_mixed_readings_get_their_own_verdicts(spark):
+    def at(temp: float, city="mixed", **values) -> dict:
+        return observation(city, temp_avg=temp, temp_min=-20.0, temp_max=40.0, **values)
+
+    def run_of(city: str | None, lat: float) -> list[dict]:
+        return [observation(city, day("2024-03-01", n), lat=lat) for n in range(5)]
+
+    stuck = run_of("stuck", 50.0)
+    without_key = [observation(None), observation(lat=None), {**observation(), "date": None}]
+    cases = [
+        *[(row, "kept") for row in [*without_key * 2, *run_of(None, 60.0), at(30.0, None)]],
+        # These neighbours hold the median of the cell at 10 degrees.
+        *[(at(10.0, city), "kept") for city in "BCD"],
+        *[(at(temp), "outlier") for temp in (-5.0, 3.9, 16.1, 16.1, 30.0)],
+        *[(at(temp), "conflict") for temp in (4.0, 16.0)],
+        (at(30.0, wind_speed=None), "implausible"),
+        (at(30.0, pressure=None), "out_of_range"),
+        *zip([at(10.0, ""), at(10.0, ""), at(25.0, "")], ["kept", "copy", "outlier"]),
+        *zip(stuck, ["kept", "stuck", "stuck", "stuck", "stuck"]),
+        (stuck[0], "copy"),
+        ({**stuck[2], "temp_avg": 9.0}, "stuck"),
+        (dict.fromkeys(observation()), "out_of_range"),
+    ]
+    vetted = vet_observations(frame(spark, [row for row, _ in cases]))
+    assert Counter(tuples(vetted)) == Counter((*row.values(), verdict) for row, verdict in cases)
+
+
+def test_both_datasets_can_be_vetted_again_in_place(spark, tmp_path):
+    layout = Layout.under(str(tmp_path))
+    rows = [observation(), observation(), observation("B"), observation("C", humidity=None)]
+    first = build_vetted_dataset(frame(spark, rows), layout)
+    rejected = quarantine_dataset(spark, layout).read().drop("verdict")
+    both = vetted_dataset(spark, layout).read().union(rejected)
+    assert build_vetted_dataset(both, layout) == first

@@ -19,8 +19,9 @@ from tests.support import day, observation
 
 @dataclass
 class Traffic:
-    """The rows that all tasks shuffled, and the most that one task read from a shuffle."""
+    """The rows that all tasks scanned and shuffled, and the most that one read from a shuffle."""
 
+    scanned_rows: int = 0
     shuffled_rows: int = 0
     largest_task_rows: int = 0
     peak_memory: int = 0
@@ -50,6 +51,7 @@ def traffic(spark, broadcast_limit: str = "-1") -> Iterator[Traffic]:
         events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
     for task in filter(None, (event.get("Task Metrics") for event in events)):
         read = task["Shuffle Read Metrics"]["Total Records Read"]
+        seen.scanned_rows += task["Input Metrics"]["Records Read"]
         seen.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
         seen.largest_task_rows = max(seen.largest_task_rows, read)
         seen.peak_memory = max(seen.peak_memory, task["Peak Execution Memory"])
