@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ class AnalysisReport:
     records: dict[str, int]
 
 
+class StoredTotals(NamedTuple):
+    """A rollup that has been computed, and the number of observations behind it."""
+
+    totals: DataFrame
+    input_rows: int
+
+
 def write_monthly_rollup(
     observations: DataFrame, location: str, extremes: Extremes = EXTREMES
 ) -> Dataset:
@@ -49,6 +57,11 @@ def _store_totals(totals: DataFrame, is_counted: Column) -> tuple[DataFrame, int
     return materialize(totals.observe(seen, row_count.alias("rows"))), seen.get["rows"]
 
 
+def store_monthly_totals(observations: DataFrame, extremes: Extremes = EXTREMES) -> StoredTotals:
+    """Scan the observations now, for a later ``analyse``."""
+    return StoredTotals(*_store_totals(monthly_rollup(observations, extremes), F.lit(True)))
+
+
 def _save(
     totals: DataFrame, input_rows: int, location: str, names: Collection[str]
 ) -> AnalysisReport:
@@ -59,12 +72,17 @@ def _save(
 
 
 def analyse(
-    observations: DataFrame,
+    observations: DataFrame | StoredTotals,
     location: str,
     names: Collection[str] = tuple(RESULTS),
     extremes: Extremes = EXTREMES,
 ) -> AnalysisReport:
-    """Save the named results, by default all ten. The observations are taken as clean."""
+    """Save the named results, by default all ten. The observations are taken as clean.
+
+    Their ``store_monthly_totals`` may stand in for them, and keep the limits they were built with.
+    """
+    if isinstance(observations, StoredTotals):
+        return _save(*observations, location, names)
     years_suffice = all(set(RESULTS[name].keys) <= set(YEAR_KEY) for name in names)
     totals = rollup(observations, YEAR_KEY if years_suffice else MONTH_KEY, extremes)
     return _save(*_store_totals(totals, F.lit(True)), location, names)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ logger = logging.getLogger(__name__)
 
 REJECTED_ROWS = schema_of(line=TEXT, problem=TEXT)
 
+RowCounter = Callable[[DataFrame], int]
+
 
 class PublishError(RuntimeError):
     """The written files do not hold the rows that were sent to them."""
@@ -41,24 +45,30 @@ def published_dataset(spark: SparkSession, location: str) -> Dataset:
     return Dataset(spark, location, OBSERVATIONS, PARQUET_BY_YEAR)
 
 
-def _verify(read_back: DataFrame, sent_rows: int) -> None:
-    found_rows = read_back.count()
+def _verify(count_rows: RowCounter | None, read_back: DataFrame, sent_rows: int) -> None:
+    found_rows = count_rows(read_back) if count_rows else read_back.count()
     if found_rows != sent_rows:
         raise PublishError(f"wrote {sent_rows} rows but read {found_rows} back")
 
 
-def publish_dataset(clean: DataFrame, location: str) -> PublishReport:
+def publish_dataset(
+    clean: DataFrame, location: str, count_rows: RowCounter | None = None
+) -> PublishReport:
     """Replace the whole dataset, including years that ``clean`` lacks, or raise.
 
-    Readers see the older copy until the new one has been read back and counted.
+    Readers see the older copy until the new one has been read back and counted. A caller that has
+    to read the new files anyway can do that counting in its own pass, as ``count_rows``.
     """
     dataset = published_dataset(clean.sparkSession, location)
-    report = PublishReport(dataset.replace(clean, check=_verify), dataset.retired())
+    row_count = dataset.replace(clean, check=partial(_verify, count_rows))
+    report = PublishReport(row_count, dataset.retired())
     logger.info("published %d rows to %s", report.row_count, location)
     return report
 
 
-def publish_clean_csv(spark: SparkSession, layout: Layout) -> PublishReport:
+def publish_clean_csv(
+    spark: SparkSession, layout: Layout, count_rows: RowCounter | None = None
+) -> PublishReport:
     """Publish the clean CSV. If that is absent, the job fails and the older copy stays.
 
     Cleaning checks only some fields. A row in which another is unreadable is set aside.
@@ -67,7 +77,9 @@ def publish_clean_csv(spark: SparkSession, layout: Layout) -> PublishReport:
         typed = type_csv_fields(read_csv_fields(spark, layout.clean))
     except FileNotFoundError as error:
         raise FileNotFoundError(f"{error}; run the clean job first") from None
-    report, total = counted(lambda rows: publish_dataset(good_lines(rows), layout.published), typed)
+    report, total = counted(
+        lambda rows: publish_dataset(good_lines(rows), layout.published, count_rows), typed
+    )
     unreadable = bad_lines(typed if total > report.row_count else typed.limit(0))
     rejected = set_aside(unreadable, Dataset(spark, layout.rejected_rows, REJECTED_ROWS))
     return replace(report, rejected_rows=rejected)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.decimals import exact_sum
 from skyledger.operators.csv_lines import good_lines, type_csv_fields
 from skyledger.operators.exports import checked_amount
-from skyledger.plans.analyse import AnalysisReport, analyse
+from skyledger.plans.analyse import AnalysisReport, StoredTotals, analyse, store_monthly_totals
 from skyledger.plans.clean import IngestReport, collect_and_clean
 from skyledger.plans.layout import Layout
 from skyledger.plans.publish import PublishReport, publish_clean_csv, published_dataset
@@ -59,6 +59,7 @@ def full_run(
     """
     spark = stations.sparkSession
     warnings: list[str] = []
+    months: StoredTotals | None = None
 
     def optional(stage: str, action: Callable[[], Report]) -> Report | None:
         try:
@@ -68,10 +69,16 @@ def full_run(
             warnings.append(f"{stage} failed: {error}")
             return None
 
+    def total_and_count(read_back: DataFrame) -> int:
+        """One scan of the published files both verifies them and feeds the analysis."""
+        nonlocal months
+        months = store_monthly_totals(read_back, extremes)
+        return months.input_rows
+
     ingested = collect_and_clean(stations, payloads, layout, initial, ranges, compress)
-    published = optional("publish", lambda: publish_clean_csv(spark, layout))
+    published = optional("publish", lambda: publish_clean_csv(spark, layout, total_and_count))
     if published:
-        source = published_dataset(spark, layout.published).read()
+        source = months
     else:
         source = good_lines(type_csv_fields(read_csv_fields(spark, layout.clean)))
     analysed = analyse(source, layout.results, extremes=extremes)
