@@ -17,12 +17,17 @@ def pending_stations(stations: DataFrame, existing: DataFrame) -> DataFrame:
     return stations.join(loaded, "city", "left_anti").select(*stations.columns)
 
 
-def first_payloads(usable: DataFrame, stations: DataFrame) -> DataFrame:
+def first_payloads(
+    usable: DataFrame, stations: DataFrame, usable_ids: DataFrame | None = None
+) -> DataFrame:
     """The payload that landed first for each of ``stations``, with its coordinates.
 
     The choice is made on ids alone, so no arrays are sorted, and only the chosen ones are kept.
+    A caller that has the ``city`` and ``payload_id`` of ``usable`` at hand passes them as
+    ``usable_ids``, which saves one scan of the arrays.
     """
-    first_ids = usable.groupBy("city").agg(F.min("payload_id").alias("payload_id"))
+    ids = usable if usable_ids is None else usable_ids
+    first_ids = ids.groupBy("city").agg(F.min("payload_id").alias("payload_id"))
     chosen = materialize(attach_coordinates(first_ids, stations))
     return usable.select("city", "payload_id", "daily").join(chosen, ["city", "payload_id"])
 

@@ -51,6 +51,12 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
     return payloads.withColumn("verdict", daily_verdict(F.col("daily")))
 
 
+def payload_verdicts(payloads: DataFrame) -> DataFrame:
+    """Every payload with its ``verdict``. Only those that are not usable keep their arrays."""
+    arrays_if_unusable = F.when(F.col("verdict") != USABLE, F.col("daily"))
+    return with_verdict(payloads).withColumn("daily", arrays_if_unusable)
+
+
 def malformed_payloads(payloads: DataFrame) -> DataFrame:
     """The payloads to set aside, with the reason in ``verdict``."""
     return with_verdict(payloads).where(~F.col("verdict").isin(USABLE, *WITHOUT_DAYS))

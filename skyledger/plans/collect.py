@@ -10,12 +10,17 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.collection import first_payloads, missing_days, pending_stations
 from skyledger.operators.normalize import normalize_observations, observation_rows
-from skyledger.operators.payloads import complete_days, malformed_payloads, usable_payloads
+from skyledger.operators.payloads import (
+    complete_days,
+    malformed_payloads,
+    payload_verdicts,
+    usable_payloads,
+)
 from skyledger.operators.relational import cast_like
 from skyledger.plans.layout import Layout
 from skyledger.plans.load import REJECTED_PAYLOADS, Loaded, load_response_payloads, set_aside
@@ -51,6 +56,13 @@ def _rows_per_city(raw: DataFrame) -> DataFrame:
     return raw.fillna({"city": ""}).groupBy("city").agg(F.count("*").alias("raw_rows"))
 
 
+def _checkpoint_with_total(rows: DataFrame, column: str) -> tuple[DataFrame, int, int]:
+    """Compute ``rows`` once, and their number and the total of ``column`` in the same pass."""
+    seen = Observation()
+    figures = F.count("*").alias("rows"), F.zeroifnull(F.sum(column)).alias("total")
+    return checkpoint(rows.observe(seen, *figures)), seen.get["rows"], seen.get["total"]
+
+
 def _collect(
     stations: DataFrame,
     answers: Loaded,
@@ -58,6 +70,7 @@ def _collect(
     initial: DataFrame | None,
     run: str,
     compress: bool,
+    usable_ids: DataFrame | None = None,
 ) -> CollectReport:
     spark = stations.sparkSession
     raw = csv_table(spark, layout.raw)
@@ -65,14 +78,14 @@ def _collect(
     if not raw.exists():
         raw = csv_table(spark, layout.raw, compress=compress)
     is_first_write = initial is not None and not raw.exists()
-    loaded = checkpoint(_rows_per_city(initial if is_first_write else raw.read()))
-    chosen = checkpoint(
-        first_payloads(answers.rows, pending_stations(stations, loaded))
+    existing = initial if is_first_write else raw.read()
+    loaded, _, old_rows = _checkpoint_with_total(_rows_per_city(existing), "raw_rows")
+    with_days = (
+        first_payloads(answers.rows, pending_stations(stations, loaded), usable_ids)
         .withColumn("day_count", complete_days(F.col("daily")))
         .where(F.col("day_count") > 0)
     )
-    station_count, new_rows = chosen.agg(F.count("*"), F.zeroifnull(F.sum("day_count"))).first()
-    (old_rows,) = loaded.agg(F.zeroifnull(F.sum("raw_rows"))).first()
+    chosen, station_count, new_rows = _checkpoint_with_total(with_days, "day_count")
 
     if station_count:
         # Logged first: if the append does not happen, the next run's entry replaces this one.
@@ -107,9 +120,10 @@ def collect_observations(
     ``run`` names this run in the load log.
     """
     rejected = Dataset(payloads.sparkSession, layout.rejected_payloads, REJECTED_PAYLOADS)
-    rejected_count = set_aside(malformed_payloads(payloads), rejected, strict)
+    verdicts = checkpoint(payload_verdicts(payloads))
+    rejected_count = set_aside(malformed_payloads(verdicts), rejected, strict)
     answers = Loaded(usable_payloads(payloads), rejected_count)
-    return _collect(stations, answers, layout, initial, run, compress)
+    return _collect(stations, answers, layout, initial, run, compress, usable_payloads(verdicts))
 
 
 def collect_responses(
